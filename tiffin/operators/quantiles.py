@@ -37,6 +37,11 @@ class Span(NamedTuple):
     skipped: int
     size: int
 
+    def overlap(self, other: "Span") -> "Span":
+        start = max(self.skipped, other.skipped)
+        end = min(self.skipped + self.size, other.skipped + other.size)
+        return Span(start, max(end - start, 0))
+
 
 class RankedValues:
     """Exact order statistics for a few series of values.
@@ -50,25 +55,32 @@ class RankedValues:
         self.rows, sizes = running_total(frequencies, series, "value", "frequency", "last_rank")
         self.spans = {key: Span(0, size) for key, size in sizes.items()}
 
-    def aggregate(
-        self, parameters: Mapping[tuple, Sequence], data_type: str, *aggregates: Column
-    ) -> dict[tuple, tuple]:
-        """Aggregate each given series, which sees its own ``parameters`` as an array column."""
-        fields = dict(self.rows.select(*self.series).dtypes) | {"parameters": f"array<{data_type}>"}
-        wanted = [dict(zip(fields, (*key, values))) for key, values in parameters.items()]
-        per_series = F.broadcast(literal_rows(self.rows.sparkSession, wanted, fields))
-        found = self.rows.join(per_series, self.series).groupBy(*self.series).agg(*aggregates)
-        width = len(self.series)
-        return {row[:width]: row[width:] for row in found.collect()}
-
     def quartiles(self, spans: Mapping[tuple, Span]) -> dict[tuple, tuple[float, float]]:
         """The ceil(n/4)-th and ceil(3n/4)-th smallest of the n values in each series' span."""
         ranks = {
             key: [span.skipped + (quarters * span.size + 3) // 4 for quarters in (1, 3)]
             for key, span in spans.items()
         }
-        reached = (F.col("last_rank") >= F.col("parameters")[index] for index in (0, 1))
-        return self.aggregate(ranks, "bigint", *(F.min(F.when(r, F.col("value"))) for r in reached))
+        reached = (F.col("last_rank") >= F.col(rank) for rank in ("low", "high"))
+        return self._look_up(ranks, "bigint", [F.min(F.when(r, F.col("value"))) for r in reached])
+
+    def between(self, limits: Mapping[tuple, tuple[float, float]]) -> dict[tuple, Span]:
+        """The span of each series' values from a lower to an upper limit, both included."""
+        value = F.col("value")
+        conditions = value < F.col("low"), value.between(F.col("low"), F.col("high"))
+        counts = [F.sum(F.when(holds, F.col("frequency")).otherwise(0)) for holds in conditions]
+        return {key: Span(*found) for key, found in self._look_up(limits, "double", counts).items()}
+
+    def _look_up(
+        self, pairs: Mapping[tuple, Sequence], data_type: str, aggregates: list[Column]
+    ) -> dict[tuple, tuple]:
+        """Aggregate the given series, each of which sees its pair as ``low`` and ``high``."""
+        fields = dict(self.rows.select(self.series).dtypes) | {"low": data_type, "high": data_type}
+        wanted = [dict(zip(fields, (*key, *pair))) for key, pair in pairs.items()]
+        per_series = F.broadcast(literal_rows(self.rows.sparkSession, wanted, fields))
+        found = self.rows.join(per_series, self.series).groupBy(self.series).agg(*aggregates)
+        width = len(self.series)
+        return {row[:width]: row[width:] for row in found.collect()}
 
 
 def summarise(rows: DataFrame, measures: Iterable[str]) -> DataFrame:

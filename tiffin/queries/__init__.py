@@ -4,3 +4,23 @@ Each query takes ``(spark, sf_dir)`` and returns a DataFrame. Those that write d
 scratch folder and return what they read back. A constant ``<QUERY>_SQL`` states the same result
 in DuckDB's SQL; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available() -> dict[str, Query]:
+    """Every query of this package by name."""
+    groups = (info.name for info in pkgutil.iter_modules(__path__) if info.name != "common")
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{group}") for group in groups)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,6 +1,8 @@
 """The schedule of the recording, the inputs that many queries share, and the same in SQL."""
 
+from collections.abc import Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from tiffin.plans import gold, silver
 from tiffin.schemas import FEEDS, ORDERS, RESTAURANTS, REVIEWS, Feed
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.recorded import read_feed
-from tiffin.sources.replay import arrivals
+from tiffin.sources.replay import arrivals, land_in_turn
 from tiffin.sources.warehouse import Release, Warehouse
 
 # Rows are taken in by three runs: one at the start of each of these days, and one at the end.
@@ -65,11 +67,17 @@ def stored(name: str, rows: DataFrame, partition_by: str | None = None) -> DataF
     return draft.table(name)
 
 
-def preload(warehouse: Warehouse, sf_dir: str) -> None:
-    """Load all reviews and restaurants into silver, ahead of the first run."""
-    batches = {feed: read_feed(warehouse.spark, sf_dir, feed) for feed in (REVIEWS, RESTAURANTS)}
+def awaiting_orders(spark: SparkSession, sf_dir: str) -> tuple[LandingZone, Warehouse, Iterator]:
+    """An empty zone, a warehouse with reviews and restaurants, and the arrivals of order files."""
+    zone, warehouse = new_zone(spark), new_warehouse(spark)
+    others = {feed: read_feed(spark, sf_dir, feed) for feed in (REVIEWS, RESTAURANTS)}
     with warehouse.next_release() as draft:
-        silver.load(draft, batches)
+        arriving, _ = concurrently(
+            spark,
+            partial(land_in_turn, zone, ORDERS, order_arrivals(spark, sf_dir)),
+            partial(silver.load, draft, others),
+        )
+    return zone, warehouse, arriving
 
 
 def load_to_gold(warehouse: Warehouse, batches: dict[Feed, DataFrame]) -> Release:

@@ -11,15 +11,13 @@ from tiffin.plans import gold, loads, silver
 from tiffin.queries.common import (
     AS_OF,
     DAILY_SUMMARY_SELECT,
-    RUN_CUTOFFS,
     WITH_LAYERS,
+    awaiting_orders,
     landed,
     last_row_sql,
     new_warehouse,
     new_zone,
     normalised_sql,
-    order_arrivals,
-    preload,
 )
 from tiffin.reports.releases import compare_releases
 from tiffin.schemas import (
@@ -62,12 +60,7 @@ JOIN (
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the scheduled job after each of three arrivals of order files, and return silver."""
-    zone, warehouse = new_zone(spark), new_warehouse(spark)
-    arriving, _ = concurrently(
-        spark,
-        partial(replay.land_in_turn, zone, ORDERS, order_arrivals(spark, sf_dir)),
-        partial(preload, warehouse, sf_dir),
-    )
+    zone, warehouse, arriving = awaiting_orders(spark, sf_dir)
     for _ in arriving:
         loads.increment(zone, warehouse, [ORDERS])
     cleaned = warehouse.table(ORDERS.silver)
@@ -103,23 +96,14 @@ JOIN (SELECT order_id, count(*) AS bronze_rows FROM order_rows GROUP BY ALL) USI
 
 def incremental_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop one run after bronze and one after silver, restart both, and return the summary."""
-    rows, warehouse = landed(spark, sf_dir)[ORDERS], new_warehouse(spark)
-    so_far = [rows.where(replay.landed_before(cutoff)) for cutoff in RUN_CUTOFFS] + [rows]
-    first, second, third = (RecordedZone({ORDERS: arrived}) for arrived in so_far)
-
-    def start_job(zone: RecordedZone) -> None:
+    zone, warehouse, arriving = awaiting_orders(spark, sf_dir)
+    for run_no in arriving:
+        if run_no >= 2:
+            loads.update_bronze(zone, warehouse, [ORDERS])
+        if run_no == 3:
+            loads.update_silver(warehouse)
         loads.increment(zone, Warehouse(spark, warehouse.root), [ORDERS])
 
-    preload(warehouse, sf_dir)
-    start_job(first)
-
-    loads.update_bronze(second, warehouse, [ORDERS])
-    start_job(second)
-
-    loads.update_bronze(third, warehouse, [ORDERS])
-    loads.update_silver(warehouse)
-    start_job(third)
-
     ingested = silver.standardize_orders(warehouse.table(ORDERS.bronze))
     return _with_daily_count(warehouse.table(gold.DAILY_SUMMARY), ingested, "bronze_rows")
 

@@ -16,12 +16,12 @@ from tiffin.queries.common import (
     DAILY_SUMMARY_SELECT,
     RUN_CUTOFFS,
     WITH_LAYERS,
+    awaiting_orders,
     new_warehouse,
     new_zone,
     order_arrivals,
     order_rows,
     outside_sql,
-    preload,
     restaurants,
     verdicts_sql,
 )
@@ -33,12 +33,7 @@ from tiffin.streaming import file_arrival, live_tables, monitors
 
 def file_arrival_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream arriving order files through bronze and silver to gold, and return the summary."""
-    zone, warehouse = new_zone(spark), new_warehouse(spark)
-    arriving, _ = concurrently(
-        spark,
-        partial(land_in_turn, zone, ORDERS, order_arrivals(spark, sf_dir)),
-        partial(preload, warehouse, sf_dir),
-    )
+    zone, warehouse, arriving = awaiting_orders(spark, sf_dir)
     for _ in arriving:
         file_arrival.load_orders(zone, warehouse).awaitTermination()
     return warehouse.table(gold.DAILY_SUMMARY)

@@ -1,14 +1,13 @@
 """Quartiles and fences of the order measures. ``rows`` are bronze rows, repeats included."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.execution import cached, literal_rows
 from tiffin.operators.outliers import Fences
-from tiffin.operators.quantiles import QUARTILES, SKETCH_ACCURACY, RankedValues, Span, histogram
+from tiffin.operators.quantiles import QUARTILES, SKETCH_ACCURACY, RankedValues, histogram
 from tiffin.schemas import MEASURES, OUTLIER_FLAGS
 
 _FLAGGED = tuple(OUTLIER_FLAGS)
@@ -99,29 +98,18 @@ def iterated_fences(rows: DataFrame, measures: Sequence[str] = _FLAGGED) -> Data
     What remains is always a stretch of the sorted values, so the rows are read and ranked once.
     """
     ranked = RankedValues(histogram(rows, measures))
-    value, limits = F.col("value"), F.col("parameters")
-    below, up_to = (
-        F.sum(F.when(holds, F.col("frequency")).otherwise(0))
-        for holds in (value < limits[0], value <= limits[1])
-    )
-    spans, results = ranked.spans, []
+    spans, round_no, results = ranked.spans, 0, []
     with cached(ranked.rows):
-        for round_no in count(1):
-            if not spans:
-                return literal_rows(rows.sparkSession, results, _ROUND_FIELDS)
+        while spans:
+            round_no += 1
             fences = {key: Fences(*pair) for key, pair in ranked.quartiles(spans).items()}
             limits = {key: (fence.lower, fence.upper) for key, fence in fences.items()}
-            inside = ranked.aggregate(limits, "double", below, up_to)
-            left = {key: _overlap(span, *inside[key]) for key, span in spans.items()}
+            left = {key: spans[key].overlap(span) for key, span in ranked.between(limits).items()}
             for key, span in spans.items():
                 result = (*key, round_no, span.size, *limits[key], span.size - left[key].size)
                 results.append(dict(zip(_ROUND_FIELDS, result)))
             spans = {key: span for key, span in left.items() if 0 < span.size < spans[key].size}
-
-
-def _overlap(span: Span, skipped: int, last_rank: int) -> Span:
-    start = max(span.skipped, skipped)
-    return Span(start, max(min(span.skipped + span.size, last_rank) - start, 0))
+    return literal_rows(rows.sparkSession, results, _ROUND_FIELDS)
 
 
 def _values(rows: DataFrame, measures: Sequence[str], *keep: str) -> DataFrame:

@@ -170,10 +170,15 @@ class Warehouse:
         self.namespace = namespace
         self._releases = f"{self.root}/_releases"
 
+    def release(self, number: int) -> Release:
+        """A release by its number. Number 0 is the empty warehouse."""
+        state = json.loads(folders.read_text(self.spark, self._path(number))) if number else {}
+        return Release(self, number, state)
+
     def current(self) -> Release:
         """The last published release."""
         name = folders.last_name(self.spark, self._releases, "*.json")
-        return self._release(int(name.removesuffix(".json")) if name else 0)
+        return self.release(int(name.removesuffix(".json")) if name else 0)
 
     def table(self, name: str) -> DataFrame:
         return self.current().table(name)
@@ -181,7 +186,7 @@ class Warehouse:
     def as_of(self, run_no: int) -> Release:
         """The state in which a run left the tables."""
         numbers = range(1, self.current().number + 1)
-        return self._release(bisect.bisect(numbers, run_no, key=lambda n: self._release(n).run_no))
+        return self.release(bisect.bisect(numbers, run_no, key=lambda n: self.release(n).run_no))
 
     @contextmanager
     def next_release(self, new_run: bool = False) -> Iterator[Draft]:
@@ -204,7 +209,7 @@ class Warehouse:
         used = {
             f"{name}/{part}"
             for number in numbers
-            for name, table in self._release(number).tables.items()
+            for name, table in self.release(number).tables.items()
             for part in table["folders"]
         }
         stored = []
@@ -217,10 +222,6 @@ class Warehouse:
     def _path(self, number: int) -> str:
         return f"{self._releases}/{number:010}.json"
 
-    def _release(self, number: int) -> Release:
-        state = json.loads(folders.read_text(self.spark, self._path(number))) if number else {}
-        return Release(self, number, state)
-
     def _point_views(self, release: Release, names: Iterable[str]) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
         statements = [
