@@ -1,4 +1,4 @@
-"""Small recorded tables full of odd rows. All of it, corrupt text included, is made up for tests."""
+"""Small recorded tables of odd rows. All of it, corrupt text included, is made up for tests."""
 
 from datetime import datetime
 
@@ -179,7 +179,8 @@ _DOWNLOADS = {
 
 _CATALOGUES = {
     "good.json": """[
-        {"votes": 9223372036854775807, "name": "Caf\\u00e9 \\"X\\"", "cost_for_two": 45, "seats": {}},
+        {"votes": 9223372036854775807, "name": "Caf\\u00e9 \\"X\\"",
+         "cost_for_two": 45, "seats": {}},
         {"restaurant_id": 1.5, "aggregate_rating": "4.5", "price_range": 3000000000, "city": ""},
         {"restaurant_id": "2", "aggregate_rating": "NaN", "Name": "wrong case", "votes": [1]},
         {"restaurant_id": 3, "cost_for_two": 1e2, "votes": true, "cuisine": null},

@@ -11,6 +11,9 @@ from tiffin.session import build_session
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.warehouse import Warehouse
 
+# On a few rows, the optimizing compiler costs more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,9 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[8]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -16,7 +16,7 @@ def tiffin(spark, capsys):
     return run
 
 
-def test_prepare_load_increment_and_look_back(tiffin, tmp_path):
+def test_prepare_load_increment_and_look_back(spark, tiffin, tmp_path):
     sources, landing = tmp_path / "sources", tmp_path / "landing"
     sources.mkdir()
     (sources / "a.csv").write_text('Restaurant ID,Cuisines,Aggregate rating\n7,"Pie, Tea",4\n')
@@ -24,22 +24,29 @@ def test_prepare_load_increment_and_look_back(tiffin, tmp_path):
     (sources / "c.csv").write_text("Review,Liked\nGood,1\n")
     warehouse = ("--warehouse", tmp_path / "warehouse")
 
+    assert "Aggregate rating" in tiffin("inspect-sources", "--sources", sources)
     assert "orders_deliveries" in tiffin(
         "prepare", "--sources", sources, "--landing", landing, "--as-of", "2024-01-22"
     )
     assert "gold_fact_orders" in tiffin("full-load", "--landing", landing, *warehouse)
 
     (landing / "orders" / "new.csv").write_text(as_csv([order(2, day=9)], ORDER_FIELDS))
+    assert "new.csv" in tiffin("file-status", "--landing", landing, *warehouse)
     increment = ("increment", "--landing", landing, *warehouse, "--dashboard")
     assert "1 updated" in tiffin(*increment)
     assert tiffin(*increment) == "Nothing to process.\n"
 
+    assert "silver_orders" in tiffin("history", *warehouse)
+    assert "differing_orders" in tiffin("audit", *warehouse)
     assert "Pie" in tiffin("show", "dashboard_cuisines", *warehouse)
     now = tiffin("show", "gold_daily_summary", *warehouse)
     earlier = tiffin("show", "gold_daily_summary", *warehouse, "--as-of-run", 1)
     assert "20240309" in now and "20240102" not in now and "20240102" in earlier
     assert "date_key=20240102" in tiffin("unused-folders", *warehouse, "--keep-from-run", 2)
 
+    tiffin("register-views", "from_the_command_line", *warehouse)
+    assert spark.table("from_the_command_line.gold_fact_orders").count() == 2
+
 
 def test_queries_run_by_name(tiffin, data_sets):
     assert "order_ts" in tiffin("query", "null_rate_report", "--tables", data_sets["awkward"])

@@ -42,7 +42,8 @@ def test_running_bounds_cover_all_rows_up_to_each_day(run, tables):
         (day, measure) for day in days for measure in OUTLIER_FLAGS
     )
     for bounds in result:
-        assert_bounds_fit(bounds, [r for r in rows if r["landed_at"].date() <= bounds["landed_date"]])
+        so_far = [row for row in rows if row["landed_at"].date() <= bounds["landed_date"]]
+        assert_bounds_fit(bounds, so_far)
 
 
 def test_iterated_fences(run, tables):
@@ -51,7 +52,8 @@ def test_iterated_fences(run, tables):
         values, round_no = sorted_values(table_rows(tables, "landing_orders"), measure), 0
         while values:
             round_no += 1
-            lower, upper = fences_of(*(values[math.ceil(p * len(values)) - 1] for p in (0.25, 0.75)))
+            quartiles = (values[math.ceil(share * len(values)) - 1] for share in (0.25, 0.75))
+            lower, upper = fences_of(*quartiles)
             kept = [value for value in values if lower <= value <= upper]
             expected.append(
                 {"column_name": measure, "round_no": round_no, "value_count": len(values)}

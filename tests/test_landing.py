@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 
 from tests.awkward import LONG_TEXT
 from tests.support import as_csv, assert_same_rows, drop_file, only, order, rows_of
+from tiffin.execution import pinned
 from tiffin.schemas import ORDER_FIELDS, ORDERS, RESTAURANTS, REVIEWS, ddl
-from tiffin.sources import exports
+from tiffin.sources import exports, landing
 from tiffin.sources.landing import LandingZone
 
 
@@ -36,8 +37,20 @@ def test_dropped_files_get_their_lineage_from_the_file(zone):
     assert {row["_source_file"] for row in rows} == listed
 
 
+def test_many_files_are_found_by_scanning_their_folder(zone, monkeypatch):
+    monkeypatch.setattr(landing, "MOST_NAMED_FILES", 1)
+    drop_file(zone, ORDERS, "too old to be opened.csv", "wrong,header\n1,2\n", hour=1)
+    for number in 2, 3, 4:
+        drop_file(zone, ORDERS, f"file {number}.csv", [order(number)], hour=number)
+    wanted = pinned(zone.listing(ORDERS).where("hour(modified_at) IN (2, 4)"))
+    drop_file(zone, ORDERS, "landed since the listing.csv", [order(5)], hour=5)
+
+    assert sorted(row.order_id for row in zone.read(ORDERS, wanted).collect()) == [2, 4]
+
+
 def test_lines_are_counted_across_arrow_batches(zone, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.openCostInBytes": "0"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    settings({"spark.sql.files.openCostInBytes": "0"})
     zone = LandingZone(zone.spark, zone.root, multiline_orders=True)
     for name in range(30):
         drop_file(zone, ORDERS, f"{name}.csv", [order(n, weather="a\nb") for n in range(1, 11)])

@@ -73,19 +73,22 @@ def test_deliveries_are_dealt_over_the_days_at_fitting_hours(run, tables):
 
 
 def test_every_minute_of_a_time_of_day_can_be_drawn(spark):
-    deliveries = spark.range(5000).selectExpr("'f' source_file", "id line_no", "'Night' time_of_day")
+    columns = "'f' source_file", "id line_no", "'Night' time_of_day"
+    deliveries = spark.range(5000).selectExpr(*columns)
     times = linking.synthesize_order_times(deliveries, AS_OF).select("order_ts").collect()
     assert len({time.time() for (time,) in times}) == 3 * 60
 
 
 def test_reviews_take_different_deliveries_while_any_remain(run, tables):
-    reviews, deliveries = (in_file_order(table_rows(tables, f"raw_{t}")) for t in ("reviews", "deliveries"))
+    reviews = in_file_order(table_rows(tables, "raw_reviews"))
+    deliveries = in_file_order(table_rows(tables, "raw_deliveries"))
     linked = sorted(run("link_reviews_to_orders", tables), key=lambda row: row["review_id"])
     assert [(r["review_id"], r["review_text"], r["liked"], r["is_linked"]) for r in linked] == [
         (number, review["review"], review["liked"], number <= len(deliveries))
         for number, review in enumerate(reviews, 1)
     ]
-    taken, offered = [r["order_id"] for r in linked if r["is_linked"]], [d["order_id"] for d in deliveries]
+    taken = [review["order_id"] for review in linked if review["is_linked"]]
+    offered = [delivery["order_id"] for delivery in deliveries]
     assert Counter(taken) <= Counter(offered)
     assert len(taken) < 20 or taken != offered[: len(taken)]
     assert all(row["order_id"] is None for row in linked if not row["is_linked"])

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import as_csv, assert_same_rows, drop_file, order, rows_of
 from tiffin.plans import dashboard, gold, loads, uploads
+from tiffin.reports.audit import fact_against_bronze
 from tiffin.schemas import ORDER_FIELDS, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS
 from tiffin.sources.uploads import read_folder
 from tiffin.sources.warehouse import Draft, Warehouse
@@ -30,7 +31,8 @@ def orders_by_day(warehouse: Warehouse) -> dict:
 def test_increments_end_like_a_full_load_and_rewrite_only_changed_days(
     spark, zone, warehouse, tmp_path
 ):
-    drop_file(zone, ORDERS, "1.csv", [order(n, day=n, restaurant_id=n) for n in range(1, 8)], hour=5)
+    one_a_day = [order(n, day=n, restaurant_id=n) for n in range(1, 8)]
+    drop_file(zone, ORDERS, "1.csv", one_a_day, hour=5)
     drop_file(zone, REVIEWS, "1.csv", [review(1, 2, "yes"), review(2, 9, "no")])
     drop_file(zone, RESTAURANTS, "1.json", catalogue(Soup=4, Pie=6))
     loads.increment(zone, warehouse)
@@ -102,6 +104,52 @@ def test_a_run_can_crash_after_any_write(zone, warehouse, monkeypatch):
     assert counts == [2, 4, 1]
 
 
+def test_a_new_cuisine_restates_the_fact_but_not_the_summary(zone, warehouse):
+    drop_file(zone, ORDERS, "1.csv", [order(1, day=1), order(2, day=2, restaurant_id=2)])
+    drop_file(zone, REVIEWS, "1.csv", [review(1, 2, "yes")])
+    drop_file(zone, RESTAURANTS, "1.json", catalogue(Soup=1, Pie=2))
+    loads.increment(zone, warehouse)
+    drop_file(zone, RESTAURANTS, "2.json", catalogue(Soup=1, Tart=2), hour=1)
+
+    written = loads.increment(zone, warehouse)
+    assert written[gold.FACT_ORDERS] == {"rows": 1} and gold.DAILY_SUMMARY not in written
+    fact = warehouse.table(gold.FACT_ORDERS).select("order_id", "cuisine", "liked")
+    assert sorted(fact.collect()) == [(1, "Soup", None), (2, "Tart", 1)]
+
+
+def test_repair_rewrites_only_the_days_with_stale_flags(zone, warehouse):
+    def stale_flags() -> int:
+        days = fact_against_bronze(warehouse.current()).collect()
+        return sum(day.stale_flag_orders for day in days)
+
+    short_trips = [order(n, day=1, distance_km=2.0) for n in range(9)]
+    drop_file(zone, ORDERS, "1.csv", [*short_trips, order(9, day=2, distance_km=9.0)])
+    loads.increment(zone, warehouse, [ORDERS])
+    drop_file(zone, ORDERS, "2.csv", [order(n, day=3, distance_km=9.0) for n in range(10, 20)])
+    loads.increment(zone, warehouse, [ORDERS])
+    before = warehouse.current()
+    assert stale_flags() == 1
+
+    loads.repair_flags(warehouse)
+    assert stale_flags() == 0
+    assert warehouse.current().rewritten_since(before, gold.FACT_ORDERS) == {20240302}
+    assert loads.repair_flags(warehouse) == {}
+
+
+def test_the_audit_finds_orders_that_gold_has_not_caught_up_with(zone, warehouse):
+    drop_file(zone, ORDERS, "1.csv", [order(1, day=1), order(2, day=2)])
+    loads.increment(zone, warehouse, [ORDERS])
+    drop_file(zone, ORDERS, "2.csv", [order(2, day=2, distance_km=None), order(3, None)], hour=1)
+    loads.update_bronze(zone, warehouse, [ORDERS])
+
+    days = fact_against_bronze(warehouse.current()).collect()
+    assert {day.date_key: day.differing_orders for day in days} == {
+        20240301: 0,
+        20240302: 1,
+        None: 1,
+    }
+
+
 def test_catching_up_needs_a_full_load(zone, warehouse):
     with pytest.raises(LookupError, match="no full load"):
         loads.catch_up(zone, warehouse)

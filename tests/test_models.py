@@ -52,7 +52,9 @@ def test_segments_repeat_however_the_input_is_split(spark, run, data_sets):
 def test_effects_equal_the_direct_ridge_solution(run, filled_tables):
     def value(order: dict, term: str) -> float:
         column, _, level = term.partition("=")
-        return 1.0 if term == "intercept" else float(order[column] == level if level else order[term])
+        if term == "intercept":
+            return 1.0
+        return float(order[column] == level if level else order[term])
 
     orders, result = fully_measured(filled_tables), run("delivery_time_effects", filled_tables)
     terms = [row["term"] for row in result]
@@ -80,7 +82,8 @@ def test_every_other_order_gets_a_finite_prediction(run, filled_tables):
 def test_predictions_beat_the_mean_on_held_out_orders(run, data_sets):
     folder = data_sets["recorded"]
     mean = np.mean([o["delivery_time_min"] for o in orders_of(folder) if is_training_order(o)])
-    known = [r for r in run("delivery_time_prediction", folder) if r["delivery_time_min"] is not None]
+    result = run("delivery_time_prediction", folder)
+    known = [row for row in result if row["delivery_time_min"] is not None]
     actual, predicted = np.array([(r["delivery_time_min"], r["predicted_min"]) for r in known]).T
     assert np.abs(actual - predicted).mean() <= 0.6 * np.abs(actual - mean).mean()
 
@@ -88,12 +91,13 @@ def test_predictions_beat_the_mean_on_held_out_orders(run, data_sets):
 def test_held_out_times_do_not_reach_the_model(spark, data_sets):
     orders, time = common.orders(spark, data_sets["recorded"]), "delivery_time_min"
     changed = orders.withColumn(time, F.when(F.col("order_date") < LAST_WEEK, F.col(time)))
-    predictions = (predict_delivery_time(given, LAST_WEEK).drop(time) for given in (orders, changed))
+    predictions = (predict_delivery_time(rows, LAST_WEEK).drop(time) for rows in (orders, changed))
     assert_same_rows(*map(rows_of, predictions))
 
 
 def test_without_training_orders_nothing_is_predicted(spark, data_sets):
-    predicted = predict_delivery_time(common.orders(spark, data_sets["awkward"]), datetime.min.date())
+    orders = common.orders(spark, data_sets["awkward"])
+    predicted = predict_delivery_time(orders, datetime.min.date())
     assert {row.predicted_min for row in predicted.collect()} == {None}
 
 

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, is_near_rank, rows_of
-from tiffin.operators.joins import fits_broadcast, salted_join
+from tiffin.operators import merging
+from tiffin.operators.joins import Lookup, fits_broadcast, salted_join
+from tiffin.operators.key_ranges import in_ranges_of
 from tiffin.operators.numbering import draw_sample, number_copies, number_rows, running_total
 from tiffin.operators.outliers import Fences, exact_fences, summarised_fences
 from tiffin.operators.quantiles import summarise
 from tiffin.operators.scaling import normalise
-from tiffin.operators.versions import latest, merge
+from tiffin.operators.versions import latest
 
 
 def largest_partition(rows) -> int:
@@ -52,11 +54,16 @@ def test_the_whole_last_row_wins_and_a_second_pass_changes_nothing(spark):
     "keep_newer, older_offer",
     [(True, ("stored", "inserted", 1, 3)), (False, ("offered", "updated", 0, 3))],
 )
-def test_merge(spark, keep_newer, older_offer):
-    stored = merge(None, versions(spark, *[(k, "stored", 5, 1) for k in (1, 2, 3)]), "k")
+@pytest.mark.parametrize("is_small", [True, False])
+def test_merge(spark, keep_newer, older_offer, is_small):
+    stored = merging.as_inserts(versions(spark, *[(k, "stored", 5, 1) for k in (1, 2, 3)]))
     offers = versions(spark, (2, None, 9, 2), (3, "offered", 1, 2), (4, "offered", 1, 2))
-    merged = merge(stored, offers, "k", keep_newer=keep_newer, add_up=["seen"])
-    assert {r.k: (r.value, r.upsert_action, r.refused_offers, r.seen) for r in merged.collect()} == {
+    contested = merging.decide(stored, offers, "k", keep_newer=keep_newer, add_up=["seen"])
+    decisions = Lookup(contested, "k", is_small)
+    accepted = merging.accepted_offers(merging.as_inserts(offers), decisions)
+    merged = merging.kept_rows(stored, decisions).unionByName(accepted).collect()
+    assert len(merged) == 4
+    assert {r.k: (r.value, r.upsert_action, r.refused_offers, r.seen) for r in merged} == {
         1: ("stored", "inserted", 0, 1),
         2: (None, "updated", 0, 3),
         3: older_offer,
@@ -83,6 +90,27 @@ def test_broadcast_is_decided_by_bytes_and_not_by_rows(spark):
     assert not fits_broadcast(texts, limit_bytes=5000)
 
 
+def test_a_known_count_spares_reading_rows_without_text(spark):
+    unreadable = spark.range(1).select(F.raise_error("was read").cast("int").alias("k"))
+    assert fits_broadcast(unreadable, row_count=100)
+    assert not fits_broadcast(unreadable, row_count=10**9)
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [[], [None], [7, 7, None], [-(2**63), -1, 2**63 - 2, 2**63 - 1], [3**n for n in range(39)]],
+)
+def test_key_ranges_cover_every_id(spark, ids):
+    rows = spark.createDataFrame([(number,) for number in ids], "k bigint")
+    assert rows.where(in_ranges_of(rows, "k", most_ranges=3)).count() == rows.dropna().count()
+
+
+def test_key_ranges_leave_out_the_widest_gaps(spark):
+    history = spark.range(100_000)
+    batch = history.where("id IN (5, 40000) OR id >= 90000 AND id % 2 = 1")
+    assert history.where(in_ranges_of(batch, "id", most_ranges=3)).count() == 2 + 9_999
+
+
 def test_rows_are_numbered_in_order_across_partitions(skewed, uncoalesced):
     numbered = number_rows(skewed.repartition(7), ["k", "id"], "n")
     in_order = sorted(numbered.collect(), key=lambda row: (row.k is not None, row.k, row.id))

@@ -8,6 +8,7 @@ from tests.support import (
     assert_same_rows,
     fences_of,
     is_near_rank,
+    rows_of,
     sorted_values,
     sql_rows,
     table_rows,
@@ -41,6 +42,21 @@ def test_result_apart_from_estimated_flags(run, tables, name):
     assert_same_rows(unflagged, sql_rows(tables, EXACT_BUT_FOR_FLAGS[name]))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_equals_full",
+        "dim_restaurant_refresh",
+        "silver_upsert",
+        "fact_orders_per_review",
+    ],
+)
+def test_result_when_nothing_is_small_enough_to_broadcast(spark, data_sets, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = queries.available()[name](spark, data_sets["awkward"])
+    assert_same_rows(rows_of(result), sql_rows(data_sets["awkward"], EXACT[name]))
+
+
 def assert_flagged_by_quartiles_of(orders: list[dict], rows: list[dict]) -> None:
     """Some pair of quartiles within the rank error must explain all flags of a measure."""
     for measure, flag in OUTLIER_FLAGS.items():
@@ -55,7 +71,7 @@ def assert_flagged_by_quartiles_of(orders: list[dict], rows: list[dict]) -> None
         )
 
 
-@pytest.mark.parametrize("name", ["silver_orders", "gold_fact_orders"])
+@pytest.mark.parametrize("name", ["silver_orders", "gold_fact_orders", "outlier_flag_repair"])
 def test_flags_come_from_all_rows(run, tables, name):
     assert_flagged_by_quartiles_of(run(name, tables), table_rows(tables, "landing_orders"))
 

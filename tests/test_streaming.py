@@ -33,7 +33,7 @@ def test_current_orders(spark, folder, warehouse):
 def test_cuisine_counters_of_a_stream_that_keeps_running(spark, folder, warehouse):
     rows, arriving = newest_first(spark, folder, ORDERS)
     restaurants = common.restaurants(spark, folder)
-    query = live_tables.keep_cuisine_counters(rows, restaurants, warehouse, every="100 milliseconds")
+    query = live_tables.keep_cuisine_counters(rows, restaurants, warehouse, "100 milliseconds")
     try:
         for _ in arriving:
             query.processAllAvailable()
@@ -47,8 +47,8 @@ def test_cuisine_counters_of_a_stream_that_keeps_running(spark, folder, warehous
 def test_matches_when_one_stream_is_far_ahead(spark, folder, warehouse, reviews_first):
     orders, order_arrivals = stream_in_turn([read_feed(spark, folder, ORDERS)])
     reviews, review_arrivals = newest_first(spark, folder, REVIEWS)
-    turns = [review_arrivals, order_arrivals] if reviews_first else [order_arrivals, review_arrivals]
-    for arriving in turns:
+    turns = [order_arrivals, review_arrivals]
+    for arriving in reversed(turns) if reviews_first else turns:
         for _ in arriving:
             live_tables.match_reviews(orders, reviews, warehouse).awaitTermination()
     matches = warehouse.table(live_tables.REVIEWED_ORDERS).drop("date_key")
@@ -69,7 +69,7 @@ def test_a_batch_replayed_after_it_was_published_counts_once(spark, warehouse):
     assert warehouse.table("t").count() == 5
 
 
-def test_the_monitor_keeps_its_state_through_a_replayed_batch(spark, folder, warehouse, monkeypatch):
+def test_the_monitor_keeps_its_state_through_a_replay(spark, folder, warehouse, monkeypatch):
     rows, arriving = newest_first(spark, folder, ORDERS)
     next(arriving)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -67,7 +67,7 @@ def files_of(folder: str, source) -> dict[str, tuple]:
 def records_of(folder: str, source) -> list[dict]:
     return [
         {"file_path": path, "record_no": number}
-        | {f: typed(by_name(header, record).get(name), t) for name, (f, t) in source.columns.items()}
+        | {f: typed(by_name(header, record).get(n), t) for n, (f, t) in source.columns.items()}
         for path, (header, records) in files_of(folder, source).items()
         for number, record in enumerate(records, 1)
         if len(record) == len(header)
@@ -237,7 +237,8 @@ def test_good_records_reach_bronze(run, tables):
 
 
 def test_only_the_first_upload_of_a_path_reaches_gold(run, tables):
-    uploads = sorted(table_rows(tables, "order_uploads"), key=lambda u: u["landed_at"], reverse=True)
+    uploads = table_rows(tables, "order_uploads")
+    uploads.sort(key=lambda upload: upload["landed_at"], reverse=True)
     first = {upload["file_path"]: upload["landed_at"] for upload in uploads}
     records = sorted(order_records(tables), key=lambda r: (r["landed_at"], r["file_path"]))
     orders = {

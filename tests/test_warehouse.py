@@ -19,7 +19,7 @@ def values(table) -> list[str]:
 
 def publish(warehouse, *rows, partitions=None):
     with warehouse.next_release(new_run=True) as draft:
-        draft.overwrite("t", daily(warehouse.spark, *rows), "day", partitions)
+        draft.overwrite_days("t", daily(warehouse.spark, *rows), "day", partitions)
 
 
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(warehouse):
@@ -33,6 +33,12 @@ def test_replacing_partitions_leaves_the_others_and_can_empty_one(warehouse):
     assert set(after.rewritten_since(before, "t")) == {2, 3, None}
 
 
+def test_rows_outside_the_replaced_partitions_are_added_to_theirs(warehouse):
+    publish(warehouse, (1, "a"), (2, "b"))
+    publish(warehouse, (1, "c"), (2, "d"), partitions=[2])
+    assert values(warehouse.table("t")) == ["a", "c", "d"]
+
+
 def test_earlier_runs_stay_readable(warehouse):
     for value in "abc":
         publish(warehouse, (1, value))
@@ -46,7 +52,7 @@ def test_a_write_that_fails_midway_never_shows(spark, warehouse):
     # A made-up fault in the last row of the second write.
     value = F.when(F.col("id") < 99, "new").otherwise(F.raise_error("disk on fire"))
     with pytest.raises(PySparkException), warehouse.next_release(new_run=True) as draft:
-        draft.overwrite("t", daily(spark, (1, "new")), "day")
+        draft.overwrite_days("t", daily(spark, (1, "new")), "day")
         draft.overwrite("u", spark.range(100).select(value.alias("value")))
 
     seen = Warehouse(spark, warehouse.root).current()
@@ -97,5 +103,5 @@ def test_views_follow_the_releases(spark, warehouse):
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     scratch = folders.scratch_folder(spark, "test")
-    shared = spark.conf.get(folders.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(folders.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
     assert Path(scratch).parent == Path(shared)

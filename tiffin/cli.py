@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin import queries
 from tiffin.plans import dashboard, loads, preparation, uploads
 from tiffin.plans.linking import DEFAULT_SEED
+from tiffin.reports import quality, releases
+from tiffin.reports.audit import fact_against_bronze
+from tiffin.reports.uploads import header_profile
+from tiffin.schemas import ORDERS
 from tiffin.session import build_session
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.uploads import read_folder
@@ -40,6 +44,12 @@ _TARGET = ("--warehouse", "--namespace", "--dashboard")
 _SOURCES = ("--sources", "--as-of", "--seed")
 
 
+def inspect_sources(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the columns of every downloaded CSV file."""
+    files = read_folder(spark, args.sources, "*.csv")
+    return header_profile(files).orderBy("file_path", "column_no")
+
+
 def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recognise and link the downloaded sources, and write landing files and a manifest."""
     return preparation.prepare_folder(spark, args.sources, args.landing, _as_of(args), args.seed)
@@ -66,6 +76,11 @@ def catch_up(spark: SparkSession, args: Namespace) -> Written:
     return loads.catch_up(_zone(spark, args), _warehouse(spark, args))
 
 
+def repair_flags(spark: SparkSession, args: Namespace) -> Written:
+    """Give earlier orders the outlier flags of the current fences."""
+    return loads.repair_flags(_warehouse(spark, args))
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load order files as a stream, as they arrive."""
     zone, warehouse = _zone(spark, args), _warehouse(spark, args)
@@ -98,6 +113,29 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return release.table(args.name)
 
 
+def file_status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the order files that are new, were overwritten after their load, or are gone."""
+    ledger = Warehouse(spark, args.warehouse).table(ORDERS.ledger)
+    files = quality.file_status(LandingZone(spark, args.landing).listing(ORDERS), ledger)
+    return files.where("status != 'done'").orderBy("status", "file_path")
+
+
+def history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print what the last runs wrote, and their outlier rate."""
+    return releases.write_log(Warehouse(spark, args.warehouse), last=args.rows)
+
+
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the fact with a rebuild from bronze; days with differences come first."""
+    days = fact_against_bronze(Warehouse(spark, args.warehouse).current())
+    return days.orderBy("differing_orders", "stale_flag_orders", "date_key", ascending=False)
+
+
+def register_views(spark: SparkSession, args: Namespace) -> None:
+    """Show all tables as views in the catalog namespace of that name."""
+    Warehouse(spark, args.warehouse, args.name).register_views()
+
+
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced and failed writes, which may be deleted."""
     for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep_from_run):
@@ -113,22 +151,29 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 _COMMANDS = {
+    inspect_sources: ("--sources", "--rows"),
     prepare: (*_SOURCES, "--landing"),
     full_load: (*_ZONE, *_TARGET),
     prepare_and_load: (*_SOURCES, *_ZONE, *_TARGET),
     increment: (*_ZONE, *_TARGET),
     catch_up: (*_ZONE, *_TARGET),
+    repair_flags: _TARGET,
     watch: (*_ZONE, *_TARGET, "--every", "--files-per-batch"),
     load_uploads: ("--uploads", *_TARGET),
     load_catalogues: ("--uploads", *_TARGET),
     refresh_dashboard: ("--warehouse", "--namespace", "--seed"),
     show: ("name", "--warehouse", "--as-of-run", "--rows"),
+    file_status: ("--landing", "--warehouse", "--rows"),
+    history: ("--warehouse", "--rows"),
+    audit: ("--warehouse", "--rows"),
+    register_views: ("name", "--warehouse"),
     unused_folders: ("--warehouse", "--keep-from-run"),
     query: ("name", "--tables", "--rows"),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its rows, or what it wrote."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tiffin").setLevel(logging.INFO)

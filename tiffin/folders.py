@@ -10,7 +10,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,11 +31,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     storage, location = _open(spark, path)
     return storage.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     storage, location = _open(spark, path)
     storage.mkdirs(location)
 
@@ -68,6 +70,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     storage, location = _open(spark, path)
     stream = storage.open(location)
     try:

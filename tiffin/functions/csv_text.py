@@ -13,6 +13,7 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 # fields neither backtrack nor grow the stack.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_LINE = r"[^\r\n]++"
 
 
 def is_utf8(content: Column) -> Column:
@@ -21,6 +22,7 @@ def is_utf8(content: Column) -> Column:
 
 
 def has_byte_order_mark(content: Column) -> Column:
+    """Whether the bytes start with UTF-8's byte-order mark."""
     return F.startswith(content, F.lit(_BYTE_ORDER_MARK))
 
 
@@ -38,7 +40,8 @@ def first_record(text: Column) -> Column:
 
 def records(text: Column) -> Column:
     """The raw text of every record. Empty lines are skipped; quoted line breaks stay inside."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    quoted, plain = (F.regexp_extract_all(text, F.lit(record), 0) for record in (_RECORD, _LINE))
+    return F.when(text.contains('"'), quoted).otherwise(plain)
 
 
 def fields(record: Column) -> Column:

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 
 def total_orders() -> Column:
+    """The number of rows, for tables that hold each order once."""
     return F.count("*").alias("total_orders")
 
 
 def mean_of(measure: str) -> Column:
+    """The mean of the non-null values, as ``avg_<measure>``."""
     return F.avg(measure).alias(f"avg_{measure}")
 
 
@@ -26,6 +28,14 @@ def one_decimal(mean: Column) -> Column:
     return F.round(F.round(mean, 10), 1)
 
 
+def count_per_day(rows: DataFrame, name: str) -> DataFrame:
+    """The number of rows under each ``date_key`` but null.
+
+    The filter is on the count: one on the key would be pushed down and parse each time again.
+    """
+    return rows.groupBy("date_key").agg(F.count("date_key").alias(name)).where(F.col(name) > 0)
+
+
 def mean_parts(*measures: str) -> list[Column]:
     """Sum and count of each measure, from which :func:`merged_mean` makes a coarser mean."""
     sums = [F.sum(measure).alias(f"{measure}_sum") for measure in measures]

@@ -9,7 +9,7 @@ _SATURDAY = 5
 
 def parse_time(text: Column) -> Column:
     """The time in text that is exactly a valid ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME_LAYOUT), text).try_cast("timestamp_ntz")
 
 
 def parse_day(text: Column) -> Column:
@@ -28,6 +28,11 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def week_key(time: Column) -> Column:
+    """The :func:`date_key` of the Monday that starts a time's week."""
+    return date_key(F.trunc(time.cast("date"), "week"))
+
+
 def key_date(key: Column) -> Column:
     """The date that a yyyyMMdd number stands for."""
     return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
@@ -39,4 +44,5 @@ def day_name(day: Column) -> Column:
 
 
 def is_weekend(day: Column) -> Column:
+    """Whether the day is a Saturday or a Sunday."""
     return F.weekday(day) >= _SATURDAY

@@ -1,6 +1,7 @@
 """Many-to-one joins in which a single key may hold a large share of the many side."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,37 +17,58 @@ _BYTES_PER_ROW = 32
 _BYTES_PER_VALUE = 8
 
 
-def lookup(
-    many: DataFrame, one: DataFrame, key: str, spread_by: Iterable[str], how: str = "left"
-) -> DataFrame:
-    """Join rows to a side with one row per key: by broadcast if it measures small, else salted.
+@dataclass(frozen=True)
+class Lookup:
+    """The side of a join that has one row per key. It is broadcast only if it ``is_small``."""
 
-    ``spread_by`` names columns of ``many`` that tell the rows of one key apart.
-    """
-    if fits_broadcast(one):
-        return many.join(F.broadcast(one), key, how)
-    return salted_join(many, one, key, spread_by, how)
+    rows: DataFrame
+    key: str
+    is_small: bool = False
+
+    @classmethod
+    def measured(cls, rows: DataFrame, key: str, row_count: int | None = None) -> "Lookup":
+        """Find out once whether the rows are small, for any number of joins."""
+        return cls(rows, key, fits_broadcast(rows, row_count))
+
+    def join(
+        self, many: DataFrame, how: str = "left", spread_by: Collection[str] = ()
+    ) -> DataFrame:
+        """Join ``many`` to this side. If this side is small, its rows stay where they are.
+
+        Where ``many`` may repeat a key, ``spread_by`` must name columns that tell those rows
+        apart, so that a shuffle can split them.
+        """
+        if self.is_small:
+            return many.join(F.broadcast(self.rows), self.key, how)
+        if spread_by:
+            return salted_join(many, self.rows, self.key, spread_by, how)
+        return many.join(self.rows, self.key, how)
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+def fits_broadcast(
+    rows: DataFrame, row_count: int | None = None, limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> bool:
     """Measure flat rows as they would lie in memory; compressed file sizes can be far lower.
 
-    Nothing fits in a session that has switched broadcast joins off.
+    Rows without text need not be read if their ``row_count``, or a bound of it, is given. Nothing
+    fits in a session that has switched broadcast joins off.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
-    for name, data_type in rows.dtypes:
-        if data_type in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+    fixed_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
+    texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
+    text_bytes = []
+    if texts or row_count is None:
+        lengths = (F.sum(F.octet_length(text)) for text in texts)
+        row_count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
+    return row_count * fixed_bytes + sum(filter(None, text_bytes)) <= limit_bytes
 
 
 def salted_join(
     many: DataFrame,
     one: DataFrame,
     key: str,
-    spread_by: Iterable[str],
+    spread_by: Collection[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:

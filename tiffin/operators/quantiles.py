@@ -15,8 +15,8 @@ QUARTILES = (0.25, 0.75)
 # to merge from hundreds of thousands of tasks.
 SKETCH_ACCURACY = 1000
 
-# Adds a rank error of 0.001. With this many points, two of them are the quartiles themselves.
-_SUMMARY_POINTS = 502
+# Adds a rank error of 0.0025. With this many points, two of them are the quartiles themselves.
+_SUMMARY_POINTS = 202
 
 
 def measure_values(rows: DataFrame, measures: Iterable[str], *keep: str) -> DataFrame:
@@ -102,7 +102,7 @@ def summarise(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
 
 
 def summarised_quartiles(summaries: DataFrame) -> dict[str, list[float]]:
-    """Quartiles of all the values behind the summaries; the error does not grow with their number."""
+    """Quartiles of all the values behind the summaries; more of them add no error."""
     points = summaries.select("column_name", "value_count", F.explode("points").alias("value"))
     quartiles = F.percentile("value", list(QUARTILES), F.col("value_count"))
     return dict(points.groupBy("column_name").agg(quartiles).collect())

@@ -1,4 +1,4 @@
-"""Choosing among the rows that share a key: deduplication and merging."""
+"""Choosing among the rows that share a key."""
 
 from collections.abc import Sequence
 
@@ -37,45 +37,3 @@ def latest_with_count(rows: DataFrame, key: str, count_name: str) -> DataFrame:
         .agg(last.alias("last"), F.count("*").alias(count_name))
         .select(key, "last.*", count_name)
     )
-
-
-def merge(
-    stored: DataFrame | None,
-    offers: DataFrame,
-    key: str,
-    *,
-    keep_newer: bool = True,
-    add_up: Sequence[str] = (),
-) -> DataFrame:
-    """Insert the offers with a new key and let the others replace their stored row whole.
-
-    Both sides hold one row per key, so the join cannot be skewed. With ``keep_newer`` an offer
-    that arrived no later than the stored row is refused, which makes the sequence of batches
-    irrelevant. ``add_up`` names counters that are summed over both sides instead of replaced.
-
-    Two columns are added to those of the offers: ``upsert_action`` tells whether the row was
-    'inserted' or 'updated' when it was written, ``refused_offers`` counts its key's refusals.
-    """
-    inserts = offers.withColumns({"upsert_action": F.lit("inserted"), "refused_offers": F.lit(0)})
-    if stored is None:
-        return inserts
-
-    old, new = (
-        {column: F.col(f"{side}.{column}") for column in inserts.columns} for side in ("old", "new")
-    )
-    matched = old[key].isNotNull() & new[key].isNotNull()
-    refused = matched & (_arrival(new) <= _arrival(old)) if keep_newer else F.lit(False)
-    accepted = new[key].isNotNull() & ~refused
-
-    written = new | {"upsert_action": F.when(matched, "updated").otherwise("inserted")}
-    merged = {name: F.when(accepted, written[name]).otherwise(old[name]) for name in written}
-    for counter in add_up:
-        merged[counter] = F.coalesce(old[counter], F.lit(0)) + F.coalesce(new[counter], F.lit(0))
-    merged["refused_offers"] = F.coalesce(old["refused_offers"], F.lit(0)) + refused.cast("int")
-
-    both = stored.alias("old").join(inserts.alias("new"), old[key] == new[key], "full")
-    return both.select(*(value.alias(name) for name, value in merged.items()))
-
-
-def _arrival(row: dict[str, Column]) -> Column:
-    return F.struct(*(row[column] for column in ARRIVAL_ORDER))

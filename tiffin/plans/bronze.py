@@ -1,12 +1,13 @@
 """Bronze: every landed row as it came, with its lineage, and a ledger of the files read."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.execution import cached, concurrently
+from tiffin.execution import cached, concurrently, no_rows
+from tiffin.functions.times import utc_time
 from tiffin.schemas import FEEDS, LINEAGE, Feed
 from tiffin.sources.landing import CORRUPT_RECORD, SOURCE_FILE, Zone
 from tiffin.sources.warehouse import Draft, Release
@@ -14,7 +15,14 @@ from tiffin.sources.warehouse import Draft, Release
 _PENDING_RUNS = "runs_missing_from_silver"
 
 
-def ingest_new_files(draft: Draft, zone: Zone, feeds: Iterable[Feed] = FEEDS) -> None:
+def rebuild(draft: Draft, zone: Zone, feeds: Collection[Feed] = FEEDS) -> None:
+    """Replace the feeds' bronze tables and ledgers with all the files of the zone."""
+    for feed in feeds:
+        forget(draft, feed)
+    ingest_new_files(draft, zone, feeds)
+
+
+def ingest_new_files(draft: Draft, zone: Zone, feeds: Collection[Feed] = FEEDS) -> None:
     """Append the files that the ledger lacks, and record them.
 
     Rows and ledger are published together, so no file is lost or read twice. A file is known by
@@ -23,16 +31,6 @@ def ingest_new_files(draft: Draft, zone: Zone, feeds: Iterable[Feed] = FEEDS) ->
     concurrently(draft.spark, *(partial(_ingest_feed, draft, zone, feed) for feed in feeds))
 
 
-def _ingest_feed(draft: Draft, zone: Zone, feed: Feed) -> None:
-    with cached(unrecorded(draft, feed, zone.listing(feed).select("file_path"))) as files:
-        if files.count() or not draft.has(feed.bronze):
-            concurrently(
-                draft.spark,
-                lambda: append(draft, feed, zone.read(feed, files)),
-                lambda: record(draft, feed, files),
-            )
-
-
 def unrecorded(release: Release, feed: Feed, files: DataFrame) -> DataFrame:
     """The files whose ``file_path`` is not in the feed's ledger."""
     if not release.has(feed.ledger):
@@ -42,20 +40,44 @@ def unrecorded(release: Release, feed: Feed, files: DataFrame) -> DataFrame:
 
 def record(draft: Draft, feed: Feed, files: DataFrame) -> None:
     """Add files to the ledger, whether or not they held any rows."""
-    draft.append(feed.ledger, files.select("file_path", F.now().alias("processed_at")))
+    draft.append(feed.ledger, files.select("file_path", utc_time(F.now()).alias("processed_at")))
 
 
 def append(draft: Draft, feed: Feed, rows: DataFrame) -> None:
-    """Store rows with the time of ingestion, and queue them for silver."""
-    defaults = {SOURCE_FILE: F.col("source_file"), CORRUPT_RECORD: F.lit(None).cast("string")}
-    extras = [name if name in rows.columns else value.alias(name) for name, value in defaults.items()]
-    ingested_at = F.now().alias("_ingested_at")
-    draft.append(feed.bronze, rows.select(*feed.fields, *LINEAGE, *extras, ingested_at))
+    """Store rows with the time of ingestion and the file read, and queue them for silver."""
+    if SOURCE_FILE not in rows.columns:
+        rows = rows.withColumn(SOURCE_FILE, F.col("source_file"))
+    if CORRUPT_RECORD not in rows.columns:
+        rows = rows.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
+    ingestion = [SOURCE_FILE, CORRUPT_RECORD, utc_time(F.now()).alias("_ingested_at")]
+    draft.append(feed.bronze, rows.select(*feed.fields, *LINEAGE, *ingestion))
     if draft.written[feed.bronze]["rows"] or not draft.has(feed.silver):
         draft.notes.setdefault(_PENDING_RUNS, {}).setdefault(feed.name, []).append(draft.run_no)
 
 
+def forget(draft: Draft, feed: Feed) -> None:
+    """Start the feed's bronze table and ledger anew, so that the next append replaces them."""
+    draft.forget(feed.bronze, feed.ledger)
+
+
 def take_pending(draft: Draft) -> dict[Feed, DataFrame]:
     """The queued rows of each feed. They leave the queue only if the draft is published."""
     runs = draft.notes.pop(_PENDING_RUNS, {})
     return {feed: draft.table(feed.bronze, runs[feed.name]) for feed in FEEDS if feed.name in runs}
+
+
+def stored_rows(release: Release, feed: Feed) -> DataFrame:
+    """All bronze rows of a feed, none if it was never loaded."""
+    if release.has(feed.bronze):
+        return release.table(feed.bronze)
+    return no_rows(release.spark, feed.fields | LINEAGE)
+
+
+def _ingest_feed(draft: Draft, zone: Zone, feed: Feed) -> None:
+    with cached(unrecorded(draft, feed, zone.listing(feed))) as files:
+        if not draft.has(feed.bronze) or files.count():
+            concurrently(
+                draft.spark,
+                lambda: append(draft, feed, zone.read(feed, files)),
+                lambda: record(draft, feed, files),
+            )

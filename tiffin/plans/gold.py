@@ -5,20 +5,32 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.execution import concurrently
-from tiffin.functions.metrics import one_decimal, pct_liked, total_orders
+from tiffin.execution import concurrently, literal_rows
+from tiffin.functions.metrics import count_per_day, one_decimal, pct_liked, total_orders
 from tiffin.functions.times import day_name, is_weekend, key_date
-from tiffin.operators.joins import lookup, salted_join
+from tiffin.operators.joins import Lookup, salted_join
 from tiffin.plans import silver
 from tiffin.plans.upserts import replace_days
-from tiffin.schemas import DELIVERY_FIELDS, ORDERS, OUTLIER_FLAGS, RESTAURANT_FIELDS, RESTAURANTS
-from tiffin.sources.warehouse import Draft
+from tiffin.schemas import (
+    ORDER_FIELDS,
+    ORDERS,
+    OUTLIER_FLAGS,
+    RESTAURANT_FIELDS,
+    RESTAURANTS,
+    REVIEWS,
+    Feed,
+)
+from tiffin.sources.warehouse import Days, Draft, clustered
 
 DIM_RESTAURANT = "gold_dim_restaurant"
 DIM_DATE = "gold_dim_date"
 FACT_ORDERS = "gold_fact_orders"
 DAILY_SUMMARY = "gold_daily_summary"
 
+# What the fact takes from an order and from its restaurant.
+_ORDER_COLUMNS = (*ORDER_FIELDS, "date_key", *OUTLIER_FLAGS.values())
+_RESTAURANT_COLUMNS = ("city", "cuisine")
+
 
 def dim_restaurant(restaurants: DataFrame) -> DataFrame:
     """Silver restaurants without their lineage."""
@@ -28,48 +40,50 @@ def dim_restaurant(restaurants: DataFrame) -> DataFrame:
 def dim_date(dated: DataFrame) -> DataFrame:
     """One row per ``date_key`` that occurs, with its calendar attributes."""
     day = key_date(F.col("date_key"))
-    return (
-        dated.select("date_key")
-        .distinct()
-        .where(F.col("date_key").isNotNull())
-        .select(
-            day.alias("order_date"),
-            "date_key",
-            day_name(day).alias("day_name"),
-            F.month(day).alias("month"),
-            is_weekend(day).alias("is_weekend"),
-        )
+    return count_per_day(dated, "rows").select(
+        day.alias("order_date"),
+        "date_key",
+        day_name(day).alias("day_name"),
+        F.month(day).alias("month"),
+        is_weekend(day).alias("is_weekend"),
     )
 
 
+def verdicts(reviews: DataFrame) -> DataFrame:
+    """Each order's ``liked`` from its highest review id, so that no order is counted twice."""
+    return reviews.groupBy("order_id").agg(F.max_by("liked", "review_id").alias("liked"))
+
+
 def with_verdicts(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add ``liked`` from each order's highest review id, so that no order is counted twice."""
-    verdicts = reviews.groupBy("order_id").agg(F.max_by("liked", "review_id").alias("liked"))
-    return orders.join(verdicts, "order_id", "left")
+    """Add the :func:`verdicts`, null for an order without a review."""
+    return orders.join(verdicts(reviews), "order_id", "left")
+
+
+def restaurant_lookup(restaurants: DataFrame, *attributes: str) -> Lookup:
+    """Some attributes of the restaurants, ready for :func:`with_restaurant`."""
+    return Lookup.measured(restaurants.select("restaurant_id", *attributes), "restaurant_id")
 
 
-def with_restaurant(orders: DataFrame, restaurants: DataFrame, *attributes: str) -> DataFrame:
-    """Add attributes of each order's restaurant, null if it is unlisted."""
-    listed = restaurants.select("restaurant_id", *attributes)
-    return lookup(orders, listed, "restaurant_id", spread_by=["order_id"])
+def with_restaurant(orders: DataFrame, restaurants: Lookup) -> DataFrame:
+    """Add the attributes of each order's restaurant, null if it is unlisted."""
+    return restaurants.join(orders, spread_by=["order_id"])
 
 
 def fact_orders(orders: DataFrame, reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """One row per flagged silver order, with its restaurant's city and cuisine and its verdict."""
-    placed = with_restaurant(with_verdicts(orders, reviews), restaurants, "city", "cuisine")
-    context = ["restaurant_id", "date_key", "order_ts", "city", "cuisine", "liked"]
-    return placed.select(*DELIVERY_FIELDS, *context, *OUTLIER_FLAGS.values())
+    """One row per flagged silver order, with its verdict and its restaurant's city and cuisine."""
+    judged = with_verdicts(orders.select(*_ORDER_COLUMNS), reviews)
+    return _as_fact(judged, restaurant_lookup(restaurants, *_RESTAURANT_COLUMNS))
 
 
 def fact_orders_per_review(
     orders: DataFrame, reviews: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
     """One row per order and review of it, or one without a review if it has none."""
-    verdicts = reviews.where(F.col("order_id").isNotNull()).select("order_id", "review_id", "liked")
-    counts = verdicts.groupBy("order_id").agg(F.count("*").alias("review_count"))
+    named = reviews.where(F.col("order_id").isNotNull()).select("order_id", "review_id", "liked")
+    counts = named.groupBy("order_id").agg(F.count("*").alias("review_count"))
     counted = orders.join(counts, "order_id", "left").fillna({"review_count": 0})
-    placed = with_restaurant(counted, restaurants, "city", "cuisine")
-    pairs = salted_join(verdicts, placed, "order_id", spread_by=["review_id"], how="right")
+    placed = with_restaurant(counted, restaurant_lookup(restaurants, *_RESTAURANT_COLUMNS))
+    pairs = salted_join(named, placed, "order_id", spread_by=["review_id"], how="right")
     return pairs.where(F.col("review_id").isNotNull() | (F.col("review_count") == 0))
 
 
@@ -82,22 +96,72 @@ def daily_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def rebuild(draft: Draft) -> None:
+    """Replace all four gold tables."""
+    draft.forget(DIM_RESTAURANT, DIM_DATE, FACT_ORDERS, DAILY_SUMMARY)
+    silver.take_changes(draft)
+    _apply(draft, {ORDERS: draft.partitions(ORDERS.silver)})
+
+
 def refresh(draft: Draft) -> None:
     """Bring gold up to date with silver, rewriting only the days that changed there."""
-    changes = silver.take_changes(draft)
-    dates = {day for days in changes.values() for day in days}
+    _apply(draft, silver.take_changes(draft))
+
+
+def _apply(draft: Draft, changes: dict[Feed, Days]) -> None:
+    rebuilt = changes.get(ORDERS, set()) | changes.get(REVIEWS, set())
+    restated = changes.get(RESTAURANTS, set()) - rebuilt
+    is_first = ORDERS in changes and not draft.has(FACT_ORDERS)
+
     steps = []
-    if dates or ORDERS.name in changes and not draft.has(FACT_ORDERS):
-        steps.append(partial(_refresh_days, draft, dates))
-    if RESTAURANTS.name in changes or steps and not draft.has(DIM_RESTAURANT):
+    if rebuilt or restated or is_first:
+        steps.append(partial(_refresh_days, draft, rebuilt, restated))
+    if RESTAURANTS in changes or is_first:
         dimension = dim_restaurant(silver.stored_restaurants(draft))
         steps.append(partial(draft.overwrite, DIM_RESTAURANT, dimension))
     concurrently(draft.spark, *steps)
 
 
-def _refresh_days(draft: Draft, dates: set[int | None]) -> None:
-    orders = draft.table(ORDERS.silver, dates)
-    fact = fact_orders(orders, silver.stored_reviews(draft), silver.stored_restaurants(draft))
-    draft.overwrite(FACT_ORDERS, fact, "date_key", dates)
-    replace_days(draft, DAILY_SUMMARY, daily_summary(draft.table(FACT_ORDERS, dates)), dates)
-    draft.overwrite(DIM_DATE, dim_date(draft.table(DAILY_SUMMARY)))
+def _refresh_days(draft: Draft, rebuilt: Days, restated: Days) -> None:
+    is_first, days_before = not draft.has(FACT_ORDERS), draft.partitions(FACT_ORDERS)
+    _refresh_fact(draft, rebuilt, restated)
+    days = draft.partitions(FACT_ORDERS)
+
+    steps = []
+    if rebuilt or is_first:
+        summary = daily_summary(draft.table(FACT_ORDERS, rebuilt))
+        steps.append(partial(replace_days, draft, DAILY_SUMMARY, summary, rebuilt))
+    if days != days_before or is_first:
+        dated = literal_rows(draft.spark, ({"date_key": day} for day in days), {"date_key": "int"})
+        steps.append(lambda: draft.overwrite(DIM_DATE, dim_date(dated)))
+    concurrently(draft.spark, *steps)
+
+
+def _refresh_fact(draft: Draft, rebuilt: Days, restated: Days) -> None:
+    """Build some days anew from silver; on the restated ones only look up the restaurants again.
+
+    Both are read day by day. If the two lookups can be broadcast, no order is shuffled at all.
+    """
+    orders = draft.table(ORDERS.silver, rebuilt).select(*_ORDER_COLUMNS)
+
+    def verdict_lookup() -> Lookup:
+        reviews = silver.reviews_near(draft, orders, "order_id")
+        return Lookup.measured(verdicts(reviews), "order_id", row_count=reviews.count())
+
+    liked, restaurants = concurrently(
+        draft.spark,
+        verdict_lookup,
+        lambda: restaurant_lookup(silver.stored_restaurants(draft), *_RESTAURANT_COLUMNS),
+    )
+    judged = liked.join(orders)
+    if restated:
+        judged = judged.unionByName(draft.table(FACT_ORDERS, restated).drop(*_RESTAURANT_COLUMNS))
+    fact = _as_fact(judged, restaurants)
+    if not (liked.is_small and restaurants.is_small):
+        fact = clustered(fact, "date_key")
+    draft.overwrite_days(FACT_ORDERS, fact, "date_key", rebuilt | restated)
+
+
+def _as_fact(judged: DataFrame, restaurants: Lookup) -> DataFrame:
+    placed = with_restaurant(judged, restaurants)
+    return placed.select(*_ORDER_COLUMNS, *_RESTAURANT_COLUMNS, "liked")

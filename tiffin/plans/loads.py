@@ -6,15 +6,14 @@ what it wrote: the row count, and for silver orders some more counts, per table.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tiffin.execution import concurrently
 from tiffin.operators.outliers import Fences
-from tiffin.plans import bronze, dashboard, gold, preparation, silver
+from tiffin.plans import bronze, gold, preparation, silver
 from tiffin.plans.linking import DEFAULT_SEED
 from tiffin.reports.quality import null_rates
 from tiffin.schemas import FEEDS, ORDER_FIELDS, ORDERS, Feed
@@ -34,17 +33,16 @@ def full_load(zone: Zone, warehouse: Warehouse) -> Written:
     The ledger is rebuilt too, so the first increment afterwards finds no file new.
     """
     with warehouse.next_release(new_run=True) as draft:
-        draft.start_over(keep=[name for name in draft.tables if name.startswith(dashboard.PREFIX)])
-        bronze.ingest_new_files(draft, zone)
-        batches = bronze.take_pending(draft)
+        bronze.rebuild(draft, zone)
+        bronze.take_pending(draft)
+        rows = {feed: draft.table(feed.bronze) for feed in FEEDS}
         concurrently(
             draft.spark,
-            partial(silver.load, draft, batches),
-            partial(draft.overwrite, NULL_RATES, null_rates(batches[ORDERS], ORDER_FIELDS)),
-        )
-        _, draft.notes[_FULL_LOAD_FENCES] = concurrently(
-            draft.spark, partial(gold.refresh, draft), partial(silver.current_fences, draft)
+            lambda: silver.rebuild(draft, rows),
+            lambda: draft.overwrite(NULL_RATES, null_rates(rows[ORDERS], ORDER_FIELDS)),
         )
+        draft.notes[_FULL_LOAD_FENCES] = silver.current_fences(draft)
+        gold.rebuild(draft)
     return _reported("Full load", draft.written)
 
 
@@ -56,7 +54,7 @@ def prepare_and_load(
     return full_load(zone, warehouse)
 
 
-def increment(zone: Zone, warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> Written:
+def increment(zone: Zone, warehouse: Warehouse, feeds: Collection[Feed] = FEEDS) -> Written:
     """The scheduled job: ingest new files, upsert them into silver and refresh the changed days.
 
     A batch that an earlier run left unfinished goes first. Without one, and without new files,
@@ -68,7 +66,7 @@ def increment(zone: Zone, warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -
     return _reported("Increment", written)
 
 
-def catch_up(zone: Zone, warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> Written:
+def catch_up(zone: Zone, warehouse: Warehouse, feeds: Collection[Feed] = FEEDS) -> Written:
     """Ingest new files, then clean all orders again under the fences of the last full load.
 
     It costs a pass over all of bronze, and in return flags and normalised measures can be
@@ -84,7 +82,15 @@ def catch_up(zone: Zone, warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) ->
     return _reported("Catch-up", written | draft.written | update_gold(warehouse))
 
 
-def update_bronze(zone: Zone, warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> Written:
+def repair_flags(warehouse: Warehouse) -> Written:
+    """Give the orders in silver and gold the outlier flags of the current fences."""
+    with warehouse.next_release() as draft:
+        silver.repair_flags(draft)
+        gold.refresh(draft)
+    return _reported("Flag repair", draft.written)
+
+
+def update_bronze(zone: Zone, warehouse: Warehouse, feeds: Collection[Feed] = FEEDS) -> Written:
     """First stage: start a run with the files that the ledger lacks."""
     with warehouse.next_release(new_run=True) as draft:
         bronze.ingest_new_files(draft, zone, feeds)
@@ -114,5 +120,5 @@ def _reported(job: str, written: Written) -> Written:
     if written:
         log.info("%s wrote %s", job, written)
     else:
-        log.info("%s found no new files; nothing was processed", job)
+        log.info("%s found nothing new; nothing was processed", job)
     return written

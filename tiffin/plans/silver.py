@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 
 from tiffin.execution import cached, concurrently, no_rows
 from tiffin.functions.text import clean_text, verdict
-from tiffin.functions.times import date_key, parse_time
+from tiffin.functions.times import date_key, parse_time, week_key
 from tiffin.operators.outliers import Fences, flag_outliers, is_flagged, summarised_fences
 from tiffin.operators.quantiles import summarise
 from tiffin.operators.scaling import normalise
 from tiffin.operators.versions import latest
-from tiffin.plans.upserts import distinct_days, upsert
-from tiffin.schemas import LINEAGE, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS, Feed
+from tiffin.plans.upserts import distinct_days, rows_near, upsert
+from tiffin.schemas import FEEDS, LINEAGE, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS, Feed
 from tiffin.sources.landing import CORRUPT_RECORD
-from tiffin.sources.warehouse import Draft, Release
+from tiffin.sources.warehouse import Days, Draft, Release
 
 MEASURE_SUMMARIES = "order_measure_summaries"
 
 # The categories whose gaps are filled, and with what.
 FILLED_CATEGORIES = {"weather": "Unknown", "traffic_level": "Unknown"}
 
-_STALE_DATES = "dates_missing_from_gold"
+_STALE_DAYS = "days_missing_from_gold"
+_FENCES = "fences"
 
 
 def standardize_orders(
@@ -49,14 +50,14 @@ def current_reviews(rows: DataFrame) -> DataFrame:
         {
             "review_text_clean": clean_text(F.col("review_text")),
             "liked": verdict(F.col("liked")),
-            "landed_key": date_key(F.col("landed_at")),
+            "landed_week": week_key(F.col("landed_at")),
         }
     )
 
 
 def current_restaurants(rows: DataFrame) -> DataFrame:
     """The last row of each restaurant."""
-    return _current(rows, RESTAURANTS).withColumn("landed_key", date_key(F.col("landed_at")))
+    return _current(rows, RESTAURANTS).withColumn("landed_week", week_key(F.col("landed_at")))
 
 
 def stored_reviews(release: Release) -> DataFrame:
@@ -66,6 +67,13 @@ def stored_reviews(release: Release) -> DataFrame:
     return current_reviews(no_rows(release.spark, REVIEWS.fields | LINEAGE))
 
 
+def reviews_near(release: Release, wanted: DataFrame, key: str) -> DataFrame:
+    """A part of :func:`stored_reviews` that has all those with a ``key`` of the wanted rows."""
+    if release.has(REVIEWS.silver):
+        return rows_near(release, REVIEWS.silver, wanted, key)
+    return stored_reviews(release)
+
+
 def stored_restaurants(release: Release) -> DataFrame:
     """Silver restaurants, empty if none were ever loaded."""
     if release.has(RESTAURANTS.silver):
@@ -73,12 +81,23 @@ def stored_restaurants(release: Release) -> DataFrame:
     return current_restaurants(no_rows(release.spark, RESTAURANTS.fields | LINEAGE))
 
 
+def rebuild(draft: Draft, rows: Mapping[Feed, DataFrame]) -> None:
+    """Replace the silver and side tables of some feeds with what their given rows leave."""
+    former_days = draft.partitions(ORDERS.silver)
+    for feed in rows:
+        draft.forget(feed.silver, feed.rejected)
+        _queue_for_gold(draft, feed, former_days)
+    if ORDERS in rows:
+        draft.forget(MEASURE_SUMMARIES)
+    load(draft, rows)
+
+
 def load(
     draft: Draft,
     batches: Mapping[Feed, DataFrame],
     reclean_under: Mapping[str, Fences] | None = None,
 ) -> None:
-    """Clean and upsert a batch of bronze rows per feed, and queue the changed dates for gold.
+    """Clean and upsert a batch of bronze rows per feed, and queue the changed days for gold.
 
     The batch's orders are normalised among themselves and flagged by the fences of all order rows
     so far; other orders stay untouched. With ``reclean_under``, all of bronze is cleaned again
@@ -94,18 +113,35 @@ def load(
         *(partial(loaders[feed], draft, rows) for feed, rows in batches.items()),
         *(partial(set_aside, draft, feed, rows) for feed, rows in batches.items()),
     )
-    for feed, dates in zip(batches, results):
-        draft.notes.setdefault(_STALE_DATES, {}).setdefault(feed.name, []).extend(dates)
+    for feed, days in zip(batches, results):
+        _queue_for_gold(draft, feed, days)
 
 
-def take_changes(draft: Draft) -> dict[str, list[int | None]]:
-    """Per name of a loaded feed, the order dates it changed since gold last asked."""
-    return draft.notes.pop(_STALE_DATES, {})
+def repair_flags(draft: Draft) -> None:
+    """Flag all orders by the current fences, rewriting only the days on which a flag changes.
+
+    An order keeps the flags of the run that wrote it, while the fences drift with every batch.
+    """
+    fences, stored = current_fences(draft), draft.table(ORDERS.silver)
+    flags = F.struct(*OUTLIER_FLAGS.values())
+    compared = flag_outliers(stored.withColumn("_stored_flags", flags), fences)
+    days = distinct_days(compared.where(flags != F.col("_stored_flags")))
+    if days:
+        repaired = flag_outliers(draft.table(ORDERS.silver, days), fences)
+        draft.overwrite_days(ORDERS.silver, repaired, ORDERS.partition_by, days)
+        _queue_for_gold(draft, ORDERS, days)
+
+
+def take_changes(draft: Draft) -> dict[Feed, Days]:
+    """Per feed loaded since gold last asked, the order days that it changed."""
+    queued = draft.notes.pop(_STALE_DAYS, {})
+    return {feed: set(queued[feed.name]) for feed in FEEDS if feed.name in queued}
 
 
 def current_fences(release: Release) -> dict[str, Fences]:
     """The fences of all order rows loaded so far, repeats included."""
-    return summarised_fences(release.table(MEASURE_SUMMARIES))
+    quartiles = release.notes.get(_FENCES, {})
+    return {measure: Fences(*quartiles.get(measure, ())) for measure in OUTLIER_FLAGS}
 
 
 def set_aside(draft: Draft, feed: Feed, rows: DataFrame) -> None:
@@ -115,65 +151,76 @@ def set_aside(draft: Draft, feed: Feed, rows: DataFrame) -> None:
     draft.append(feed.rejected, refused.withColumn("reason", reason).hint("rebalance"))
 
 
-def load_reviews(draft: Draft, rows: DataFrame) -> list[int | None]:
-    """Upsert reviews. Returns the dates of stored orders that gain, change or lose one."""
-    before = draft.previous
+def load_reviews(draft: Draft, rows: DataFrame) -> Days:
+    """Upsert reviews. Returns the days of earlier orders that gain, change or lose one.
+
+    Orders that the same draft adds or moves need no looking up: their upsert reports their days.
+    """
     with cached(current_reviews(rows)) as offers:
-        former = stored_reviews(before).join(offers, "review_id", "left_semi")
-        reviewed = former.select("order_id").union(offers.select("order_id")).distinct()
-        return _upsert_beside_orders(draft, REVIEWS, offers, reviewed)
+        days, _ = concurrently(
+            draft.spark,
+            partial(_reviewed_days, draft.previous, offers),
+            partial(upsert, draft, REVIEWS, offers),
+        )
+    return days
 
 
-def load_restaurants(draft: Draft, rows: DataFrame) -> list[int | None]:
-    """Upsert restaurants. Returns the dates of stored orders whose city or cuisine changes."""
-    shown = ["restaurant_id", "city", "cuisine"]
+def load_restaurants(draft: Draft, rows: DataFrame) -> Days:
+    """Upsert restaurants. Returns the days of earlier orders whose city or cuisine changes."""
     with cached(current_restaurants(rows)) as offers:
-        restated = offers.select(shown).subtract(stored_restaurants(draft.previous).select(shown))
-        return _upsert_beside_orders(draft, RESTAURANTS, offers, restated.select("restaurant_id"))
-
-
-def _upsert_beside_orders(
-    draft: Draft, feed: Feed, offers: DataFrame, links: DataFrame
-) -> list[int | None]:
-    """Upsert, and find the dates of the earlier orders that hold a value of ``links``.
+        days, _ = concurrently(
+            draft.spark,
+            partial(_restated_days, draft.previous, offers),
+            partial(upsert, draft, RESTAURANTS, offers),
+        )
+    return days
 
-    Orders that this draft adds or moves need no looking up: their upsert reports their dates.
-    """
 
-    def linked_dates() -> list[int | None]:
-        if not draft.previous.has(ORDERS.silver):
-            return []
-        # One row per link and date, so that a busy restaurant does not skew the join.
-        pairs = draft.previous.table(ORDERS.silver).select(*links.columns, "date_key")
-        pairs = pairs if links.columns == [ORDERS.key] else pairs.distinct()
-        return distinct_days(pairs.join(links, links.columns, "left_semi"))
+def _reviewed_days(before: Release, offers: DataFrame) -> Days:
+    if not before.has(ORDERS.silver):
+        return set()
+    former = reviews_near(before, offers, "review_id").join(offers, "review_id", "left_semi")
+    reviewed = former.select("order_id").union(offers.select("order_id")).distinct()
+    orders = rows_near(before, ORDERS.silver, reviewed, "order_id")
+    return distinct_days(orders.join(reviewed, "order_id", "left_semi"))
 
-    return concurrently(draft.spark, linked_dates, partial(upsert, draft, feed, offers))[0]
 
+def _restated_days(before: Release, offers: DataFrame) -> Days:
+    if not before.has(ORDERS.silver):
+        return set()
+    shown = ["restaurant_id", "city", "cuisine"]
+    changed = offers.select(shown).subtract(stored_restaurants(before).select(shown))
+    # One row per restaurant and day, so that a busy restaurant does not skew the join.
+    open_days = before.table(ORDERS.silver).select("restaurant_id", "date_key").distinct()
+    return distinct_days(open_days.join(changed, "restaurant_id"))
 
-def _load_orders(draft: Draft, rows: DataFrame) -> list[int | None]:
-    def extended_fences() -> dict[str, Fences]:
-        _summarise_batch(draft, rows)
-        return current_fences(draft)
 
+def _load_orders(draft: Draft, rows: DataFrame) -> Days:
     with cached(current_orders(rows)) as orders:
-        fences, scaled = concurrently(draft.spark, extended_fences, partial(normalise, orders))
+        scaled, fences = concurrently(
+            draft.spark, partial(normalise, orders), partial(_extend_fences, draft, rows)
+        )
         return upsert(draft, ORDERS, flag_outliers(scaled, fences), metrics=_order_metrics(draft))
 
 
-def _reclean_orders(
-    fences: Mapping[str, Fences], draft: Draft, rows: DataFrame
-) -> list[int | None]:
+def _reclean_orders(fences: Mapping[str, Fences], draft: Draft, rows: DataFrame) -> Days:
     with cached(current_orders(draft.table(ORDERS.bronze))) as orders:
         scaled, _ = concurrently(
-            draft.spark, partial(normalise, orders), partial(_summarise_batch, draft, rows)
+            draft.spark, partial(normalise, orders), partial(_extend_fences, draft, rows)
         )
         flagged = flag_outliers(scaled, fences)
         return upsert(draft, ORDERS, flagged, keep_newer=False, metrics=_order_metrics(draft))
 
 
-def _summarise_batch(draft: Draft, rows: DataFrame) -> None:
+def _extend_fences(draft: Draft, rows: DataFrame) -> dict[str, Fences]:
+    """Add a batch to the rows that the fences cover, without reading the earlier ones again."""
     draft.append(MEASURE_SUMMARIES, summarise(rows.where(~_is_malformed(rows)), OUTLIER_FLAGS))
+    draft.notes[_FENCES] = summarised_fences(draft.table(MEASURE_SUMMARIES))
+    return current_fences(draft)
+
+
+def _queue_for_gold(draft: Draft, feed: Feed, days: Days) -> None:
+    draft.notes.setdefault(_STALE_DAYS, {}).setdefault(feed.name, []).extend(days)
 
 
 def _order_metrics(draft: Draft) -> Iterable[Column]:

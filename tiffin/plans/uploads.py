@@ -65,6 +65,13 @@ def quarantine_records(draft: Draft, records: DataFrame) -> None:
     draft.append(QUARANTINED_RECORDS, bad)
 
 
+def rebuild_catalogues(draft: Draft, files: DataFrame) -> None:
+    """Replace bronze restaurants, and the quarantine, with what these catalogues hold."""
+    bronze.forget(draft, RESTAURANTS)
+    draft.forget(QUARANTINED_CATALOGUES)
+    ingest_catalogues(draft, files)
+
+
 def ingest_catalogues(draft: Draft, files: DataFrame) -> None:
     """Append the restaurants of valid catalogues to bronze and quarantine the other files.
 

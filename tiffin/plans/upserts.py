@@ -1,13 +1,19 @@
-"""Upserts that rewrite only the partitions a batch touches."""
+"""Upserts whose cost follows the batch and the days it touches, not the length of the history."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.versions import merge
-from tiffin.schemas import ORDERS, Feed
-from tiffin.sources.warehouse import Draft
+from tiffin.execution import cached
+from tiffin.operators import merging
+from tiffin.operators.joins import Lookup
+from tiffin.operators.key_ranges import in_ranges_of
+from tiffin.schemas import Feed
+from tiffin.sources.warehouse import Days, Draft, Release, clustered
+
+# Corrections reach back for weeks, so a table of this many calendar months has nothing to skip.
+_RECENT_MONTHS = 2
 
 
 def upsert(
@@ -18,41 +24,62 @@ def upsert(
     keep_newer: bool = True,
     add_up: Sequence[str] = (),
     metrics: Iterable[Column] = (),
-) -> list[int | None]:
+) -> Days:
     """Merge one row per key into the feed's silver table and stamp those written with the run.
 
-    Orders are partitioned by their date, the other feeds by the day their row landed. Batches
-    cluster in time, so few partitions are touched, where a hash of the key would touch all. Of
-    the others only the key column is read. Returns the partitions that rows entered or left.
+    Silver is partitioned by time, because batches cluster in time where a hash of the key would
+    touch every partition. One that only gains rows gets new files. One that holds an offered key
+    is rewritten, without a shuffle if few keys are contested. Returns the partitions of both kinds.
+
+    ``keep_newer`` and ``add_up`` are those of :func:`tiffin.operators.merging.decide`. The offers
+    are read more than once if the table exists; cache them if they are costly.
+    """
+    table, day = feed.silver, feed.partition_by
+    inserts = merging.as_inserts(offers.withColumn("run_no", F.lit(draft.run_no)))
+    if not draft.has(table):
+        return draft.overwrite_days(table, clustered(inserts, day), day, metrics=metrics)
+
+    candidates = rows_near(draft, table, offers, feed.key)
+    contested = merging.decide(
+        candidates, offers, feed.key, keep_newer=keep_newer, add_up=add_up, stored_columns=[day]
+    )
+    with cached(contested):
+        keys_per_day = dict(contested.groupBy(day).count().collect())
+        decisions = Lookup.measured(contested.drop(day), feed.key, sum(keys_per_day.values()))
+        rewritten = keys_per_day.keys() | draft.fragmented(table)
+
+        kept = merging.kept_rows(draft.table(table, rewritten), decisions)
+        accepted = merging.accepted_offers(inserts, decisions)
+        if decisions.is_small:
+            merged = kept.unionByName(clustered(accepted, day))
+        else:
+            merged = clustered(kept.unionByName(accepted), day)
+        return draft.overwrite_days(table, merged, day, rewritten, metrics)
+
+
+def rows_near(release: Release, table: str, wanted: DataFrame, key: str) -> DataFrame:
+    """A part of a table, partitioned by day, that has all its rows with one of the wanted keys.
 
-    The offers are read twice if the table exists; cache them if they are costly.
+    Of a long history, row groups whose keys lie elsewhere are neither read nor shuffled.
     """
-    partition_by = "date_key" if feed == ORDERS else "landed_key"
-    offers = offers.withColumn("run_no", F.lit(draft.run_no))
-    stored = touched = None
-    if draft.has(feed.silver):
-        matched = draft.table(feed.silver).join(offers, feed.key, "left_semi")
-        places = matched.select(partition_by).union(offers.select(partition_by))
-        touched = distinct_days(places, partition_by)
-        stored = draft.table(feed.silver, touched)
-    merged = merge(stored, offers, feed.key, keep_newer=keep_newer, add_up=add_up)
-    draft.overwrite(feed.silver, merged, partition_by, touched, metrics)
-    return draft.partitions(feed.silver) if touched is None else touched
+    months = {day // 100 for day in release.partitions(table) - {None}}
+    if len(months) <= _RECENT_MONTHS:
+        return release.table(table)
+    return release.table(table).where(in_ranges_of(wanted, key))
 
 
-def distinct_days(rows: DataFrame, column: str = "date_key") -> list[int | None]:
-    """The values of a day column; the calendar bounds how many are collected."""
-    return [day for (day,) in rows.select(column).distinct().collect()]
+def distinct_days(rows: DataFrame) -> Days:
+    """The values of ``date_key``; the calendar bounds how many are collected."""
+    return {day for (day,) in rows.select("date_key").distinct().collect()}
 
 
-def replace_days(draft: Draft, name: str, rows: DataFrame, dates: Iterable[int | None]) -> None:
-    """Replace some dates' rows in a table of daily aggregates, too small to be partitioned.
+def replace_days(draft: Draft, name: str, rows: DataFrame, days: Days) -> None:
+    """Replace some days' rows in a table of daily aggregates, too small to be partitioned.
 
-    A date for which ``rows`` has nothing disappears.
+    A day for which ``rows`` has nothing disappears.
     """
     if draft.has(name):
-        dates = set(dates)
-        replaced = F.coalesce(F.col("date_key").isin(dates - {None}), F.lit(False))
-        replaced |= F.col("date_key").isNull() & F.lit(None in dates)
-        rows = rows.unionByName(draft.table(name).where(~replaced)).hint("rebalance")
+        day = F.col("date_key")
+        is_replaced = F.when(day.isNull(), None in days).otherwise(day.isin(days - {None}))
+        rows = rows.unionByName(draft.table(name).where(~is_replaced))
     draft.overwrite(name, rows)

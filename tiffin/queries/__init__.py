@@ -5,22 +5,47 @@ scratch folder and return what they read back. A constant ``<QUERY>_SQL`` states
 in DuckDB's SQL; the tests compare the two.
 """
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.queries import (
+    analysis,
+    dashboard,
+    distributions,
+    increments,
+    layers,
+    loads,
+    models,
+    preparation,
+    quality,
+    streams,
+    uploads,
+)
+
 Query = Callable[[SparkSession, str], DataFrame]
 
+_GROUPS = (
+    uploads,
+    preparation,
+    loads,
+    layers,
+    increments,
+    streams,
+    quality,
+    distributions,
+    dashboard,
+    analysis,
+    models,
+)
+
 
 def available() -> dict[str, Query]:
-    """Every query of this package by name."""
-    groups = (info.name for info in pkgutil.iter_modules(__path__) if info.name != "common")
+    """Every query of this package by name: the public functions of its groups."""
     return {
         name: function
-        for module in (importlib.import_module(f"{__name__}.{group}") for group in groups)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for group in _GROUPS
+        for name, function in inspect.getmembers(group, inspect.isfunction)
+        if function.__module__ == group.__name__ and not name.startswith("_")
     }

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans.gold import with_restaurant
-from tiffin.queries.common import WITH_LAYERS, orders, orders_with_verdicts, restaurants
+from tiffin.plans.gold import restaurant_lookup, with_restaurant
+from tiffin.queries.common import orders, orders_with_verdicts, restaurants
+from tiffin.queries.layers_sql import WITH_LAYERS
 from tiffin.reports import analysis
 
 
@@ -65,6 +66,30 @@ JOIN (SELECT day_name, count(DISTINCT order_date) AS dates FROM dated GROUP BY A
 GROUP BY day_name, time_of_day, is_weekend"""
 
 
+def hourly_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Demand, kitchen time and delivery time by hour of the day, for planning courier shifts."""
+    return analysis.hourly_demand(orders(spark, sf_dir))
+
+
+HOURLY_DEMAND_SQL = f"""{WITH_LAYERS}
+SELECT isodow(placed_at) >= 6 AS is_weekend, hour(placed_at)::INT AS order_hour,
+    count(*) AS total_orders, avg(prep_time_min) AS avg_prep_time_min,
+    avg(delivery_time_min) AS avg_delivery_time_min
+FROM current_orders GROUP BY ALL"""
+
+
+def liked_by_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of liked orders per half star of their restaurant's listed rating."""
+    return analysis.liked_by_rating(orders_with_verdicts(spark, sf_dir), restaurants(spark, sf_dir))
+
+
+LIKED_BY_RATING_SQL = f"""{WITH_LAYERS}
+SELECT if(aggregate_rating > 0, floor(aggregate_rating * 2) / 2, NULL) AS rating_from,
+    count(DISTINCT restaurant_id) AS restaurants, count(*) AS total_orders,
+    count(liked) AS labelled_orders, 100 * avg(liked) AS pct_liked
+FROM fact LEFT JOIN current_restaurants USING (restaurant_id) GROUP BY rating_from"""
+
+
 def restaurant_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each restaurant's listed rating beside its volume, speed and verdicts."""
     fact = orders_with_verdicts(spark, sf_dir)
@@ -113,5 +138,5 @@ def approx_linked_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_delivery_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated median, 90th and 95th percentile of delivery time per city."""
-    placed = with_restaurant(orders(spark, sf_dir), restaurants(spark, sf_dir), "city")
-    return analysis.approx_delivery_percentiles(placed)
+    cities = restaurant_lookup(restaurants(spark, sf_dir), "city")
+    return analysis.approx_delivery_percentiles(with_restaurant(orders(spark, sf_dir), cities))

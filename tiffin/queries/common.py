@@ -1,4 +1,4 @@
-"""The schedule of the recording, the inputs that many queries share, and the same in SQL."""
+"""The schedule of the recording, and the inputs and steps that many queries share."""
 
 from collections.abc import Iterator
 from datetime import date
@@ -11,7 +11,7 @@ from tiffin.folders import scratch_folder
 from tiffin.plans import gold, silver
 from tiffin.schemas import FEEDS, ORDERS, RESTAURANTS, REVIEWS, Feed
 from tiffin.sources.landing import LandingZone
-from tiffin.sources.recorded import read_feed
+from tiffin.sources.recorded import read_feed, read_table, split_by_files
 from tiffin.sources.replay import arrivals, land_in_turn
 from tiffin.sources.warehouse import Release, Warehouse
 
@@ -26,45 +26,59 @@ AS_OF = date(2024, 3, 11)
 
 
 def landed(spark: SparkSession, sf_dir: str) -> dict[Feed, DataFrame]:
+    """All recorded rows of each feed."""
     return {feed: read_feed(spark, sf_dir, feed) for feed in FEEDS}
 
 
 def order_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All recorded order rows, repeats included."""
     return read_feed(spark, sf_dir, ORDERS)
 
 
 def order_arrivals(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """The order rows of each of the three runs."""
     return arrivals(order_rows(spark, sf_dir), RUN_CUTOFFS)
 
 
+def recorded_and_new_rows(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The order rows of the files in the recorded ledger, and those of all other files."""
+    return split_by_files(order_rows(spark, sf_dir), read_table(spark, sf_dir, "processed_files"))
+
+
 def orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current, standardized orders."""
     return silver.current_orders(order_rows(spark, sf_dir))
 
 
 def reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current, cleaned reviews."""
     return silver.current_reviews(read_feed(spark, sf_dir, REVIEWS))
 
 
 def restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current restaurants."""
     return silver.current_restaurants(read_feed(spark, sf_dir, RESTAURANTS))
 
 
 def orders_with_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current orders with ``liked``."""
     return gold.with_verdicts(orders(spark, sf_dir), reviews(spark, sf_dir))
 
 
 def new_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehouse:
+    """An empty warehouse in a scratch folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), namespace)
 
 
 def new_zone(spark: SparkSession) -> LandingZone:
+    """An empty landing zone in a scratch folder."""
     return LandingZone(spark, scratch_folder(spark, "landing"))
 
 
-def stored(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def stored(name: str, rows: DataFrame) -> DataFrame:
     """Publish one table in a new warehouse and read it back."""
     with new_warehouse(rows.sparkSession).next_release(new_run=True) as draft:
-        draft.overwrite(name, rows, partition_by)
+        draft.overwrite(name, rows)
     return draft.table(name)
 
 
@@ -87,71 +101,3 @@ def load_to_gold(warehouse: Warehouse, batches: dict[Feed, DataFrame]) -> Releas
         silver.load(draft, batches)
         gold.refresh(draft)
     return warehouse.current()
-
-
-def last_row_sql(*key: str) -> str:
-    """A clause that keeps the last row to arrive per key."""
-    return f"""QUALIFY {key[0]} IS NOT NULL AND 1 = row_number() OVER (
-        PARTITION BY {", ".join(key)} ORDER BY landed_at DESC, source_file DESC, line_no DESC)"""
-
-
-def verdicts_sql(condition: str = "true") -> str:
-    """Each order's verdict, given the review rows that meet the condition."""
-    return f"""(
-        SELECT order_id, review_id, liked, landed_at
-        FROM (FROM review_rows WHERE {condition} {last_row_sql("review_id")})
-        QUALIFY review_id = max(review_id) OVER (PARTITION BY order_id))"""
-
-
-def outside_sql(measure: str, condition: str = "true") -> str:
-    """Whether a measure is outside the exact fences of the order rows that meet the condition."""
-    q1, q3 = (f"quantile_disc({measure}, {share})" for share in (0.25, 0.75))
-    return f"""(
-        {measure} < (SELECT {q1} - 1.5 * ({q3} - {q1}) FROM order_rows WHERE {condition})
-        OR {measure} > (SELECT {q3} + 1.5 * ({q3} - {q1}) FROM order_rows WHERE {condition}))"""
-
-
-def normalised_sql(measure: str, window: str = "()") -> str:
-    low, high = f"min({measure}) OVER {window}", f"max({measure}) OVER {window}"
-    return f"""CASE WHEN {low} < {high} THEN ({measure} - {low}) / ({high} - {low})
-        ELSE 0 END AS {measure}_norm"""
-
-
-# Starts a statement with the landed rows, their current versions and the fact as named tables.
-WITH_LAYERS = rf"""
-WITH order_rows AS (
-    SELECT *,
-        CASE WHEN regexp_full_match(order_ts, '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d')
-            AND order_ts >= '0001' THEN try_strptime(order_ts, '%Y-%m-%d %H:%M:%S') END AS placed_at,
-        placed_at::DATE AS order_date,
-        strftime(order_date, '%Y%m%d')::INT AS date_key,
-        1 + (landed_at >= '{FIRST_RUN}')::INT + (landed_at >= '{SECOND_RUN}')::INT AS run_no,
-        source_file IN (SELECT file_path FROM processed_files) AS is_recorded
-    FROM landing_orders
-), review_rows AS (
-    SELECT * REPLACE (
-        CASE WHEN lower(trim(liked, ' ')) IN ('yes', 'true', '1', 'liked') THEN 1
-            WHEN lower(trim(liked, ' ')) IN ('no', 'false', '0', 'not liked') THEN 0 END AS liked),
-        landing_reviews.liked AS raw_liked
-    FROM landing_reviews
-), current_orders AS (
-    SELECT * REPLACE (
-        coalesce(weather, 'Unknown') AS weather, coalesce(traffic_level, 'Unknown') AS traffic_level)
-    FROM order_rows {last_row_sql("order_id")}
-), current_reviews AS (
-    FROM review_rows {last_row_sql("review_id")}
-), current_restaurants AS (
-    FROM landing_restaurants {last_row_sql("restaurant_id")}
-), fact AS (
-    SELECT current_orders.*, city, cuisine, liked
-    FROM current_orders
-    LEFT JOIN current_restaurants USING (restaurant_id)
-    LEFT JOIN {verdicts_sql()} USING (order_id)
-)"""
-
-DAILY_SUMMARY_SELECT = """
-SELECT date_key, count(*) AS total_orders,
-    round(avg(delivery_time_min)::DECIMAL(38, 10), 1)::DOUBLE AS avg_delivery_time_min,
-    round(avg(distance_km)::DECIMAL(38, 10), 1)::DOUBLE AS avg_distance_km,
-    round(avg(100 * liked)::DECIMAL(38, 10), 1)::DOUBLE AS pct_liked
-FROM fact GROUP BY date_key"""

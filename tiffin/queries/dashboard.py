@@ -6,17 +6,16 @@ from tiffin.operators.outliers import exact_fences, flag_outliers
 from tiffin.plans import dashboard
 from tiffin.plans.linking import DEFAULT_SEED
 from tiffin.queries.common import (
-    WITH_LAYERS,
     landed,
     load_to_gold,
     new_warehouse,
     order_rows,
     orders,
     orders_with_verdicts,
-    outside_sql,
     restaurants,
     reviews,
 )
+from tiffin.queries.layers_sql import WITH_LAYERS, outside_sql
 from tiffin.reports import panels
 
 

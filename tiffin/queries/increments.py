@@ -6,24 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.execution import cached, concurrently
-from tiffin.plans import bronze, loads, silver
+from tiffin.plans import bronze, gold, loads, silver
 from tiffin.plans.upserts import upsert
 from tiffin.queries.common import (
-    DAILY_SUMMARY_SELECT,
     FIRST_RUN,
     RUN_COUNT,
     RUN_CUTOFFS,
     SECOND_RUN,
-    WITH_LAYERS,
-    last_row_sql,
+    landed,
     load_to_gold,
     new_warehouse,
     order_arrivals,
     order_rows,
+    recorded_and_new_rows,
+)
+from tiffin.queries.layers_sql import (
+    DAILY_SUMMARY_SELECT,
+    WITH_LAYERS,
+    last_row_sql,
     outside_sql,
     verdicts_sql,
 )
-from tiffin.reports import history, releases
+from tiffin.reports import audit, history, releases
 from tiffin.schemas import (
     ORDER_FIELDS,
     ORDERS,
@@ -33,32 +37,27 @@ from tiffin.schemas import (
     RESTAURANTS,
     REVIEWS,
 )
-from tiffin.sources.recorded import (
-    RecordedZone,
-    read_feed,
-    read_table,
-    rows_of_files,
-    rows_outside_files,
-)
+from tiffin.sources.recorded import RecordedZone, read_feed, read_table
 from tiffin.sources.replay import arrivals, with_run_no
 from tiffin.sources.warehouse import Warehouse
 
 
 def bronze_append_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the files that the ledger lacks to bronze, and return the ledger with row counts."""
-    rows, ledger = order_rows(spark, sf_dir), read_table(spark, sf_dir, "processed_files")
-    warehouse = new_warehouse(spark)
+    (recorded, _), warehouse = recorded_and_new_rows(spark, sf_dir), new_warehouse(spark)
     with warehouse.next_release() as start:
         concurrently(
             spark,
-            lambda: bronze.append(start, ORDERS, rows_of_files(rows, ledger)),
-            lambda: start.append(ORDERS.ledger, ledger),
+            partial(bronze.append, start, ORDERS, recorded),
+            partial(start.append, ORDERS.ledger, read_table(spark, sf_dir, "processed_files")),
         )
     listing = read_table(spark, sf_dir, "landing_files")
-    loads.update_bronze(RecordedZone({ORDERS: rows}, {ORDERS: listing}), warehouse, [ORDERS])
+    zone = RecordedZone({ORDERS: order_rows(spark, sf_dir)}, {ORDERS: listing})
+    loads.update_bronze(zone, warehouse, [ORDERS])
 
     files = releases.ingested_files(warehouse.current(), ORDERS)
-    return files.select("file_path", (F.col("run_no") > start.run_no).alias("is_new"), "bronze_rows")
+    is_new = (F.col("run_no") > start.run_no).alias("is_new")
+    return files.select("file_path", is_new, "bronze_rows")
 
 
 BRONZE_APPEND_NEW_FILES_SQL = """
@@ -68,10 +67,9 @@ FROM (SELECT file_path FROM processed_files UNION SELECT file_path FROM landing_
 
 
 def silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the ledger's orders as silver, then let the other files' orders replace or join them."""
-    rows, ledger = order_rows(spark, sf_dir), read_table(spark, sf_dir, "processed_files")
+    """Store the ledger's orders as silver, then let those of other files replace or join them."""
     warehouse = new_warehouse(spark)
-    for batch in rows_of_files(rows, ledger), rows_outside_files(rows, ledger):
+    for batch in recorded_and_new_rows(spark, sf_dir):
         _upsert_run(warehouse, batch, keep_newer=False)
     release = warehouse.current()
     action = F.when(F.col("run_no") == release.run_no, F.col("upsert_action")).otherwise("kept")
@@ -82,8 +80,7 @@ SILVER_UPSERT_SQL = f"""{WITH_LAYERS}
 SELECT order_id, distance_km, coalesce(weather, 'Unknown') AS weather,
     coalesce(traffic_level, 'Unknown') AS traffic_level, time_of_day, vehicle_type, prep_time_min,
     courier_experience_yrs, delivery_time_min, restaurant_id, placed_at AS order_ts,
-    CASE WHEN is_recorded THEN 'kept' WHEN count(*) OVER sides = 2 THEN 'updated' ELSE 'inserted' END
-        AS upsert_action
+    if(is_recorded, 'kept', if(count(*) OVER sides = 2, 'updated', 'inserted')) AS upsert_action
 FROM (FROM order_rows {last_row_sql("order_id", "is_recorded")})
 WINDOW sides AS (PARTITION BY order_id)
 QUALIFY is_recorded = min(is_recorded) OVER sides"""
@@ -189,6 +186,37 @@ SELECT restaurant_id,
 FROM later LEFT JOIN earlier USING (restaurant_id)"""
 
 
+def incremental_equals_full(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all three feeds in two runs, and audit the fact against a rebuild from bronze."""
+    batches = {feed: arrivals(rows, [SECOND_RUN]) for feed, rows in landed(spark, sf_dir).items()}
+    warehouse = new_warehouse(spark)
+    for run in zip(*batches.values()):
+        with warehouse.next_release(new_run=True) as draft:
+            concurrently(spark, *(partial(bronze.append, draft, *new) for new in zip(batches, run)))
+        loads.finish(warehouse)
+    return audit.fact_against_bronze(warehouse.current()).drop("stale_flag_orders")
+
+
+INCREMENTAL_EQUALS_FULL_SQL = f"""{WITH_LAYERS}
+SELECT date_key, count(*) AS expected_orders, count(*) AS stored_orders,
+    0::BIGINT AS differing_orders
+FROM fact GROUP BY date_key"""
+
+
+def outlier_flag_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load orders in two runs, repair the flags that the first one set, and return the fact's."""
+    warehouse = new_warehouse(spark)
+    for batch in arrivals(order_rows(spark, sf_dir), [FIRST_RUN]):
+        load_to_gold(warehouse, {ORDERS: batch})
+    loads.repair_flags(warehouse)
+    fact = warehouse.table(gold.FACT_ORDERS)
+    return fact.select("order_id", "date_key", *OUTLIER_FLAGS, *OUTLIER_FLAGS.values())
+
+
+OUTLIER_FLAG_REPAIR_WITHOUT_FLAGS_SQL = f"""{WITH_LAYERS}
+SELECT order_id, date_key, distance_km, delivery_time_min FROM current_orders"""
+
+
 def _outside_own_fences_sql(measure: str) -> str:
     cases = (
         f"WHEN {run_no} THEN {outside_sql(measure, f'run_no <= {run_no}')}"
@@ -228,7 +256,8 @@ STALE_OUTLIER_FLAGS_SQL = WITH_LAYERS + " UNION ALL ".join(
     f"""
     FROM (
         SELECT order_id, '{measure}' AS column_name, run_no, {measure} AS measure_value,
-            {_outside_own_fences_sql(measure)} AS stored_flag, {outside_sql(measure)} AS current_flag
+            {_outside_own_fences_sql(measure)} AS stored_flag,
+            {outside_sql(measure)} AS current_flag
         FROM current_orders)
     WHERE stored_flag != current_flag"""
     for measure in OUTLIER_FLAGS

@@ -6,12 +6,8 @@ from tiffin.operators.outliers import approximate_fences, flag_outliers
 from tiffin.operators.versions import latest
 from tiffin.plans import bronze, gold, silver
 from tiffin.queries.common import (
-    DAILY_SUMMARY_SELECT,
-    WITH_LAYERS,
-    last_row_sql,
     new_warehouse,
     new_zone,
-    normalised_sql,
     order_rows,
     orders,
     orders_with_verdicts,
@@ -19,7 +15,14 @@ from tiffin.queries.common import (
     reviews,
     stored,
 )
+from tiffin.queries.layers_sql import (
+    DAILY_SUMMARY_SELECT,
+    WITH_LAYERS,
+    last_row_sql,
+    normalised_sql,
+)
 from tiffin.schemas import (
+    LINEAGE,
     MEASURES,
     NORMALISED_MEASURES,
     ORDER_FIELDS,
@@ -32,6 +35,7 @@ from tiffin.schemas import (
 )
 from tiffin.sources import replay
 from tiffin.sources.recorded import read_feed
+from tiffin.sources.warehouse import clustered
 
 _DIMENSION_COLUMNS = (
     "restaurant_id name city cuisine cost_for_two aggregate_rating votes has_online_delivery"
@@ -104,11 +108,18 @@ SELECT review_id, order_id, review_text, lower(trim(review_text, ' ')) AS review
 FROM current_reviews"""
 
 
+def silver_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rebuild silver restaurants: the last listing of each, and the file it came from."""
+    return _rebuilt_silver(spark, sf_dir, RESTAURANTS).select(*RESTAURANTS.fields, *LINEAGE)
+
+
+SILVER_RESTAURANTS_SQL = f"{WITH_LAYERS} FROM current_restaurants"
+
+
 def gold_dim_restaurant(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild silver restaurants and publish them as the restaurant dimension."""
     with new_warehouse(spark).next_release(new_run=True) as draft:
-        draft.start_over()
-        silver.load(draft, {RESTAURANTS: read_feed(spark, sf_dir, RESTAURANTS)})
+        silver.rebuild(draft, {RESTAURANTS: read_feed(spark, sf_dir, RESTAURANTS)})
         gold.refresh(draft)
     return draft.table(gold.DIM_RESTAURANT).select(_DIMENSION_COLUMNS)
 
@@ -132,8 +143,9 @@ def gold_fact_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the order fact, with restaurant attributes, verdict and outlier flags."""
     flagged = flag_outliers(orders(spark, sf_dir), approximate_fences(order_rows(spark, sf_dir)))
     fact = gold.fact_orders(flagged, reviews(spark, sf_dir), restaurants(spark, sf_dir))
-    published = stored(gold.FACT_ORDERS, fact, partition_by="date_key")
-    return published.select(*_FACT_COLUMNS, *OUTLIER_FLAGS.values())
+    with new_warehouse(spark).next_release(new_run=True) as draft:
+        draft.overwrite_days(gold.FACT_ORDERS, clustered(fact, "date_key"), "date_key")
+    return draft.table(gold.FACT_ORDERS).select(*_FACT_COLUMNS, *OUTLIER_FLAGS.values())
 
 
 GOLD_FACT_ORDERS_WITHOUT_FLAGS_SQL = f"{WITH_LAYERS} SELECT {', '.join(_FACT_COLUMNS)} FROM fact"
@@ -163,13 +175,11 @@ def _rebuilt_bronze(spark: SparkSession, sf_dir: str, feed: Feed) -> DataFrame:
     zone = new_zone(spark)
     replay.land(zone, feed, read_feed(spark, sf_dir, feed))
     with new_warehouse(spark).next_release(new_run=True) as draft:
-        draft.start_over()
-        bronze.ingest_new_files(draft, zone, [feed])
+        bronze.rebuild(draft, zone, [feed])
     return draft.table(feed.bronze).select(*feed.fields, *ORIGIN)
 
 
 def _rebuilt_silver(spark: SparkSession, sf_dir: str, feed: Feed) -> DataFrame:
     with new_warehouse(spark).next_release(new_run=True) as draft:
-        draft.start_over()
-        silver.load(draft, {feed: read_feed(spark, sf_dir, feed)})
+        silver.rebuild(draft, {feed: read_feed(spark, sf_dir, feed)})
     return draft.table(feed.silver)

@@ -10,26 +10,22 @@ from tiffin.folders import unique_name
 from tiffin.plans import gold, loads, silver
 from tiffin.queries.common import (
     AS_OF,
-    DAILY_SUMMARY_SELECT,
-    WITH_LAYERS,
     awaiting_orders,
     landed,
-    last_row_sql,
     new_warehouse,
     new_zone,
+    recorded_and_new_rows,
+)
+from tiffin.queries.layers_sql import (
+    DAILY_SUMMARY_SELECT,
+    WITH_LAYERS,
+    last_row_sql,
     normalised_sql,
 )
 from tiffin.reports.releases import compare_releases
-from tiffin.schemas import (
-    MEASURES,
-    NORMALISED_MEASURES,
-    ORDERS,
-    OUTLIER_FLAGS,
-    RESTAURANTS,
-    REVIEWS,
-)
+from tiffin.schemas import MEASURES, NORMALISED_MEASURES, ORDERS, OUTLIER_FLAGS
 from tiffin.sources import replay
-from tiffin.sources.recorded import RecordedZone, read_table, rows_of_files
+from tiffin.sources.recorded import RecordedZone, read_table
 from tiffin.sources.warehouse import Warehouse
 
 _SCORED_MEASURES = (*OUTLIER_FLAGS, *NORMALISED_MEASURES, *OUTLIER_FLAGS.values())
@@ -77,7 +73,7 @@ FROM (FROM order_rows {last_row_sql("order_id", "run_no")})
 def full_load_then_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fully load the ledger's files, catch up with the others, and return silver."""
     rows, warehouse = landed(spark, sf_dir), new_warehouse(spark)
-    early = rows_of_files(rows[ORDERS], read_table(spark, sf_dir, "processed_files"))
+    early, _ = recorded_and_new_rows(spark, sf_dir)
     loads.full_load(RecordedZone(rows | {ORDERS: early}), warehouse)
     loads.catch_up(RecordedZone(rows), warehouse, [ORDERS])
 

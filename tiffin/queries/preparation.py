@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tiffin.folders import scratch_folder
 from tiffin.plans import linking, preparation
-from tiffin.queries.common import AS_OF, WITH_LAYERS, landed, new_zone, order_rows
+from tiffin.queries.common import AS_OF, landed, new_zone, order_rows
+from tiffin.queries.layers_sql import WITH_LAYERS
 from tiffin.schemas import ORDER_FIELDS, ORIGIN, RESTAURANT_FIELDS, RESTAURANTS
 from tiffin.sources import exports
 from tiffin.sources.recorded import read_feed, read_table

@@ -3,18 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.outliers import exact_fences, flag_outliers
-from tiffin.queries.common import (
-    WITH_LAYERS,
-    landed,
-    order_rows,
-    orders,
-    outside_sql,
-    restaurants,
-    reviews,
-    stored,
-)
+from tiffin.queries.common import landed, order_rows, orders, restaurants, reviews, stored
+from tiffin.queries.layers_sql import WITH_LAYERS, outside_sql
 from tiffin.reports import quality
-from tiffin.schemas import ORDER_FIELDS, ORIGIN, REVIEWS
+from tiffin.schemas import CATEGORIES, MEASURES, ORDER_FIELDS, ORIGIN, REVIEWS
 from tiffin.sources.recorded import read_feed, read_table
 
 
@@ -116,6 +108,36 @@ SELECT raw_liked, liked, count(*) AS reviews, 100 * count(*) / sum(count(*)) OVE
 FROM current_reviews GROUP BY raw_liked, liked"""
 
 
+def category_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Category spellings that differ from the usual one only in case or surrounding spaces."""
+    return quality.category_variants(orders(spark, sf_dir))
+
+
+CATEGORY_VARIANTS_SQL = f"""{WITH_LAYERS}
+SELECT column_name, spelling, count(*) AS total_orders,
+    first_value(spelling) OVER (
+        PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling
+    ) AS usual_spelling
+FROM current_orders UNPIVOT (spelling FOR column_name IN ({", ".join(CATEGORIES)}))
+GROUP BY column_name, spelling QUALIFY spelling != usual_spelling"""
+
+
+def stuck_file_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Order files with a field that is null throughout, or a measure that never varies."""
+    return quality.stuck_columns(order_rows(spark, sf_dir))
+
+
+STUCK_FILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT source_file, count(*) AS row_count, '{name}' AS column_name, '{fault}' AS fault
+    FROM landing_orders GROUP BY source_file
+    HAVING count(DISTINCT {name}) = {values}
+        AND count({name if values else "*"}) >= {quality.TELLING_FILE_ROWS}"""
+    for fault, values, names in (("all_null", 0, ORDER_FIELDS), ("constant", 1, MEASURES))
+    for name in names
+)
+
+
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many days after their order date rows land: how far back a refresh must reach."""
     return quality.late_arrivals(order_rows(spark, sf_dir))

@@ -13,20 +13,17 @@ from tiffin.execution import concurrently, pinned
 from tiffin.operators.outliers import exact_fences
 from tiffin.plans import gold
 from tiffin.queries.common import (
-    DAILY_SUMMARY_SELECT,
     RUN_CUTOFFS,
-    WITH_LAYERS,
     awaiting_orders,
     new_warehouse,
     new_zone,
     order_arrivals,
-    order_rows,
-    outside_sql,
+    recorded_and_new_rows,
     restaurants,
-    verdicts_sql,
 )
+from tiffin.queries.layers_sql import DAILY_SUMMARY_SELECT, WITH_LAYERS, outside_sql, verdicts_sql
 from tiffin.schemas import ORDERS, OUTLIER_FLAGS, REVIEWS
-from tiffin.sources.recorded import read_feed, read_table, rows_of_files, rows_outside_files
+from tiffin.sources.recorded import read_feed
 from tiffin.sources.replay import arrivals, land_in_turn, stream_in_turn
 from tiffin.streaming import file_arrival, live_tables, monitors
 
@@ -63,7 +60,8 @@ FROM landing_orders GROUP BY source_file"""
 
 def stream_current_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current version of every order, kept from a stream of new and corrected rows."""
-    (rows, arriving), warehouse = stream_in_turn(order_arrivals(spark, sf_dir)), new_warehouse(spark)
+    rows, arriving = stream_in_turn(order_arrivals(spark, sf_dir))
+    warehouse = new_warehouse(spark)
     for _ in arriving:
         live_tables.keep_current_orders(rows, warehouse).awaitTermination()
     shown = ["order_id", "order_date", "restaurant_id", "weather", "traffic_level", *OUTLIER_FLAGS]
@@ -117,7 +115,8 @@ FROM fact GROUP BY cuisine"""
 
 def stream_quality_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing keys, unreadable times and gaps among the arriving order rows, per landing day."""
-    (rows, arriving), warehouse = stream_in_turn(order_arrivals(spark, sf_dir)), new_warehouse(spark)
+    rows, arriving = stream_in_turn(order_arrivals(spark, sf_dir))
+    warehouse = new_warehouse(spark)
     for _ in arriving:
         monitors.monitor_quality(rows, warehouse).awaitTermination()
     return warehouse.table(monitors.DAILY_QUALITY)
@@ -133,11 +132,9 @@ FROM order_rows GROUP BY landed_date"""
 
 def stream_outlier_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Arriving order rows that lie beyond the exact fences of the files already in the ledger."""
-    landed, ledger = order_rows(spark, sf_dir), read_table(spark, sf_dir, "processed_files")
+    history, new = recorded_and_new_rows(spark, sf_dir)
     (rows, arriving), fences = concurrently(
-        spark,
-        lambda: stream_in_turn(arrivals(rows_outside_files(landed, ledger), RUN_CUTOFFS)),
-        lambda: exact_fences(rows_of_files(landed, ledger)),
+        spark, partial(stream_in_turn, arrivals(new, RUN_CUTOFFS)), partial(exact_fences, history)
     )
     warehouse = new_warehouse(spark)
     for _ in arriving:

@@ -67,8 +67,7 @@ def bronze_uploaded_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bronze_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild bronze restaurants from JSON catalogues, quarantining broken files."""
     with new_warehouse(spark).next_release(new_run=True) as draft:
-        draft.start_over()
-        uploads.ingest_catalogues(draft, read_table(spark, sf_dir, "restaurant_uploads"))
+        uploads.rebuild_catalogues(draft, read_table(spark, sf_dir, "restaurant_uploads"))
     bronze = draft.table(RESTAURANTS.bronze).withColumnsRenamed(_AS_UPLOADED)
     return bronze.select("file_path", "record_no", *RESTAURANT_FIELDS)
 

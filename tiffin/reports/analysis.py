@@ -7,12 +7,15 @@ restaurant dimension wherever the measure allows it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.execution import pinned
 from tiffin.functions.metrics import mean_of, mean_parts, merged_mean, pct_liked, total_orders
-from tiffin.functions.times import day_name, is_weekend
+from tiffin.functions.times import is_weekend
 from tiffin.operators.quantiles import SKETCH_ACCURACY
+from tiffin.plans.gold import dim_date
 from tiffin.reports.panels import orders_per_restaurant
 
 BAND_MINUTES = 10
+RATING_BAND = 0.5
 DELIVERY_PERCENTILES = {"median_min": 0.5, "p90_min": 0.9, "p95_min": 0.95}
 
 _TIME = "delivery_time_min"
@@ -82,23 +85,51 @@ def city_cuisine_totals(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def weekday_demand(orders: DataFrame) -> DataFrame:
     """Orders, orders per date and mean delivery time by weekday and time of day."""
-    day = F.col("order_date")
-    dates_of_weekday = F.size(F.collect_set(day).over(Window.partitionBy("day_name")))
+    slots = orders.groupBy("date_key", "time_of_day")
+    daily = pinned(slots.agg(total_orders(), *mean_parts(_TIME)))
+    dates_of_weekday = F.count("*").over(Window.partitionBy("day_name"))
     return (
-        orders.where(day.isNotNull())
-        .groupBy("order_date", "time_of_day")
-        .agg(F.count("*").alias("orders"), *mean_parts(_TIME))
-        .withColumns({"day_name": day_name(day), "is_weekend": is_weekend(day)})
-        .withColumn("dates", dates_of_weekday)
+        daily.join(dim_date(daily).withColumn("dates", dates_of_weekday), "date_key")
         .groupBy("day_name", "time_of_day", "is_weekend")
         .agg(
-            F.sum("orders").alias("total_orders"),
-            (F.sum("orders") / F.max("dates")).alias("orders_per_day"),
+            F.sum("total_orders").alias("total_orders"),
+            (F.sum("total_orders") / F.max("dates")).alias("orders_per_day"),
             merged_mean(_TIME).alias(f"avg_{_TIME}"),
         )
     )
 
 
+def hourly_demand(orders: DataFrame) -> DataFrame:
+    """Orders, kitchen time and delivery time per hour of the day, weekends apart.
+
+    Orders without a readable time form one row with null for both.
+    """
+    placed = F.col("order_ts")
+    slot = is_weekend(placed).alias("is_weekend"), F.hour(placed).alias("order_hour")
+    return orders.groupBy(*slot).agg(total_orders(), mean_of("prep_time_min"), mean_of(_TIME))
+
+
+def liked_by_rating(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Whether customers agree with the catalogue: the share liked per half star of its rating.
+
+    The band is null for restaurants that are unlisted or unrated, which a rating of 0 stands for.
+    """
+    rating = F.col("aggregate_rating")
+    band = F.when(rating > 0, rating - rating % RATING_BAND).alias("rating_from")
+    return (
+        fact.groupBy("restaurant_id")
+        .agg(total_orders(), *mean_parts("liked"))
+        .join(restaurants, "restaurant_id", "left")
+        .groupBy(band)
+        .agg(
+            F.count("restaurant_id").alias("restaurants"),
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("liked_count").alias("labelled_orders"),
+            (merged_mean("liked") * 100).alias("pct_liked"),
+        )
+    )
+
+
 def restaurant_scorecard(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every listed restaurant's rating beside its volume, speed and verdicts."""
     figures = fact.groupBy("restaurant_id").agg(
@@ -140,7 +171,7 @@ def order_concentration(orders: DataFrame) -> DataFrame:
         .withColumn("ranked", F.sum("tied").over(Window.partitionBy()))
     )
     decile = F.col("decile")
-    before, through = (F.ceil(tenths * F.col("ranked") / _DECILES) for tenths in (decile - 1, decile))
+    before, through = (F.ceil(part * F.col("ranked") / _DECILES) for part in (decile - 1, decile))
     overlap = F.least("last_rank", through) - F.greatest(F.col("last_rank") - F.col("tied"), before)
     deciles = (
         ties.withColumn("decile", F.explode(F.sequence(F.lit(1), F.lit(_DECILES))))

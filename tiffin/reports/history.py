@@ -53,7 +53,8 @@ def run_history(rows: DataFrame, last_run: int) -> DataFrame:
         F.count("*").alias("new_rows"),
         F.count_if(F.isnull("order_id")).alias("rejected_rows"),
     )
-    offers, own = _with_own_fences(latest(rows, "order_id", "run_no"), fences_by_run(rows, last_run))
+    fences = fences_by_run(rows, last_run)
+    offers, own = _with_own_fences(latest(rows, "order_id", "run_no"), fences)
     upserted = (
         flag_outliers(offers, own)
         .select("order_id", "run_no", is_flagged().alias("is_flagged"))

@@ -3,15 +3,27 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.metrics import share_pct, total_orders
-from tiffin.functions.text import verdict
+from tiffin.functions.text import clean_text, verdict
 from tiffin.functions.times import parse_day, parse_time
 from tiffin.operators.outliers import is_flagged
 from tiffin.operators.versions import earliest, latest
-from tiffin.schemas import ORDER_FIELDS, ORDERS, ORIGIN, RESTAURANTS, REVIEWS, Feed
+from tiffin.schemas import (
+    CATEGORIES,
+    MEASURES,
+    ORDER_FIELDS,
+    ORDERS,
+    ORIGIN,
+    RESTAURANTS,
+    REVIEWS,
+    Feed,
+)
+
+# In a shorter file, a column may well be empty or constant by chance.
+TELLING_FILE_ROWS = 10
 
 
 def null_rates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -92,6 +104,7 @@ def duplicate_orders(rows: DataFrame) -> DataFrame:
 def link_integrity(orders: DataFrame, reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Five checks of the links between the silver tables, each of which is read once."""
     review_counts = reviews.groupBy("order_id").agg(F.count("*").alias("reviews"))
+    listed = restaurants.select("restaurant_id", F.lit(1).alias("listed"))
     is_order, review_count = F.isnotnull("is_order"), F.col("reviews")
     per_restaurant = (
         orders.select("order_id", "restaurant_id", F.lit(True).alias("is_order"))
@@ -104,7 +117,7 @@ def link_integrity(orders: DataFrame, reviews: DataFrame, restaurants: DataFrame
             F.count_if(is_order & (review_count > 1)).alias("orders_with_many_reviews"),
             F.sum(F.when(~is_order, review_count)).alias("reviews_without_order"),
         )
-        .join(restaurants.select("restaurant_id", F.lit(1).alias("listed")), "restaurant_id", "full")
+        .join(listed, "restaurant_id", "full")
         .fillna(0, ["orders", "listed"])
         .withColumn("orders_without_restaurant", F.when(F.col("listed") == 0, F.col("orders")))
         .withColumn("restaurants_without_orders", F.when(F.col("orders") == 0, F.col("listed")))
@@ -146,9 +159,50 @@ def label_spellings(rows: DataFrame) -> DataFrame:
     )
 
 
+def category_variants(orders: DataFrame) -> DataFrame:
+    """Spellings that differ from a more usual one only in case or surrounding spaces.
+
+    Reports compare text exactly, so each of them splits some orders off their group.
+    """
+    spelling = F.col("spelling")
+    usual_first = Window.partitionBy("column_name", clean_text(spelling)).orderBy(
+        F.desc("total_orders"), spelling
+    )
+    return (
+        orders.unpivot([], CATEGORIES, "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(total_orders())
+        .withColumn("usual_spelling", F.first(spelling).over(usual_first))
+        .where(spelling != F.col("usual_spelling"))
+    )
+
+
+def stuck_columns(rows: DataFrame, fewest_rows: int = TELLING_FILE_ROWS) -> DataFrame:
+    """Order files in which a field is 'all_null' or a measure 'constant': a broken export.
+
+    Such a file hardly moves the overall null rate, and its values need not be outliers.
+    """
+
+    def fault(name: str) -> Column:
+        found = F.when(F.count(name) == 0, "all_null")
+        if name in MEASURES:
+            is_constant = (F.min(name) == F.max(name)) & (F.count(name) >= fewest_rows)
+            found = found.when(is_constant, "constant")
+        return found.alias(name)
+
+    return (
+        rows.groupBy("source_file")
+        .agg(F.count("*").alias("row_count"), *map(fault, ORDER_FIELDS))
+        .where(F.col("row_count") >= fewest_rows)
+        .unpivot(["source_file", "row_count"], None, "column_name", "fault")
+        .where(F.col("fault").isNotNull())
+    )
+
+
 def late_arrivals(rows: DataFrame) -> DataFrame:
     """Order rows by the days between their order date and their landing."""
-    lag = F.date_diff(F.col("landed_at").cast("date"), parse_day(F.col("order_ts"))).alias("lag_days")
+    landed_on, placed_on = F.col("landed_at").cast("date"), parse_day(F.col("order_ts"))
+    lag = F.date_diff(landed_on, placed_on).alias("lag_days")
     landed = (
         rows.where(F.col("order_id").isNotNull())
         .groupBy(lag)
@@ -174,7 +228,8 @@ def file_lineage(rows: DataFrame) -> DataFrame:
         F.count("*").alias("bronze_rows"),
         F.count_if(F.isnull("order_id")).alias("rejected_rows"),
     )
-    current = latest(rows, "order_id").groupBy("source_file").agg(F.count("*").alias("current_rows"))
+    orders = latest(rows, "order_id")
+    current = orders.groupBy("source_file").agg(F.count("*").alias("current_rows"))
     superseded = F.col("bronze_rows") - F.col("rejected_rows") - F.col("current_rows")
     return (
         landed.join(current, "source_file", "left")

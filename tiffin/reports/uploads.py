@@ -12,7 +12,7 @@ from tiffin.sources.downloads import SOURCES, csv_files
 from tiffin.sources.uploads import UPLOAD_KEY, content_text, split_records, with_header
 
 # One bit per type, narrowest first. A field clears the bits of the types it does not fit.
-_TYPE_BITS = {"empty": 1, "integer": 2, "decimal": 4, "timestamp": 8}
+_TYPE_BITS = {"integer": 1, "decimal": 2, "timestamp": 4}
 
 
 def header_profile(downloads: DataFrame) -> DataFrame:
@@ -77,37 +77,33 @@ def schema_drift(uploads: DataFrame) -> DataFrame:
 def inferred_types(uploads: DataFrame) -> DataFrame:
     """Per column name, how many uploads would infer each type from their own values."""
     files = with_header(uploads)
-    fields = (
+    filled_columns = (
         split_records(files.withColumn("width", F.size("header")), [*UPLOAD_KEY, "width"])
         .where(F.size("fields") == F.col("width"))
         .select(*UPLOAD_KEY, F.posexplode("fields").alias("place", "field"))
         .where(F.col("field") != "")
+        .groupBy(*UPLOAD_KEY, "place")
+        .agg(F.bit_and(_fitting_types(F.col("field"))).alias("fits"), F.count("*").alias("filled"))
     )
     first_names = F.transform("header", lambda name, index: F.when(_is_first(name, index), name))
-    names = files.select(*UPLOAD_KEY, F.posexplode(first_names).alias("place", "column_name"))
-    fitting = F.col("fitting")
+    fits = F.col("fits")
     inferred = F.coalesce(
-        *(F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()),
+        F.when(fits.isNull(), "empty"),
+        *(F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()),
         F.lit("string"),
     )
     return (
-        fields.unionByName(names, allowMissingColumns=True)
-        .groupBy(*UPLOAD_KEY, "place")
-        .agg(
-            F.get(F.collect_list("column_name"), 0).alias("column_name"),
-            F.bit_and(_fitting_types(F.col("field"))).alias("fitting"),
-            F.count("field").alias("filled"),
-        )
+        files.select(*UPLOAD_KEY, F.posexplode(first_names).alias("place", "column_name"))
         .where(F.col("column_name").isNotNull())
+        .join(filled_columns, [*UPLOAD_KEY, "place"], "left")
         .groupBy("column_name", inferred.alias("inferred_type"))
-        .agg(F.count("*").alias("uploads"), F.sum("filled").alias("filled_fields"))
+        .agg(F.count("*").alias("uploads"), F.zeroifnull(F.sum("filled")).alias("filled_fields"))
     )
 
 
 def _fitting_types(field: Column) -> Column:
     return (
-        F.when(field.isNull(), sum(_TYPE_BITS.values()))
-        .when(field.rlike(r"\A-?\d++\z"), _TYPE_BITS["integer"] | _TYPE_BITS["decimal"])
+        F.when(field.rlike(r"\A-?\d++\z"), _TYPE_BITS["integer"] | _TYPE_BITS["decimal"])
         .when(field.rlike(r"\A-?\d++\.\d++\z"), _TYPE_BITS["decimal"])
         .when(parse_time(field).isNotNull(), _TYPE_BITS["timestamp"])
         .otherwise(0)

@@ -42,6 +42,7 @@ LINEAGE: Fields = ORIGIN | {"landed_at": "timestamp_ntz"}
 # to the run that read them, so every way of batching the files picks the same row.
 ARRIVAL_ORDER = ("landed_at", "source_file", "line_no")
 
+CATEGORIES = ("weather", "traffic_level", "time_of_day", "vehicle_type")
 MEASURES = ("distance_km", "delivery_time_min", "prep_time_min", "courier_experience_yrs")
 NORMALISED_MEASURES = tuple(f"{measure}_norm" for measure in MEASURES)
 OUTLIER_FLAGS = {
@@ -57,11 +58,15 @@ def ddl(fields: Fields) -> str:
 
 @dataclass(frozen=True)
 class Feed:
-    """One kind of record that lands as files, and the names of the tables that hold it."""
+    """One kind of record that lands as files, and the names of the tables that hold it.
+
+    ``partition_by`` is the column, a day as yyyyMMdd, by which its silver table is partitioned.
+    """
 
     name: str
     key: str
     file_format: str
+    partition_by: str
     fields: Fields = field(compare=False)
 
     @property
@@ -81,7 +86,7 @@ class Feed:
         return f"rejected_{self.name}"
 
 
-ORDERS = Feed("orders", "order_id", "csv", ORDER_FIELDS)
-REVIEWS = Feed("reviews", "review_id", "csv", REVIEW_FIELDS)
-RESTAURANTS = Feed("restaurants", "restaurant_id", "json", RESTAURANT_FIELDS)
+ORDERS = Feed("orders", "order_id", "csv", "date_key", ORDER_FIELDS)
+REVIEWS = Feed("reviews", "review_id", "csv", "landed_week", REVIEW_FIELDS)
+RESTAURANTS = Feed("restaurants", "restaurant_id", "json", "landed_week", RESTAURANT_FIELDS)
 FEEDS = (ORDERS, REVIEWS, RESTAURANTS)

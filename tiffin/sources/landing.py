@@ -11,6 +11,7 @@ The records of a bundle come from many files, so they carry their lineage as thr
 For dropped files it is taken from the file itself.
 """
 
+from datetime import timedelta
 from functools import reduce
 from typing import Protocol
 
@@ -21,12 +22,16 @@ from pyspark.sql.streaming import DataStreamReader
 from tiffin import folders
 from tiffin.execution import no_rows
 from tiffin.functions.times import utc_time
-from tiffin.schemas import LINEAGE, ORDERS, Feed, ddl
+from tiffin.operators.joins import Lookup
+from tiffin.schemas import LINEAGE, ORDERS, ORIGIN, Feed, ddl
 from tiffin.sources import exports
 
 SOURCE_FILE = "_source_file"
 CORRUPT_RECORD = "_corrupt_record"
 
+# Spark looks up each named file by itself, so beyond this many it is faster to list their folder.
+MOST_NAMED_FILES = 500
+
 Reader = DataFrameReader | DataStreamReader
 
 
@@ -83,8 +88,22 @@ class LandingZone:
         )
 
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """Read the listed files. Only their paths are collected, as any file index does."""
-        paths = [path for (path,) in files.select("file_path").collect()]
+        """Read some of the files of :meth:`listing`."""
+        first = files.select("file_path").orderBy("file_path").take(MOST_NAMED_FILES + 1)
+        if len(first) > MOST_NAMED_FILES:
+            return self._read_many(feed, files)
+        return self._read_named(feed, [path for (path,) in first])
+
+    def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+        """The feed's files as they arrive, with the columns of :meth:`read`."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        dropped, bundled = (
+            load(self.spark.readStream.options(**limit), feed, self._watched(folder))
+            for folder, load in self._loaders(feed)
+        )
+        return dropped.unionByName(bundled)
+
+    def _read_named(self, feed: Feed, paths: list[str]) -> DataFrame:
         parts = []
         for folder, load in self._loaders(feed):
             inside = [folders.unglobbed(path) for path in paths if path.startswith(folder)]
@@ -94,14 +113,22 @@ class LandingZone:
         nothing = no_rows(self.spark, feed.fields | LINEAGE | extras)
         return reduce(DataFrame.unionByName, parts, nothing)
 
-    def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The feed's files as they arrive, with the columns of :meth:`read`."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    def _read_many(self, feed: Feed, files: DataFrame) -> DataFrame:
+        """Scan all files from the time of the oldest wanted one, and drop the rows of the others.
+
+        The others are listed after the scan has listed its own, so they include any file that
+        has landed in between.
+        """
+        since = files.agg(F.min("modified_at")).first()[0] - timedelta(seconds=1)
+        recent = {"modifiedAfter": since.isoformat(), "timeZone": "UTC"}
         dropped, bundled = (
-            load(self.spark.readStream.options(**limit), feed, self._watched(folder))
+            load(self.spark.read.options(**recent), feed, self._watched(folder))
             for folder, load in self._loaders(feed)
         )
-        return dropped.unionByName(bundled)
+        scanned = F.col("modified_at") > F.lit(since.isoformat()).cast("timestamp_ntz")
+        others = self.listing(feed).where(scanned).join(files, "file_path", "left_anti")
+        unwanted = Lookup.measured(others.select("file_path").toDF(SOURCE_FILE), SOURCE_FILE)
+        return unwanted.join(dropped.unionByName(bundled), "left_anti", spread_by=ORIGIN)
 
     def _watched(self, folder: str) -> str:
         folders.make_folder(self.spark, folder)

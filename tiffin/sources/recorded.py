@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import Lookup
 from tiffin.schemas import (
     DELIVERY_FIELDS,
     FEEDS,
@@ -18,7 +18,11 @@ from tiffin.sources.landing import SOURCE_FILE
 
 TABLES: dict[str, Fields] = {
     **{f"landing_{feed.name}": feed.fields | LINEAGE for feed in FEEDS},
-    "landing_files": {"file_path": "string", "modified_at": "timestamp_ntz", "size_bytes": "bigint"},
+    "landing_files": {
+        "file_path": "string",
+        "modified_at": "timestamp_ntz",
+        "size_bytes": "bigint",
+    },
     "processed_files": {"file_path": "string", "processed_at": "timestamp_ntz"},
     "raw_restaurants": {
         ("cuisines" if name == "cuisine" else name): data_type
@@ -42,18 +46,12 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return read_table(spark, folder, f"landing_{feed.name}")
 
 
-def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows whose ``source_file`` is a ``file_path`` of ``files``, each once."""
-    return lookup(rows, _paths(files), "source_file", ORIGIN, "left_semi").select(*rows.columns)
-
-
-def rows_outside_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows that :func:`rows_of_files` leaves."""
-    return lookup(rows, _paths(files), "source_file", ORIGIN, "left_anti").select(*rows.columns)
-
-
-def _paths(files: DataFrame) -> DataFrame:
-    return files.select(F.col("file_path").alias("source_file")).distinct()
+def split_by_files(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``source_file`` is a ``file_path`` of ``files``, and all the others."""
+    paths = files.select(F.col("file_path").alias("source_file")).distinct()
+    listed = Lookup.measured(paths, "source_file")
+    inside, outside = (listed.join(rows, how, ORIGIN) for how in ("left_semi", "left_anti"))
+    return inside.select(rows.columns), outside.select(rows.columns)
 
 
 class RecordedZone:
@@ -71,4 +69,5 @@ class RecordedZone:
         return self._listings.get(feed, named)
 
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        return rows_of_files(self._rows[feed], files).withColumn(SOURCE_FILE, F.col("source_file"))
+        rows, _ = split_by_files(self._rows[feed], files)
+        return rows.withColumn(SOURCE_FILE, F.col("source_file"))

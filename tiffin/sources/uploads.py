@@ -18,8 +18,8 @@ _RECORDS_PER_CHUNK = 2_000
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``file_path``, ``landed_at`` and the bytes of each matching file, at any depth."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folders.unglobbed(folder)).select(
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    return reader.format("binaryFile").load(folders.unglobbed(folder)).select(
         F.col("path").alias("file_path"),
         utc_time(F.col("modificationTime")).alias("landed_at"),
         "content",
@@ -52,7 +52,8 @@ def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     ``files`` comes from :func:`with_header`. Its task only finds the record ends; the records go
     on in chunks, so that the rest of the work on a long file is shared by many tasks.
     """
-    starts = F.sequence(F.lit(2), F.greatest(F.size("_records"), F.lit(2)), F.lit(_RECORDS_PER_CHUNK))
+    after_header, last = F.lit(2), F.size("_records")
+    starts = F.when(last >= after_header, F.sequence(after_header, last, F.lit(_RECORDS_PER_CHUNK)))
     chunks = F.transform(starts, lambda start: F.slice("_records", start, _RECORDS_PER_CHUNK))
     parsed = F.transform(
         "_chunk",

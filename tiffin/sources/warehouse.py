@@ -1,38 +1,54 @@
 """Parquet tables that are written first and published afterwards.
 
-Plain Parquet cannot replace files atomically. So every write goes to a folder of its own, and a
-small JSON file, the release, lists the folders that make up each table::
+Plain Parquet cannot replace files atomically. So Spark writes each result to a folder of its own,
+and a small JSON file, the release, lists the folders that make up each table::
 
     <root>/silver_orders/write_id=3f9c…/date_key=20240219/part-….parquet
     <root>/_releases/0000000007.json
 
 Nothing shows until its release does. That is all it takes for a failed write to stay invisible,
-for a job to rewrite only some partitions, and for earlier states to remain readable. Only one
-job may write at a time.
+for a job to rewrite only some days, and for earlier states to remain readable. Only one job may
+write at a time.
 """
 
 import bisect
 import copy
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from typing import TypedDict
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import folders
 from tiffin.execution import concurrently, no_rows
-from tiffin.schemas import ddl
+from tiffin.schemas import Fields, ddl
+from tiffin.sources import views
 
 log = logging.getLogger(__name__)
 
-Partitions = Iterable[int | None]
+# Partition values: days as the number yyyyMMdd, and None for rows without a date.
+Days = set[int | None]
+
+# Per table, the number of ``rows`` written and any other counts taken during the write.
 Written = dict[str, dict[str, int]]
 
+MOST_WRITES_PER_PARTITION = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Table(TypedDict):
+    """A table's columns, and the folders below ``<root>/<table>`` that hold its rows."""
+
+    fields: Fields
+    folders: list[str]
+
+
 class Release:
     """One consistent state of all tables.
 
@@ -46,100 +62,113 @@ class Release:
         self.number = number
         self.run_no: int = state.get("run_no", 0)
         self.notes: dict = state.get("notes", {})
-        self.tables: dict[str, dict] = state.get("tables", {})
+        self.tables: dict[str, Table] = state.get("tables", {})
         self.written: Written = state.get("written", {})
 
     def state(self) -> dict:
+        """The content of the release's file."""
         return {part: getattr(self, part) for part in ("run_no", "notes", "tables", "written")}
 
     def has(self, name: str) -> bool:
+        """Whether the table exists."""
         return name in self.tables
 
-    def partitions(self, name: str) -> list[int | None]:
-        """The values under which a partitioned table has rows."""
-        return list({_partition_of(part) for part in self.tables[name]["folders"]})
-
-    def rewritten_since(self, earlier: "Release", name: str) -> list[int | None]:
-        """The partitions of a table that were added, replaced or emptied after another release."""
-        parts = set(self.tables[name]["folders"]) ^ set(earlier.tables[name]["folders"])
-        return list({_partition_of(part) for part in parts})
-
-    def table(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+    def table(self, name: str, partitions: Iterable[int | None] | None = None) -> DataFrame:
         """Read a table, or only some of its partitions without listing the others."""
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name}")
-        fields, parts = self.tables[name]["fields"], self.tables[name]["folders"]
-        if partitions is not None:
-            parts = _holding(parts, partitions)
+        fields, parts = self.tables[name]["fields"], self._folders(name, partitions)
         if not parts:
             return no_rows(self.spark, fields)
         base = f"{self.root}/{name}"
-        paths = [folders.unglobbed(f"{base}/{part}") for part in parts]
+        paths = [folders.unglobbed(f"{base}/{part}") for part in sorted(parts)]
         reader = self.spark.read.schema(ddl(fields | {"write_id": "string"}))
-        return reader.option("basePath", base).parquet(*paths).select(*fields)
+        return reader.option("basePath", base).parquet(*paths).selectExpr(*fields)
+
+    def partitions(self, name: str) -> Days:
+        """The values under which a partitioned table has rows."""
+        return set(map(_partition_of, self._folders(name)))
+
+    def fragmented(self, name: str) -> Days:
+        """The partitions that so many writes have added to that they are worth rewriting."""
+        writes = Counter(map(_partition_of, self._folders(name)))
+        return {day for day, count in writes.items() if count >= MOST_WRITES_PER_PARTITION}
+
+    def rewritten_since(self, earlier: "Release", name: str) -> Days:
+        """The partitions of a table that were added, changed or emptied after another release."""
+        return set(map(_partition_of, self._folders(name) ^ earlier._folders(name)))
+
+    def _folders(self, name: str, partitions: Iterable[int | None] | None = None) -> set[str]:
+        parts = set(self.tables[name]["folders"]) if self.has(name) else set()
+        if partitions is None:
+            return parts
+        wanted = set(partitions)
+        return {part for part in parts if _partition_of(part) in wanted}
 
 
 class Draft(Release):
-    """The next release. It reads its own writes; ``previous`` is the state it started from."""
+    """The next release. It reads its own writes; ``previous`` is the state it started from.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, warehouse: "Warehouse", previous: Release):
         state = copy.deepcopy(previous.state() | {"written": {}})
         super().__init__(warehouse, previous.number + 1, state)
         self.previous = previous
 
-    def overwrite(
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a table that has no partitions."""
+        folder = _new_write()
+        self._write(name, rows, folder)
+        self._define(name, rows, {folder})
+
+    def overwrite_days(
         self,
         name: str,
         rows: DataFrame,
-        partition_by: str | None = None,
-        partitions: Partitions | None = None,
+        day_column: str,
+        days: Days | None = None,
         metrics: Iterable[Column] = (),
-    ) -> None:
-        """Replace a table, or only the given ``partitions``, which must cover all the rows.
+    ) -> Days:
+        """Replace the given days of a table, by default all. Rows of other days are added to them.
 
-        ``metrics`` are aggregates to measure during the write, besides the row count.
+        Each task writes a file for every day it holds, so rows should be :func:`clustered` unless
+        they come straight from a table with the same partitions. ``metrics`` are aggregates to
+        measure during the write. Returns the days that changed.
         """
-        folder = f"write_id={folders.unique_name()}"
-        if partition_by is None:
-            self._write(name, rows, folder, [], metrics)
-            self._define(name, rows, [folder])
-            return
-
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        self._write(name, rows.hint("rebalance", partition_by), folder, [partition_by], metrics)
-        found = folders.names(self.spark, f"{self.root}/{name}/{folder}", f"{partition_by}=*")
-        stored = self._folders(name)
-        replaced = stored if partitions is None else _holding(stored, partitions)
-        kept = sorted(set(stored) - set(replaced))
-        self._define(name, rows, kept + [f"{folder}/{partition}" for partition in found])
+        folder = _new_write()
+        self._write(name, rows, folder, [day_column], metrics)
+        found = folders.names(self.spark, f"{self.root}/{name}/{folder}", f"{day_column}=*")
+        added, replaced = {f"{folder}/{day}" for day in found}, self._folders(name, days)
+        self._define(name, rows, (self._folders(name) - replaced) | added)
+        return set(map(_partition_of, added | replaced))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be. They form the partition of this run."""
-        folder = f"write_id={folders.unique_name()}/run_no={self.run_no}"
+        folder = f"{_new_write()}/run_no={self.run_no}"
         rows = rows.drop("run_no")
-        self._write(name, rows, folder, [], ())
-        added = [folder] if self.written[name]["rows"] else []
+        self._write(name, rows, folder)
+        added = {folder} if self.written[name]["rows"] else set()
         stamped = rows.withColumn("run_no", F.lit(self.run_no))
-        self._define(name, stamped, self._folders(name) + added)
-
-    def start_over(self, keep: Iterable[str] = ()) -> None:
-        """Go on as if only the tables to keep existed. Earlier releases are not affected."""
-        for name in set(self.tables) - set(keep):
-            del self.tables[name], self.previous.tables[name]
+        self._define(name, stamped, self._folders(name) | added)
 
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name]["folders"] if self.has(name) else []
+    def forget(self, *names: str) -> None:
+        """Go on as if these tables had never existed. Earlier releases are not affected."""
+        for name in names:
+            self.tables.pop(name, None)
+            self.previous.tables.pop(name, None)
 
-    def _define(self, name: str, rows: DataFrame, parts: list[str]) -> None:
-        self.tables[name] = {"fields": dict(rows.dtypes), "folders": parts}
+    def _define(self, name: str, rows: DataFrame, parts: set[str]) -> None:
+        self.tables[name] = Table(fields=dict(rows.dtypes), folders=sorted(parts))
 
     def _write(
         self,
         name: str,
         rows: DataFrame,
         folder: str,
-        partition_by: list[str],
-        metrics: Iterable[Column],
+        partition_by: Iterable[str] = (),
+        metrics: Iterable[Column] = (),
     ) -> None:
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *metrics)
@@ -148,16 +177,6 @@ class Draft(Release):
         log.info("Wrote %s: %s", name, self.written[name])
 
 
-def _partition_of(part: str) -> int | None:
-    label = part.rpartition("=")[2]
-    return None if label == _NULL_PARTITION else int(label)
-
-
-def _holding(parts: list[str], partitions: Partitions) -> list[str]:
-    wanted = set(partitions)
-    return [part for part in parts if _partition_of(part) in wanted]
-
-
 class Warehouse:
     """The tables under one folder. All state is in storage, so any process can take over.
 
@@ -181,6 +200,7 @@ class Warehouse:
         return self.release(int(name.removesuffix(".json")) if name else 0)
 
     def table(self, name: str) -> DataFrame:
+        """A table as last published. Read several from one :meth:`current` to have them agree."""
         return self.current().table(name)
 
     def as_of(self, run_no: int) -> Release:
@@ -192,13 +212,21 @@ class Warehouse:
     def next_release(self, new_run: bool = False) -> Iterator[Draft]:
         """Publish all the writes of the block at once; nothing if it fails or writes nothing."""
         draft = Draft(self, self.current())
-        draft.run_no += new_run
+        if new_run:
+            draft.run_no += 1
         yield draft
         if draft.written:
             folders.create_text(self.spark, self._path(draft.number), json.dumps(draft.state()))
             if self.namespace:
                 self._point_views(draft, draft.written)
 
+    def register_views(self) -> None:
+        """Show every published table in the namespace, as a new catalog needs once."""
+        if not self.namespace:
+            raise ValueError("Views need a namespace")
+        release = self.current()
+        self._point_views(release, release.tables)
+
     def unused_folders(self, keep_from_run: int) -> list[str]:
         """Folders that neither that run's final state nor any later release needs.
 
@@ -223,19 +251,24 @@ class Warehouse:
         return f"{self._releases}/{number:010}.json"
 
     def _point_views(self, release: Release, names: Iterable[str]) -> None:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        statements = [
-            f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {self._select(release, name)}"
-            for name in names
-        ]
-        concurrently(self.spark, *(lambda text=text: self.spark.sql(text) for text in statements))
-
-    def _select(self, release: Release, name: str) -> str:
-        fields, parts = release.tables[name]["fields"], release.tables[name]["folders"]
-        if not parts:
-            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in fields.items())
-            return f"SELECT {', '.join(nulls)} LIMIT 0"
-        base = f"{self.root}/{name}"
-        columns = (f"CAST({column} AS {kind}) AS {column}" for column, kind in fields.items())
-        files = f"parquet.`{folders.unglobbed(base)}/{{{','.join(parts)}}}`"
-        return f"""SELECT {', '.join(columns)} FROM {files} WITH (basePath = r"{base}")"""
+        def point(name: str) -> None:
+            view, table = f"{self.namespace}.{name}", release.tables[name]
+            base = f"{self.root}/{name}"
+            views.point_view(self.spark, view, table["fields"], base, table["folders"])
+
+        views.create_namespace(self.spark, self.namespace, f"{self.root}/_namespace")
+        concurrently(self.spark, *(partial(point, name) for name in names))
+
+
+def clustered(rows: DataFrame, day_column: str) -> DataFrame:
+    """Shuffle rows so that a small day makes one file and a large one is split among tasks."""
+    return rows.hint("rebalance", day_column)
+
+
+def _new_write() -> str:
+    return f"write_id={folders.unique_name()}"
+
+
+def _partition_of(part: str) -> int | None:
+    label = part.rpartition("=")[2]
+    return None if label == _NULL_PARTITION else int(label)

@@ -16,8 +16,8 @@ from tiffin.functions.metrics import mean_parts, merged_mean, total_orders
 from tiffin.operators.versions import latest_with_count
 from tiffin.plans import gold, silver
 from tiffin.plans.upserts import replace_days, upsert
-from tiffin.schemas import LINEAGE, ORDERS, REVIEWS
-from tiffin.sources.warehouse import Draft, Warehouse
+from tiffin.schemas import LINEAGE, ORDERS
+from tiffin.sources.warehouse import Days, Draft, Warehouse, clustered
 from tiffin.streaming import sinks
 
 REVIEWED_ORDERS = "reviewed_orders"
@@ -46,15 +46,15 @@ def match_reviews(
     """Keep every reviewed order beside its highest review, whichever of the two arrives first."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch):
-            order_dates, review_dates = concurrently(
-                draft.spark,
-                partial(_upsert_orders, draft, batch.where("is_order")),
-                partial(silver.load_reviews, draft, batch.where(~F.col("is_order"))),
-            )
-        dates = {*order_dates, *review_dates}
-        matches = _reviewed_orders(draft.table(ORDERS.silver, dates), draft.table(REVIEWS.silver))
-        draft.overwrite(REVIEWED_ORDERS, matches, "date_key", dates)
+        order_days, review_days = concurrently(
+            draft.spark,
+            partial(_upsert_orders, draft, batch.where("is_order")),
+            partial(silver.load_reviews, draft, batch.where("NOT is_order")),
+        )
+        days = order_days | review_days
+        orders = draft.table(ORDERS.silver, days)
+        matches = _reviewed_orders(orders, silver.reviews_near(draft, orders, "order_id"))
+        draft.overwrite_days(REVIEWED_ORDERS, clustered(matches, "date_key"), "date_key", days)
 
     both = order_rows.withColumn("is_order", F.lit(True)).unionByName(
         review_rows.withColumn("is_order", F.lit(False)), allowMissingColumns=True
@@ -70,13 +70,13 @@ def keep_cuisine_counters(
     The days that a batch touches are counted afresh. Subtracting replaced values from running
     sums would be as cheap, but one huge dirty value would leave its rounding error for good.
     """
-    measure = "delivery_time_min"
+    measure, cuisines = "delivery_time_min", gold.restaurant_lookup(restaurants, "cuisine")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        dates = _upsert_orders(draft, batch)
-        orders = gold.with_restaurant(draft.table(ORDERS.silver, dates), restaurants, "cuisine")
+        days = _upsert_orders(draft, batch)
+        orders = gold.with_restaurant(draft.table(ORDERS.silver, days), cuisines)
         daily = orders.groupBy("date_key", "cuisine").agg(total_orders(), *mean_parts(measure))
-        replace_days(draft, _DAILY_CUISINE_COUNTERS, daily, dates)
+        replace_days(draft, _DAILY_CUISINE_COUNTERS, daily, days)
         totals = [
             F.sum("total_orders").alias("total_orders"),
             merged_mean(measure).alias(f"avg_{measure}"),
@@ -87,7 +87,7 @@ def keep_cuisine_counters(
     return sinks.start(sinks.writer(rows, warehouse, CUISINE_COUNTERS, every), warehouse, apply)
 
 
-def _upsert_orders(draft: Draft, batch: DataFrame) -> list[int | None]:
+def _upsert_orders(draft: Draft, batch: DataFrame) -> Days:
     """Store only what the matches and the counters need."""
     needed = ["order_id", "date_key", "restaurant_id", "delivery_time_min", *LINEAGE]
     with cached(silver.current_orders(batch).select(needed)) as offers:
