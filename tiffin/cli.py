@@ -8,9 +8,9 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin import queries
 from tiffin.plans import dashboard, loads, preparation, uploads
 from tiffin.plans.linking import DEFAULT_SEED
+from tiffin.queries import available
 from tiffin.reports import quality, releases
 from tiffin.reports.audit import fact_against_bronze
 from tiffin.reports.uploads import header_profile
@@ -142,9 +142,15 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, function in available().items():
+        print(f"{name:<30}", function.__doc__)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on recorded tables."""
-    known = queries.available()
+    known = available()
     if args.name not in known:
         raise SystemExit(f"No query is named {args.name}. There are: {', '.join(sorted(known))}")
     return known[args.name](spark, args.tables)
@@ -168,6 +174,7 @@ _COMMANDS = {
     audit: ("--warehouse", "--rows"),
     register_views: ("name", "--warehouse"),
     unused_folders: ("--warehouse", "--keep-from-run"),
+    queries: (),
     query: ("name", "--tables", "--rows"),
 }
 
