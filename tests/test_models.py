@@ -117,9 +117,10 @@ def test_every_late_or_unlabelled_review_gets_a_verdict(run, data_sets):
     [
         ([("was fresh", 1), ("was not fresh", 0)] * 3, [1, 0]),
         ([("was fresh", 1)], [1, 1]),
+        ([("", 1), (None, 1), (" ", 0)], [1, 1]),
         ([], [None, None]),
     ],
-    ids=["negation", "one verdict", "no training"],
+    ids=["negation", "one verdict", "blank texts", "no training"],
 )
 def test_sentiment_on_few_reviews(spark, training, expected):
     texts = [("it was fresh", None), ("it was not fresh", None), *training]

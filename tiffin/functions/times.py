@@ -1,5 +1,7 @@
 """Order times and calendar attributes, independent of the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ def parse_day(text: Column) -> Column:
     return parse_time(text).cast("date")
 
 
+def midnight(day: date) -> Column:
+    """The start of a day as a literal time without a zone."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def utc_time(instant: Column) -> Column:
     """What a UTC clock showed at an instant, as a time without a zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(date(1970, 1, 1)))
 
 
 def date_key(day: Column) -> Column:

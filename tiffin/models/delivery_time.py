@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.execution import literal_rows, pinned
+from tiffin.functions.times import midnight
 from tiffin.models.ridge import INTERCEPT, fit_ridge
 from tiffin.operators.outliers import Fences, approximate_fences
 from tiffin.schemas import MEASURES
@@ -46,7 +47,7 @@ def predict_delivery_time(orders: DataFrame, train_before: date) -> DataFrame:
     A missing or implausible number is replaced by an indicator of its own, and implausible
     training times are pulled in, so that recording errors do not bend the fit.
     """
-    is_training = (F.col("order_date") < train_before) & F.col(_TARGET).isNotNull()
+    is_training = (F.col("order_ts") < midnight(train_before)) & F.col(_TARGET).isNotNull()
     split = F.coalesce(is_training & ~F.isnan(_TARGET), F.lit(False)).alias("is_training")
     features = pinned(orders.select("order_id", *MEASURES, *_CONDITIONS, split))
     training = features.where("is_training")

@@ -69,8 +69,10 @@ def _refine(points: DataFrame, centres: list, earlier: list | None) -> tuple[lis
 
 
 def _mean(column: str) -> Column:
-    """Kept within the values' range, so that equal points are exactly their own mean."""
-    return F.least(F.greatest(F.avg(column), F.min(column)), F.max(column))
+    """Rounded, so that the order of summation cannot move a centre, and kept within the values'
+    range, so that equal points are exactly their own mean.
+    """
+    return F.least(F.greatest(F.round(F.avg(column), 12), F.min(column)), F.max(column))
 
 
 def _farthest_point(points: DataFrame, centres: list) -> list[float] | None:

@@ -2,14 +2,17 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.execution import pinned
 
-# Terms are hashed, so the model has this size however large the vocabulary grows.
-_HASHED_TERMS = 2**16
+# A word or a symbol. A negation stays with the word it turns, so 'not fresh' is a term of its own.
+_TERM = r"(?U)(?:(?:not|no|never|hardly|\w++'t)\s++)?\w++|\p{So}"
+
+# The model knows this many of the commonest terms, so its size does not grow with the reviews.
+_VOCABULARY_SIZE = 2**18
 
 
 def predict_verdicts(reviews: DataFrame, may_train: Column) -> DataFrame:
@@ -25,8 +28,10 @@ def predict_verdicts(reviews: DataFrame, may_train: Column) -> DataFrame:
     if lowest == highest:
         predicted = others.withColumn("prediction", F.lit(lowest))
     else:
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
-        stages = [hashing.setBinary(True), NaiveBayes(labelCol="liked")]
+        presence = CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+        )
+        stages = [presence, NaiveBayes(labelCol="liked")]
         model = Pipeline(stages=stages).fit(_with_terms(training))
         predicted = model.transform(_with_terms(others))
     verdict = F.col("prediction").cast("int").alias("predicted_liked")
@@ -34,8 +39,6 @@ def predict_verdicts(reviews: DataFrame, may_train: Column) -> DataFrame:
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:
-    """Words and pairs of neighbouring words; the pairs tell 'not fresh' from 'fresh'."""
-    text = F.coalesce("review_text_clean", F.lit(""))
-    words = texts.withColumn("words", F.regexp_extract_all(text, F.lit(r"(?U)\w++|\p{So}"), 0))
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    return pairs.withColumn("terms", F.concat("words", "pairs"))
+    """Every text also gets the empty term, so that there is a vocabulary if all are blank."""
+    found = F.regexp_extract_all(F.coalesce("review_text_clean", F.lit("")), F.lit(_TERM), 0)
+    return texts.withColumn("terms", F.array_append(found, ""))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin import folders
 from tiffin.execution import concurrently
+from tiffin.functions.times import midnight
 from tiffin.schemas import Feed
 from tiffin.sources.landing import LandingZone
 
@@ -17,7 +18,7 @@ _LINES_KEPT_TOGETHER = 1_000
 
 def landed_before(day: date) -> Column:
     """Whether a row landed before the day began."""
-    return F.col("landed_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+    return F.col("landed_at") < midnight(day)
 
 
 def with_run_no(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
