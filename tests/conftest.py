@@ -1,11 +1,12 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 from pathlib import Path
 
 import pytest
 
 from tests import awkward
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 from tiffin import queries
 from tiffin.session import build_session
 from tiffin.sources.landing import LandingZone
@@ -69,14 +70,21 @@ def filled_tables(request, data_sets) -> str:
 
 
 @pytest.fixture(scope="session")
-def run(spark):
-    """The rows of a query as dictionaries. Tests that look at the same result share one run."""
+def run(spark, data_sets):
+    """The rows of a query as dictionaries.
+
+    A query runs once, on all the data sets side by side, for all the tests that look at it.
+    """
 
     @cache
-    def rows_of(name: str, folder: str) -> list[dict]:
-        return [row.asDict() for row in queries.available()[name](spark, folder).collect()]
+    def outcomes(name: str) -> dict[str, Future]:
+        def rows_from(folder: str) -> list[dict]:
+            return rows_of(queries.available()[name](spark, folder))
+
+        with ThreadPoolExecutor() as pool:
+            return {folder: pool.submit(rows_from, folder) for folder in data_sets.values()}
 
-    return rows_of
+    return lambda name, folder: outcomes(name)[folder].result()
 
 
 @pytest.fixture

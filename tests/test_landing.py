@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -107,3 +108,14 @@ def test_daily_files_hold_one_day_each_and_are_replaced_as_a_whole(spark, tmp_pa
     assert_same_rows(only(written, ORDER_FIELDS), orders)
     (second_day,) = folder.glob("order_date=2024-03-02/*.csv")
     assert Path(second_day).read_text().split() == as_csv([order(2, 2)], ORDER_FIELDS).split()
+
+
+@pytest.mark.parametrize(
+    "write, read", [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)]
+)
+def test_every_short_run_of_special_characters_survives_an_export(spark, tmp_path, write, read):
+    special = '",\n\r\\ \t\0#\ufeff\u2028a🍜'
+    texts = list(enumerate("".join(run) for run in product(special, repeat=3)))
+    fields = {"number": "bigint", "text": "string"}
+    write(spark.createDataFrame(texts, ddl(fields)), str(tmp_path / "texts"))
+    assert sorted(read(spark, str(tmp_path / "texts"), fields).collect()) == texts

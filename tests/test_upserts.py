@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tiffin.plans.upserts import rows_near, upsert
 from tiffin.schemas import ORDERS
-from tiffin.sources import warehouse as warehouse_module
 
 MONTHS = (20240115, 20240215, 20240315, 20240415)
 JANUARY, FEBRUARY = MONTHS[:2]
@@ -38,7 +37,7 @@ def test_a_day_that_only_gains_orders_is_not_rewritten(warehouse):
 
 
 def test_a_day_spread_over_many_writes_is_gathered_again(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MOST_WRITES_PER_PARTITION", 2)
+    monkeypatch.setattr("tiffin.sources.warehouse.MOST_SMALL_WRITES", 2)
     for number in range(3):
         offer(warehouse, (number, JANUARY, number))
     assert len(warehouse.current().tables[ORDERS.silver]["folders"]) == 1

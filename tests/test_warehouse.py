@@ -69,6 +69,16 @@ def test_appends_are_stamped_with_their_run(spark, warehouse):
     assert sorted(warehouse.table("t").collect()) == [(1, "a", 1), (1, "c", 3)]
 
 
+def test_gathering_bounds_the_folders_and_keeps_each_rows_run(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tiffin.sources.warehouse.MOST_SMALL_WRITES", 2)
+    for value in "abcd":
+        with warehouse.next_release(new_run=True) as draft:
+            draft.gather("t")
+            draft.append("t", daily(spark, (1, value)))
+    assert len(draft.tables["t"]["folders"]) == 2
+    assert [row.run_no for row in sorted(warehouse.table("t").collect())] == [1, 2, 3, 4]
+
+
 def test_a_block_that_writes_nothing_publishes_nothing(warehouse):
     with warehouse.next_release(new_run=True):
         pass
@@ -105,3 +115,9 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     scratch = folders.scratch_folder(spark, "test")
     shared = spark.conf.get(folders.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
     assert Path(scratch).parent == Path(shared)
+
+
+def test_a_temporary_folder_goes_with_its_block(spark):
+    with folders.temporary_folder(spark, "test") as folder:
+        folders.create_text(spark, f"{folder}/note.txt", "kept until here")
+    assert not folders.exists(spark, folder)

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -100,6 +102,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new :func:`scratch_folder` that is removed as soon as the block ends."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        storage, location = _open(spark, path)
+        storage.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

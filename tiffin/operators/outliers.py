@@ -6,7 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.quantiles import RankedValues, histogram, summarise, summarised_quartiles
+from tiffin.operators.quantiles import (
+    QUARTILES,
+    RankedValues,
+    estimate,
+    histogram,
+    summarised_quartiles,
+)
 from tiffin.schemas import OUTLIER_FLAGS
 
 FENCE_WIDTH = 1.5
@@ -42,7 +48,8 @@ def approximate_fences(
     rows: DataFrame, measures: Iterable[str] = OUTLIER_FLAGS
 ) -> dict[str, Fences]:
     """Fences of each measure from one pass, with a rank error well below 0.01."""
-    return summarised_fences(summarise(rows, measures), measures)
+    estimates = estimate(rows, measures, QUARTILES).collect()
+    return {measure.column_name: Fences(*(measure.points or ())) for measure in estimates}
 
 
 def summarised_fences(

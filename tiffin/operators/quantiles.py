@@ -19,15 +19,9 @@ SKETCH_ACCURACY = 1000
 _SUMMARY_POINTS = 202
 
 
-def measure_values(rows: DataFrame, measures: Iterable[str], *keep: str) -> DataFrame:
-    """One row of ``column_name`` and ``value`` for each measure that holds a number."""
-    values = rows.unpivot(list(keep), list(measures), "column_name", "value")
-    return values.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
-
 def histogram(rows: DataFrame, measures: Iterable[str], *keep: str) -> DataFrame:
-    """The ``frequency`` of each value of each measure, counted before the shuffle."""
-    values = measure_values(rows, measures, *keep)
+    """The ``frequency`` of each ``value`` of each measure, counted before the shuffle."""
+    values = rows.unpivot(list(keep), list(measures), "column_name", "value").dropna(subset="value")
     return values.groupBy(*values.columns).agg(F.count("*").alias("frequency"))
 
 
@@ -83,22 +77,30 @@ class RankedValues:
         return {row[:width]: row[width:] for row in found.collect()}
 
 
+def estimate(rows: DataFrame, measures: Iterable[str], shares: Iterable[float]) -> DataFrame:
+    """Per ``column_name``, its ``value_count`` and the ``points`` near the given quantiles.
+
+    One pass serves all the measures. One without values has its row too, with null points.
+    """
+    wanted = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
+
+    def figures(measure: str) -> Column:
+        number = F.nanvl(measure, F.lit(None))
+        return F.struct(
+            F.lit(measure).alias("column_name"),
+            F.count(number).alias("value_count"),
+            F.percentile_approx(number, wanted, SKETCH_ACCURACY).alias("points"),
+        )
+
+    return rows.agg(F.array(*map(figures, measures)).alias("all")).select(F.inline("all"))
+
+
 def summarise(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """One row per measure with its count and evenly spaced quantiles.
+    """An :func:`estimate` of evenly spaced quantiles.
 
     Stored per batch, summaries give the quartiles of a growing table without reading it again.
     """
-    midpoints = F.expr(
-        f"array({', '.join(f'{(i + 0.5) / _SUMMARY_POINTS}D' for i in range(_SUMMARY_POINTS))})"
-    )
-    return (
-        measure_values(rows, measures)
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", midpoints, SKETCH_ACCURACY).alias("points"),
-        )
-    )
+    return estimate(rows, measures, ((i + 0.5) / _SUMMARY_POINTS for i in range(_SUMMARY_POINTS)))
 
 
 def summarised_quartiles(summaries: DataFrame) -> dict[str, list[float]]:

@@ -40,6 +40,7 @@ def unrecorded(release: Release, feed: Feed, files: DataFrame) -> DataFrame:
 
 def record(draft: Draft, feed: Feed, files: DataFrame) -> None:
     """Add files to the ledger, whether or not they held any rows."""
+    draft.gather(feed.ledger)
     draft.append(feed.ledger, files.select("file_path", utc_time(F.now()).alias("processed_at")))
 
 

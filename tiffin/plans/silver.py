@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tiffin.execution import cached, concurrently, no_rows
 from tiffin.functions.text import clean_text, verdict
 from tiffin.functions.times import date_key, parse_time, week_key
+from tiffin.operators.joins import Lookup
 from tiffin.operators.outliers import Fences, flag_outliers, is_flagged, summarised_fences
 from tiffin.operators.quantiles import summarise
 from tiffin.operators.scaling import normalise
@@ -190,9 +191,8 @@ def _restated_days(before: Release, offers: DataFrame) -> Days:
         return set()
     shown = ["restaurant_id", "city", "cuisine"]
     changed = offers.select(shown).subtract(stored_restaurants(before).select(shown))
-    # One row per restaurant and day, so that a busy restaurant does not skew the join.
-    open_days = before.table(ORDERS.silver).select("restaurant_id", "date_key").distinct()
-    return distinct_days(open_days.join(changed, "restaurant_id"))
+    ids = Lookup.measured(changed.select("restaurant_id"), "restaurant_id", offers.count())
+    return distinct_days(ids.join(before.table(ORDERS.silver), "left_semi", spread_by=["order_id"]))
 
 
 def _load_orders(draft: Draft, rows: DataFrame) -> Days:
@@ -214,6 +214,7 @@ def _reclean_orders(fences: Mapping[str, Fences], draft: Draft, rows: DataFrame)
 
 def _extend_fences(draft: Draft, rows: DataFrame) -> dict[str, Fences]:
     """Add a batch to the rows that the fences cover, without reading the earlier ones again."""
+    draft.gather(MEASURE_SUMMARIES)
     draft.append(MEASURE_SUMMARIES, summarise(rows.where(~_is_malformed(rows)), OUTLIER_FLAGS))
     draft.notes[_FENCES] = summarised_fences(draft.table(MEASURE_SUMMARIES))
     return current_fences(draft)

@@ -1,13 +1,14 @@
 """The schedule of the recording, and the inputs and steps that many queries share."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.execution import concurrently
-from tiffin.folders import scratch_folder
+from tiffin.folders import scratch_folder, temporary_folder
 from tiffin.plans import gold, silver
 from tiffin.schemas import FEEDS, ORDERS, RESTAURANTS, REVIEWS, Feed
 from tiffin.sources.landing import LandingZone
@@ -70,9 +71,11 @@ def new_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehous
     return Warehouse(spark, scratch_folder(spark, "warehouse"), namespace)
 
 
-def new_zone(spark: SparkSession) -> LandingZone:
-    """An empty landing zone in a scratch folder."""
-    return LandingZone(spark, scratch_folder(spark, "landing"))
+@contextmanager
+def temporary_zone(spark: SparkSession) -> Iterator[LandingZone]:
+    """An empty landing zone for the length of the block; text files are too large to keep."""
+    with temporary_folder(spark, "landing") as folder:
+        yield LandingZone(spark, folder)
 
 
 def stored(name: str, rows: DataFrame) -> DataFrame:
@@ -82,9 +85,9 @@ def stored(name: str, rows: DataFrame) -> DataFrame:
     return draft.table(name)
 
 
-def awaiting_orders(spark: SparkSession, sf_dir: str) -> tuple[LandingZone, Warehouse, Iterator]:
-    """An empty zone, a warehouse with reviews and restaurants, and the arrivals of order files."""
-    zone, warehouse = new_zone(spark), new_warehouse(spark)
+def awaiting_orders(zone: LandingZone, warehouse: Warehouse, sf_dir: str) -> Iterator[int]:
+    """Load reviews and restaurants. Each step of the returned iterator lands a run's orders."""
+    spark = warehouse.spark
     others = {feed: read_feed(spark, sf_dir, feed) for feed in (REVIEWS, RESTAURANTS)}
     with warehouse.next_release() as draft:
         arriving, _ = concurrently(
@@ -92,7 +95,7 @@ def awaiting_orders(spark: SparkSession, sf_dir: str) -> tuple[LandingZone, Ware
             partial(land_in_turn, zone, ORDERS, order_arrivals(spark, sf_dir)),
             partial(silver.load, draft, others),
         )
-    return zone, warehouse, arriving
+    return arriving
 
 
 def load_to_gold(warehouse: Warehouse, batches: dict[Feed, DataFrame]) -> Release:

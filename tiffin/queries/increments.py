@@ -27,7 +27,7 @@ from tiffin.queries.layers_sql import (
     outside_sql,
     verdicts_sql,
 )
-from tiffin.reports import audit, history, releases
+from tiffin.reports import audit, history, quality, releases
 from tiffin.schemas import (
     ORDER_FIELDS,
     ORDERS,
@@ -45,11 +45,12 @@ from tiffin.sources.warehouse import Warehouse
 def bronze_append_new_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the files that the ledger lacks to bronze, and return the ledger with row counts."""
     (recorded, _), warehouse = recorded_and_new_rows(spark, sf_dir), new_warehouse(spark)
+    ledger = quality.first_entries(read_table(spark, sf_dir, "processed_files"))
     with warehouse.next_release() as start:
         concurrently(
             spark,
             partial(bronze.append, start, ORDERS, recorded),
-            partial(start.append, ORDERS.ledger, read_table(spark, sf_dir, "processed_files")),
+            partial(start.append, ORDERS.ledger, ledger),
         )
     listing = read_table(spark, sf_dir, "landing_files")
     zone = RecordedZone({ORDERS: order_rows(spark, sf_dir)}, {ORDERS: listing})

@@ -7,13 +7,13 @@ from tiffin.operators.versions import latest
 from tiffin.plans import bronze, gold, silver
 from tiffin.queries.common import (
     new_warehouse,
-    new_zone,
     order_rows,
     orders,
     orders_with_verdicts,
     restaurants,
     reviews,
     stored,
+    temporary_zone,
 )
 from tiffin.queries.layers_sql import (
     DAILY_SUMMARY_SELECT,
@@ -172,9 +172,8 @@ GOLD_DAILY_SUMMARY_SQL = f"{WITH_LAYERS} {DAILY_SUMMARY_SELECT}"
 
 
 def _rebuilt_bronze(spark: SparkSession, sf_dir: str, feed: Feed) -> DataFrame:
-    zone = new_zone(spark)
-    replay.land(zone, feed, read_feed(spark, sf_dir, feed))
-    with new_warehouse(spark).next_release(new_run=True) as draft:
+    with temporary_zone(spark) as zone, new_warehouse(spark).next_release(new_run=True) as draft:
+        replay.land(zone, feed, read_feed(spark, sf_dir, feed))
         bronze.rebuild(draft, zone, [feed])
     return draft.table(feed.bronze).select(*feed.fields, *ORIGIN)
 

@@ -13,8 +13,8 @@ from tiffin.queries.common import (
     awaiting_orders,
     landed,
     new_warehouse,
-    new_zone,
     recorded_and_new_rows,
+    temporary_zone,
 )
 from tiffin.queries.layers_sql import (
     DAILY_SUMMARY_SELECT,
@@ -25,6 +25,7 @@ from tiffin.queries.layers_sql import (
 from tiffin.reports.releases import compare_releases
 from tiffin.schemas import MEASURES, NORMALISED_MEASURES, ORDERS, OUTLIER_FLAGS
 from tiffin.sources import replay
+from tiffin.sources.landing import LandingZone
 from tiffin.sources.recorded import RecordedZone, read_table
 from tiffin.sources.warehouse import Warehouse
 
@@ -33,10 +34,10 @@ _SCORED_MEASURES = (*OUTLIER_FLAGS, *NORMALISED_MEASURES, *OUTLIER_FLAGS.values(
 
 def full_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land all rows as files, load them to gold, and report each day from three gold tables."""
-    zone, warehouse = new_zone(spark), new_warehouse(spark, namespace=f"tiffin_{unique_name()}")
-    landings = (partial(replay.land, zone, *batch) for batch in landed(spark, sf_dir).items())
-    concurrently(spark, *landings)
-    loads.full_load(zone, warehouse)
+    rows, warehouse = landed(spark, sf_dir), new_warehouse(spark, f"tiffin_{unique_name()}")
+    with temporary_zone(spark) as zone:
+        concurrently(spark, *(partial(replay.land, zone, feed, rows[feed]) for feed in rows))
+        loads.full_load(zone, warehouse)
 
     release = warehouse.current()
     days = release.table(gold.DIM_DATE).select("date_key", "day_name")
@@ -56,9 +57,10 @@ JOIN (
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the scheduled job after each of three arrivals of order files, and return silver."""
-    zone, warehouse, arriving = awaiting_orders(spark, sf_dir)
-    for _ in arriving:
-        loads.increment(zone, warehouse, [ORDERS])
+    warehouse = new_warehouse(spark)
+    with temporary_zone(spark) as zone:
+        for _ in awaiting_orders(zone, warehouse, sf_dir):
+            loads.increment(zone, warehouse, [ORDERS])
     cleaned = warehouse.table(ORDERS.silver)
     return cleaned.select("order_id", "run_no", "order_date", *_SCORED_MEASURES)
 
@@ -92,13 +94,16 @@ JOIN (SELECT order_id, count(*) AS bronze_rows FROM order_rows GROUP BY ALL) USI
 
 def incremental_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop one run after bronze and one after silver, restart both, and return the summary."""
-    zone, warehouse, arriving = awaiting_orders(spark, sf_dir)
-    for run_no in arriving:
-        if run_no >= 2:
-            loads.update_bronze(zone, warehouse, [ORDERS])
-        if run_no == 3:
-            loads.update_silver(warehouse)
-        loads.increment(zone, Warehouse(spark, warehouse.root), [ORDERS])
+    warehouse = new_warehouse(spark)
+    with temporary_zone(spark) as zone:
+        for run_no in awaiting_orders(zone, warehouse, sf_dir):
+            if run_no >= 2:
+                loads.update_bronze(zone, warehouse, [ORDERS])
+            if run_no == 3:
+                loads.update_silver(warehouse)
+            # The restart is told the two folders and nothing else.
+            restarted = LandingZone(spark, zone.root), Warehouse(spark, warehouse.root)
+            loads.increment(*restarted, [ORDERS])
 
     ingested = silver.standardize_orders(warehouse.table(ORDERS.bronze))
     return _with_daily_count(warehouse.table(gold.DAILY_SUMMARY), ingested, "bronze_rows")
@@ -138,7 +143,8 @@ RERUN_WITHOUT_NEW_FILES_SQL = WITH_LAYERS + " UNION ALL ".join(
 def uploads_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from the downloaded source files to gold, and return the daily summary."""
     files, warehouse = read_table(spark, sf_dir, "source_uploads"), new_warehouse(spark)
-    loads.prepare_and_load(files, new_zone(spark), warehouse, AS_OF)
+    with temporary_zone(spark) as zone:
+        loads.prepare_and_load(files, zone, warehouse, AS_OF)
     return warehouse.table(gold.DAILY_SUMMARY)
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tiffin.folders import scratch_folder
 from tiffin.plans import linking, preparation
-from tiffin.queries.common import AS_OF, landed, new_zone, order_rows
+from tiffin.queries.common import AS_OF, landed, order_rows
 from tiffin.queries.layers_sql import WITH_LAYERS
 from tiffin.schemas import ORDER_FIELDS, ORIGIN, RESTAURANT_FIELDS, RESTAURANTS
 from tiffin.sources import exports
+from tiffin.sources.landing import LandingZone
 from tiffin.sources.recorded import read_feed, read_table
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,8 @@ _SHUFFLE_SEED = 1
 def prepare_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recognise, link and land the downloaded sources, and return the manifest's figures."""
     files = read_table(spark, sf_dir, "source_uploads")
-    return preparation.prepare(files, new_zone(spark), AS_OF).drop("source", "adaptation")
+    zone = LandingZone(spark, scratch_folder(spark, "landing"))
+    return preparation.prepare(files, zone, AS_OF).drop("source", "adaptation")
 
 
 def sample_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:

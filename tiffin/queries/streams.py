@@ -16,10 +16,10 @@ from tiffin.queries.common import (
     RUN_CUTOFFS,
     awaiting_orders,
     new_warehouse,
-    new_zone,
     order_arrivals,
     recorded_and_new_rows,
     restaurants,
+    temporary_zone,
 )
 from tiffin.queries.layers_sql import DAILY_SUMMARY_SELECT, WITH_LAYERS, outside_sql, verdicts_sql
 from tiffin.schemas import ORDERS, OUTLIER_FLAGS, REVIEWS
@@ -30,9 +30,10 @@ from tiffin.streaming import file_arrival, live_tables, monitors
 
 def file_arrival_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream arriving order files through bronze and silver to gold, and return the summary."""
-    zone, warehouse, arriving = awaiting_orders(spark, sf_dir)
-    for _ in arriving:
-        file_arrival.load_orders(zone, warehouse).awaitTermination()
+    warehouse = new_warehouse(spark)
+    with temporary_zone(spark) as zone:
+        for _ in awaiting_orders(zone, warehouse, sf_dir):
+            file_arrival.load_orders(zone, warehouse).awaitTermination()
     return warehouse.table(gold.DAILY_SUMMARY)
 
 
@@ -41,9 +42,10 @@ FILE_ARRIVAL_STREAM_SQL = f"{WITH_LAYERS} {DAILY_SUMMARY_SELECT}"
 
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream arriving order files into bronze, and count the stored rows of each source file."""
-    zone, warehouse = new_zone(spark), new_warehouse(spark)
-    for _ in land_in_turn(zone, ORDERS, order_arrivals(spark, sf_dir)):
-        file_arrival.ingest_orders(zone, warehouse).awaitTermination()
+    warehouse = new_warehouse(spark)
+    with temporary_zone(spark) as zone:
+        for _ in land_in_turn(zone, ORDERS, order_arrivals(spark, sf_dir)):
+            file_arrival.ingest_orders(zone, warehouse).awaitTermination()
     ingested = warehouse.table(ORDERS.bronze)
     return ingested.groupBy("source_file").agg(
         F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.execution import cached, literal_rows
 from tiffin.operators.outliers import Fences
-from tiffin.operators.quantiles import QUARTILES, SKETCH_ACCURACY, RankedValues, histogram
+from tiffin.operators.quantiles import QUARTILES, RankedValues, estimate, histogram
 from tiffin.schemas import MEASURES, OUTLIER_FLAGS
 
 _FLAGGED = tuple(OUTLIER_FLAGS)
@@ -57,11 +57,8 @@ def numeric_profile(rows: DataFrame, measures: Sequence[str] = MEASURES) -> Data
 
 def iqr_bounds(rows: DataFrame, measures: Sequence[str] = _FLAGGED) -> DataFrame:
     """Approximate quartiles and their fences, for all the measures in one pass."""
-    values = _values(rows, measures)
-    quartiles = F.percentile_approx("value", list(QUARTILES), SKETCH_ACCURACY)
-    return values.groupBy("column_name").agg(
-        F.count("value").alias("value_count"), *_bounds(quartiles[0], quartiles[1])
-    )
+    bounds = _bounds(F.col("points")[0], F.col("points")[1])
+    return estimate(rows, measures, QUARTILES).select("column_name", "value_count", *bounds)
 
 
 def running_iqr_bounds(rows: DataFrame, measures: Sequence[str] = _FLAGGED) -> DataFrame:
@@ -71,7 +68,8 @@ def running_iqr_bounds(rows: DataFrame, measures: Sequence[str] = _FLAGGED) -> D
     """
     dated = rows.withColumn("landed_date", F.col("landed_at").cast("date"))
     daily = (
-        _values(dated, measures, "landed_date")
+        dated.unpivot("landed_date", list(measures), "column_name", "value")
+        .withColumn("value", F.nanvl("value", F.lit(None)))
         .groupBy("landed_date", "column_name")
         .agg(
             F.count("value").alias("values"),
@@ -112,12 +110,6 @@ def iterated_fences(rows: DataFrame, measures: Sequence[str] = _FLAGGED) -> Data
     return literal_rows(rows.sparkSession, results, _ROUND_FIELDS)
 
 
-def _values(rows: DataFrame, measures: Sequence[str], *keep: str) -> DataFrame:
-    """Missing values stay, as null, so that a measure without any still gets its row."""
-    values = rows.unpivot(list(keep), list(measures), "column_name", "value")
-    return values.withColumn("value", F.nanvl("value", F.lit(None)))
-
-
 def _bounds(q1: Column, q3: Column) -> list[Column]:
     fences = Fences(q1, q3)
     named = {"q1": q1, "q3": q3, "lower_fence": fences.lower, "upper_fence": fences.upper}

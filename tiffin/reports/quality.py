@@ -266,9 +266,13 @@ def _counted(rows: DataFrame, **counts: Column) -> DataFrame:
     return wide.unpivot([], list(counts), "table_name", "row_count")
 
 
+def first_entries(ledger: DataFrame) -> DataFrame:
+    """A ledger with each path once, at the time when it was first recorded."""
+    return ledger.groupBy("file_path").agg(F.min("processed_at").alias("processed_at"))
+
+
 def file_status(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each path as 'new', 'done', 'overwritten' since it was read, or 'gone' from the folder."""
-    recorded = ledger.groupBy("file_path").agg(F.min("processed_at").alias("processed_at"))
     status = (
         F.when(F.isnull("processed_at"), "new")
         .when(F.isnull("modified_at"), "gone")
@@ -276,6 +280,6 @@ def file_status(listing: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise("done")
     )
     to_ingest = F.isnull("processed_at").alias("to_ingest")
-    return listing.join(recorded, "file_path", "full").select(
+    return listing.join(first_entries(ledger), "file_path", "full").select(
         "file_path", status.alias("status"), "processed_at", to_ingest
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin import folders
 from tiffin.functions import csv_text
+from tiffin.functions.planning import computed_once
 from tiffin.functions.text import strip, typed_value
 from tiffin.functions.times import utc_time
 from tiffin.schemas import ORDER_FIELDS
@@ -38,8 +39,7 @@ def with_header(files: DataFrame) -> DataFrame:
     """
     return (
         files.withColumn("text", content_text())
-        # Exploding one value keeps Spark from repeating the search in every filter that follows.
-        .withColumn("_first", F.explode(F.array(csv_text.first_record(F.col("text")))))
+        .withColumn("_first", computed_once(csv_text.first_record(F.col("text"))))
         .withColumn("raw_names", F.coalesce(csv_text.fields(F.col("_first")), F.array()))
         .withColumn("header", F.transform("raw_names", strip))
         .drop("_first")
@@ -109,6 +109,6 @@ def read_order_uploads(uploads: DataFrame) -> DataFrame:
     return (
         records.withColumn("field_count", F.size("fields"))
         .withColumn("bad_column", F.when(count == width, F.least(*offenders)["name"]))
-        .withColumn("reason", reason)
+        .withColumn("reason", computed_once(reason))
         .drop("width", "places", "fields")
     )

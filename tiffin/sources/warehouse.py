@@ -3,7 +3,7 @@
 Plain Parquet cannot replace files atomically. So Spark writes each result to a folder of its own,
 and a small JSON file, the release, lists the folders that make up each table::
 
-    <root>/silver_orders/write_id=3f9c…/date_key=20240219/part-….parquet
+    <root>/silver_orders/write_id=w3f9c…/date_key=20240219/part-….parquet
     <root>/_releases/0000000007.json
 
 Nothing shows until its release does. That is all it takes for a failed write to stay invisible,
@@ -37,7 +37,8 @@ Days = set[int | None]
 # Per table, the number of ``rows`` written and any other counts taken during the write.
 Written = dict[str, dict[str, int]]
 
-MOST_WRITES_PER_PARTITION = 16
+# How many additions a partition or a small table takes before its files are gathered.
+MOST_SMALL_WRITES = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -92,7 +93,7 @@ class Release:
     def fragmented(self, name: str) -> Days:
         """The partitions that so many writes have added to that they are worth rewriting."""
         writes = Counter(map(_partition_of, self._folders(name)))
-        return {day for day, count in writes.items() if count >= MOST_WRITES_PER_PARTITION}
+        return {day for day, count in writes.items() if count >= MOST_SMALL_WRITES}
 
     def rewritten_since(self, earlier: "Release", name: str) -> Days:
         """The partitions of a table that were added, changed or emptied after another release."""
@@ -146,19 +147,30 @@ class Draft(Release):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be. They form the partition of this run."""
-        folder = f"{_new_write()}/run_no={self.run_no}"
-        rows = rows.drop("run_no")
-        self._write(name, rows, folder)
+        folder, stamped = self._new_run_folder(), rows.withColumn("run_no", F.lit(self.run_no))
+        self._write(name, stamped, folder)
         added = {folder} if self.written[name]["rows"] else set()
-        stamped = rows.withColumn("run_no", F.lit(self.run_no))
         self._define(name, stamped, self._folders(name) | added)
 
+    def gather(self, name: str) -> None:
+        """Move a small table that many runs have appended to into this run's partition.
+
+        Otherwise a table that every run reads whole would cost a folder listing per earlier run.
+        """
+        if len(self._folders(name)) >= MOST_SMALL_WRITES:
+            folder, rows = self._new_run_folder(), self.table(name)
+            self._write(name, rows.hint("rebalance"), folder)
+            self._define(name, rows, {folder})
+
     def forget(self, *names: str) -> None:
         """Go on as if these tables had never existed. Earlier releases are not affected."""
         for name in names:
             self.tables.pop(name, None)
             self.previous.tables.pop(name, None)
 
+    def _new_run_folder(self) -> str:
+        return f"{_new_write()}/run={self.run_no}"
+
     def _define(self, name: str, rows: DataFrame, parts: set[str]) -> None:
         self.tables[name] = Table(fields=dict(rows.dtypes), folders=sorted(parts))
 
@@ -266,7 +278,8 @@ def clustered(rows: DataFrame, day_column: str) -> DataFrame:
 
 
 def _new_write() -> str:
-    return f"write_id={folders.unique_name()}"
+    """The letter keeps Spark from reading an id such as 12e345678 as an enormous number."""
+    return f"write_id=w{folders.unique_name()}"
 
 
 def _partition_of(part: str) -> int | None:
