@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.execution import cached, concurrently, no_rows
+from tiffin.execution import concurrently, no_rows
 from tiffin.functions.text import clean_text, verdict
 from tiffin.functions.times import date_key, parse_time, week_key
 from tiffin.operators.joins import Lookup
@@ -14,7 +14,7 @@ from tiffin.operators.outliers import Fences, flag_outliers, is_flagged, summari
 from tiffin.operators.quantiles import summarise
 from tiffin.operators.scaling import normalise
 from tiffin.operators.versions import latest
-from tiffin.plans.upserts import distinct_days, rows_near, upsert
+from tiffin.plans.upserts import distinct_days, offering, rows_near, upsert
 from tiffin.schemas import FEEDS, LINEAGE, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS, Feed
 from tiffin.sources.landing import CORRUPT_RECORD
 from tiffin.sources.warehouse import Days, Draft, Release
@@ -157,7 +157,7 @@ def load_reviews(draft: Draft, rows: DataFrame) -> Days:
 
     Orders that the same draft adds or moves need no looking up: their upsert reports their days.
     """
-    with cached(current_reviews(rows)) as offers:
+    with offering(draft, REVIEWS, current_reviews(rows)) as offers:
         days, _ = concurrently(
             draft.spark,
             partial(_reviewed_days, draft.previous, offers),
@@ -168,7 +168,7 @@ def load_reviews(draft: Draft, rows: DataFrame) -> Days:
 
 def load_restaurants(draft: Draft, rows: DataFrame) -> Days:
     """Upsert restaurants. Returns the days of earlier orders whose city or cuisine changes."""
-    with cached(current_restaurants(rows)) as offers:
+    with offering(draft, RESTAURANTS, current_restaurants(rows)) as offers:
         days, _ = concurrently(
             draft.spark,
             partial(_restated_days, draft.previous, offers),
@@ -196,7 +196,7 @@ def _restated_days(before: Release, offers: DataFrame) -> Days:
 
 
 def _load_orders(draft: Draft, rows: DataFrame) -> Days:
-    with cached(current_orders(rows)) as orders:
+    with offering(draft, ORDERS, current_orders(rows)) as orders:
         scaled, fences = concurrently(
             draft.spark, partial(normalise, orders), partial(_extend_fences, draft, rows)
         )
@@ -204,7 +204,7 @@ def _load_orders(draft: Draft, rows: DataFrame) -> Days:
 
 
 def _reclean_orders(fences: Mapping[str, Fences], draft: Draft, rows: DataFrame) -> Days:
-    with cached(current_orders(draft.table(ORDERS.bronze))) as orders:
+    with offering(draft, ORDERS, current_orders(draft.table(ORDERS.bronze))) as orders:
         scaled, _ = concurrently(
             draft.spark, partial(normalise, orders), partial(_extend_fences, draft, rows)
         )

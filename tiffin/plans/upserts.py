@@ -1,6 +1,7 @@
-"""Upserts whose cost follows the batch and the days it touches, not the length of the history."""
+"""Upserts into stored silver that rewrite only the days a batch touches."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def upsert(
     is rewritten, without a shuffle if few keys are contested. Returns the partitions of both kinds.
 
     ``keep_newer`` and ``add_up`` are those of :func:`tiffin.operators.merging.decide`. The offers
-    are read more than once if the table exists; cache them if they are costly.
+    are read more than once if the table exists; see :func:`offering`.
     """
     table, day = feed.silver, feed.partition_by
     inserts = merging.as_inserts(offers.withColumn("run_no", F.lit(draft.run_no)))
@@ -57,6 +58,11 @@ def upsert(
         return draft.overwrite_days(table, merged, day, rewritten, metrics)
 
 
+def offering(draft: Draft, feed: Feed, offers: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache offers for an :func:`upsert`, unless they start the table and may be all of history."""
+    return cached(offers) if draft.has(feed.silver) else nullcontext(offers)
+
+
 def rows_near(release: Release, table: str, wanted: DataFrame, key: str) -> DataFrame:
     """A part of a table, partitioned by day, that has all its rows with one of the wanted keys.
 

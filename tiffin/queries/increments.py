@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.execution import cached, concurrently
+from tiffin.execution import concurrently
 from tiffin.plans import bronze, gold, loads, silver
-from tiffin.plans.upserts import upsert
+from tiffin.plans.upserts import offering, upsert
 from tiffin.queries.common import (
     FIRST_RUN,
     RUN_COUNT,
@@ -286,9 +286,12 @@ FROM changes WINDOW runs AS (PARTITION BY order_id ORDER BY run_no)"""
 
 def _upsert_run(warehouse: Warehouse, rows: DataFrame, keep_newer: bool = True) -> None:
     """One run that only upserts: no flags, no normalised measures and no gold."""
-    with warehouse.next_release(new_run=True) as draft, cached(silver.current_orders(rows)) as new:
+    with (
+        warehouse.next_release(new_run=True) as draft,
+        offering(draft, ORDERS, silver.current_orders(rows)) as offers,
+    ):
         concurrently(
             draft.spark,
-            partial(upsert, draft, ORDERS, new, keep_newer=keep_newer),
+            partial(upsert, draft, ORDERS, offers, keep_newer=keep_newer),
             partial(silver.set_aside, draft, ORDERS, rows),
         )

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.execution import cached, concurrently
+from tiffin.execution import concurrently
 from tiffin.functions.metrics import mean_parts, merged_mean, total_orders
 from tiffin.operators.versions import latest_with_count
 from tiffin.plans import gold, silver
-from tiffin.plans.upserts import replace_days, upsert
+from tiffin.plans.upserts import offering, replace_days, upsert
 from tiffin.schemas import LINEAGE, ORDERS
 from tiffin.sources.warehouse import Days, Draft, Warehouse, clustered
 from tiffin.streaming import sinks
@@ -33,7 +33,7 @@ def keep_current_orders(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         offers = silver.standardize_orders(latest_with_count(batch, "order_id", "rows_seen"))
-        with cached(offers):
+        with offering(draft, ORDERS, offers):
             upsert(draft, ORDERS, offers, add_up=["rows_seen"])
 
     landed = rows.select(*ORDERS.fields, *LINEAGE)
@@ -90,7 +90,7 @@ def keep_cuisine_counters(
 def _upsert_orders(draft: Draft, batch: DataFrame) -> Days:
     """Store only what the matches and the counters need."""
     needed = ["order_id", "date_key", "restaurant_id", "delivery_time_min", *LINEAGE]
-    with cached(silver.current_orders(batch).select(needed)) as offers:
+    with offering(draft, ORDERS, silver.current_orders(batch).select(needed)) as offers:
         return upsert(draft, ORDERS, offers)
 
 
