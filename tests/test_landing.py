@@ -98,6 +98,19 @@ def test_restaurants_come_as_json_arrays(zone):
     assert only(read_all(zone, RESTAURANTS), entries[0]) == entries
 
 
+def test_a_mistyped_value_costs_one_field_and_a_broken_catalogue_gives_one_row(zone):
+    entries = [{"restaurant_id": 1, "votes": "many"}, {"restaurant_id": 2, "votes": 3}]
+    drop_file(zone, RESTAURANTS, "a.json", json.dumps(entries, indent=2))
+    drop_file(zone, RESTAURANTS, "b.json", '[{"restaurant_id": 3},\n{')
+
+    columns = ["source_file", "line_no", "restaurant_id", "votes", "_corrupt_record"]
+    assert [list(row.values()) for row in only(read_all(zone, RESTAURANTS), columns)] == [
+        ["restaurants/a.json", 1, 1, None, None],
+        ["restaurants/a.json", 2, 2, 3, None],
+        ["restaurants/b.json", 1, None, None, '[{"restaurant_id": 3},\n{'],
+    ]
+
+
 def test_daily_files_hold_one_day_each_and_are_replaced_as_a_whole(spark, tmp_path):
     folder = tmp_path / "orders"
     orders = [order(1, 1, weather=LONG_TEXT), order(2, 2), order(3, None)]

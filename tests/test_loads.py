@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import as_csv, assert_same_rows, drop_file, order, rows_of
 from tiffin.plans import dashboard, gold, loads, uploads
@@ -190,3 +191,14 @@ def test_stream_and_scheduled_job_take_over_from_each_other(zone, warehouse):
     assert warehouse.table(ORDERS.bronze).count() == 3
     assert warehouse.table("dashboard_counters").first().total_orders == 1
     assert loads.increment(zone, warehouse, [ORDERS]) == {} == dashboard.refresh_if_stale(warehouse)
+
+
+def test_a_stream_stopped_by_a_wrong_header_goes_on_once_the_file_is_taken_out(zone, warehouse):
+    drop_file(zone, ORDERS, "good.csv", [order(1)])
+    wrong = drop_file(zone, ORDERS, "wrong.csv", as_csv([order(2)], reversed(ORDER_FIELDS)))
+    with pytest.raises(StreamingQueryException, match="wrong.csv"):
+        file_arrival.ingest_orders(zone, warehouse).awaitTermination()
+
+    wrong.unlink()
+    file_arrival.ingest_orders(zone, warehouse).awaitTermination()
+    assert [row.order_id for row in warehouse.table(ORDERS.bronze).collect()] == [1]

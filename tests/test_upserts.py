@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.plans.upserts import rows_near, upsert
 from tiffin.schemas import ORDERS
+from tiffin.sources.warehouse import Draft
 
 MONTHS = (20240115, 20240215, 20240315, 20240415)
 JANUARY, FEBRUARY = MONTHS[:2]
@@ -68,3 +69,18 @@ def test_random_batches_in_any_sequence_leave_the_last_row_of_each_order(
 
     last_rows = {row[0]: row for row in sorted(offered, key=lambda row: row[2])}
     assert stored(warehouse) == [last_rows[order_id] for order_id in sorted(last_rows)]
+
+
+def test_an_upsert_survives_losing_all_that_executors_hold(spark, warehouse, monkeypatch):
+    offer(warehouse, (1, JANUARY, 1), (2, JANUARY, 2))
+    cluster, write = spark._jvm.org.apache.spark.SparkEnv.get(), Draft._write
+
+    def lose_then_write(*arguments):
+        cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            cluster.blockManager().master().removeRdd(cached_id, True)
+        write(*arguments)
+
+    monkeypatch.setattr(Draft, "_write", lose_then_write)
+    offer(warehouse, (2, FEBRUARY, 3))
+    assert stored(warehouse) == [(1, JANUARY, 1), (2, FEBRUARY, 3)]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tiffin.execution import cached, concurrently, no_rows
 from tiffin.functions.times import utc_time
-from tiffin.schemas import FEEDS, LINEAGE, Feed
-from tiffin.sources.landing import CORRUPT_RECORD, SOURCE_FILE, Zone
+from tiffin.schemas import CORRUPT_RECORD, FEEDS, LINEAGE, SOURCE_FILE, Feed
+from tiffin.sources.landing import Zone
 from tiffin.sources.warehouse import Draft, Release
 
 _PENDING_RUNS = "runs_missing_from_silver"

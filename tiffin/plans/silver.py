@@ -15,8 +15,16 @@ from tiffin.operators.quantiles import summarise
 from tiffin.operators.scaling import normalise
 from tiffin.operators.versions import latest
 from tiffin.plans.upserts import distinct_days, offering, rows_near, upsert
-from tiffin.schemas import FEEDS, LINEAGE, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS, Feed
-from tiffin.sources.landing import CORRUPT_RECORD
+from tiffin.schemas import (
+    CORRUPT_RECORD,
+    FEEDS,
+    LINEAGE,
+    ORDERS,
+    OUTLIER_FLAGS,
+    RESTAURANTS,
+    REVIEWS,
+    Feed,
+)
 from tiffin.sources.warehouse import Days, Draft, Release
 
 MEASURE_SUMMARIES = "order_measure_summaries"

@@ -9,8 +9,8 @@ from tiffin.execution import cached, concurrently
 from tiffin.functions.times import utc_time
 from tiffin.plans import bronze, loads
 from tiffin.reports.uploads import schema_drift
-from tiffin.schemas import ORDERS, RESTAURANTS, Feed
-from tiffin.sources.catalogue import broken_catalogues, catalogue_records, parse_catalogues
+from tiffin.schemas import CORRUPT_RECORD, ORDERS, RESTAURANTS, Feed
+from tiffin.sources.catalogue import broken_catalogues, landed_records, parse_catalogues
 from tiffin.sources.uploads import UPLOAD_KEY, read_order_uploads
 from tiffin.sources.warehouse import Draft, Warehouse, Written
 
@@ -80,10 +80,10 @@ def ingest_catalogues(draft: Draft, files: DataFrame) -> None:
     if "landed_at" not in files.columns:
         files = files.withColumn("landed_at", utc_time(F.now()))
     with cached(parse_catalogues(files)) as catalogues:
-        restaurants = catalogue_records(catalogues).withColumnsRenamed(_AS_ORIGIN)
+        records = landed_records(catalogues).withColumnsRenamed(_AS_ORIGIN)
         concurrently(
             draft.spark,
-            partial(bronze.append, draft, RESTAURANTS, restaurants),
+            partial(bronze.append, draft, RESTAURANTS, records.where(F.isnull(CORRUPT_RECORD))),
             partial(draft.append, QUARANTINED_CATALOGUES, broken_catalogues(catalogues)),
         )
 

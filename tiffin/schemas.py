@@ -38,6 +38,10 @@ RESTAURANT_FIELDS: Fields = {
 ORIGIN: Fields = {"source_file": "string", "line_no": "bigint"}
 LINEAGE: Fields = ORIGIN | {"landed_at": "timestamp_ntz"}
 
+# Bronze also keeps the full path of the file read, and the text of a record that did not parse.
+SOURCE_FILE = "_source_file"
+CORRUPT_RECORD = "_corrupt_record"
+
 # Of two rows with one key, the later in this order is current. It belongs to the files and not
 # to the run that read them, so every way of batching the files picks the same row.
 ARRIVAL_ORDER = ("landed_at", "source_file", "line_no")

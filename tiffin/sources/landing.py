@@ -11,11 +11,12 @@ The records of a bundle come from many files, so they carry their lineage as thr
 For dropped files it is taken from the file itself.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,16 +24,15 @@ from tiffin import folders
 from tiffin.execution import no_rows
 from tiffin.functions.times import utc_time
 from tiffin.operators.joins import Lookup
-from tiffin.schemas import LINEAGE, ORDERS, ORIGIN, Feed, ddl
-from tiffin.sources import exports
-
-SOURCE_FILE = "_source_file"
-CORRUPT_RECORD = "_corrupt_record"
+from tiffin.schemas import CORRUPT_RECORD, LINEAGE, ORDERS, ORIGIN, SOURCE_FILE, Feed, Fields, ddl
+from tiffin.sources import exports, lineage
+from tiffin.sources.catalogue import landed_records, parse_catalogues
 
 # Spark looks up each named file by itself, so beyond this many it is faster to list their folder.
 MOST_NAMED_FILES = 500
 
 Reader = DataFrameReader | DataStreamReader
+Paths = str | list[str]
 
 
 class Zone(Protocol):
@@ -62,9 +62,11 @@ class LandingZone:
         self.multiline_orders = multiline_orders
 
     def drop_folder(self, feed: Feed) -> str:
+        """Where other systems put the feed's files."""
         return f"{self.root}/{feed.name}/"
 
     def bundle_folder(self, feed: Feed, name: str = "") -> str:
+        """The folder of one bundle, or of all the feed's bundles."""
         return f"{self.root}/bundles/{feed.name}/{name}"
 
     def deliver(self, feed: Feed, rows: DataFrame, name: str, by_day: bool = False) -> None:
@@ -74,6 +76,7 @@ class LandingZone:
         write(rows.select(*feed.fields, *LINEAGE), self.bundle_folder(feed, name))
 
     def read_bundle(self, feed: Feed, name: str) -> DataFrame:
+        """What :meth:`deliver` wrote under that name, with the columns of :meth:`read`."""
         folder = folders.unglobbed(self.bundle_folder(feed, name))
         return self._bundled(self.spark.read, feed, folder)
 
@@ -82,7 +85,7 @@ class LandingZone:
         places = [self._watched(self.drop_folder(feed)), self._watched(self.bundle_folder(feed))]
         files = _files_of(self.spark.read, feed).format("binaryFile").load(places)
         return files.select(
-            file_path().alias("file_path"),
+            lineage.scanned_file().alias("file_path"),
             utc_time(F.col("modificationTime")).alias("modified_at"),
             F.col("length").alias("size_bytes"),
         )
@@ -97,15 +100,18 @@ class LandingZone:
     def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's files as they arrive, with the columns of :meth:`read`."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self._read_folders(feed, lambda: self.spark.readStream.options(**limit))
+
+    def _read_folders(self, feed: Feed, new_reader: Callable[[], Reader]) -> DataFrame:
         dropped, bundled = (
-            load(self.spark.readStream.options(**limit), feed, self._watched(folder))
-            for folder, load in self._loaders(feed)
+            load(new_reader(), feed, self._watched(folder))
+            for folder, load in self._loaders(feed).items()
         )
         return dropped.unionByName(bundled)
 
     def _read_named(self, feed: Feed, paths: list[str]) -> DataFrame:
         parts = []
-        for folder, load in self._loaders(feed):
+        for folder, load in self._loaders(feed).items():
             inside = [folders.unglobbed(path) for path in paths if path.startswith(folder)]
             if inside:
                 parts.append(load(self.spark.read, feed, inside))
@@ -121,75 +127,40 @@ class LandingZone:
         """
         since = files.agg(F.min("modified_at")).first()[0] - timedelta(seconds=1)
         recent = {"modifiedAfter": since.isoformat(), "timeZone": "UTC"}
-        dropped, bundled = (
-            load(self.spark.read.options(**recent), feed, self._watched(folder))
-            for folder, load in self._loaders(feed)
-        )
+        rows = self._read_folders(feed, lambda: self.spark.read.options(**recent))
         scanned = F.col("modified_at") > F.lit(since.isoformat()).cast("timestamp_ntz")
         others = self.listing(feed).where(scanned).join(files, "file_path", "left_anti")
         unwanted = Lookup.measured(others.select("file_path").toDF(SOURCE_FILE), SOURCE_FILE)
-        return unwanted.join(dropped.unionByName(bundled), "left_anti", spread_by=ORIGIN)
+        return unwanted.join(rows, "left_anti", spread_by=ORIGIN)
 
     def _watched(self, folder: str) -> str:
         folders.make_folder(self.spark, folder)
         return folders.unglobbed(folder)
 
-    def _loaders(self, feed: Feed):
-        return (self.drop_folder(feed), self._dropped), (self.bundle_folder(feed), self._bundled)
-
-    def _bundled(self, reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
-        reader = reader.schema(ddl(feed.fields | LINEAGE | {CORRUPT_RECORD: "string"}))
-        return _records(reader, feed, paths, multiline=feed.file_format == "csv")
-
-    def _dropped(self, reader: Reader, feed: Feed, paths: str | list[str]) -> DataFrame:
-        reader = reader.schema(ddl(feed.fields | {CORRUPT_RECORD: "string"}))
-        rows = _records(reader, feed, paths, multiline=feed != ORDERS or self.multiline_orders)
-        lineage = {
-            "source_file": F.substr(F.col(SOURCE_FILE), F.lit(len(self.root) + 2)),
-            "line_no": F.col("_metadata.file_block_start"),
-            "landed_at": utc_time(F.col("_metadata.file_modification_time")),
-        }
-        return _count_lines(rows.withColumns(lineage))
+    def _loaders(self, feed: Feed) -> dict[str, Callable[[Reader, Feed, Paths], DataFrame]]:
+        return {self.drop_folder(feed): self._dropped, self.bundle_folder(feed): self._bundled}
 
+    def _bundled(self, reader: Reader, feed: Feed, paths: Paths) -> DataFrame:
+        rows = _records(reader, feed, LINEAGE, multiline=feed.file_format == "csv").load(paths)
+        return rows.withColumn(SOURCE_FILE, lineage.scanned_file())
 
-def file_path() -> Column:
-    """The plain path of the file being read; Spark reports it URL-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    def _dropped(self, reader: Reader, feed: Feed, paths: Paths) -> DataFrame:
+        if feed.file_format == "json":
+            # For one mistyped value, Spark's reader would mark every entry of an array as
+            # corrupt and give each a copy of the whole file.
+            files = _files_of(reader, feed).text(paths, wholetext=True)
+            files = lineage.with_file(files, self.root).withColumnRenamed("value", "content")
+            return landed_records(parse_catalogues(files))
+        multiline = feed != ORDERS or self.multiline_orders
+        rows = _records(reader, feed, {}, multiline).load(paths)
+        return lineage.with_line_no(lineage.with_file(rows, self.root))
 
 
 def _files_of(reader: Reader, feed: Feed) -> Reader:
     return reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{feed.file_format}")
 
 
-def _records(reader: Reader, feed: Feed, paths: str | list[str], multiline: bool) -> DataFrame:
+def _records(reader: Reader, feed: Feed, more_fields: Fields, multiline: bool) -> Reader:
+    schema = ddl(feed.fields | more_fields | {CORRUPT_RECORD: "string"})
     options = exports.TEXT_OPTIONS | {"multiLine": multiline, "enforceSchema": False}
-    rows = _files_of(reader, feed).format(feed.file_format).options(**options).load(paths)
-    return rows.withColumn(SOURCE_FILE, file_path())
-
-
-def _count_lines(rows: DataFrame) -> DataFrame:
-    """Add each record's place in its file split to ``line_no``, which holds the split's offset.
-
-    That is the record's number in a file that one task reads. In later splits of a large file it
-    skips ahead but keeps the order. A window would need a shuffle of everything ingested.
-    """
-
-    def number(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        split, seen = None, 0
-        for batch in batches:
-            paths, offsets = batch["source_file"], batch["line_no"].to_numpy()
-            codes = paths.dictionary_encode().indices.to_numpy()
-            changes = np.flatnonzero((np.diff(codes) != 0) | (np.diff(offsets) != 0)) + 1
-            places = np.empty(len(batch), np.int64)
-            for start, end in zip([0, *changes], [*changes, len(batch)]):
-                if split != (current := (paths[start].as_py(), offsets[start])):
-                    split, seen = current, 0
-                places[start:end] = np.arange(seen + 1, seen + 1 + end - start)
-                seen += end - start
-            column = batch.schema.get_field_index("line_no")
-            yield batch.set_column(column, batch.field(column), pa.array(offsets + places))
-
-    return rows.mapInArrow(number, rows.schema)
+    return _files_of(reader, feed).format(feed.file_format).schema(schema).options(**options)

@@ -10,11 +10,11 @@ from tiffin.schemas import (
     LINEAGE,
     ORIGIN,
     RESTAURANT_FIELDS,
+    SOURCE_FILE,
     Feed,
     Fields,
     ddl,
 )
-from tiffin.sources.landing import SOURCE_FILE
 
 TABLES: dict[str, Fields] = {
     **{f"landing_{feed.name}": feed.fields | LINEAGE for feed in FEEDS},
