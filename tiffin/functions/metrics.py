@@ -42,6 +42,11 @@ def mean_parts(*measures: str) -> list[Column]:
     return sums + [F.count(measure).alias(f"{measure}_count") for measure in measures]
 
 
+def merged_orders() -> Column:
+    """The sum over groups that were aggregated with :func:`total_orders`."""
+    return F.sum("total_orders").alias("total_orders")
+
+
 def merged_mean(measure: str) -> Column:
     """The mean over groups that were aggregated with :func:`mean_parts`; null without values."""
     return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))

@@ -2,29 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.execution import pinned
+from tiffin.operators.joins import Lookup
 from tiffin.schemas import ARRIVAL_ORDER
 
 
 def latest(rows: DataFrame, *key: str) -> DataFrame:
     """The last row to arrive for each non-null key, whole and unchanged."""
-    return _first_per_key(rows, key, [F.desc(column) for column in ARRIVAL_ORDER])
+    return _first_per_key(rows, key, "DESC")
 
 
 def earliest(rows: DataFrame, *key: str) -> DataFrame:
     """The first row to arrive for each non-null key, whole and unchanged."""
-    return _first_per_key(rows, key, [F.asc(column) for column in ARRIVAL_ORDER])
+    return _first_per_key(rows, key, "ASC")
 
 
-def _first_per_key(rows: DataFrame, key: Sequence[str], order: list[Column]) -> DataFrame:
+def _first_per_key(rows: DataFrame, key: Sequence[str], direction: str) -> DataFrame:
     """Spark plans this as a group limit before the shuffle: each task sends one row per key,
     so a key that is retried without end never piles up in one place.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    arrival = ", ".join(f"{column} {direction}" for column in ARRIVAL_ORDER)
+    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {arrival})")
     keyed = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-    return keyed.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return keyed.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def latest_with_count(rows: DataFrame, key: str, count_name: str) -> DataFrame:
@@ -37,3 +40,9 @@ def latest_with_count(rows: DataFrame, key: str, count_name: str) -> DataFrame:
         .agg(last.alias("last"), F.count("*").alias(count_name))
         .select(key, "last.*", count_name)
     )
+
+
+def repeated_keys(rows: DataFrame, key: str) -> Lookup:
+    """The non-null keys that more than one row has. Only the key column is read."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return Lookup.measured(pinned(counts.where("count > 1").select(key)), key)

@@ -56,17 +56,13 @@ def current_orders(rows: DataFrame) -> DataFrame:
 def current_reviews(rows: DataFrame) -> DataFrame:
     """The last row of each review, with its text cleaned and its verdict as 1, 0 or null."""
     return _current(rows, REVIEWS).withColumns(
-        {
-            "review_text_clean": clean_text(F.col("review_text")),
-            "liked": verdict(F.col("liked")),
-            "landed_week": week_key(F.col("landed_at")),
-        }
+        {"review_text_clean": clean_text(F.col("review_text")), "liked": verdict(F.col("liked"))}
     )
 
 
 def current_restaurants(rows: DataFrame) -> DataFrame:
     """The last row of each restaurant."""
-    return _current(rows, RESTAURANTS).withColumn("landed_week", week_key(F.col("landed_at")))
+    return _current(rows, RESTAURANTS)
 
 
 def stored_reviews(release: Release) -> DataFrame:
@@ -169,7 +165,7 @@ def load_reviews(draft: Draft, rows: DataFrame) -> Days:
         days, _ = concurrently(
             draft.spark,
             partial(_reviewed_days, draft.previous, offers),
-            partial(upsert, draft, REVIEWS, offers),
+            partial(upsert, draft, REVIEWS, _with_landed_week(offers)),
         )
     return days
 
@@ -180,11 +176,16 @@ def load_restaurants(draft: Draft, rows: DataFrame) -> Days:
         days, _ = concurrently(
             draft.spark,
             partial(_restated_days, draft.previous, offers),
-            partial(upsert, draft, RESTAURANTS, offers),
+            partial(upsert, draft, RESTAURANTS, _with_landed_week(offers)),
         )
     return days
 
 
+def _with_landed_week(offers: DataFrame) -> DataFrame:
+    """Reviews and restaurants have no date of their own to be partitioned by."""
+    return offers.withColumn("landed_week", week_key(F.col("landed_at")))
+
+
 def _reviewed_days(before: Release, offers: DataFrame) -> Days:
     if not before.has(ORDERS.silver):
         return set()

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.execution import pinned
-from tiffin.functions.metrics import mean_of, mean_parts, merged_mean, pct_liked, total_orders
+from tiffin.functions.metrics import (
+    mean_of,
+    mean_parts,
+    merged_mean,
+    merged_orders,
+    pct_liked,
+    total_orders,
+)
 from tiffin.functions.times import is_weekend
 from tiffin.operators.quantiles import SKETCH_ACCURACY
 from tiffin.plans.gold import dim_date
@@ -47,7 +54,7 @@ def fleet_by_city(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         per_restaurant.join(restaurants, "restaurant_id", "left")
         .groupBy("city", "vehicle_type")
         .agg(
-            F.sum("total_orders").alias("total_orders"),
+            merged_orders(),
             merged_mean(_TIME).alias(f"avg_{_TIME}"),
             merged_mean("distance_km").alias("avg_distance_km"),
             (F.sum("trip_minutes") / F.sum("trip_km")).alias("minutes_per_km"),
@@ -92,7 +99,7 @@ def weekday_demand(orders: DataFrame) -> DataFrame:
         daily.join(dim_date(daily).withColumn("dates", dates_of_weekday), "date_key")
         .groupBy("day_name", "time_of_day", "is_weekend")
         .agg(
-            F.sum("total_orders").alias("total_orders"),
+            merged_orders(),
             (F.sum("total_orders") / F.max("dates")).alias("orders_per_day"),
             merged_mean(_TIME).alias(f"avg_{_TIME}"),
         )
@@ -123,7 +130,7 @@ def liked_by_rating(fact: DataFrame, restaurants: DataFrame) -> DataFrame:
         .groupBy(band)
         .agg(
             F.count("restaurant_id").alias("restaurants"),
-            F.sum("total_orders").alias("total_orders"),
+            merged_orders(),
             F.sum("liked_count").alias("labelled_orders"),
             (merged_mean("liked") * 100).alias("pct_liked"),
         )

@@ -10,7 +10,7 @@ from tiffin.functions.metrics import share_pct, total_orders
 from tiffin.functions.text import clean_text, verdict
 from tiffin.functions.times import parse_day, parse_time
 from tiffin.operators.outliers import is_flagged
-from tiffin.operators.versions import earliest, latest
+from tiffin.operators.versions import earliest, latest, repeated_keys
 from tiffin.schemas import (
     CATEGORIES,
     MEASURES,
@@ -82,23 +82,16 @@ def _rules(feed: Feed) -> dict[str, Column]:
 def duplicate_orders(rows: DataFrame) -> DataFrame:
     """Orders that landed more than once; a ``version_count`` of 1 means pure re-sends.
 
-    Lineage and content are counted apart, as two distinct counts in one aggregation would send
-    every wide row through the shuffle three times.
+    Most orders land once, so the repeated ids are found first and only their rows are compared.
     """
-    keyed = rows.where(F.col("order_id").isNotNull())
-    arrivals = keyed.groupBy("order_id").agg(
+    repeats = repeated_keys(rows, "order_id").join(rows, "left_semi", spread_by=ORIGIN)
+    return repeats.groupBy("order_id").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("source_file").alias("file_count"),
+        F.count_distinct(F.struct(*ORDER_FIELDS)).alias("version_count"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    versions = keyed.select(*ORDER_FIELDS).distinct().groupBy("order_id").count()
-    version_count = F.coalesce("count", F.lit(1)).alias("version_count")
-    return (
-        arrivals.where(F.col("row_count") > 1)
-        .join(versions.where(F.col("count") > 1), "order_id", "left")
-        .select(*arrivals.columns[:3], version_count, *arrivals.columns[3:])
-    )
 
 
 def link_integrity(orders: DataFrame, reviews: DataFrame, restaurants: DataFrame) -> DataFrame:

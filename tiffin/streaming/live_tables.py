@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.execution import concurrently
-from tiffin.functions.metrics import mean_parts, merged_mean, total_orders
+from tiffin.functions.metrics import mean_parts, merged_mean, merged_orders, total_orders
 from tiffin.operators.versions import latest_with_count
 from tiffin.plans import gold, silver
 from tiffin.plans.upserts import offering, replace_days, upsert
@@ -77,10 +77,7 @@ def keep_cuisine_counters(
         orders = gold.with_restaurant(draft.table(ORDERS.silver, days), cuisines)
         daily = orders.groupBy("date_key", "cuisine").agg(total_orders(), *mean_parts(measure))
         replace_days(draft, _DAILY_CUISINE_COUNTERS, daily, days)
-        totals = [
-            F.sum("total_orders").alias("total_orders"),
-            merged_mean(measure).alias(f"avg_{measure}"),
-        ]
+        totals = merged_orders(), merged_mean(measure).alias(f"avg_{measure}")
         counters = draft.table(_DAILY_CUISINE_COUNTERS).groupBy("cuisine").agg(*totals)
         draft.overwrite(CUISINE_COUNTERS, counters)
 
