@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tiffin import queries
+from tiffin.execution import cached, session_setting
 from tiffin.queries import common
 
 REPORTS = [
@@ -62,3 +64,18 @@ def test_the_counters_read_no_column_they_do_not_need(spark, folder, plan_of):
 def test_the_time_span_of_a_run_reaches_the_scan(spark, folder, plan_of):
     plan = plan_of(common.order_arrivals(spark, folder)[1], "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(landed_at.*LessThan\(landed_at", plan)
+
+
+def test_a_small_cached_batch_does_not_keep_a_large_clusters_partitions(spark, folder, settings):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    with cached(common.orders(spark, folder)) as orders:
+        assert orders.select(F.spark_partition_id()).distinct().count() <= 8
+
+
+def test_a_setting_is_put_back_even_after_a_failure(spark):
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    with pytest.raises(ZeroDivisionError), session_setting(spark, key, "77"):
+        assert spark.conf.get(key) == "77"
+        raise ZeroDivisionError
+    assert spark.conf.get(key) == usual

@@ -62,11 +62,11 @@ def assert_flagged_by_quartiles_of(orders: list[dict], rows: list[dict]) -> None
     for measure, flag in OUTLIER_FLAGS.items():
         values = sorted_values(rows, measure)
         seen = {(order[measure], order[flag]) for order in orders}
-        judged = {(value, flagged) for value, flagged in seen if values and value is not None}
-        assert all(flagged is None for _, flagged in seen - judged)
+        decided = {(value, flagged) for value, flagged in seen if values and value is not None}
+        assert all(flagged is None for _, flagged in seen - decided)
         lows, highs = ({v for v in values if is_near_rank(v, values, p)} for p in (0.25, 0.75))
-        assert not judged or any(
-            all(flagged == (not lower <= value <= upper) for value, flagged in judged)
+        assert not decided or any(
+            all(flagged == (not lower <= value <= upper) for value, flagged in decided)
             for lower, upper in (fences_of(q1, q3) for q1 in lows for q3 in highs)
         )
 

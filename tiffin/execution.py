@@ -1,6 +1,7 @@
 """Helpers for running plans: reuse of results, parallel actions and small literal tables."""
 
 import json
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from tiffin import folders
 from tiffin.schemas import Fields, ddl
 
+_COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+_settings_lock = threading.RLock()
+
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones fill idle executors.
@@ -24,10 +29,27 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a short call that reads it, and leave the session as it was."""
+    with _settings_lock:
+        earlier = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, earlier)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    """Cache rows for the actions inside the block. Lost blocks are recomputed from lineage.
+
+    Partitions are sized by the data. Otherwise a small batch would keep all the shuffle
+    partitions of a large cluster, and cost as many tasks and files in every later step.
+    """
+    with session_setting(rows.sparkSession, _COALESCE_CACHED_PLANS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

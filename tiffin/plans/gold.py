@@ -71,8 +71,8 @@ def with_restaurant(orders: DataFrame, restaurants: Lookup) -> DataFrame:
 
 def fact_orders(orders: DataFrame, reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
     """One row per flagged silver order, with its verdict and its restaurant's city and cuisine."""
-    judged = with_verdicts(orders.select(*_ORDER_COLUMNS), reviews)
-    return _as_fact(judged, restaurant_lookup(restaurants, *_RESTAURANT_COLUMNS))
+    reviewed = with_verdicts(orders.select(*_ORDER_COLUMNS), reviews)
+    return _as_fact(reviewed, restaurant_lookup(restaurants, *_RESTAURANT_COLUMNS))
 
 
 def fact_orders_per_review(
@@ -153,15 +153,16 @@ def _refresh_fact(draft: Draft, rebuilt: Days, restated: Days) -> None:
         verdict_lookup,
         lambda: restaurant_lookup(silver.stored_restaurants(draft), *_RESTAURANT_COLUMNS),
     )
-    judged = liked.join(orders)
+    reviewed = liked.join(orders)
     if restated:
-        judged = judged.unionByName(draft.table(FACT_ORDERS, restated).drop(*_RESTAURANT_COLUMNS))
-    fact = _as_fact(judged, restaurants)
+        unchanged = draft.table(FACT_ORDERS, restated).drop(*_RESTAURANT_COLUMNS)
+        reviewed = reviewed.unionByName(unchanged)
+    fact = _as_fact(reviewed, restaurants)
     if not (liked.is_small and restaurants.is_small):
         fact = clustered(fact, "date_key")
     draft.overwrite_days(FACT_ORDERS, fact, "date_key", rebuilt | restated)
 
 
-def _as_fact(judged: DataFrame, restaurants: Lookup) -> DataFrame:
-    placed = with_restaurant(judged, restaurants)
+def _as_fact(reviewed: DataFrame, restaurants: Lookup) -> DataFrame:
+    placed = with_restaurant(reviewed, restaurants)
     return placed.select(*_ORDER_COLUMNS, *_RESTAURANT_COLUMNS, "liked")

@@ -19,7 +19,7 @@ def upload_header_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def upload_signature_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which source each downloaded file holds, judged by its header alone."""
+    """Which source each downloaded file holds, going by its header alone."""
     return reports.signature_matches(read_table(spark, sf_dir, "source_uploads"))
 
 

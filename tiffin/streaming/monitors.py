@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.execution import session_setting
 from tiffin.functions.times import parse_time
 from tiffin.operators.outliers import Fences, flag_outliers, is_flagged
 from tiffin.schemas import ORIGIN, OUTLIER_FLAGS
-from tiffin.sources.warehouse import Warehouse
+from tiffin.sources.warehouse import Draft, Warehouse
 from tiffin.streaming import sinks
 
 DAILY_QUALITY = "daily_arrival_quality"
 OUTLIER_ALERTS = "outlier_alerts"
 
+# Each task sends one row of counts per day, and each state partition saves a file per batch.
+_STATE_PARTITIONS = 2
+
 
 def monitor_quality(
     rows: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -31,7 +35,8 @@ def monitor_quality(
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
     )
     totals = sinks.writer(daily, warehouse, DAILY_QUALITY, every).outputMode("complete")
-    return sinks.start(totals, warehouse, lambda draft, days: draft.overwrite(DAILY_QUALITY, days))
+    with session_setting(rows.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+        return sinks.start(totals, warehouse, _replace_daily_quality)
 
 
 def alert_on_outliers(
@@ -42,3 +47,7 @@ def alert_on_outliers(
     flagged = flag_outliers(rows, fences).where(is_flagged()).select(shown)
     alerts = sinks.writer(flagged, warehouse, OUTLIER_ALERTS, every)
     return sinks.start(alerts, warehouse, lambda draft, new: draft.append(OUTLIER_ALERTS, new))
+
+
+def _replace_daily_quality(draft: Draft, days: DataFrame) -> None:
+    draft.overwrite(DAILY_QUALITY, days)
