@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
@@ -20,6 +20,7 @@ class RidgeModel:
     training_rows: int
 
     def prediction(self) -> Column:
+        """The fitted value of a row, null if there was nothing to train on."""
         if not self.training_rows:
             return F.lit(None).cast("double")
         effects = (term * self.coefficients[name] for name, term in self.terms.items())
@@ -53,15 +54,22 @@ def fit_ridge(
     if not cells:
         return RidgeModel(terms, {}, 0)
 
-    patterns, sizes, means, spreads = map(np.array, zip(*cells))
-    centres = np.hstack([(patterns[:, None] >> np.arange(len(switches))) & 1, means])
-    overall = np.average(centres, axis=0, weights=sizes)
-    scatter = (sizes * (centres - overall).T) @ (centres - overall)
-    within = np.zeros((len(values), len(values)))
-    within[np.triu_indices(len(values))] = sizes @ spreads
-    scatter[len(switches) :, len(switches) :] += within + np.triu(within, 1).T
-
+    count, means, scatter = _pooled_moments(cells, len(switches))
+    # The target comes last. With everything centred, the intercept drops out of the equations.
     slopes = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(terms)), scatter[:-1, -1])
-    intercept = float(overall[-1] - overall[:-1] @ slopes)
-    coefficients = {INTERCEPT: intercept, **dict(zip(terms, slopes.tolist()))}
-    return RidgeModel(terms, coefficients, int(sizes.sum()))
+    intercept = float(means[-1] - means[:-1] @ slopes)
+    return RidgeModel(terms, {INTERCEPT: intercept, **dict(zip(terms, slopes.tolist()))}, count)
+
+
+def _pooled_moments(cells: list[Row], indicators: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """Count, means and sums of centred products over all patterns, with the indicators first."""
+    patterns, sizes, cell_means, covariances = map(np.array, zip(*cells))
+    centres = np.hstack([(patterns[:, None] >> np.arange(indicators)) & 1, cell_means])
+    means = np.average(centres, axis=0, weights=sizes)
+    between_cells = (sizes * (centres - means).T) @ (centres - means)
+
+    # Within a cell the indicators are constant, so only the numbers add to the scatter.
+    within_cells = np.zeros_like(between_cells)
+    rows, columns = (index + indicators for index in np.triu_indices(cell_means.shape[1]))
+    within_cells[rows, columns] = within_cells[columns, rows] = sizes @ covariances
+    return int(sizes.sum()), means, between_cells + within_cells

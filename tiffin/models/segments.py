@@ -15,6 +15,8 @@ from tiffin.functions.draws import random_key
 from tiffin.operators.scaling import normalise
 from tiffin.schemas import MEASURES, NORMALISED_MEASURES
 
+Centres = list[list[float]]
+
 SEGMENT_COUNT = 5
 
 # Refinement ends when no more than this share of the orders would change segment.
@@ -38,19 +40,28 @@ def delivery_segments(orders: DataFrame, seed: int, segments: int = SEGMENT_COUN
         return points.withColumn("segment", F.lit(1))
 
     centres = _starting_centres(start, segments, np.random.default_rng(seed))
+    return points.withColumn("segment", _nearest(_settled_centres(points, centres, segments)))
+
+
+def _settled_centres(points: DataFrame, centres: Centres, segments: int) -> Centres:
+    """Refine until few points would leave their segment for the mean of another one.
+
+    ``centres`` are always the means of the segments around the ``earlier`` centres, so the pass
+    that works out the next means also tells whether the earlier ones had settled.
+    """
     earlier = None
     while True:
-        means, unsettled = _refine(points, centres, earlier)
-        extra = _farthest_point(points, means) if len(means) < segments else None
-        if extra is not None:
-            earlier, centres = None, [*means, extra]
-        elif earlier is not None and len(earlier) == len(means) and unsettled <= UNSETTLED_SHARE:
-            return points.withColumn("segment", _nearest(earlier))
+        means, moved_share = _refine(points, centres, earlier)
+        unused_centre = _farthest_point(points, means) if len(means) < segments else None
+        if unused_centre:
+            earlier, centres = None, [*means, unused_centre]
+        elif earlier and len(earlier) == len(means) and moved_share <= UNSETTLED_SHARE:
+            return earlier
         else:
             earlier, centres = centres, means
 
 
-def _refine(points: DataFrame, centres: list, earlier: list | None) -> tuple[list, float]:
+def _refine(points: DataFrame, centres: Centres, earlier: Centres | None) -> tuple[Centres, float]:
     """The means of the non-empty segments, and the share of points that left their earlier one."""
     segment = F.col("segment")
     moved = segment != _nearest(earlier) if earlier else F.lit(True)
@@ -75,14 +86,14 @@ def _mean(column: str) -> Column:
     return F.least(F.greatest(F.round(F.avg(column), 12), F.min(column)), F.max(column))
 
 
-def _farthest_point(points: DataFrame, centres: list) -> list[float] | None:
+def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
     """The point to open an unused segment with; None if every point is a centre."""
     gap = F.array_min(F.array(*map(_squared_distance, centres))).alias("gap")
     farthest = points.agg(F.max(F.struct(gap, *NORMALISED_MEASURES))).first()[0]
     return list(farthest[1:]) if farthest.gap > 0 else None
 
 
-def _nearest(centres: list) -> Column:
+def _nearest(centres: Centres) -> Column:
     distances = F.array(*map(_squared_distance, centres))
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
@@ -92,7 +103,7 @@ def _squared_distance(centre: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"{step} * {step}" for step in steps))
 
 
-def _starting_centres(sample: np.ndarray, count: int, random: np.random.Generator) -> list:
+def _starting_centres(sample: np.ndarray, count: int, random: np.random.Generator) -> Centres:
     """k-means++ (Arthur and Vassilvitskii, 2007) and some Lloyd steps on the sample."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

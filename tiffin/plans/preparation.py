@@ -1,34 +1,28 @@
 """Preparation: from three unrelated downloads to linked landing files and their manifest."""
 
-from collections.abc import Mapping
 from datetime import date
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.execution import concurrently, pinned
-from tiffin.functions.times import parse_day
-from tiffin.plans import linking
-from tiffin.schemas import ORDERS, ORIGIN, RESTAURANTS, REVIEWS, Feed
-from tiffin.sources import downloads, exports, uploads
+from tiffin.functions.times import midnight, parse_day
+from tiffin.plans import linking, manifest
+from tiffin.schemas import FEEDS, ORDERS, ORIGIN, RESTAURANTS, REVIEWS, Feed
+from tiffin.sources import downloads, uploads
 from tiffin.sources.landing import LandingZone
 
 BUNDLE = "prepared"
 
-_SOURCES = {
-    RESTAURANTS: downloads.RESTAURANT_SOURCE,
-    ORDERS: downloads.DELIVERY_SOURCE,
-    REVIEWS: downloads.REVIEW_SOURCE,
-}
-_ADAPTATIONS = {
-    RESTAURANTS: None,
-    ORDERS: (
-        f"Dates were synthesised over {linking.WINDOW_DAYS} days, at hours that fit the time of "
-        "day, and restaurants were assigned at random."
-    ),
-    REVIEWS: "Reviews were linked one to one to orders by a random shuffle.",
-}
+
+class _Parsed(NamedTuple):
+    """The whole records of a source, their number, and the number of the others."""
+
+    records: DataFrame
+    accepted: int
+    rejected: int
 
 
 def prepare_folder(
@@ -51,60 +45,38 @@ def prepare(
     Nothing lands if a source is missing. Returns the manifest that it writes: per data set the
     files matched, the records accepted and rejected, and what the landed files hold.
     """
-    spark = zone.spark
-    file_counts, *accepted = concurrently(
-        spark,
+    file_counts, *sources = concurrently(
+        zone.spark,
         partial(downloads.count_source_files, files),
-        *(partial(_accept, files, source) for source in _SOURCES.values()),
+        *(partial(_parse, files, downloads.SOURCE_OF[feed]) for feed in FEEDS),
     )
-    (listings, listing_counts), (deliveries, _), (reviews, _) = accepted
-    restaurant_count = min(listing_counts["source_rows"], linking.RESTAURANT_SAMPLE_SIZE)
+    parsed: dict[Feed, _Parsed] = dict(zip(FEEDS, sources))
+    deliveries = parsed[ORDERS].records
+    restaurant_count = min(parsed[RESTAURANTS].accepted, linking.RESTAURANT_SAMPLE_SIZE)
 
     concurrently(
-        spark,
-        partial(_land_restaurants, zone, listings, as_of, seed),
+        zone.spark,
+        partial(_land_restaurants, zone, parsed[RESTAURANTS].records, as_of, seed),
         partial(_land_orders, zone, deliveries, restaurant_count, as_of, seed),
-        partial(_land_reviews, zone, reviews, deliveries, as_of, seed),
+        partial(_land_reviews, zone, parsed[REVIEWS].records, deliveries, as_of, seed),
     )
-
-    entries = []
-    for (feed, source), (_, counts) in zip(_SOURCES.items(), accepted):
-        days = F.count_distinct(parse_day(F.col("order_ts"))) if feed == ORDERS else F.lit(0)
-        figures = [
-            F.lit(file_counts[source]).cast("bigint").alias("source_files"),
-            *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
-            F.count("*").alias("landed_rows"),
-            days.cast("int").alias("landed_days"),
-        ]
-        entries.append(_entry(feed, zone.read_bundle(feed, BUNDLE), figures))
-    return _write_entries(entries, f"{zone.root}/manifest")
-
-
-def write_manifest(landed: Mapping[Feed, DataFrame], folder: str) -> DataFrame:
-    """Write and return what each data set of a landing zone holds and how it was adapted."""
-    figures = [
-        F.count("*").alias("row_count"),
-        F.count_distinct("source_file").alias("file_count"),
-        F.max("landed_at").alias("last_landed_at"),
-    ]
-    return _write_entries([_entry(feed, rows, figures) for feed, rows in landed.items()], folder)
+    entries = (
+        _manifest_entry(zone, feed, file_counts[source], parsed[feed])
+        for feed, source in downloads.SOURCE_OF.items()
+    )
+    return manifest.write(entries, f"{zone.root}/manifest")
 
 
-def _accept(files: DataFrame, source: downloads.Source) -> tuple[DataFrame, dict[str, int]]:
-    """Parse a source once. Returns its whole records, and how many are and are not whole."""
-    records = pinned(downloads.source_records(files, source))
-    is_whole = F.col("is_whole")
-    counts = records.agg(
-        F.count_if(is_whole).alias("source_rows"), F.count_if(~is_whole).alias("rejected_rows")
-    )
-    origin = {"file_path": "source_file", "record_no": "line_no"}
-    whole = records.where(is_whole).drop("is_whole").withColumnsRenamed(origin)
-    return whole, counts.first().asDict()
+def _parse(files: DataFrame, source: downloads.Source) -> _Parsed:
+    records, is_whole = pinned(downloads.source_records(files, source)), F.col("is_whole")
+    accepted, rejected = records.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
+    whole = records.where(is_whole).drop("is_whole").withColumnsRenamed(uploads.AS_ORIGIN)
+    return _Parsed(whole, accepted, rejected)
 
 
 def _land_restaurants(zone: LandingZone, listings: DataFrame, as_of: date, seed: int) -> None:
     restaurants = linking.sample_restaurants(listings, seed=seed, identity=list(ORIGIN))
-    zone.deliver(RESTAURANTS, _landing_on(restaurants, F.lit(as_of)), BUNDLE)
+    zone.deliver(RESTAURANTS, restaurants.withColumn("landed_at", midnight(as_of)), BUNDLE)
 
 
 def _land_orders(
@@ -112,33 +84,33 @@ def _land_orders(
 ) -> None:
     """A day's orders land at its end, so of two records with one id the later day wins."""
     timed = linking.synthesize_order_times(deliveries, as_of, seed)
-    orders = linking.assign_restaurants(timed, restaurant_count, seed)
-    orders = orders.withColumn("order_ts", F.col("order_ts").cast("string"))
-    zone.deliver(ORDERS, _landing_on(orders, F.date_add("order_date", 1)), BUNDLE, by_day=True)
+    orders = linking.assign_restaurants(timed, restaurant_count, seed).withColumns(
+        {
+            "order_ts": F.col("order_ts").cast("string"),
+            "landed_at": F.date_add("order_date", 1).cast("timestamp_ntz"),
+        }
+    )
+    zone.deliver(ORDERS, orders, BUNDLE, by_day=True)
 
 
 def _land_reviews(
     zone: LandingZone, reviews: DataFrame, deliveries: DataFrame, as_of: date, seed: int
 ) -> None:
     linked = linking.link_reviews(reviews, deliveries, seed)
-    zone.deliver(REVIEWS, _landing_on(linked, F.lit(as_of)), BUNDLE)
+    zone.deliver(REVIEWS, linked.withColumn("landed_at", midnight(as_of)), BUNDLE)
 
 
-def _landing_on(rows: DataFrame, day: Column) -> DataFrame:
-    return rows.withColumn("landed_at", day.cast("timestamp_ntz"))
-
-
-def _entry(feed: Feed, rows: DataFrame, figures: list[Column]) -> DataFrame:
-    source = _SOURCES[feed]
-    return rows.agg(
-        F.lit(source.dataset).alias("dataset"),
-        F.lit(f"CSV downloads with the columns {', '.join(source.signature)}").alias("source"),
-        *figures,
-        F.lit(_ADAPTATIONS[feed]).cast("string").alias("adaptation"),
-    )
-
-
-def _write_entries(entries: list[DataFrame], folder: str) -> DataFrame:
-    manifest = reduce(DataFrame.unionByName, entries)
-    exports.write_json(manifest, folder)
-    return exports.read_json(manifest.sparkSession, folder, dict(manifest.dtypes))
+def _manifest_entry(zone: LandingZone, feed: Feed, file_count: int, parsed: _Parsed) -> DataFrame:
+    """The landed figures are read back from the files, as proof of what they hold."""
+    read = {
+        "source_files": file_count,
+        "source_rows": parsed.accepted,
+        "rejected_rows": parsed.rejected,
+    }
+    days = F.count_distinct(parse_day(F.col("order_ts"))) if feed == ORDERS else F.lit(0)
+    figures = [
+        *(F.lit(count).cast("bigint").alias(name) for name, count in read.items()),
+        F.count("*").alias("landed_rows"),
+        days.cast("int").alias("landed_days"),
+    ]
+    return manifest.entry(feed, zone.read_bundle(feed, BUNDLE), figures)

@@ -11,15 +11,13 @@ from tiffin.plans import bronze, loads
 from tiffin.reports.uploads import schema_drift
 from tiffin.schemas import CORRUPT_RECORD, ORDERS, RESTAURANTS, Feed
 from tiffin.sources.catalogue import broken_catalogues, landed_records, parse_catalogues
-from tiffin.sources.uploads import UPLOAD_KEY, read_order_uploads
+from tiffin.sources.uploads import AS_ORIGIN, UPLOAD_KEY, read_order_uploads
 from tiffin.sources.warehouse import Draft, Warehouse, Written
 
 HEADER_CHECKS = "upload_header_checks"
 QUARANTINED_RECORDS = "quarantined_order_records"
 QUARANTINED_CATALOGUES = "quarantined_catalogues"
 
-_AS_ORIGIN = {"file_path": "source_file", "record_no": "line_no"}
-
 
 def load_order_uploads(uploads: DataFrame, warehouse: Warehouse) -> Written:
     """Carry order CSV files to gold, reading columns by name and quarantining bad records.
@@ -50,7 +48,7 @@ def load_catalogues(uploads: DataFrame, warehouse: Warehouse) -> Written:
 def ingest_order_uploads(draft: Draft, uploads: DataFrame) -> None:
     """Append the good records of all the uploads to bronze and quarantine the bad ones."""
     with cached(read_order_uploads(uploads)) as records:
-        good = records.where(F.col("reason").isNull()).withColumnsRenamed(_AS_ORIGIN)
+        good = records.where(F.col("reason").isNull()).withColumnsRenamed(AS_ORIGIN)
         concurrently(
             draft.spark,
             partial(bronze.append, draft, ORDERS, good),
@@ -80,7 +78,7 @@ def ingest_catalogues(draft: Draft, files: DataFrame) -> None:
     if "landed_at" not in files.columns:
         files = files.withColumn("landed_at", utc_time(F.now()))
     with cached(parse_catalogues(files)) as catalogues:
-        records = landed_records(catalogues).withColumnsRenamed(_AS_ORIGIN)
+        records = landed_records(catalogues).withColumnsRenamed(AS_ORIGIN)
         concurrently(
             draft.spark,
             partial(bronze.append, draft, RESTAURANTS, records.where(F.isnull(CORRUPT_RECORD))),

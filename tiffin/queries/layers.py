@@ -37,17 +37,44 @@ from tiffin.sources import replay
 from tiffin.sources.recorded import read_feed
 from tiffin.sources.warehouse import clustered
 
-_DIMENSION_COLUMNS = (
-    "restaurant_id name city cuisine cost_for_two aggregate_rating votes has_online_delivery"
-    " price_range"
-).split()
-_FACT_COLUMNS = (
-    "order_id restaurant_id date_key distance_km delivery_time_min prep_time_min"
-    " courier_experience_yrs weather traffic_level vehicle_type time_of_day city cuisine liked"
-).split()
-_PER_REVIEW_COLUMNS = (
-    "order_id review_id restaurant_id date_key delivery_time_min city cuisine liked review_count"
-).split()
+_DIMENSION_COLUMNS = [
+    "restaurant_id",
+    "name",
+    "city",
+    "cuisine",
+    "cost_for_two",
+    "aggregate_rating",
+    "votes",
+    "has_online_delivery",
+    "price_range",
+]
+_FACT_COLUMNS = [
+    "order_id",
+    "restaurant_id",
+    "date_key",
+    "distance_km",
+    "delivery_time_min",
+    "prep_time_min",
+    "courier_experience_yrs",
+    "weather",
+    "traffic_level",
+    "vehicle_type",
+    "time_of_day",
+    "city",
+    "cuisine",
+    "liked",
+]
+_PER_REVIEW_COLUMNS = [
+    "order_id",
+    "review_id",
+    "restaurant_id",
+    "date_key",
+    "delivery_time_min",
+    "city",
+    "cuisine",
+    "liked",
+    "review_count",
+]
 
 
 def bronze_orders(spark: SparkSession, sf_dir: str) -> DataFrame:

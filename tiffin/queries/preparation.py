@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.folders import scratch_folder
-from tiffin.plans import linking, preparation
+from tiffin.plans import linking, manifest, preparation
 from tiffin.queries.common import AS_OF, landed, order_rows
 from tiffin.queries.layers_sql import WITH_LAYERS
 from tiffin.schemas import ORDER_FIELDS, ORIGIN, RESTAURANT_FIELDS, RESTAURANTS
@@ -92,4 +92,4 @@ WRITE_RESTAURANTS_JSON_SQL = f"SELECT {', '.join(RESTAURANT_FIELDS)} FROM landin
 def source_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the provenance manifest of the recorded landing zone as JSON, and return it."""
     folder = f"{scratch_folder(spark, 'export')}/manifest"
-    return preparation.write_manifest(landed(spark, sf_dir), folder).drop("source")
+    return manifest.describe_landed(landed(spark, sf_dir), folder).drop("source")

@@ -75,18 +75,22 @@ class Feed:
 
     @property
     def ledger(self) -> str:
+        """The files that have been read."""
         return f"ledger_{self.name}"
 
     @property
     def bronze(self) -> str:
+        """Every record as it landed."""
         return f"bronze_{self.name}"
 
     @property
     def silver(self) -> str:
+        """The clean, current row of each key."""
         return f"silver_{self.name}"
 
     @property
     def rejected(self) -> str:
+        """The records that silver could not take."""
         return f"rejected_{self.name}"
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import typed_value
+from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
 from tiffin.sources.uploads import named_field, records_by_name, with_header
 
 
@@ -18,6 +19,7 @@ class Source:
     columns: dict[str, tuple[str, str]]
 
     def matches(self, header: Column) -> Column:
+        """Whether a list of header names includes the whole signature."""
         return F.size(F.array_except(F.lit(list(self.signature)), header)) == 0
 
 
@@ -57,7 +59,8 @@ REVIEW_SOURCE = Source(
     ("Review", "Liked"),
     {"Review": ("review_text", "string"), "Liked": ("liked", "string")},
 )
-SOURCES = (RESTAURANT_SOURCE, DELIVERY_SOURCE, REVIEW_SOURCE)
+SOURCE_OF = {RESTAURANTS: RESTAURANT_SOURCE, ORDERS: DELIVERY_SOURCE, REVIEWS: REVIEW_SOURCE}
+SOURCES = tuple(SOURCE_OF.values())
 
 
 class MissingSourceError(FileNotFoundError):

@@ -14,6 +14,9 @@ from tiffin.schemas import ORDER_FIELDS
 
 UPLOAD_KEY = ("file_path", "landed_at")
 
+# The names under which the layers know an uploaded record's file and place.
+AS_ORIGIN = {"file_path": "source_file", "record_no": "line_no"}
+
 _RECORDS_PER_CHUNK = 2_000
 
 
