@@ -1,7 +1,6 @@
 import math
 import random
 from collections import Counter
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +9,9 @@ from tests.support import assert_same_rows, is_near_rank, rows_of
 from tiffin.operators import merging
 from tiffin.operators.joins import Lookup, fits_broadcast, salted_join
 from tiffin.operators.key_ranges import in_ranges_of
-from tiffin.operators.numbering import draw_sample, number_copies, number_rows, running_total
+from tiffin.operators.numbering import draw_sample, number_copies, number_rows
 from tiffin.operators.outliers import Fences, exact_fences, summarised_fences
-from tiffin.operators.quantiles import summarise
+from tiffin.operators.quantiles import RankedValues, Span, summarise
 from tiffin.operators.scaling import normalise
 from tiffin.operators.versions import latest
 
@@ -125,13 +124,17 @@ def test_copies_are_numbered_without_gaps(skewed, uncoalesced):
     assert copies.count() == 3000 and largest_partition(copies) < 500
 
 
-def test_running_total_starts_again_in_each_group(spark, uncoalesced):
-    rows = spark.range(400).selectExpr("id", "id % 2 AS g", "id % 7 AS weight")
-    totalled, totals = running_total(rows, ["g"], "id", "weight", "so_far")
-    for group in (0, 1):
-        members = sorted(totalled.where(F.col("g") == group).collect())
-        assert [row.so_far for row in members] == list(accumulate(row.weight for row in members))
-        assert totals[group,] == members[-1].so_far
+def test_ranks_run_on_across_ranges_and_each_series_has_its_own_span(spark, uncoalesced):
+    rows = [(number % 3, float(number), 1 + number % 7) for number in range(400)]
+    frequencies = spark.createDataFrame(rows, "series int, value double, frequency bigint")
+    ranked = RankedValues(frequencies, ["series"])
+    in_order = [(series, value) for series, value, copies in sorted(rows) for _ in range(copies)]
+
+    each_place = {(place,): Span(place, 1) for place in range(len(in_order))}
+    assert [q1 for q1, _ in ranked.quartiles(each_place).values()] == [v for _, v in in_order]
+    for (series,), (skipped, size) in ranked.between(dict.fromkeys(ranked.spans, (9, 200))).items():
+        wanted = [entry for entry in in_order if entry[0] == series and 9 <= entry[1] <= 200]
+        assert in_order[skipped : skipped + size] == wanted
 
 
 def test_a_sample_is_spread_evenly_and_follows_its_seed(spark):

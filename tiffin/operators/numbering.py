@@ -1,14 +1,16 @@
 """Numbering, ranking and sampling rows without sorting them in one task."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.execution import literal_rows, pinned
+from tiffin.execution import pinned
 from tiffin.functions.draws import random_key
 
+RANGE = "_range"
+
 _COPIES_PER_TASK = 100_000
 
 
@@ -16,53 +18,32 @@ def number_rows(rows: DataFrame, order_by: Iterable[str | Column], name: str) ->
     """Number all rows from 1 without gaps. Rows may tie only if they are copies of each other."""
     # The input partition as last sort key lets a large group of copies span several ranges.
     order = [*order_by, "_input"]
-    ranges = pinned(
-        rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    placed, _ = _with_range_offsets(ranges, [], F.count("*"))
+    ranges = sorted_ranges(rows.withColumn("_input", F.spark_partition_id()), order)
+    ranges = pinned(ranges.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = dict(ranges.groupBy(RANGE).count().collect())
     # The generated id holds the partition above bit 33 and the row's place in it below.
-    place = F.col("_id") - F.shiftleft(F.col("_range").cast("bigint"), 33)
-    return placed.select(*rows.columns, (F.col("_offset") + place + 1).alias(name))
+    place = F.col("_id") - F.shiftleft(F.col(RANGE).cast("bigint"), 33)
+    return ranges.select(*rows.columns, (of_range(range_starts(sizes)) + place + 1).alias(name))
 
 
-def running_total(
-    rows: DataFrame, groups: Sequence[str], order_by: str, weight: str, name: str
-) -> tuple[DataFrame, dict[tuple, int]]:
-    """Add the cumulative weight within each of a few groups, however large a group is.
+def sorted_ranges(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """Sort rows across the cluster and add the number of each one's ``RANGE``.
 
-    Also returns the total weight of each group, keyed by the values of ``groups``.
+    Spark samples the boundaries, so pin the result before using it more than once.
     """
-    ranges = pinned(
-        rows.repartitionByRange(*groups, order_by).withColumn("_range", F.spark_partition_id())
-    )
-    placed, totals = _with_range_offsets(ranges, groups, F.sum(weight))
-    so_far = (
-        Window.partitionBy("_range", *groups)
-        .orderBy(order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    cumulative = F.col("_offset") + F.sum(weight).over(so_far)
-    return placed.select(*rows.columns, cumulative.alias(name)), totals
+    ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return ranges.withColumn(RANGE, F.spark_partition_id())
 
 
-def _with_range_offsets(
-    ranges: DataFrame, groups: Sequence[str], size: Column
-) -> tuple[DataFrame, dict[tuple, int]]:
-    """Give each row the summed size of its group in all earlier ranges.
+def range_starts(sizes: Mapping[int, int]) -> list[int]:
+    """For each range up to the last with a size, the summed size of those before it."""
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    return list(accumulate(earlier, initial=0))
 
-    Groups are contiguous, so at most one size per range plus one per group is collected.
-    """
-    keys = ["_range", *groups]
-    sizes = ranges.groupBy(*keys).agg(size.alias("_offset"))
-    totals, offsets = Counter(), []
-    for range_no, *group, range_size in sorted(sizes.collect()):
-        offsets.append(dict(zip(sizes.columns, (range_no, *group, totals[tuple(group)]))))
-        totals[tuple(group)] += range_size
-    starts = literal_rows(ranges.sparkSession, offsets, dict(sizes.dtypes))
-    return ranges.join(F.broadcast(starts), keys), dict(totals)
+
+def of_range(numbers: Iterable[int]) -> Column:
+    """Of one number per range, that of the row's own."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[{RANGE}]")
 
 
 def number_copies(rows: DataFrame, name: str, per_task: int = _COPIES_PER_TASK) -> DataFrame:

@@ -1,13 +1,15 @@
 """Exact and approximate quantiles of columns too large for one task."""
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.execution import literal_rows
-from tiffin.operators.numbering import running_total
+from tiffin.execution import pinned
+from tiffin.operators.numbering import RANGE, of_range, range_starts, sorted_ranges
 
 QUARTILES = (0.25, 0.75)
 
@@ -32,6 +34,7 @@ class Span(NamedTuple):
     size: int
 
     def overlap(self, other: "Span") -> "Span":
+        """The values that both stretches hold."""
         start = max(self.skipped, other.skipped)
         end = min(self.skipped + self.size, other.skipped + other.size)
         return Span(start, max(end - start, 0))
@@ -40,41 +43,68 @@ class Span(NamedTuple):
 class RankedValues:
     """Exact order statistics for a few series of values.
 
-    The histogram is sorted across the cluster and each value gets the rank of its last copy, so
-    a quantile is a filter. The source rows are read once, however many lookups follow.
+    A :func:`histogram` is sorted across the cluster, one series after the other, and stored. Only
+    the sizes of its ranges are collected. They tell which range holds any rank, so a quantile
+    costs a running total over that one range, and the source rows are never read again.
     """
 
     def __init__(self, frequencies: DataFrame, series: Sequence[str] = ("column_name",)):
         self.series = list(series)
-        self.rows, sizes = running_total(frequencies, series, "value", "frequency", "last_rank")
-        self.spans = {key: Span(0, size) for key, size in sizes.items()}
+        self.rows = pinned(sorted_ranges(frequencies, [*series, "value"]))
 
-    def quartiles(self, spans: Mapping[tuple, Span]) -> dict[tuple, tuple[float, float]]:
+        range_sizes, series_sizes = Counter(), Counter()
+        for range_no, *key, size in self.rows.groupBy(RANGE, *series).sum("frequency").collect():
+            range_sizes[range_no] += size
+            series_sizes[tuple(key)] += size
+        self._range_starts = range_starts(range_sizes)
+
+        self.spans: dict[tuple, Span] = {}
+        skipped = 0
+        for key, size in sorted(series_sizes.items()):
+            self.spans[key] = Span(skipped, size)
+            skipped += size
+
+    def quartiles(self, spans: Mapping[tuple, Span]) -> dict[tuple, list[float]]:
         """The ceil(n/4)-th and ceil(3n/4)-th smallest of the n values in each series' span."""
         ranks = {
             key: [span.skipped + (quarters * span.size + 3) // 4 for quarters in (1, 3)]
             for key, span in spans.items()
         }
-        reached = (F.col("last_rank") >= F.col(rank) for rank in ("low", "high"))
-        return self._look_up(ranks, "bigint", [F.min(F.when(r, F.col("value"))) for r in reached])
+        values = self._values_at({rank for pair in ranks.values() for rank in pair})
+        return {key: [values[rank] for rank in pair] for key, pair in ranks.items()}
 
     def between(self, limits: Mapping[tuple, tuple[float, float]]) -> dict[tuple, Span]:
         """The span of each series' values from a lower to an upper limit, both included."""
+
+        def count(key: tuple, holds: Column) -> Column:
+            for column, part in zip(self.series, key):
+                holds &= F.col(column) == part
+            return F.sum(F.when(holds, F.col("frequency")).otherwise(0))
+
         value = F.col("value")
-        conditions = value < F.col("low"), value.between(F.col("low"), F.col("high"))
-        counts = [F.sum(F.when(holds, F.col("frequency")).otherwise(0)) for holds in conditions]
-        return {key: Span(*found) for key, found in self._look_up(limits, "double", counts).items()}
-
-    def _look_up(
-        self, pairs: Mapping[tuple, Sequence], data_type: str, aggregates: list[Column]
-    ) -> dict[tuple, tuple]:
-        """Aggregate the given series, each of which sees its pair as ``low`` and ``high``."""
-        fields = dict(self.rows.select(self.series).dtypes) | {"low": data_type, "high": data_type}
-        wanted = [dict(zip(fields, (*key, *pair))) for key, pair in pairs.items()]
-        per_series = F.broadcast(literal_rows(self.rows.sparkSession, wanted, fields))
-        found = self.rows.join(per_series, self.series).groupBy(self.series).agg(*aggregates)
-        width = len(self.series)
-        return {row[:width]: row[width:] for row in found.collect()}
+        counts = (
+            F.array(count(key, value < lower), count(key, value.between(lower, upper)))
+            for key, (lower, upper) in limits.items()
+        )
+        return {
+            key: Span(self.spans[key].skipped + below, inside)
+            for key, (below, inside) in zip(limits, self.rows.agg(*counts).first())
+        }
+
+    def _values_at(self, ranks: set[int]) -> dict[int, float]:
+        if not ranks:
+            return {}
+        holding = {bisect_left(self._range_starts, rank) - 1 for rank in ranks}
+        so_far = Window.partitionBy(RANGE).orderBy(*self.series, "value")
+        through = F.sum("frequency").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+        last, first = F.col("last_rank"), F.col("last_rank") - F.col("frequency") + 1
+        held = F.filter(F.lit(sorted(ranks)), lambda rank: rank.between(first, last))
+        return dict(
+            self.rows.where(F.col(RANGE).isin(holding))
+            .withColumn("last_rank", of_range(self._range_starts) + through)
+            .select(F.explode(held), "value")
+            .collect()
+        )
 
 
 def estimate(rows: DataFrame, measures: Iterable[str], shares: Iterable[float]) -> DataFrame:
