@@ -1,6 +1,7 @@
 """The loads on real landing files. Their content, corrupt lines included, is made up."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -202,3 +203,11 @@ def test_a_stream_stopped_by_a_wrong_header_goes_on_once_the_file_is_taken_out(z
     wrong.unlink()
     file_arrival.ingest_orders(zone, warehouse).awaitTermination()
     assert [row.order_id for row in warehouse.table(ORDERS.bronze).collect()] == [1]
+
+
+def test_no_file_is_too_old_for_the_stream(zone, warehouse):
+    drop_file(zone, ORDERS, "recent.csv", [order(1)])
+    file_arrival.ingest_orders(zone, warehouse).awaitTermination()
+    os.utime(drop_file(zone, ORDERS, "restored.csv", [order(2)]), (10**9, 10**9))
+    file_arrival.ingest_orders(zone, warehouse).awaitTermination()
+    assert warehouse.table(ORDERS.bronze).count() == 2

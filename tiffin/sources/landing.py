@@ -31,6 +31,9 @@ from tiffin.sources.catalogue import landed_records, parse_catalogues
 # Spark looks up each named file by itself, so beyond this many it is faster to list their folder.
 MOST_NAMED_FILES = 500
 
+# By default a stream skips a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 Reader = DataFrameReader | DataStreamReader
 Paths = str | list[str]
 
@@ -99,8 +102,10 @@ class LandingZone:
 
     def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's files as they arrive, with the columns of :meth:`read`."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self._read_folders(feed, lambda: self.spark.readStream.options(**limit))
+        options = {"maxFileAge": _ANY_FILE_AGE}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
+        return self._read_folders(feed, lambda: self.spark.readStream.options(**options))
 
     def _read_folders(self, feed: Feed, new_reader: Callable[[], Reader]) -> DataFrame:
         dropped, bundled = (
