@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import as_csv, order
+from tests.support import as_csv, drop_file, order
 from tiffin.cli import main
-from tiffin.schemas import ORDER_FIELDS
+from tiffin.schemas import ORDER_FIELDS, ORDERS, REVIEWS
+from tiffin.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -49,6 +50,22 @@ def test_prepare_load_increment_and_look_back(spark, tiffin, tmp_path):
 
 
 def test_queries_run_by_name(tiffin, data_sets):
+    assert "null_rate_report" in tiffin("queries")
     assert "order_ts" in tiffin("query", "null_rate_report", "--tables", data_sets["awkward"])
     with pytest.raises(SystemExit, match="null_rate_report"):
         tiffin("query", "no_such_query", "--tables", data_sets["awkward"])
+
+
+def test_streams_load_monitor_and_alert(spark, tiffin, zone, warehouse, tmp_path):
+    drop_file(zone, ORDERS, "1.csv", [*map(order, range(9)), order(None, distance_km=80.0)])
+    drop_file(zone, REVIEWS, "1.csv", [{"review_id": 1, "order_id": 3, "liked": "yes"}])
+    landing, tables = ("--landing", zone.root), ("--warehouse", warehouse.root)
+    faults, alerts = (Warehouse(spark, str(tmp_path / name)) for name in ("faults", "alerts"))
+
+    tiffin("watch", *landing, *tables)
+    tiffin("monitor-quality", *landing, "--output", faults.root)
+    tiffin("alert-on-outliers", *landing, *tables, "--output", alerts.root)
+
+    assert warehouse.table("gold_daily_summary").first().pct_liked == 100
+    assert faults.table("daily_arrival_quality").first().null_key_rows == 1
+    assert [alert.line_no for alert in alerts.table("outlier_alerts").collect()] == [10]

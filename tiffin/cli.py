@@ -8,24 +8,25 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import dashboard, loads, preparation, uploads
+from tiffin.plans import dashboard, loads, preparation, silver, uploads
 from tiffin.plans.linking import DEFAULT_SEED
 from tiffin.queries import available
 from tiffin.reports import quality, releases
 from tiffin.reports.audit import fact_against_bronze
 from tiffin.reports.uploads import header_profile
-from tiffin.schemas import ORDERS
+from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
 from tiffin.session import build_session
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.uploads import read_folder
 from tiffin.sources.warehouse import Warehouse, Written
-from tiffin.streaming import file_arrival
+from tiffin.streaming import file_arrival, monitors
 
 _ARGUMENTS = {
     "--sources": {"required": True, "help": "folder of downloaded CSV files"},
     "--landing": {"required": True, "help": "folder of the landing zone"},
     "--uploads": {"required": True, "help": "folder of hand-made files"},
     "--warehouse": {"required": True, "help": "folder of the tables"},
+    "--output": {"required": True, "help": "warehouse folder for this stream alone"},
     "--tables": {"required": True, "help": "folder of recorded Parquet tables"},
     "--namespace": {"help": "also keep the tables as views in this catalog namespace"},
     "--multiline-orders": {"action": "store_true", "help": "order fields may hold line breaks"},
@@ -82,13 +83,30 @@ def repair_flags(spark: SparkSession, args: Namespace) -> Written:
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Load order files as a stream, as they arrive."""
-    zone, warehouse = _zone(spark, args), _warehouse(spark, args)
+    """Load order files as a stream, and with each batch any new reviews and restaurants."""
     file_arrival.load_orders(
-        zone, warehouse, args.every, args.files_per_batch, args.dashboard
+        _zone(spark, args),
+        _warehouse(spark, args),
+        args.every,
+        args.files_per_batch,
+        other_feeds=(REVIEWS, RESTAURANTS),
+        refresh_dashboard=args.dashboard,
     ).awaitTermination()
 
 
+def monitor_quality(spark: SparkSession, args: Namespace) -> None:
+    """Count missing keys, unreadable times and gaps among arriving order rows, per day."""
+    rows, output = _zone(spark, args).read_stream(ORDERS), Warehouse(spark, args.output)
+    monitors.monitor_quality(rows, output, args.every).awaitTermination()
+
+
+def alert_on_outliers(spark: SparkSession, args: Namespace) -> None:
+    """Record the arriving order rows that lie beyond the warehouse's current fences."""
+    fences = silver.current_fences(Warehouse(spark, args.warehouse).current())
+    rows, output = _zone(spark, args).read_stream(ORDERS), Warehouse(spark, args.output)
+    monitors.alert_on_outliers(rows, fences, output, args.every).awaitTermination()
+
+
 def load_uploads(spark: SparkSession, args: Namespace) -> Written:
     """Load hand-made order CSV files by column name, quarantining bad records."""
     files = read_folder(spark, args.uploads, "*.csv")
@@ -165,6 +183,8 @@ _COMMANDS = {
     catch_up: (*_ZONE, *_TARGET),
     repair_flags: _TARGET,
     watch: (*_ZONE, *_TARGET, "--every", "--files-per-batch"),
+    monitor_quality: (*_ZONE, "--output", "--every"),
+    alert_on_outliers: (*_ZONE, "--warehouse", "--output", "--every"),
     load_uploads: ("--uploads", *_TARGET),
     load_catalogues: ("--uploads", *_TARGET),
     refresh_dashboard: ("--warehouse", "--namespace", "--seed"),

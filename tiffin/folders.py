@@ -76,7 +76,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _open(spark, path)
     stream = storage.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
     finally:
         stream.close()
 

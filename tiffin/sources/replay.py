@@ -53,7 +53,7 @@ def stream_in_turn(batches: Sequence[DataFrame]) -> tuple[DataFrame, Iterator[in
     names = [f"batch-{number}" for number in range(len(batches))]
 
     def write(batch: DataFrame, name: str) -> None:
-        _over_all_cores(batch).write.parquet(f"{waiting}/{name}")
+        batch.write.parquet(f"{waiting}/{name}")
 
     concurrently(spark, *(partial(write, *pair) for pair in zip(batches, names)))
     reader = spark.readStream.schema(batches[0].schema).option("recursiveFileLookup", True)

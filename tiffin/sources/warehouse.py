@@ -42,6 +42,9 @@ MOST_SMALL_WRITES = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Not needed, as the release tells which writes succeeded.
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Table(TypedDict):
     """A table's columns, and the folders below ``<root>/<table>`` that hold its rows."""
@@ -184,7 +187,8 @@ class Draft(Release):
     ) -> None:
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *metrics)
-        observed.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{folder}")
+        writer = observed.write.option(_SUCCESS_MARKER, False).partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/{folder}")
         self.written[name] = observation.get
         log.info("Wrote %s: %s", name, self.written[name])
 
