@@ -95,6 +95,12 @@ def test_held_out_times_do_not_reach_the_model(spark, data_sets):
     assert_same_rows(*map(rows_of, predictions))
 
 
+def test_predictions_repeat_however_the_input_is_split(spark, run, data_sets):
+    scattered = common.orders(spark, data_sets["recorded"]).repartition(7)
+    expected = run("delivery_time_prediction", data_sets["recorded"])
+    assert_same_rows(rows_of(predict_delivery_time(scattered, LAST_WEEK)), expected)
+
+
 def test_without_training_orders_nothing_is_predicted(spark, data_sets):
     orders = common.orders(spark, data_sets["awkward"])
     predicted = predict_delivery_time(orders, datetime.min.date())

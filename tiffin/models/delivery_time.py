@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.execution import literal_rows, pinned
 from tiffin.functions.times import midnight
 from tiffin.models.ridge import INTERCEPT, fit_ridge
-from tiffin.operators.outliers import Fences, approximate_fences
+from tiffin.operators.outliers import Fences, exact_fences
 from tiffin.schemas import MEASURES
 
 _TARGET = "delivery_time_min"
@@ -45,7 +45,8 @@ def predict_delivery_time(orders: DataFrame, train_before: date) -> DataFrame:
     """Learn from the timed orders placed before a day and give all others a ``predicted_min``.
 
     A missing or implausible number is replaced by an indicator of its own, and implausible
-    training times are pulled in, so that recording errors do not bend the fit.
+    training times are pulled in, so that recording errors do not bend the fit. What is plausible
+    follows from exact quartiles: a sketch would make predictions depend on how rows are split.
     """
     is_training = (F.col("order_ts") < midnight(train_before)) & F.col(_TARGET).isNotNull()
     split = F.coalesce(is_training & ~F.isnan(_TARGET), F.lit(False)).alias("is_training")
@@ -53,7 +54,7 @@ def predict_delivery_time(orders: DataFrame, train_before: date) -> DataFrame:
     training = features.where("is_training")
     ranges = {
         name: _plausible_range(quartiles)
-        for name, quartiles in approximate_fences(training, MEASURES).items()
+        for name, quartiles in exact_fences(training, MEASURES).items()
     }
 
     numbers, indicators = {}, _conditions()
