@@ -163,7 +163,7 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
 def queries(spark: SparkSession, args: Namespace) -> None:
     """List the ready-made queries and what each returns."""
     for name, function in available().items():
-        print(f"{name:<30}", function.__doc__)
+        print(f"{name:<30}", function.__doc__.splitlines()[0])
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

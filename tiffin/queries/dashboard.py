@@ -125,7 +125,11 @@ WHERE placed_at IS NOT NULL QUALIFY rank_no <= 10"""
 
 
 def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build gold, store every dashboard data set from it, and return the charts' values."""
+    """Build gold, store every dashboard data set from it, and return the charts' values.
+
+    The detail tables, such as the top restaurants and the outlier orders, are stored too but not
+    returned.
+    """
     warehouse = new_warehouse(spark)
     load_to_gold(warehouse, landed(spark, sf_dir))
     dashboard.refresh(warehouse)

@@ -68,7 +68,11 @@ FROM (SELECT file_path FROM processed_files UNION SELECT file_path FROM landing_
 
 
 def silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the ledger's orders as silver, then let those of other files replace or join them."""
+    """Store the ledger's orders as silver, then let those of other files replace or join them.
+
+    The new side wins even where it landed earlier, as it must when a file is loaded on purpose to
+    overrule what is stored.
+    """
     warehouse = new_warehouse(spark)
     for batch in recorded_and_new_rows(spark, sf_dir):
         _upsert_run(warehouse, batch, keep_newer=False)

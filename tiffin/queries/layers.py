@@ -110,7 +110,11 @@ DEDUP_ORDERS_SQL = f"FROM landing_orders {last_row_sql('order_id')}"
 
 
 def silver_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild silver orders: deduplicated, dated, flagged, filled and normalised."""
+    """Rebuild silver orders: deduplicated, dated, flagged, filled and normalised.
+
+    Rows without an id go to the side table. The write logs how many orders are flagged and how many
+    have no readable time.
+    """
     cleaned = _rebuilt_silver(spark, sf_dir, ORDERS)
     return cleaned.select(
         *ORDER_FIELDS, "order_date", *NORMALISED_MEASURES, *OUTLIER_FLAGS.values()

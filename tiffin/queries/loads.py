@@ -33,7 +33,11 @@ _SCORED_MEASURES = (*OUTLIER_FLAGS, *NORMALISED_MEASURES, *OUTLIER_FLAGS.values(
 
 
 def full_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Land all rows as files, load them to gold, and report each day from three gold tables."""
+    """Land all rows as files, load them to gold, and report each day from three gold tables.
+
+    The load also stores the null rates of bronze orders, sets rows without an id aside, logs each
+    table's row count and shows the tables in a catalog namespace.
+    """
     rows, warehouse = landed(spark, sf_dir), new_warehouse(spark, f"tiffin_{unique_name()}")
     with temporary_zone(spark) as zone:
         concurrently(spark, *(partial(replay.land, zone, feed, rows[feed]) for feed in rows))
@@ -56,7 +60,11 @@ JOIN (
 
 
 def incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the scheduled job after each of three arrivals of order files, and return silver."""
+    """Run the scheduled job after each of three arrivals of order files, and return silver.
+
+    Each run reads only the files that the ledger lacks, normalises its own batch and flags it by
+    the fences of all rows so far, so an order's ``run_no`` tells which figures apply to it.
+    """
     warehouse = new_warehouse(spark)
     with temporary_zone(spark) as zone:
         for _ in awaiting_orders(zone, warehouse, sf_dir):
@@ -93,7 +101,11 @@ JOIN (SELECT order_id, count(*) AS bronze_rows FROM order_rows GROUP BY ALL) USI
 
 
 def incremental_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop one run after bronze and one after silver, restart both, and return the summary."""
+    """Stop one run after bronze and one after silver, restart both, and return the summary.
+
+    A stop is a run whose later stages are never called. ``bronze_rows`` shows that the restarts
+    ingested no row twice.
+    """
     warehouse = new_warehouse(spark)
     with temporary_zone(spark) as zone:
         for run_no in awaiting_orders(zone, warehouse, sf_dir):

@@ -37,7 +37,10 @@ def number_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def assign_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every delivery with a random restaurant of the prepared sample."""
+    """Every delivery with a random restaurant of the prepared sample.
+
+    The number of distinct restaurants that were reached is logged.
+    """
     listings = read_table(spark, sf_dir, "raw_restaurants").count()
     deliveries = read_table(spark, sf_dir, "raw_deliveries").select(*ORIGIN, "order_id")
     linked = linking.assign_restaurants(deliveries, min(listings, linking.RESTAURANT_SAMPLE_SIZE))

@@ -73,7 +73,11 @@ def bronze_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def manual_upload_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the first upload of each path through to gold, and return the daily summary."""
+    """Load the first upload of each path through to gold, and return the daily summary.
+
+    Headers are checked and columns read by name. Bad records go to the quarantine and those without
+    an id to the side table, each with its file and the reason.
+    """
     warehouse = new_warehouse(spark)
     uploads.load_order_uploads(read_table(spark, sf_dir, "order_uploads"), warehouse)
     return warehouse.table(gold.DAILY_SUMMARY).drop("pct_liked")
