@@ -48,20 +48,23 @@ class Lookup:
 def fits_broadcast(
     rows: DataFrame, row_count: int | None = None, limit_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> bool:
-    """Measure flat rows as they would lie in memory; compressed file sizes can be far lower.
+    """Measure rows as they would lie in memory; compressed file sizes can be far lower.
 
-    Rows without text need not be read if their ``row_count``, or a bound of it, is given. Nothing
-    fits in a session that has switched broadcast joins off.
+    Columns hold single values or arrays of numbers. Rows of fixed width need not be read if their
+    ``row_count``, or a bound of it, is given. Nothing fits in a session that has switched
+    broadcast joins off.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     fixed_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
     texts = [name for name, data_type in rows.dtypes if data_type in ("string", "binary")]
-    text_bytes = []
-    if texts or row_count is None:
-        lengths = (F.sum(F.octet_length(text)) for text in texts)
-        row_count, *text_bytes = rows.agg(F.count("*"), *lengths).first()
-    return row_count * fixed_bytes + sum(filter(None, text_bytes)) <= limit_bytes
+    arrays = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
+    lengths = [F.sum(F.octet_length(text)) for text in texts]
+    lengths += [F.sum(F.array_size(array)) * _BYTES_PER_VALUE for array in arrays]
+    varying_bytes = []
+    if lengths or row_count is None:
+        row_count, *varying_bytes = rows.agg(F.count("*"), *lengths).first()
+    return row_count * fixed_bytes + sum(filter(None, varying_bytes)) <= limit_bytes
 
 
 def salted_join(
