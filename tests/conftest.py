@@ -50,10 +50,17 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def data_sets(tmp_path_factory) -> dict[str, str]:
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_sets(data_folder, tmp_path_factory) -> dict[str, str]:
     """Folders of recorded tables: a small recording, hand-made odd rows, and no rows at all."""
     return {
-        "recorded": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"),
+        "recorded": str(data_folder / "sf0.001"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward.TABLES),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
