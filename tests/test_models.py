@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, latest_rows, parse_time, rows_of, table_rows
 from tiffin.models.delivery_time import predict_delivery_time
 from tiffin.models.segments import delivery_segments
-from tiffin.models.sentiment import predict_verdicts
+from tiffin.models.sentiment import predict_verdicts, term_counts
 from tiffin.queries import common
 from tiffin.queries.models import LAST_WEEK
 from tiffin.schemas import MEASURES, NORMALISED_MEASURES
@@ -141,3 +141,9 @@ def test_models_bear_empty_tables(run, data_sets):
         assert run(name, data_sets["empty"]) == []
     effects = run("delivery_time_effects", data_sets["empty"])
     assert [(row["coefficient"], row["training_orders"]) for row in effects] == [(None, 0)] * 12
+
+
+def test_sentiment_keeps_every_training_term(spark):
+    words = "array_join(transform(sequence(1, 1000), n -> concat('w', id, 'x', n)), ' ')"
+    training = spark.range(300).selectExpr(f"{words} AS review_text_clean", "int(id % 2) AS liked")
+    assert term_counts(training).count() == 300_000

@@ -6,12 +6,11 @@ split, and it may leave clusters empty. Here the start depends on the data and t
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.execution import pinned
-from tiffin.functions.draws import random_key
+from tiffin.functions.draws import random_key, random_share
 from tiffin.operators.scaling import normalise
 from tiffin.schemas import MEASURES, NORMALISED_MEASURES
 
@@ -22,24 +21,18 @@ SEGMENT_COUNT = 5
 # Refinement ends when no more than this share of the orders would change segment.
 UNSETTLED_SHARE = 0.01
 
-_STARTING_POINTS = 2_000
-_STARTING_STEPS = 50
-
 
 def delivery_segments(orders: DataFrame, seed: int, segments: int = SEGMENT_COUNT) -> DataFrame:
     """Give each order that has all four measures a ``segment`` from 1.
 
-    Each refinement is one pre-aggregated pass over all such orders. A small sample only supplies
-    starting centres, which spares most of the passes.
+    Each refinement is one pre-aggregated pass over all such orders. So is the draw of each
+    starting centre.
     """
     measured = normalise(pinned(orders.select("order_id", *MEASURES))).dropna(subset=MEASURES)
     points = measured.select("order_id", *NORMALISED_MEASURES)
-    sample = points.orderBy(random_key(seed, "segments", ["order_id"]), "order_id")
-    start = np.array(sample.limit(_STARTING_POINTS).drop("order_id").collect())
-    if not len(start):
+    centres = _starting_centres(points, segments, seed)
+    if not centres:
         return points.withColumn("segment", F.lit(1))
-
-    centres = _starting_centres(start, segments, np.random.default_rng(seed))
     return points.withColumn("segment", _nearest(_settled_centres(points, centres, segments)))
 
 
@@ -88,11 +81,15 @@ def _mean(column: str) -> Column:
 
 def _farthest_point(points: DataFrame, centres: Centres) -> list[float] | None:
     """The point to open an unused segment with; None if every point is a centre."""
-    gap = F.array_min(F.array(*map(_squared_distance, centres))).alias("gap")
+    gap = _gap(centres).alias("gap")
     farthest = points.agg(F.max(F.struct(gap, *NORMALISED_MEASURES))).first()[0]
     return list(farthest[1:]) if farthest.gap > 0 else None
 
 
+def _gap(centres: Centres) -> Column:
+    return F.array_min(F.array(*map(_squared_distance, centres)))
+
+
 def _nearest(centres: Centres) -> Column:
     distances = F.array(*map(_squared_distance, centres))
     return F.array_position(distances, F.array_min(distances)).cast("int")
@@ -103,16 +100,18 @@ def _squared_distance(centre: Sequence[float]) -> Column:
     return F.expr(" + ".join(f"{step} * {step}" for step in steps))
 
 
-def _starting_centres(sample: np.ndarray, count: int, random: np.random.Generator) -> Centres:
-    """k-means++ (Arthur and Vassilvitskii, 2007) and some Lloyd steps on the sample."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres[None]) ** 2).sum(axis=2)
+def _starting_centres(points: DataFrame, count: int, seed: int) -> Centres:
+    """k-means++ (Arthur and Vassilvitskii, 2007) over all the points.
 
-    centres = sample[:1]
-    while len(centres) < count and (gaps := distances(centres).min(axis=1)).sum() > 0:
-        centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-    for _ in range(_STARTING_STEPS):
-        nearest = distances(centres).argmin(axis=1)
-        centres = np.array([sample[nearest == used].mean(axis=0) for used in np.unique(nearest)])
-    return centres.tolist()
+    Each waits an exponential time whose rate is its squared distance from the centres so far, and
+    the first one to finish is drawn.
+    """
+    centres = []
+    while len(centres) < count:
+        draw = random_share(random_key(seed, f"centre {len(centres)}", ["order_id"]))
+        wait = F.try_divide(-F.log(draw), _gap(centres) if centres else F.lit(1))
+        drawn = points.agg(F.min_by(F.array(*NORMALISED_MEASURES), wait)).first()[0]
+        if drawn is None:
+            break
+        centres.append(drawn)
+    return centres

@@ -1,18 +1,21 @@
-"""The verdict of a review, learnt from its text with naive Bayes."""
+"""The verdict of a review, learnt from its text with naive Bayes.
+
+The model is a table with a row for every training term, so its size is not limited by any machine.
+"""
+
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.execution import pinned
+from tiffin.operators.joins import Lookup
 
 # A word or a symbol. A negation stays with the word it turns, so 'not fresh' is a term of its own.
 _TERM = r"(?U)(?:(?:not|no|never|hardly|\w++'t)\s++)?\w++|\p{So}"
 
-# The model knows this many of the commonest terms, so its size does not grow with the reviews.
-_VOCABULARY_SIZE = 2**18
+# Evidence is summed as whole numbers of this fraction, so that their order cannot tip a verdict.
+_STEPS = 10**9
 
 
 def predict_verdicts(reviews: DataFrame, may_train: Column) -> DataFrame:
@@ -24,21 +27,41 @@ def predict_verdicts(reviews: DataFrame, may_train: Column) -> DataFrame:
     texts = pinned(reviews.select("review_id", "liked", "review_text_clean", is_training))
     training, others = texts.where("is_training"), texts.where(~F.col("is_training"))
 
-    lowest, highest = training.agg(F.min("liked"), F.max("liked")).first()
-    if lowest == highest:
-        predicted = others.withColumn("prediction", F.lit(lowest))
-    else:
-        presence = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        )
-        stages = [presence, NaiveBayes(labelCol="liked")]
-        model = Pipeline(stages=stages).fit(_with_terms(training))
-        predicted = model.transform(_with_terms(others))
-    verdict = F.col("prediction").cast("int").alias("predicted_liked")
-    return predicted.select("review_id", "liked", verdict)
-
-
-def _with_terms(texts: DataFrame) -> DataFrame:
-    """Every text also gets the empty term, so that there is a vocabulary if all are blank."""
-    found = F.regexp_extract_all(F.coalesce("review_text_clean", F.lit("")), F.lit(_TERM), 0)
-    return texts.withColumn("terms", F.array_append(found, ""))
+    liked, disliked = training.agg(*_class_counts()).first()
+    if not (liked and disliked):
+        only_class = F.lit(liked > 0 if liked or disliked else None).cast("int")
+        return others.select("review_id", "liked", only_class.alias("predicted_liked"))
+
+    evidence = Lookup.measured(_evidence(pinned(term_counts(training))), "term")
+    terms = others.select("review_id", "liked", F.explode_outer(_terms()).alias("term"))
+    log_odds = F.coalesce(F.sum("evidence"), F.lit(0)) + round(math.log(liked / disliked) * _STEPS)
+    return (
+        evidence.join(terms, spread_by=["review_id"])
+        .groupBy("review_id", "liked")
+        .agg((log_odds > 0).cast("int").alias("predicted_liked"))
+    )
+
+
+def term_counts(training: DataFrame) -> DataFrame:
+    """For every ``term``, the number of ``liked_reviews`` and ``disliked_reviews`` that hold it."""
+    terms = training.select("liked", F.explode(_terms()).alias("term"))
+    return terms.groupBy("term").agg(*_class_counts())
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """How much likelier each term is in a liked review, as a logarithm with Laplace smoothing."""
+    classes = "liked_reviews", "disliked_reviews"
+    totals = counts.agg(*(F.sum(F.col(name) + 1) for name in classes)).first()
+    liked, disliked = ((F.col(name) + 1) / (total or 1) for name, total in zip(classes, totals))
+    return counts.select("term", F.floor(F.log(liked / disliked) * _STEPS).alias("evidence"))
+
+
+def _class_counts() -> list[Column]:
+    return [
+        F.count_if(F.col("liked") == 1).alias("liked_reviews"),
+        F.count_if(F.col("liked") == 0).alias("disliked_reviews"),
+    ]
+
+
+def _terms() -> Column:
+    return F.array_distinct(F.regexp_extract_all("review_text_clean", F.lit(_TERM), 0))
