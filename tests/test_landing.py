@@ -1,20 +1,19 @@
 """Reading and writing real landing files. Their content, corrupt lines included, is made up."""
 
 import json
+import random
 from datetime import datetime
 from itertools import product
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tests.awkward import LONG_TEXT
 from tests.support import as_csv, assert_same_rows, drop_file, only, order, rows_of
+from tiffin import folders
 from tiffin.execution import pinned
 from tiffin.schemas import ORDER_FIELDS, ORDERS, RESTAURANTS, REVIEWS, ddl
-from tiffin.sources import exports, landing
-from tiffin.sources.landing import LandingZone
+from tiffin.sources import exports
 
 
 def read_all(zone, feed) -> list[dict]:
@@ -38,58 +37,87 @@ def test_dropped_files_get_their_lineage_from_the_file(zone):
     assert {row["_source_file"] for row in rows} == listed
 
 
-def test_many_files_are_found_by_scanning_their_folder(zone, monkeypatch):
-    monkeypatch.setattr(landing, "MOST_NAMED_FILES", 1)
-    drop_file(zone, ORDERS, "too old to be opened.csv", "wrong,header\n1,2\n", hour=1)
-    for number in 2, 3, 4:
-        drop_file(zone, ORDERS, f"file {number}.csv", [order(number)], hour=number)
-    wanted = pinned(zone.listing(ORDERS).where("hour(modified_at) IN (2, 4)"))
-    drop_file(zone, ORDERS, "landed since the listing.csv", [order(5)], hour=5)
+@pytest.mark.parametrize("new_files", [500, 501])
+def test_only_the_wanted_files_are_opened_however_many(zone, new_files):
+    unwanted = drop_file(zone, ORDERS, "overwritten.csv", "wrong,header\n1,2\n", hour=3)
+    for number in range(new_files):
+        drop_file(zone, ORDERS, f"new {number}.csv", [order(number)], hour=2)
+    wanted = pinned(zone.listing(ORDERS).where("hour(modified_at) = 2"))
+    drop_file(zone, ORDERS, "landed since the listing.csv", [order(-1)], hour=5)
 
-    assert sorted(row.order_id for row in zone.read(ORDERS, wanted).collect()) == [2, 4]
+    rows = zone.read(ORDERS, wanted)
+    unwanted.unlink()
+    assert sorted(row.order_id for row in rows.collect()) == list(range(new_files))
 
 
 def test_lines_are_counted_across_arrow_batches(zone, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    settings({"spark.sql.files.openCostInBytes": "0"})
-    zone = LandingZone(zone.spark, zone.root, multiline_orders=True)
     for name in range(30):
         drop_file(zone, ORDERS, f"{name}.csv", [order(n, weather="a\nb") for n in range(1, 11)])
     rows = read_all(zone, ORDERS)
     assert len(rows) == 300 and all(row["line_no"] == row["order_id"] for row in rows)
 
 
-def test_a_large_order_file_is_split_among_tasks_and_keeps_its_order(zone, settings):
+def test_a_large_order_file_is_split_among_tasks_and_numbered_without_gaps(zone, settings, capsys):
     settings({"spark.sql.files.maxPartitionBytes": "10000"})
-    drop_file(zone, ORDERS, "large.csv", [order(number) for number in range(1000)])
-    assert zone.read(ORDERS, zone.listing(ORDERS)).rdd.getNumPartitions() > 5
-    rows = read_all(zone, ORDERS)
-    assert [row["order_id"] for row in rows] == list(range(1000))
-    assert len({row["line_no"] for row in rows}) == 1000
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_file(zone, ORDERS, "large.csv", [order(number) for number in range(1, 1001)])
+    rows = zone.read(ORDERS, zone.listing(ORDERS))
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out and rows.rdd.getNumPartitions() > 5
+    assert sorted(rows.select("line_no", "order_id").collect()) == [(n, n) for n in range(1, 1001)]
+
+
+@pytest.mark.parametrize("split_bytes", ["37", "128MB"])
+def test_quoted_text_is_read_exactly_wherever_a_file_is_split(zone, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    draw = random.Random(1)
+    pieces = ['"', ",", "\n", "\r\n", "\r", "\n\n", " é", "\\", "1,2,no record,3\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.choice([1, 3, 30]))) for _ in range(12)]
+    note = "a note\nwhose name runs over\nmore than one split"
+    reviews = [
+        {"review_id": n, "order_id": n, "review_text": text, "liked": " Yes ", note: "x"}
+        for n, text in enumerate(texts, 1)
+    ]
+    drop_file(zone, REVIEWS, "crlf.csv", "\r\n" * 25 + as_csv(reviews, reviews[0]) + "\r\n")
+    drop_file(zone, REVIEWS, "lf.csv", 'review_id,review_text\n1,a 12" pie\n\n2,"a\r\nb"')
+
+    *rows, inches, lines = read_all(zone, REVIEWS)
+    assert only(rows, REVIEWS.fields) == only(reviews, REVIEWS.fields)
+    assert all(row["line_no"] == row["review_id"] for row in [*rows, inches, lines])
+    assert all(row["extra_columns"] == {note: "x"} for row in rows)
+    assert (inches["review_text"], lines["review_text"]) == ('a 12" pie', "a\r\nb")
+
+
+def test_a_quote_that_never_closes_costs_one_broken_record(zone, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    drop_file(zone, REVIEWS, "a.csv", 'review_id,liked\n1,yes\n2,"yes\n' + "3,no\n" * 100)
+    assert [row["_fault"] for row in read_all(zone, REVIEWS)] == [None, "too_many_fields"]
 
 
 def test_types_do_not_depend_on_the_file_and_misfits_keep_their_text(zone):
-    header = ",".join(ORDER_FIELDS)
-    drop_file(zone, ORDERS, "a.csv", f"{header}\n1,2,,,,,,,,,\n2,abc,,,,,,,,,\n3\n")
+    lines = ["1,2,,,,,,,,,", "2,abc,,,,,,,,,", "3", "4,1e999,,,,,,,,,"]
+    drop_file(zone, ORDERS, "a.csv", "\n".join([",".join(ORDER_FIELDS), *lines]))
     rows = read_all(zone, ORDERS)
-    assert [row["_corrupt_record"] for row in rows] == [None, "2,abc,,,,,,,,,", "3"]
+    assert [row["_corrupt_record"] for row in rows] == [None, *lines[1:]]
+    assert [row["_fault"] for row in rows] == [None, "bad_number", "too_few_fields", "bad_number"]
     assert isinstance(rows[0]["distance_km"], float)
 
 
-def test_a_reordered_header_is_never_read_by_position(zone):
+def test_a_reordered_header_is_read_by_name(zone):
     drop_file(zone, ORDERS, "shuffled.csv", as_csv([order(1)], reversed(ORDER_FIELDS)))
-    with pytest.raises((PySparkException, Py4JJavaError), match="shuffled.csv"):
-        read_all(zone, ORDERS)
+    assert only(read_all(zone, ORDERS), ORDER_FIELDS) == [order(1)]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_review_text_may_span_lines(zone, line_end):
-    text = f' one,{line_end}"two" back\\'
-    quoted = text.replace('"', '""')
-    lines = [",".join(REVIEWS.fields), f'1,2,"{quoted}", Yes ', ""]
-    drop_file(zone, REVIEWS, "reviews.csv", line_end.join(lines))
-    (review,) = read_all(zone, REVIEWS)
-    assert (review["review_text"].splitlines(), review["liked"]) == (text.splitlines(), " Yes ")
+def test_an_unusable_file_gives_one_row_with_the_reason(zone):
+    for name, content in enumerate(["", "\n\r\n", "Order_ID\n" + "1\n" * 2000, "order_id\n"]):
+        drop_file(zone, ORDERS, f"{name}.csv", content)
+    rows = only(read_all(zone, ORDERS), ["source_file", "line_no", "_fault", "_corrupt_record"])
+    assert [list(row.values()) for row in rows] == [
+        ["orders/0.csv", 0, "empty_file", None],
+        ["orders/1.csv", 0, "empty_file", None],
+        ["orders/2.csv", 0, "no_key_column", "Order_ID"],
+    ]
 
 
 def test_restaurants_come_as_json_arrays(zone):
@@ -123,6 +151,22 @@ def test_daily_files_hold_one_day_each_and_are_replaced_as_a_whole(spark, tmp_pa
     assert Path(second_day).read_text().split() == as_csv([order(2, 2)], ORDER_FIELDS).split()
 
 
+def test_a_reader_completes_a_swap_that_stopped_halfway(spark, tmp_path, monkeypatch):
+    folder, move = str(tmp_path / "day=1"), folders.move
+
+    def move_then_crash(*arguments):
+        move(*arguments)
+        raise ConnectionError
+
+    exports.write_csv(spark.range(1), folder)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(folders, "move", move_then_crash)
+        exports.write_csv(spark.range(2), folder)
+    assert exports.read_csv(spark, folder, {"id": "bigint"}).count() == 2
+    (replaced,) = exports.leftovers(spark, str(tmp_path))
+    assert "_replaced" in replaced
+
+
 @pytest.mark.parametrize(
     "write, read", [(exports.write_csv, exports.read_csv), (exports.write_json, exports.read_json)]
 )

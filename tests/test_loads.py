@@ -2,13 +2,16 @@
 
 import json
 import os
+import shutil
+from datetime import datetime
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support import as_csv, assert_same_rows, drop_file, order, rows_of
 from tiffin.plans import dashboard, gold, loads, uploads
-from tiffin.reports.audit import fact_against_bronze
+from tiffin.plans.withdrawal import withdraw_files
+from tiffin.reports.audit import fact_against_bronze, layer_row_counts
 from tiffin.schemas import ORDER_FIELDS, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS
 from tiffin.sources.uploads import read_folder
 from tiffin.sources.warehouse import Draft, Warehouse
@@ -48,7 +51,7 @@ def test_increments_end_like_a_full_load_and_rewrite_only_changed_days(
 
     assert (written["silver_orders"]["inserted"], written["silver_orders"]["updated"]) == (1, 1)
     rewritten = warehouse.current().rewritten_since(before, gold.FACT_ORDERS)
-    assert not {20240306, 20240307} & set(rewritten)
+    assert rewritten == {20240301, 20240302, 20240303, 20240309, -20240318}
     assert 1 not in orders_by_day(warehouse)
 
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
@@ -63,10 +66,13 @@ def test_a_full_load_replaces_everything_and_leaves_no_file_new(zone, warehouse)
     drop_file(zone, ORDERS, "header only.csv", [])
     assert loads.full_load(zone, warehouse) == loads.full_load(zone, warehouse)
 
-    assert warehouse.table(ORDERS.bronze).count() == 3
+    assert warehouse.table(ORDERS.bronze).count() == 2
     assert orders_by_day(warehouse) == {1: 1}
-    reasons = sorted(row.reason for row in warehouse.table(ORDERS.rejected).collect())
-    assert reasons == ["malformed_record", "null_key"]
+    assert [row.reason for row in warehouse.table(ORDERS.rejected).collect()] == ["null_key"]
+    quarantined = warehouse.table(ORDERS.quarantine).select("line_no", "reason", "raw_record")
+    assert quarantined.collect() == [(3, "too_few_fields", "2,abc")]
+    null_rates = warehouse.table(loads.NULL_RATES).select("column_name", "null_rate")
+    assert dict(null_rates.collect()) == dict.fromkeys(ORDER_FIELDS, 0) | {"order_id": 0.5}
 
     drop_file(zone, ORDERS, "1.csv", [order(7)], hour=9)
     number = warehouse.current().number
@@ -106,7 +112,8 @@ def test_a_run_can_crash_after_any_write(zone, warehouse, monkeypatch):
     assert counts == [2, 4, 1]
 
 
-def test_a_new_cuisine_restates_the_fact_but_not_the_summary(zone, warehouse):
+def test_a_new_cuisine_shows_in_the_fact_without_writing_to_it(spark, zone, warehouse):
+    warehouse = Warehouse(spark, warehouse.root, namespace="cuisines")
     drop_file(zone, ORDERS, "1.csv", [order(1, day=1), order(2, day=2, restaurant_id=2)])
     drop_file(zone, REVIEWS, "1.csv", [review(1, 2, "yes")])
     drop_file(zone, RESTAURANTS, "1.json", catalogue(Soup=1, Pie=2))
@@ -114,9 +121,76 @@ def test_a_new_cuisine_restates_the_fact_but_not_the_summary(zone, warehouse):
     drop_file(zone, RESTAURANTS, "2.json", catalogue(Soup=1, Tart=2), hour=1)
 
     written = loads.increment(zone, warehouse)
-    assert written[gold.FACT_ORDERS] == {"rows": 1} and gold.DAILY_SUMMARY not in written
-    fact = warehouse.table(gold.FACT_ORDERS).select("order_id", "cuisine", "liked")
-    assert sorted(fact.collect()) == [(1, "Soup", None), (2, "Tart", 1)]
+    assert gold.FACT_ORDERS not in written and gold.DAILY_SUMMARY not in written
+    for fact in warehouse.table(gold.FACT_ORDERS), spark.table(f"cuisines.{gold.FACT_ORDERS}"):
+        shown = fact.select("order_id", "cuisine", "liked")
+        assert sorted(shown.collect()) == [(1, "Soup", None), (2, "Tart", 1)]
+
+
+def test_rows_that_change_nothing_rewrite_no_day_of_the_fact(zone, warehouse):
+    drop_file(zone, ORDERS, "1.csv", [order(n, day=n) for n in (1, 2, 3, 4)], hour=5)
+    drop_file(zone, REVIEWS, "1.csv", [review(1, 3, "yes"), review(2, 4, "no")], hour=5)
+    loads.increment(zone, warehouse)
+
+    drop_file(zone, ORDERS, "sent again.csv", [order(1, day=1)], hour=6)
+    drop_file(zone, ORDERS, "older.csv", [order(2, day=9)], hour=4)
+    drop_file(zone, REVIEWS, "sent again.csv", [review(1, 3, "TRUE")], hour=6)
+    drop_file(zone, REVIEWS, "older.csv", [review(2, 1, "yes")], hour=4)
+    written = loads.increment(zone, warehouse)
+    assert ORDERS.silver in written and not written.keys() & GOLD
+
+
+def test_an_undated_correction_rewrites_only_the_weeks_involved(zone, warehouse):
+    for month in range(1, 7):
+        landed = datetime(2023, month, 15, 12).timestamp()
+        os.utime(drop_file(zone, ORDERS, f"{month}.csv", [order(month, None)]), (landed, landed))
+    loads.increment(zone, warehouse, [ORDERS])
+    before = warehouse.current()
+    drop_file(zone, ORDERS, "correction.csv", [order(2, None, weather="Fog")])
+    written = loads.increment(zone, warehouse, [ORDERS])
+
+    for table in ORDERS.silver, gold.FACT_ORDERS:
+        assert warehouse.current().rewritten_since(before, table) == {-20230213, -20240318}
+        assert written[table]["rows"] == 1
+    assert orders_by_day(warehouse) == {None: 6}
+
+
+def test_catching_up_after_increments_normalises_the_whole_table(zone, warehouse):
+    drop_file(zone, ORDERS, "1.csv", [order(1, distance_km=0.0), order(2, distance_km=3.0)])
+    loads.full_load(zone, warehouse)
+    drop_file(zone, ORDERS, "2.csv", [order(3, distance_km=50.0)])
+    loads.increment(zone, warehouse, [ORDERS])
+
+    assert loads.catch_up(zone, warehouse, [])[ORDERS.silver]["updated"] == 3
+    norms = warehouse.table(ORDERS.silver).select("order_id", "distance_km_norm")
+    assert dict(norms.collect()) == {1: 0, 2: 0.06, 3: 1}
+    assert loads.catch_up(zone, warehouse, []) == {}
+
+
+def test_withdrawn_orders_revert_or_vanish_in_every_layer(spark, zone, warehouse):
+    drop_file(zone, ORDERS, "good.csv", [order(1, day=1), order(4, day=4)])
+    loads.increment(zone, warehouse, [ORDERS])
+    drop_file(zone, ORDERS, "bad.csv", [order(1, day=2), order(2, day=3), order(None)], hour=1)
+    drop_file(zone, ORDERS, "other.csv", [order(3, day=2)], hour=1)
+    loads.increment(zone, warehouse, [ORDERS])
+    before = warehouse.current()
+
+    files = spark.createDataFrame([("orders/bad.csv",), ("unknown.csv",)], "file_path string")
+    assert withdraw_files(warehouse, files)[ORDERS.bronze] == {"rows": 1}
+    assert orders_by_day(warehouse) == {1: 1, 2: 1, 4: 1}
+    assert 20240304 not in warehouse.current().rewritten_since(before, gold.FACT_ORDERS)
+    tables = ORDERS.bronze, ORDERS.silver, gold.DIM_DATE, ORDERS.rejected
+    assert [warehouse.table(table).count() for table in tables] == [3, 3, 3, 0]
+    assert withdraw_files(warehouse, files) == {} == loads.increment(zone, warehouse, [ORDERS])
+
+
+def test_the_layer_counts_show_a_lost_partition(zone, warehouse):
+    drop_file(zone, ORDERS, "1.csv", [order(1, day=1), order(2, day=2), order(3, day=2)])
+    loads.full_load(zone, warehouse)
+    (day,) = Path(warehouse.root.removeprefix("file:"), gold.FACT_ORDERS).rglob("*=20240302")
+    shutil.rmtree(day)
+    counts = dict(layer_row_counts(warehouse.current()).drop("layer").collect())
+    assert (counts[ORDERS.silver], counts[gold.FACT_ORDERS]) == (3, 1)
 
 
 def test_repair_rewrites_only_the_days_with_stale_flags(zone, warehouse):
@@ -194,15 +268,23 @@ def test_stream_and_scheduled_job_take_over_from_each_other(zone, warehouse):
     assert loads.increment(zone, warehouse, [ORDERS]) == {} == dashboard.refresh_if_stale(warehouse)
 
 
-def test_a_stream_stopped_by_a_wrong_header_goes_on_once_the_file_is_taken_out(zone, warehouse):
-    drop_file(zone, ORDERS, "good.csv", [order(1)])
-    wrong = drop_file(zone, ORDERS, "wrong.csv", as_csv([order(2)], reversed(ORDER_FIELDS)))
-    with pytest.raises(StreamingQueryException, match="wrong.csv"):
-        file_arrival.ingest_orders(zone, warehouse).awaitTermination()
-
-    wrong.unlink()
-    file_arrival.ingest_orders(zone, warehouse).awaitTermination()
-    assert [row.order_id for row in warehouse.table(ORDERS.bronze).collect()] == [1]
+def test_no_odd_file_stops_the_stream(zone, warehouse):
+    drop_file(zone, ORDERS, "good.csv", [order(1, weather='Rain,\r\n"heavy"')])
+    drop_file(zone, ORDERS, "by hand.csv", " tip , order_id,weather\n2 €,2,Fog\n,x,Fog\n")
+    drop_file(zone, ORDERS, "menu.csv", "dish,price\nPie,4\n")
+    drop_file(zone, ORDERS, "empty.csv", "")
+    drop_file(zone, ORDERS, "header only.csv", [])
+    file_arrival.load_orders(zone, warehouse).awaitTermination()
+
+    stored = warehouse.table(ORDERS.silver).select("order_id", "weather", "extra_columns")
+    assert sorted(stored.collect()) == [(1, 'Rain,\r\n"heavy"', None), (2, "Fog", {"tip": "2 €"})]
+    assert "extra_columns" not in warehouse.table(gold.FACT_ORDERS).columns
+    assert dict(warehouse.table(ORDERS.quarantine).select("source_file", "reason").collect()) == {
+        "orders/by hand.csv": "bad_number",
+        "orders/menu.csv": "no_key_column",
+        "orders/empty.csv": "empty_file",
+    }
+    assert warehouse.table(ORDERS.ledger).count() == 5
 
 
 def test_no_file_is_too_old_for_the_stream(zone, warehouse):

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, is_near_rank, rows_of
+from tiffin.execution import pinned
 from tiffin.operators import merging
 from tiffin.operators.joins import Lookup, fits_broadcast, salted_join
 from tiffin.operators.key_ranges import in_ranges_of
 from tiffin.operators.numbering import draw_sample, number_copies, number_rows
 from tiffin.operators.outliers import Fences, exact_fences, summarised_fences
-from tiffin.operators.quantiles import RankedValues, Span, summarise
+from tiffin.operators.quantiles import RankedValues, Span, fold_summaries, summarise
 from tiffin.operators.scaling import normalise
 from tiffin.operators.versions import latest
 
@@ -179,3 +180,15 @@ def test_normalising_constant_and_empty_measures(spark):
     frame = spark.createDataFrame(rows, "a double, b double, c double")
     scaled = normalise(frame, frame.columns).drop(*frame.columns)
     assert scaled.collect() == [(share, 0.0, 0.0) for share in (0.0, 0.25, 1.0, None)]
+
+
+def test_folded_summaries_are_few_and_keep_the_quartiles(spark):
+    def summary(start: int, end: int):
+        return summarise(spark.range(start, end, numPartitions=1).selectExpr("double(id) x"), ["x"])
+
+    summaries = summary(0, 0).union(summary(0, 4000))
+    for start in range(4000, 10_000, 2000):
+        added = summary(start, start + 1000).union(summary(start + 1000, start + 2000))
+        summaries = pinned(fold_summaries(summaries.union(added)))
+    q1, q3 = summarised_fences(summaries, ["x"])["x"]
+    assert summaries.count() == 3 and abs(q1 - 2500) < 30 and abs(q3 - 7500) < 30

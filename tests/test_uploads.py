@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, only, parse_time, table_rows, without
+from tests.support import assert_same_rows, latest_rows, only, parse_time, table_rows, without
 from tiffin import queries
 from tiffin.functions import csv_text
 from tiffin.queries.common import AS_OF
@@ -298,3 +298,46 @@ def test_downloads_reach_the_daily_summary(run, filled_tables):
     summary = run("uploads_to_gold", filled_tables)
     assert_same_rows(without(summary, "pct_liked"), daily_means(survivors.values()))
     assert all(0 <= (day["pct_liked"] or 0) <= 100 for day in summary)
+
+
+def test_a_mixed_folder_accounts_for_every_file(run, tables):
+    good, bad = table_rows(tables, "landing_orders"), Counter()
+    statuses, counting = {row["source_file"]: "loaded" for row in good}, set()
+    for upload in sorted(table_rows(tables, "order_uploads"), key=lambda row: row["landed_at"]):
+        is_usable = "order_id" in stripped(parse(upload["content"])[0])
+        if upload["file_path"] not in statuses:
+            statuses[upload["file_path"]] = "loaded" if is_usable else "unusable"
+            counting |= {(upload["file_path"], upload["landed_at"])} if is_usable else set()
+    for record in order_records(tables):
+        if (record["file_path"], record["landed_at"]) not in counting:
+            continue
+        if record["reason"]:
+            bad[record["file_path"]] += 1
+        else:
+            origin = {"source_file": record["file_path"], "line_no": record["record_no"]}
+            good.append(record | origin)
+
+    stored = Counter(row["source_file"] for row in good)
+    current = Counter(row["source_file"] for row in latest_rows(good, "order_id"))
+    assert sorted(tuple(row.values()) for row in run("mixed_folder_load", tables)) == sorted(
+        (path, status, bad[path], stored[path], current[path]) for path, status in statuses.items()
+    )
+
+
+def test_extra_columns_of_the_surviving_records_reach_silver(run, tables):
+    deliveries = [
+        by_name(header, record)
+        for header, records in files_of(tables, DELIVERY_SOURCE).values()
+        for record in records
+        if len(record) == len(header)
+    ]
+    in_order = sorted(enumerate(deliveries), key=lambda pair: pair[0] % 21)
+    survivors = {typed(texts["Order_ID"], "bigint"): (at % 21, texts) for at, texts in in_order}
+    expected = [
+        (order_id, AS_OF + timedelta(day - 21), name, text)
+        for order_id, (day, texts) in survivors.items()
+        for name, text in texts.items()
+        if order_id is not None and name and text and name not in DELIVERY_SOURCE.columns
+    ]
+    found = [tuple(row.values()) for row in run("extra_columns_to_silver", tables)]
+    assert sorted(found) == sorted(expected)

@@ -73,12 +73,23 @@ def test_gathering_bounds_the_folders_and_keeps_each_rows_run(spark, warehouse,
     monkeypatch.setattr("tiffin.sources.warehouse.MOST_SMALL_WRITES", 2)
     for value in "abcd":
         with warehouse.next_release(new_run=True) as draft:
-            draft.gather("t")
             draft.append("t", daily(spark, (1, value)))
     assert len(draft.tables["t"]["folders"]) == 2
     assert [row.run_no for row in sorted(warehouse.table("t").collect())] == [1, 2, 3, 4]
 
 
+def test_a_release_stays_small_and_a_large_folder_stays_put(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tiffin.sources.warehouse.MOST_SMALL_WRITES", 4)
+    listed = []
+    for rows in [10_000] + [1] * 11:
+        with warehouse.next_release(new_run=True) as draft:
+            draft.append("t", spark.range(0, rows, numPartitions=1))
+        listed.append(draft.tables["t"]["folders"])
+    assert max(map(len, listed)) == 4 and listed[0][0] in listed[-1]
+    assert Warehouse(spark, warehouse.root).current().number == 12
+    assert sorted(row.run_no for row in draft.appended_since("t", 8).collect()) == [*range(8, 13)]
+
+
 def test_a_block_that_writes_nothing_publishes_nothing(warehouse):
     with warehouse.next_release(new_run=True):
         pass

@@ -8,13 +8,15 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import dashboard, loads, preparation, silver, uploads
+from tiffin.execution import literal_rows
+from tiffin.plans import dashboard, loads, preparation, silver, uploads, withdrawal
 from tiffin.plans.linking import DEFAULT_SEED
 from tiffin.queries import available
 from tiffin.reports import quality, releases
-from tiffin.reports.audit import fact_against_bronze
+from tiffin.reports.audit import fact_against_bronze, layer_row_counts
 from tiffin.reports.uploads import header_profile
-from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
+from tiffin.schemas import FEEDS, ORDERS, RESTAURANTS, REVIEWS
+from tiffin.sources import exports
 from tiffin.session import build_session
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.uploads import read_folder
@@ -29,7 +31,7 @@ _ARGUMENTS = {
     "--output": {"required": True, "help": "warehouse folder for this stream alone"},
     "--tables": {"required": True, "help": "folder of recorded Parquet tables"},
     "--namespace": {"help": "also keep the tables as views in this catalog namespace"},
-    "--multiline-orders": {"action": "store_true", "help": "order fields may hold line breaks"},
+    "--files": {"nargs": "+", "required": True, "help": "paths as in the column source_file"},
     "--dashboard": {"action": "store_true", "help": "refresh the dashboard afterwards"},
     "--as-of": {"type": date.fromisoformat, "help": "the day after the last order; default today"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws"},
@@ -40,7 +42,6 @@ _ARGUMENTS = {
     "--rows": {"type": int, "default": 30, "help": "rows to print"},
     "name": {},
 }
-_ZONE = ("--landing", "--multiline-orders")
 _TARGET = ("--warehouse", "--namespace", "--dashboard")
 _SOURCES = ("--sources", "--as-of", "--seed")
 
@@ -82,6 +83,13 @@ def repair_flags(spark: SparkSession, args: Namespace) -> Written:
     return loads.repair_flags(_warehouse(spark, args))
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> Written:
+    """Take order files back out; their orders revert to other rows or vanish."""
+    paths = ({"file_path": path} for path in args.files)
+    files = literal_rows(spark, paths, {"file_path": "string"})
+    return withdrawal.withdraw_files(_warehouse(spark, args), files)
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load order files as a stream, and with each batch any new reviews and restaurants."""
     file_arrival.load_orders(
@@ -149,6 +157,11 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return days.orderBy("differing_orders", "stale_flag_orders", "date_key", ascending=False)
 
 
+def count_layers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows that each bronze, silver and gold table holds in storage."""
+    return layer_row_counts(Warehouse(spark, args.warehouse).current())
+
+
 def register_views(spark: SparkSession, args: Namespace) -> None:
     """Show all tables as views in the catalog namespace of that name."""
     Warehouse(spark, args.warehouse, args.name).register_views()
@@ -160,6 +173,13 @@ def unused_folders(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def unused_exports(spark: SparkSession, args: Namespace) -> None:
+    """List the replaced and failed exports of the landing zone, which may be deleted."""
+    for feed in FEEDS:
+        for folder in exports.leftovers(spark, _zone(spark, args).bundle_folder(feed)):
+            print(folder)
+
+
 def queries(spark: SparkSession, args: Namespace) -> None:
     """List the ready-made queries and what each returns."""
     for name, function in available().items():
@@ -177,14 +197,15 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 _COMMANDS = {
     inspect_sources: ("--sources", "--rows"),
     prepare: (*_SOURCES, "--landing"),
-    full_load: (*_ZONE, *_TARGET),
-    prepare_and_load: (*_SOURCES, *_ZONE, *_TARGET),
-    increment: (*_ZONE, *_TARGET),
-    catch_up: (*_ZONE, *_TARGET),
+    full_load: ("--landing", *_TARGET),
+    prepare_and_load: (*_SOURCES, "--landing", *_TARGET),
+    increment: ("--landing", *_TARGET),
+    catch_up: ("--landing", *_TARGET),
     repair_flags: _TARGET,
-    watch: (*_ZONE, *_TARGET, "--every", "--files-per-batch"),
-    monitor_quality: (*_ZONE, "--output", "--every"),
-    alert_on_outliers: (*_ZONE, "--warehouse", "--output", "--every"),
+    withdraw: ("--files", *_TARGET),
+    watch: ("--landing", *_TARGET, "--every", "--files-per-batch"),
+    monitor_quality: ("--landing", "--output", "--every"),
+    alert_on_outliers: ("--landing", "--warehouse", "--output", "--every"),
     load_uploads: ("--uploads", *_TARGET),
     load_catalogues: ("--uploads", *_TARGET),
     refresh_dashboard: ("--warehouse", "--namespace", "--seed"),
@@ -192,8 +213,10 @@ _COMMANDS = {
     file_status: ("--landing", "--warehouse", "--rows"),
     history: ("--warehouse", "--rows"),
     audit: ("--warehouse", "--rows"),
+    count_layers: ("--warehouse",),
     register_views: ("name", "--warehouse"),
     unused_folders: ("--warehouse", "--keep-from-run"),
+    unused_exports: ("--landing",),
     queries: (),
     query: ("name", "--tables", "--rows"),
 }
@@ -236,7 +259,7 @@ def _print_written(written: Written) -> None:
 
 
 def _zone(spark: SparkSession, args: Namespace) -> LandingZone:
-    return LandingZone(spark, args.landing, args.multiline_orders)
+    return LandingZone(spark, args.landing)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -67,6 +67,19 @@ def pinned(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folders.unglobbed(folder))
 
 
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, empty ones too, spelled as in ``_metadata``."""
+    spark, fields = scan.sparkSession, {"path": "string"}
+    paths = [{"path": path.replace(":///", ":/", 1)} for path in scan.inputFiles()]
+    return literal_rows(spark, paths, fields) if paths else no_rows(spark, fields)
+
+
+def smallest_split_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark never splits a file among tasks."""
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], fields: Fields) -> DataFrame:
     """A few rows of statistics as a DataFrame, built without starting a Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{ddl(fields)}>>")

@@ -71,6 +71,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
+    """Change a file's time of modification."""
+    storage, location = _open(spark, path)
+    storage.setTimes(location, epoch_millis, -1)
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    storage, location = _open(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     storage, location = _open(spark, path)

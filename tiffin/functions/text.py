@@ -1,5 +1,7 @@
 """Cleaning and interpreting typed text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,10 +39,13 @@ def verdict(typed: Column) -> Column:
 
 
 def typed_value(text: Column, data_type: str) -> Column:
-    """A field's text as a value of the type; null if it is empty or no number of that type.
+    """A field's text as a value of the type; null if empty or no finite number of that type.
 
     Stricter than a cast, which would also take ``7d``, ``NaN`` or ``0x1p3`` for a double.
     """
     if data_type == "string":
         return F.when(text != "", text)
-    return F.when(text.rlike(_NUMBER_LAYOUTS[data_type]), text.try_cast(data_type))
+    number, fits = text.try_cast(data_type), text.rlike(_NUMBER_LAYOUTS[data_type])
+    if data_type == "double":
+        fits &= F.abs(number) < math.inf
+    return F.when(fits, number)

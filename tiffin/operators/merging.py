@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tiffin.operators.joins import Lookup
 from tiffin.schemas import ARRIVAL_ORDER
 
-_OFFER_WINS = "_offer_wins"
+OFFER_WINS = "_offer_wins"
+
 _TOTAL = "_total_"
 
 
@@ -34,9 +35,9 @@ def decide(
     *,
     keep_newer: bool = True,
     add_up: Sequence[str] = (),
-    stored_columns: Sequence[str] = (),
+    details: Sequence[Column] = (),
 ) -> DataFrame:
-    """One decision for each key on both sides, beside the wanted ``stored_columns``.
+    """One decision for each key on both sides, beside ``details`` of its rows ``old`` and ``new``.
 
     An offer replaces its stored row whole. With ``keep_newer`` one that arrived no later than
     the stored row is refused, which makes the sequence of batches irrelevant. ``add_up`` names
@@ -50,8 +51,8 @@ def decide(
         .join(offers.alias("new"), key)
         .select(
             key,
-            *(f"old.{column}" for column in stored_columns),
-            wins.alias(_OFFER_WINS),
+            *details,
+            wins.alias(OFFER_WINS),
             *(total.alias(_TOTAL + counter) for counter, total in totals.items()),
         )
     )
@@ -59,13 +60,13 @@ def decide(
 
 def kept_rows(stored: DataFrame, decisions: Lookup) -> DataFrame:
     """The stored rows that no offer replaces."""
-    return _decided(stored, decisions).where(f"{_OFFER_WINS} IS NOT TRUE").select(stored.columns)
+    return _decided(stored, decisions).where(f"{OFFER_WINS} IS NOT TRUE").select(stored.columns)
 
 
 def accepted_offers(inserts: DataFrame, decisions: Lookup) -> DataFrame:
     """Those rows of :func:`as_inserts` that have a new key or replace a stored row."""
-    action = F.when(F.col(_OFFER_WINS), "updated").otherwise("inserted")
-    accepted = _decided(inserts, decisions).where(f"{_OFFER_WINS} IS NOT FALSE")
+    action = F.when(F.col(OFFER_WINS), "updated").otherwise("inserted")
+    accepted = _decided(inserts, decisions).where(f"{OFFER_WINS} IS NOT FALSE")
     return accepted.withColumn("upsert_action", action).select(inserts.columns)
 
 

@@ -20,6 +20,9 @@ SKETCH_ACCURACY = 1000
 # Adds a rank error of 0.0025. With this many points, two of them are the quartiles themselves.
 _SUMMARY_POINTS = 202
 
+# Each fold adds a rank error of 0.000125.
+_FOLDED_POINTS = 4002
+
 
 def histogram(rows: DataFrame, measures: Iterable[str], *keep: str) -> DataFrame:
     """The ``frequency`` of each ``value`` of each measure, counted before the shuffle."""
@@ -112,7 +115,7 @@ def estimate(rows: DataFrame, measures: Iterable[str], shares: Iterable[float])
 
     One pass serves all the measures. One without values has its row too, with null points.
     """
-    wanted = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
+    wanted = _doubles(shares)
 
     def figures(measure: str) -> Column:
         number = F.nanvl(measure, F.lit(None))
@@ -133,8 +136,36 @@ def summarise(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
     return estimate(rows, measures, ((i + 0.5) / _SUMMARY_POINTS for i in range(_SUMMARY_POINTS)))
 
 
+def fold_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge the summaries of a measure whose counts lie between the same two powers of two.
+
+    A value takes part in a merge once per doubling of its summary's count, so both the number of
+    summaries and the error grow only with the logarithm. Further columns keep their greatest value.
+    """
+    keys = ["column_name", "magnitude"]
+    ranked = summaries.withColumn("magnitude", F.floor(F.log2("value_count")))
+    others = (name for name in summaries.columns if name not in ("column_name", "value_count"))
+    groups = ranked.groupBy(keys).agg(
+        F.sum("value_count").alias("value_count"),
+        F.count("*").alias("members"),
+        *(F.max(name).alias(name) for name in others),
+    )
+    shares = _doubles((i + 0.5) / _FOLDED_POINTS for i in range(_FOLDED_POINTS))
+    folded = _weighted_quantiles(ranked, keys, shares).toDF(*keys, "folded")
+    points = F.when(F.col("members") > 1, F.col("folded")).otherwise(F.col("points"))
+    return groups.join(folded, keys).withColumn("points", points).select(summaries.columns)
+
+
 def summarised_quartiles(summaries: DataFrame) -> dict[str, list[float]]:
     """Quartiles of all the values behind the summaries; more of them add no error."""
-    points = summaries.select("column_name", "value_count", F.explode("points").alias("value"))
-    quartiles = F.percentile("value", list(QUARTILES), F.col("value_count"))
-    return dict(points.groupBy("column_name").agg(quartiles).collect())
+    return dict(_weighted_quantiles(summaries, ["column_name"], _doubles(QUARTILES)).collect())
+
+
+def _weighted_quantiles(summaries: DataFrame, keys: list[str], shares: Column) -> DataFrame:
+    weight = F.floor(F.col("value_count") * _FOLDED_POINTS * _SUMMARY_POINTS / F.size("points"))
+    points = summaries.select(*keys, weight.alias("weight"), F.explode("points").alias("value"))
+    return points.groupBy(keys).agg(F.percentile("value", shares, F.col("weight")))
+
+
+def _doubles(values: Iterable[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{value}D' for value in values)})")

@@ -1,34 +1,49 @@
-"""Bronze: every landed row as it came, with its lineage, and a ledger of the files read."""
+"""Bronze: every readable row as it came, with its lineage, and a ledger of the files read."""
 
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiffin.execution import cached, concurrently, no_rows
 from tiffin.functions.times import utc_time
-from tiffin.schemas import CORRUPT_RECORD, FEEDS, LINEAGE, SOURCE_FILE, Feed
+from tiffin.schemas import CORRUPT_RECORD, EXTRAS, FAULT, FEEDS, LINEAGE, SOURCE_FILE, Feed
 from tiffin.sources.landing import Zone
 from tiffin.sources.warehouse import Draft, Release
 
-_PENDING_RUNS = "runs_missing_from_silver"
+_FIRST_PENDING_RUNS = "first_run_missing_from_silver"
 
 
 def rebuild(draft: Draft, zone: Zone, feeds: Collection[Feed] = FEEDS) -> None:
-    """Replace the feeds' bronze tables and ledgers with all the files of the zone."""
+    """Replace the feeds' bronze tables, quarantines and ledgers with all the files of the zone."""
     for feed in feeds:
         forget(draft, feed)
     ingest_new_files(draft, zone, feeds)
 
 
 def ingest_new_files(draft: Draft, zone: Zone, feeds: Collection[Feed] = FEEDS) -> None:
-    """Append the files that the ledger lacks, and record them.
+    """Append the files that the ledger lacks, quarantine what is broken, and record them all.
 
     Rows and ledger are published together, so no file is lost or read twice. A file is known by
     its path alone. If none is new nothing is written, except to create missing tables.
     """
-    concurrently(draft.spark, *(partial(_ingest_feed, draft, zone, feed) for feed in feeds))
+
+    def ingest_feed(feed: Feed) -> None:
+        ingest_files(draft, zone, feed, zone.listing(feed))
+
+    concurrently(draft.spark, *(partial(ingest_feed, feed) for feed in feeds))
+
+
+def ingest_files(draft: Draft, zone: Zone, feed: Feed, listed: DataFrame) -> None:
+    """:func:`ingest_new_files` for some rows of one feed's listing."""
+    with cached(unrecorded(draft, feed, listed)) as files:
+        if not draft.has(feed.bronze) or not files.isEmpty():
+            concurrently(
+                draft.spark,
+                partial(_read_files, draft, zone, feed, files),
+                partial(record, draft, feed, files),
+            )
 
 
 def unrecorded(release: Release, feed: Feed, files: DataFrame) -> DataFrame:
@@ -40,31 +55,30 @@ def unrecorded(release: Release, feed: Feed, files: DataFrame) -> DataFrame:
 
 def record(draft: Draft, feed: Feed, files: DataFrame) -> None:
     """Add files to the ledger, whether or not they held any rows."""
-    draft.gather(feed.ledger)
     draft.append(feed.ledger, files.select("file_path", utc_time(F.now()).alias("processed_at")))
 
 
 def append(draft: Draft, feed: Feed, rows: DataFrame) -> None:
     """Store rows with the time of ingestion and the file read, and queue them for silver."""
-    if SOURCE_FILE not in rows.columns:
-        rows = rows.withColumn(SOURCE_FILE, F.col("source_file"))
-    if CORRUPT_RECORD not in rows.columns:
-        rows = rows.withColumn(CORRUPT_RECORD, F.lit(None).cast("string"))
-    ingestion = [SOURCE_FILE, CORRUPT_RECORD, utc_time(F.now()).alias("_ingested_at")]
-    draft.append(feed.bronze, rows.select(*feed.fields, *LINEAGE, *ingestion))
+    defaults = {name: F.lit(None).cast(kind) for name, kind in EXTRAS.items()}
+    defaults[SOURCE_FILE] = F.col("source_file")
+    optional = (name if name in rows.columns else defaults[name].alias(name) for name in defaults)
+    ingested_at = utc_time(F.now()).alias("_ingested_at")
+    draft.append(feed.bronze, rows.select(*feed.fields, *LINEAGE, *optional, ingested_at))
     if draft.written[feed.bronze]["rows"] or not draft.has(feed.silver):
-        draft.notes.setdefault(_PENDING_RUNS, {}).setdefault(feed.name, []).append(draft.run_no)
+        draft.notes.setdefault(_FIRST_PENDING_RUNS, {}).setdefault(feed.name, draft.run_no)
 
 
 def forget(draft: Draft, feed: Feed) -> None:
-    """Start the feed's bronze table and ledger anew, so that the next append replaces them."""
-    draft.forget(feed.bronze, feed.ledger)
+    """Start the feed's bronze tables anew, so that the next append replaces them."""
+    draft.forget(feed.bronze, feed.ledger, feed.quarantine)
 
 
 def take_pending(draft: Draft) -> dict[Feed, DataFrame]:
     """The queued rows of each feed. They leave the queue only if the draft is published."""
-    runs = draft.notes.pop(_PENDING_RUNS, {})
-    return {feed: draft.table(feed.bronze, runs[feed.name]) for feed in FEEDS if feed.name in runs}
+    first_runs = draft.notes.pop(_FIRST_PENDING_RUNS, {})
+    pending = (feed for feed in FEEDS if feed.name in first_runs)
+    return {feed: draft.appended_since(feed.bronze, first_runs[feed.name]) for feed in pending}
 
 
 def stored_rows(release: Release, feed: Feed) -> DataFrame:
@@ -74,11 +88,16 @@ def stored_rows(release: Release, feed: Feed) -> DataFrame:
     return no_rows(release.spark, feed.fields | LINEAGE)
 
 
-def _ingest_feed(draft: Draft, zone: Zone, feed: Feed) -> None:
-    with cached(unrecorded(draft, feed, zone.listing(feed))) as files:
-        if not draft.has(feed.bronze) or files.count():
-            concurrently(
-                draft.spark,
-                lambda: append(draft, feed, zone.read(feed, files)),
-                lambda: record(draft, feed, files),
-            )
+def _read_files(draft: Draft, zone: Zone, feed: Feed, files: DataFrame) -> None:
+    """Append the good records. Only the files that had others are read again, for those."""
+    rows = zone.read(feed, files)
+    if FAULT not in rows.columns:
+        return append(draft, feed, rows)
+
+    is_faulty, seen = F.isnotnull(FAULT), Observation()
+    faulty_files = F.collect_set(F.when(is_faulty, F.col(SOURCE_FILE))).alias("paths")
+    append(draft, feed, rows.observe(seen, faulty_files).where(~is_faulty))
+    if paths := seen.get["paths"]:
+        faulty = zone.read(feed, files.where(F.col("file_path").isin(paths))).where(is_faulty)
+        named = faulty.withColumnsRenamed({FAULT: "reason", CORRUPT_RECORD: "raw_record"})
+        draft.append(feed.quarantine, named.hint("rebalance"))

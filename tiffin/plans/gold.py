@@ -11,25 +11,17 @@ from tiffin.functions.times import day_name, is_weekend, key_date
 from tiffin.operators.joins import Lookup, salted_join
 from tiffin.plans import silver
 from tiffin.plans.upserts import replace_days
-from tiffin.schemas import (
-    ORDER_FIELDS,
-    ORDERS,
-    OUTLIER_FLAGS,
-    RESTAURANT_FIELDS,
-    RESTAURANTS,
-    REVIEWS,
-    Feed,
-)
-from tiffin.sources.warehouse import Days, Draft, clustered
+from tiffin.schemas import ORDERS, RESTAURANT_FIELDS, RESTAURANTS, REVIEWS, Feed
+from tiffin.sources.views import Shown
+from tiffin.sources.warehouse import UNDATED_WEEK, Days, Draft, clustered
 
 DIM_RESTAURANT = "gold_dim_restaurant"
 DIM_DATE = "gold_dim_date"
 FACT_ORDERS = "gold_fact_orders"
 DAILY_SUMMARY = "gold_daily_summary"
 
-# What the fact takes from an order and from its restaurant.
-_ORDER_COLUMNS = (*ORDER_FIELDS, "date_key", *OUTLIER_FLAGS.values())
-_RESTAURANT_COLUMNS = ("city", "cuisine")
+# The stored fact looks these up when it is read, so a changed restaurant rewrites none of it.
+_RESTAURANT_COLUMNS = ["city", "cuisine"]
 
 
 def dim_restaurant(restaurants: DataFrame) -> DataFrame:
@@ -71,8 +63,9 @@ def with_restaurant(orders: DataFrame, restaurants: Lookup) -> DataFrame:
 
 def fact_orders(orders: DataFrame, reviews: DataFrame, restaurants: DataFrame) -> DataFrame:
     """One row per flagged silver order, with its verdict and its restaurant's city and cuisine."""
-    reviewed = with_verdicts(orders.select(*_ORDER_COLUMNS), reviews)
-    return _as_fact(reviewed, restaurant_lookup(restaurants, *_RESTAURANT_COLUMNS))
+    reviewed = with_verdicts(orders.select(*silver.SHOWN_IN_GOLD), reviews)
+    placed = with_restaurant(reviewed, restaurant_lookup(restaurants, *_RESTAURANT_COLUMNS))
+    return placed.select(*reviewed.columns, *_RESTAURANT_COLUMNS)
 
 
 def fact_orders_per_review(
@@ -109,60 +102,45 @@ def refresh(draft: Draft) -> None:
 
 
 def _apply(draft: Draft, changes: dict[Feed, Days]) -> None:
-    rebuilt = changes.get(ORDERS, set()) | changes.get(REVIEWS, set())
-    restated = changes.get(RESTAURANTS, set()) - rebuilt
+    days = changes.get(ORDERS, set()) | changes.get(REVIEWS, set())
     is_first = ORDERS in changes and not draft.has(FACT_ORDERS)
 
     steps = []
-    if rebuilt or restated or is_first:
-        steps.append(partial(_refresh_days, draft, rebuilt, restated))
+    if days or is_first:
+        steps.append(partial(_refresh_days, draft, days))
     if RESTAURANTS in changes or is_first:
         dimension = dim_restaurant(silver.stored_restaurants(draft))
         steps.append(partial(draft.overwrite, DIM_RESTAURANT, dimension))
     concurrently(draft.spark, *steps)
 
 
-def _refresh_days(draft: Draft, rebuilt: Days, restated: Days) -> None:
-    is_first, days_before = not draft.has(FACT_ORDERS), draft.partitions(FACT_ORDERS)
-    _refresh_fact(draft, rebuilt, restated)
-    days = draft.partitions(FACT_ORDERS)
+def _refresh_days(draft: Draft, days: Days) -> None:
+    is_first, dates_before = not draft.has(FACT_ORDERS), _date_keys(draft.partitions(FACT_ORDERS))
+    _refresh_fact(draft, days)
+    stored, changed = draft.partitions(FACT_ORDERS), _date_keys(days)
 
-    steps = []
-    if rebuilt or is_first:
-        summary = daily_summary(draft.table(FACT_ORDERS, rebuilt))
-        steps.append(partial(replace_days, draft, DAILY_SUMMARY, summary, rebuilt))
-    if days != days_before or is_first:
-        dated = literal_rows(draft.spark, ({"date_key": day} for day in days), {"date_key": "int"})
-        steps.append(lambda: draft.overwrite(DIM_DATE, dim_date(dated)))
+    summarised = (day for day in stored if _date_keys({day}) <= changed)
+    summary = daily_summary(draft.own_columns(FACT_ORDERS, summarised))
+    steps = [partial(replace_days, draft, DAILY_SUMMARY, summary, changed)]
+    if (dates := _date_keys(stored)) != dates_before or is_first:
+        dated = literal_rows(draft.spark, ({"date_key": key} for key in dates), {"date_key": "int"})
+        steps.append(partial(draft.overwrite, DIM_DATE, dim_date(dated)))
     concurrently(draft.spark, *steps)
 
 
-def _refresh_fact(draft: Draft, rebuilt: Days, restated: Days) -> None:
-    """Build some days anew from silver; on the restated ones only look up the restaurants again.
-
-    Both are read day by day. If the two lookups can be broadcast, no order is shuffled at all.
-    """
-    orders = draft.table(ORDERS.silver, rebuilt).select(*_ORDER_COLUMNS)
+def _refresh_fact(draft: Draft, days: Days) -> None:
+    """Build some days anew from silver. If their verdicts can be broadcast, no order moves."""
+    orders = draft.table(ORDERS.silver, days).select(*silver.SHOWN_IN_GOLD, UNDATED_WEEK)
+    reviews = silver.reviews_near(draft, orders, "order_id")
+    liked = Lookup.measured(verdicts(reviews), "order_id", draft.most_rows(REVIEWS.silver))
+    if not liked.is_small:
+        liked = Lookup.measured(liked.rows, "order_id", reviews.count())
+    fact = liked.join(orders) if liked.is_small else clustered(liked.join(orders), "date_key")
+    draft.overwrite_days(FACT_ORDERS, fact, "date_key", days)
+    shown = Shown(table=DIM_RESTAURANT, key="restaurant_id", columns=_RESTAURANT_COLUMNS)
+    draft.show_from(FACT_ORDERS, shown)
 
-    def verdict_lookup() -> Lookup:
-        reviews = silver.reviews_near(draft, orders, "order_id")
-        return Lookup.measured(verdicts(reviews), "order_id", row_count=reviews.count())
 
-    liked, restaurants = concurrently(
-        draft.spark,
-        verdict_lookup,
-        lambda: restaurant_lookup(silver.stored_restaurants(draft), *_RESTAURANT_COLUMNS),
-    )
-    reviewed = liked.join(orders)
-    if restated:
-        unchanged = draft.table(FACT_ORDERS, restated).drop(*_RESTAURANT_COLUMNS)
-        reviewed = reviewed.unionByName(unchanged)
-    fact = _as_fact(reviewed, restaurants)
-    if not (liked.is_small and restaurants.is_small):
-        fact = clustered(fact, "date_key")
-    draft.overwrite_days(FACT_ORDERS, fact, "date_key", rebuilt | restated)
-
-
-def _as_fact(reviewed: DataFrame, restaurants: Lookup) -> DataFrame:
-    placed = with_restaurant(reviewed, restaurants)
-    return placed.select(*_ORDER_COLUMNS, *_RESTAURANT_COLUMNS, "liked")
+def _date_keys(days: Days) -> Days:
+    """The weeks of undated orders all stand for the null date."""
+    return {day if day and day > 0 else None for day in days}

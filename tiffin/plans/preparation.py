@@ -42,6 +42,8 @@ def prepare(
 ) -> DataFrame:
     """Recognise the sources among the files, link them and land them, replacing an earlier run.
 
+    Columns that a source is not known to have land too, as ``extra_columns``.
+
     Nothing lands if a source is missing. Returns the manifest that it writes: per data set the
     files matched, the records accepted and rejected, and what the landed files hold.
     """
@@ -67,6 +69,18 @@ def prepare(
     return manifest.write(entries, f"{zone.root}/manifest")
 
 
+def prepare_orders(
+    files: DataFrame,
+    zone: LandingZone,
+    as_of: date,
+    restaurant_count: int = 0,
+    seed: int = linking.DEFAULT_SEED,
+) -> None:
+    """Land only the deliveries of :func:`prepare`, linked to that many restaurants."""
+    deliveries = _parse(files, downloads.DELIVERY_SOURCE).records
+    _land_orders(zone, deliveries, restaurant_count, as_of, seed)
+
+
 def _parse(files: DataFrame, source: downloads.Source) -> _Parsed:
     records, is_whole = pinned(downloads.source_records(files, source)), F.col("is_whole")
     accepted, rejected = records.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()

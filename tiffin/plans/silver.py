@@ -6,33 +6,38 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.execution import concurrently, no_rows
+from tiffin.execution import concurrently, no_rows, pinned
 from tiffin.functions.text import clean_text, verdict
 from tiffin.functions.times import date_key, parse_time, week_key
-from tiffin.operators.joins import Lookup
 from tiffin.operators.outliers import Fences, flag_outliers, is_flagged, summarised_fences
-from tiffin.operators.quantiles import summarise
+from tiffin.operators.quantiles import fold_summaries, summarise
 from tiffin.operators.scaling import normalise
 from tiffin.operators.versions import latest
-from tiffin.plans.upserts import distinct_days, offering, rows_near, upsert
+from tiffin.plans.upserts import distinct_days, offering, replace_all, revert, rows_near, upsert
 from tiffin.schemas import (
-    CORRUPT_RECORD,
+    ARRIVAL_ORDER,
+    EXTRAS,
     FEEDS,
     LINEAGE,
+    ORDER_FIELDS,
     ORDERS,
     OUTLIER_FLAGS,
     RESTAURANTS,
     REVIEWS,
     Feed,
 )
-from tiffin.sources.warehouse import Days, Draft, Release
+from tiffin.sources.warehouse import UNDATED_WEEK, Days, Draft, Release
 
 MEASURE_SUMMARIES = "order_measure_summaries"
 
 # The categories whose gaps are filled, and with what.
 FILLED_CATEGORIES = {"weather": "Unknown", "traffic_level": "Unknown"}
 
+# What gold takes from an order. One that is sent again with all of these equal changes no day.
+SHOWN_IN_GOLD = (*ORDER_FIELDS, "date_key", *OUTLIER_FLAGS.values())
+
 _STALE_DAYS = "days_missing_from_gold"
+_CLEANED_BY_BATCH = "orders_cleaned_by_batch"
 _FENCES = "fences"
 
 
@@ -106,22 +111,36 @@ def load(
 
     The batch's orders are normalised among themselves and flagged by the fences of all order rows
     so far; other orders stay untouched. With ``reclean_under``, all of bronze is cleaned again
-    instead: normalised as a whole and flagged by those fences.
+    instead: normalised as a whole and flagged by those fences. That also happens without a batch of
+    orders, if any were cleaned on their own since the last such pass.
     """
-    loaders = {
-        ORDERS: _load_orders if reclean_under is None else partial(_reclean_orders, reclean_under),
-        REVIEWS: load_reviews,
-        RESTAURANTS: load_restaurants,
-    }
+    loaders = {ORDERS: _load_orders, REVIEWS: load_reviews, RESTAURANTS: _load_restaurants}
+    steps = {feed: partial(loaders[feed], draft, rows) for feed, rows in batches.items()}
+    if reclean_under is not None and (ORDERS in batches or draft.notes.get(_CLEANED_BY_BATCH)):
+        steps[ORDERS] = partial(_reclean_orders, draft, batches.get(ORDERS), reclean_under)
     results = concurrently(
         draft.spark,
-        *(partial(loaders[feed], draft, rows) for feed, rows in batches.items()),
+        *steps.values(),
         *(partial(set_aside, draft, feed, rows) for feed, rows in batches.items()),
     )
-    for feed, days in zip(batches, results):
+    for feed, days in zip(steps, results):
         _queue_for_gold(draft, feed, days)
 
 
+def revert_orders(draft: Draft, lost: DataFrame) -> None:
+    """Replace stored orders whose row has left bronze by their last row there, or remove them.
+
+    Those that take their place are cleaned like a batch.
+    """
+    lost = pinned(lost.select("order_id", "date_key", UNDATED_WEEK))
+    if not lost.isEmpty():
+        rows = draft.table(ORDERS.bronze).join(lost, "order_id", "left_semi")
+        with offering(draft, ORDERS, _storable_orders(rows)) as orders:
+            successors = flag_outliers(normalise(orders), current_fences(draft))
+            _queue_for_gold(draft, ORDERS, revert(draft, ORDERS, lost, successors))
+        draft.notes[_CLEANED_BY_BATCH] = True
+
+
 def repair_flags(draft: Draft) -> None:
     """Flag all orders by the current fences, rewriting only the days on which a flag changes.
 
@@ -151,9 +170,8 @@ def current_fences(release: Release) -> dict[str, Fences]:
 
 def set_aside(draft: Draft, feed: Feed, rows: DataFrame) -> None:
     """Keep the rows that silver cannot take, with the ``reason``, in the feed's side table."""
-    reason = F.when(_is_malformed(rows), "malformed_record").otherwise("null_key")
-    refused = rows.where(_is_malformed(rows) | F.col(feed.key).isNull())
-    draft.append(feed.rejected, refused.withColumn("reason", reason).hint("rebalance"))
+    refused = rows.where(F.col(feed.key).isNull()).withColumn("reason", F.lit("null_key"))
+    draft.append(feed.rejected, refused.hint("rebalance"))
 
 
 def load_reviews(draft: Draft, rows: DataFrame) -> Days:
@@ -170,15 +188,11 @@ def load_reviews(draft: Draft, rows: DataFrame) -> Days:
     return days
 
 
-def load_restaurants(draft: Draft, rows: DataFrame) -> Days:
-    """Upsert restaurants. Returns the days of earlier orders whose city or cuisine changes."""
+def _load_restaurants(draft: Draft, rows: DataFrame) -> Days:
+    """No day changes, since the fact looks its restaurants up when it is read."""
     with offering(draft, RESTAURANTS, current_restaurants(rows)) as offers:
-        days, _ = concurrently(
-            draft.spark,
-            partial(_restated_days, draft.previous, offers),
-            partial(upsert, draft, RESTAURANTS, _with_landed_week(offers)),
-        )
-    return days
+        upsert(draft, RESTAURANTS, _with_landed_week(offers))
+    return set()
 
 
 def _with_landed_week(offers: DataFrame) -> DataFrame:
@@ -186,51 +200,59 @@ def _with_landed_week(offers: DataFrame) -> DataFrame:
     return offers.withColumn("landed_week", week_key(F.col("landed_at")))
 
 
+def _storable_orders(rows: DataFrame) -> DataFrame:
+    """Undated orders are partitioned by landing week, or one correction would rewrite them all."""
+    week = F.when(F.isnull("date_key"), week_key(F.col("landed_at")))
+    return current_orders(rows).withColumn(UNDATED_WEEK, week)
+
+
 def _reviewed_days(before: Release, offers: DataFrame) -> Days:
+    """Offers count if they are new, or newer and with another order or verdict."""
     if not before.has(ORDERS.silver):
         return set()
-    former = reviews_near(before, offers, "review_id").join(offers, "review_id", "left_semi")
-    reviewed = former.select("order_id").union(offers.select("order_id")).distinct()
-    orders = rows_near(before, ORDERS.silver, reviewed, "order_id")
-    return distinct_days(orders.join(reviewed, "order_id", "left_semi"))
+    stored = reviews_near(before, offers, "review_id")
+    pairs = offers.alias("new").join(stored.alias("old"), "review_id", "left")
 
+    def of(side: str, *columns: str) -> Column:
+        return F.struct(*(f"{side}.{column}" for column in columns))
 
-def _restated_days(before: Release, offers: DataFrame) -> Days:
-    if not before.has(ORDERS.silver):
-        return set()
-    shown = ["restaurant_id", "city", "cuisine"]
-    changed = offers.select(shown).subtract(stored_restaurants(before).select(shown))
-    ids = Lookup.measured(changed.select("restaurant_id"), "restaurant_id", offers.count())
-    return distinct_days(ids.join(before.table(ORDERS.silver), "left_semi", spread_by=["order_id"]))
+    is_newer = of("new", *ARRIVAL_ORDER) > of("old", *ARRIVAL_ORDER)
+    differs = of("new", "order_id", "liked") != of("old", "order_id", "liked")
+    concerned = F.explode(F.array("new.order_id", "old.order_id")).alias("order_id")
+    reviewed = pairs.where(is_newer & differs).select(concerned).distinct()
+    orders = rows_near(before, ORDERS.silver, reviewed, "order_id")
+    return distinct_days(orders.join(reviewed, "order_id", "left_semi"))
 
 
 def _load_orders(draft: Draft, rows: DataFrame) -> Days:
-    with offering(draft, ORDERS, current_orders(rows)) as orders:
+    draft.notes[_CLEANED_BY_BATCH] = draft.has(ORDERS.silver)
+    with offering(draft, ORDERS, _storable_orders(rows)) as orders:
         scaled, fences = concurrently(
             draft.spark, partial(normalise, orders), partial(_extend_fences, draft, rows)
         )
-        return upsert(draft, ORDERS, flag_outliers(scaled, fences), metrics=_order_metrics(draft))
+        flagged = flag_outliers(scaled, fences)
+        return upsert(draft, ORDERS, flagged, watched=SHOWN_IN_GOLD, metrics=_order_metrics(draft))
 
 
-def _reclean_orders(fences: Mapping[str, Fences], draft: Draft, rows: DataFrame) -> Days:
-    with offering(draft, ORDERS, current_orders(draft.table(ORDERS.bronze))) as orders:
-        scaled, _ = concurrently(
-            draft.spark, partial(normalise, orders), partial(_extend_fences, draft, rows)
-        )
-        flagged = flag_outliers(scaled, fences)
-        return upsert(draft, ORDERS, flagged, keep_newer=False, metrics=_order_metrics(draft))
+def _reclean_orders(draft: Draft, new: DataFrame | None, fences: Mapping[str, Fences]) -> Days:
+    draft.notes[_CLEANED_BY_BATCH] = False
+    if new is not None:
+        _extend_fences(draft, new)
+    scaled = normalise(_storable_orders(draft.table(ORDERS.bronze)))
+    return replace_all(draft, ORDERS, flag_outliers(scaled, fences), _order_metrics(draft))
 
 
 def _extend_fences(draft: Draft, rows: DataFrame) -> dict[str, Fences]:
     """Add a batch to the rows that the fences cover, without reading the earlier ones again."""
-    draft.gather(MEASURE_SUMMARIES)
-    draft.append(MEASURE_SUMMARIES, summarise(rows.where(~_is_malformed(rows)), OUTLIER_FLAGS))
+    draft.gather(MEASURE_SUMMARIES, fold_summaries)
+    draft.append(MEASURE_SUMMARIES, summarise(rows, OUTLIER_FLAGS))
     draft.notes[_FENCES] = summarised_fences(draft.table(MEASURE_SUMMARIES))
     return current_fences(draft)
 
 
 def _queue_for_gold(draft: Draft, feed: Feed, days: Days) -> None:
-    draft.notes.setdefault(_STALE_DAYS, {}).setdefault(feed.name, []).extend(days)
+    queued = draft.notes.setdefault(_STALE_DAYS, {})
+    queued[feed.name] = list(days.union(queued.get(feed.name, ())))
 
 
 def _order_metrics(draft: Draft) -> Iterable[Column]:
@@ -246,8 +268,4 @@ def _order_metrics(draft: Draft) -> Iterable[Column]:
 
 
 def _current(rows: DataFrame, feed: Feed) -> DataFrame:
-    return latest(rows.where(~_is_malformed(rows)).select(*feed.fields, *LINEAGE), feed.key)
-
-
-def _is_malformed(rows: DataFrame) -> Column:
-    return F.col(CORRUPT_RECORD).isNotNull() if CORRUPT_RECORD in rows.columns else F.lit(False)
+    return latest(rows.select(*feed.fields, *LINEAGE, *EXTRAS.keys() & rows.columns), feed.key)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiffin.execution import cached
@@ -11,11 +11,13 @@ from tiffin.operators import merging
 from tiffin.operators.joins import Lookup
 from tiffin.operators.key_ranges import in_ranges_of
 from tiffin.schemas import Feed
-from tiffin.sources.warehouse import Days, Draft, Release, clustered
+from tiffin.sources.warehouse import Days, Draft, Release, clustered, partition_value
 
 # Corrections reach back for weeks, so a table of this many calendar months has nothing to skip.
 _RECENT_MONTHS = 2
 
+_PARTITION = "_partition"
+
 
 def upsert(
     draft: Draft,
@@ -24,38 +26,75 @@ def upsert(
     *,
     keep_newer: bool = True,
     add_up: Sequence[str] = (),
+    watched: Sequence[str] = (),
     metrics: Iterable[Column] = (),
 ) -> Days:
     """Merge one row per key into the feed's silver table and stamp those written with the run.
 
     Silver is partitioned by time, because batches cluster in time where a hash of the key would
     touch every partition. One that only gains rows gets new files. One that holds an offered key
-    is rewritten, without a shuffle if few keys are contested. Returns the partitions of both kinds.
+    is rewritten, without a shuffle if few keys are contested.
 
-    ``keep_newer`` and ``add_up`` are those of :func:`tiffin.operators.merging.decide`. The offers
-    are read more than once if the table exists; see :func:`offering`.
+    Returns the partitions that a row enters or leaves, or in which it is replaced; with ``watched``
+    columns, only if it differs in one of those. ``keep_newer`` and ``add_up`` are those of
+    :func:`tiffin.operators.merging.decide`. The offers are read more than once if the table exists;
+    see :func:`offering`.
     """
     table, day = feed.silver, feed.partition_by
-    inserts = merging.as_inserts(offers.withColumn("run_no", F.lit(draft.run_no)))
+    inserts = _as_inserts(draft, offers)
     if not draft.has(table):
         return draft.overwrite_days(table, clustered(inserts, day), day, metrics=metrics)
 
-    candidates = rows_near(draft, table, offers, feed.key)
+    sides = (
+        rows.withColumn(_PARTITION, partition_value(rows, day))
+        for rows in (rows_near(draft, table, offers, feed.key), offers)
+    )
     contested = merging.decide(
-        candidates, offers, feed.key, keep_newer=keep_newer, add_up=add_up, stored_columns=[day]
+        *sides, feed.key, keep_newer=keep_newer, add_up=add_up, details=_effects(watched)
     )
     with cached(contested):
-        keys_per_day = dict(contested.groupBy(day).count().collect())
-        decisions = Lookup.measured(contested.drop(day), feed.key, sum(keys_per_day.values()))
-        rewritten = keys_per_day.keys() | draft.fragmented(table)
+        effect = ["old_partition", "new_partition", "differs"]
+        wins = F.col(merging.OFFER_WINS).alias("wins")
+        moves = contested.groupBy(*effect, wins).count().collect()
+        contested_keys = sum(move["count"] for move in moves)
+        decisions = Lookup.measured(contested.drop(*effect), feed.key, contested_keys)
+        rewritten = {move.old_partition for move in moves} | draft.fragmented(table)
 
         kept = merging.kept_rows(draft.table(table, rewritten), decisions)
         accepted = merging.accepted_offers(inserts, decisions)
         if decisions.is_small:
-            merged = kept.unionByName(clustered(accepted, day))
+            merged = kept.unionByName(clustered(accepted, day), allowMissingColumns=True)
         else:
-            merged = clustered(kept.unionByName(accepted), day)
-        return draft.overwrite_days(table, merged, day, rewritten, metrics)
+            merged = clustered(kept.unionByName(accepted, allowMissingColumns=True), day)
+        seen = Observation()
+        observed = merged.observe(seen, _partitions_of_inserts(draft, merged, day))
+        draft.overwrite_days(table, observed, day, rewritten, metrics)
+
+    replaced = {at for move in moves if move.wins and move.differs for at in move[:2]}
+    return replaced | {at or None for at in seen.get["partitions"]}
+
+
+def replace_all(draft: Draft, feed: Feed, offers: DataFrame, metrics: Iterable[Column]) -> Days:
+    """:func:`upsert` for offers that cover every stored key and all win. Only keys are joined."""
+    table, day = feed.silver, feed.partition_by
+    stored = draft.table(table).select(feed.key, F.lit("updated").alias("_action"))
+    merged = (
+        _as_inserts(draft, offers)
+        .join(stored, feed.key, "left")
+        .withColumn("upsert_action", F.coalesce("_action", "upsert_action"))
+        .drop("_action")
+    )
+    return draft.overwrite_days(table, clustered(merged, day), day, metrics=metrics)
+
+
+def revert(draft: Draft, feed: Feed, lost: DataFrame, successors: DataFrame) -> Days:
+    """Take some stored rows out of silver, and put in the successors that their keys have."""
+    table, day = feed.silver, feed.partition_by
+    days = distinct_days(lost)
+    kept = draft.table(table, days).join(lost, feed.key, "left_anti")
+    restored = _as_inserts(draft, successors).withColumn("upsert_action", F.lit("reverted"))
+    merged = kept.unionByName(restored, allowMissingColumns=True)
+    return draft.overwrite_days(table, clustered(merged, day), day, days)
 
 
 def offering(draft: Draft, feed: Feed, offers: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -68,15 +107,15 @@ def rows_near(release: Release, table: str, wanted: DataFrame, key: str) -> Data
 
     Of a long history, row groups whose keys lie elsewhere are neither read nor shuffled.
     """
-    months = {day // 100 for day in release.partitions(table) - {None}}
+    months = {abs(day) // 100 for day in release.partitions(table) - {None}}
     if len(months) <= _RECENT_MONTHS:
         return release.table(table)
     return release.table(table).where(in_ranges_of(wanted, key))
 
 
 def distinct_days(rows: DataFrame) -> Days:
-    """The values of ``date_key``; the calendar bounds how many are collected."""
-    return {day for (day,) in rows.select("date_key").distinct().collect()}
+    """The partitions of rows with a ``date_key``; the calendar bounds how many are collected."""
+    return {day for (day,) in rows.select(partition_value(rows)).distinct().collect()}
 
 
 def replace_days(draft: Draft, name: str, rows: DataFrame, days: Days) -> None:
@@ -85,7 +124,28 @@ def replace_days(draft: Draft, name: str, rows: DataFrame, days: Days) -> None:
     A day for which ``rows`` has nothing disappears.
     """
     if draft.has(name):
-        day = F.col("date_key")
+        day = partition_value(rows)
         is_replaced = F.when(day.isNull(), None in days).otherwise(day.isin(days - {None}))
         rows = rows.unionByName(draft.table(name).where(~is_replaced))
     draft.overwrite(name, rows)
+
+
+def _as_inserts(draft: Draft, offers: DataFrame) -> DataFrame:
+    return merging.as_inserts(offers.withColumn("run_no", F.lit(draft.run_no)))
+
+
+def _effects(watched: Sequence[str]) -> list[Column]:
+    compared = _PARTITION, *watched
+    old, new = (F.struct(*(f"{side}.{name}" for name in compared)) for side in ("old", "new"))
+    return [
+        old[_PARTITION].alias("old_partition"),
+        new[_PARTITION].alias("new_partition"),
+        (old != new if watched else F.lit(True)).alias("differs"),
+    ]
+
+
+def _partitions_of_inserts(draft: Draft, merged: DataFrame, day: str) -> Column:
+    """With 0 for null, which a set would leave out."""
+    is_insert = (F.col("run_no") == draft.run_no) & (F.col("upsert_action") == "inserted")
+    partition = F.coalesce(partition_value(merged, day), F.lit(0))
+    return F.collect_set(F.when(is_insert, partition)).alias("partitions")

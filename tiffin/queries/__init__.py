@@ -14,6 +14,7 @@ from tiffin.queries import (
     analysis,
     dashboard,
     distributions,
+    drops,
     increments,
     layers,
     loads,
@@ -33,6 +34,7 @@ _GROUPS = (
     layers,
     increments,
     streams,
+    drops,
     quality,
     distributions,
     dashboard,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans.gold import restaurant_lookup, with_restaurant
-from tiffin.queries.common import orders, orders_with_verdicts, restaurants
+from tiffin.queries.common import orders, orders_with_verdicts, restaurants, reviews
 from tiffin.queries.layers_sql import WITH_LAYERS
 from tiffin.reports import analysis
 
@@ -140,3 +140,21 @@ def approx_delivery_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated median, 90th and 95th percentile of delivery time per city."""
     cities = restaurant_lookup(restaurants(spark, sf_dir), "city")
     return analysis.approx_delivery_percentiles(with_restaurant(orders(spark, sf_dir), cities))
+
+
+def review_words_by_verdict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What customers praise and complain about: each word's liked and disliked reviews."""
+    return analysis.words_by_verdict(reviews(spark, sf_dir))
+
+
+# DuckDB lower-cases letter by letter, which leaves out Unicode's dotted I and final sigma.
+REVIEW_WORDS_BY_VERDICT_SQL = rf"""{WITH_LAYERS}, lowered AS (
+    SELECT liked, lower(regexp_replace(replace(review_text, 'İ', 'i' || chr(775)),
+        '([\p{{Lu}}\p{{Ll}}])Σ($|[^\p{{Lu}}\p{{Ll}}])', '\1ς\2', 'g')) AS text
+    FROM current_reviews
+)
+SELECT word, count(*) FILTER (liked = 1) AS liked_reviews,
+    count(*) FILTER (liked = 0) AS disliked_reviews,
+    count(*) FILTER (liked IS NULL) AS unlabelled_reviews, 100 * avg(liked) AS pct_liked
+FROM (SELECT liked, unnest(list_distinct(regexp_extract_all(text, '\pL+'))) AS word FROM lowered)
+GROUP BY word"""

@@ -47,7 +47,8 @@ ORDER BY today.order_date"""
 
 def orders_by_cuisine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order volume and its share per cuisine."""
-    return panels.orders_by_cuisine(orders(spark, sf_dir), restaurants(spark, sf_dir))
+    counts = panels.orders_per_restaurant(orders(spark, sf_dir))
+    return panels.orders_by_cuisine(counts, restaurants(spark, sf_dir))
 
 
 ORDERS_BY_CUISINE_SQL = f"""{WITH_LAYERS}
@@ -82,7 +83,8 @@ FROM current_restaurants WHERE aggregate_rating IS NOT NULL QUALIFY rank_no <= 1
 
 def most_ordered_restaurants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten restaurants with the most orders."""
-    return panels.most_ordered(orders(spark, sf_dir), restaurants(spark, sf_dir))
+    counts = panels.orders_per_restaurant(orders(spark, sf_dir))
+    return panels.most_ordered(counts, restaurants(spark, sf_dir))
 
 
 MOST_ORDERED_RESTAURANTS_SQL = f"""{WITH_LAYERS}

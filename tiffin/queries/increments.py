@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.execution import concurrently
-from tiffin.plans import bronze, gold, loads, silver
+from tiffin.plans import bronze, gold, loads, silver, withdrawal
 from tiffin.plans.upserts import offering, upsert
 from tiffin.queries.common import (
     FIRST_RUN,
@@ -222,6 +222,31 @@ OUTLIER_FLAG_REPAIR_WITHOUT_FLAGS_SQL = f"""{WITH_LAYERS}
 SELECT order_id, date_key, distance_km, delivery_time_min FROM current_orders"""
 
 
+def withdraw_order_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Withdraw the files that were overwritten after their load, and list the orders this hits."""
+    warehouse = new_warehouse(spark)
+    loads.increment(RecordedZone({ORDERS: order_rows(spark, sf_dir)}), warehouse, [ORDERS])
+    before = warehouse.current()
+    listing, ledger = (read_table(spark, sf_dir, t) for t in ("landing_files", "processed_files"))
+    overwritten = quality.file_status(listing, ledger).where("status = 'overwritten'")
+    withdrawal.withdraw_files(warehouse, overwritten)
+    return releases.reverted_orders(before, warehouse.current())
+
+
+WITHDRAW_ORDER_FILES_SQL = f"""{WITH_LAYERS}, overwritten AS (
+    SELECT file_path FROM landing_files JOIN processed_files USING (file_path)
+    WHERE modified_at > processed_at
+), successors AS (
+    FROM order_rows WHERE source_file NOT IN (FROM overwritten) {last_row_sql("order_id")}
+)
+SELECT order_id, lost.source_file AS withdrawn_file,
+    if(successors.line_no IS NULL, 'removed', 'reverted') AS outcome,
+    lost.date_key AS date_key_before, successors.source_file, successors.line_no,
+    successors.date_key, successors.delivery_time_min
+FROM current_orders lost LEFT JOIN successors USING (order_id)
+WHERE lost.source_file IN (FROM overwritten)"""
+
+
 def _outside_own_fences_sql(measure: str) -> str:
     cases = (
         f"WHEN {run_no} THEN {outside_sql(measure, f'run_no <= {run_no}')}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.execution import concurrently
 from tiffin.folders import unique_name
-from tiffin.plans import gold, loads, silver
+from tiffin.plans import gold, loads, preparation, silver
 from tiffin.queries.common import (
     AS_OF,
     awaiting_orders,
@@ -23,7 +23,7 @@ from tiffin.queries.layers_sql import (
     normalised_sql,
 )
 from tiffin.reports.releases import compare_releases
-from tiffin.schemas import MEASURES, NORMALISED_MEASURES, ORDERS, OUTLIER_FLAGS
+from tiffin.schemas import EXTRA_COLUMNS, MEASURES, NORMALISED_MEASURES, ORDERS, OUTLIER_FLAGS
 from tiffin.sources import replay
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.recorded import RecordedZone, read_table
@@ -160,6 +160,16 @@ def uploads_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.table(gold.DAILY_SUMMARY)
 
 
+def extra_columns_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Prepare and load the delivery downloads, and list what silver keeps of unknown columns."""
+    files, warehouse = read_table(spark, sf_dir, "source_uploads"), new_warehouse(spark)
+    with temporary_zone(spark) as zone:
+        preparation.prepare_orders(files, zone, AS_OF)
+        loads.increment(zone, warehouse, [ORDERS])
+    extras = F.explode(EXTRA_COLUMNS).alias("column_name", "column_value")
+    return warehouse.table(ORDERS.silver).select("order_id", "order_date", extras)
+
+
 def _with_daily_count(summary: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     counts = rows.groupBy(F.col("date_key").alias("counted_key")).agg(F.count("*").alias(name))
     same_day = F.col("date_key").eqNullSafe(F.col("counted_key"))

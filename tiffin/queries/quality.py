@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.outliers import exact_fences, flag_outliers
-from tiffin.queries.common import landed, order_rows, orders, restaurants, reviews, stored
+from tiffin.plans import loads
+from tiffin.queries.common import (
+    landed,
+    new_warehouse,
+    order_rows,
+    orders,
+    restaurants,
+    reviews,
+    stored,
+)
 from tiffin.queries.layers_sql import WITH_LAYERS, outside_sql
-from tiffin.reports import quality
+from tiffin.reports import audit, quality
 from tiffin.schemas import CATEGORIES, MEASURES, ORDER_FIELDS, ORIGIN, REVIEWS
-from tiffin.sources.recorded import read_feed, read_table
+from tiffin.sources.recorded import RecordedZone, read_feed, read_table
 
 
 def null_rate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,10 +138,10 @@ def stuck_file_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STUCK_FILE_COLUMNS_SQL = " UNION ALL ".join(
     f"""
-    SELECT source_file, count(*) AS row_count, '{name}' AS column_name, '{fault}' AS fault
+    SELECT source_file, count(*) AS row_count, '{name}' AS column_name, '{fault}' AS fault,
+        count({name}) AS value_count
     FROM landing_orders GROUP BY source_file
-    HAVING count(DISTINCT {name}) = {values}
-        AND count({name if values else "*"}) >= {quality.TELLING_FILE_ROWS}"""
+    HAVING count(DISTINCT {name}) = {values}"""
     for fault, values, names in (("all_null", 0, ORDER_FIELDS), ("constant", 1, MEASURES))
     for name in names
 )
@@ -167,8 +176,10 @@ GROUP BY source_file"""
 
 
 def layer_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The row count of every table of a load, to reconcile the layers."""
-    return quality.expected_row_counts(landed(spark, sf_dir))
+    """Run a full load, then count the rows of each stored table, to reconcile the layers."""
+    warehouse = new_warehouse(spark)
+    loads.full_load(RecordedZone(landed(spark, sf_dir)), warehouse)
+    return audit.layer_row_counts(warehouse.current())
 
 
 LAYER_AUDIT_SQL = WITH_LAYERS + " UNION ALL ".join(

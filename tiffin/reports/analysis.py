@@ -225,3 +225,19 @@ def approx_delivery_percentiles(fact: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("timed_orders"), points.alias("points"))
         .select("city", "timed_orders", *named)
     )
+
+
+def words_by_verdict(reviews: DataFrame) -> DataFrame:
+    """For every run of letters in the silver reviews, how many of each verdict use it."""
+    words = F.array_distinct(F.regexp_extract_all("review_text_clean", F.lit(r"\p{L}++"), 0))
+    liked = F.col("liked")
+    return (
+        reviews.select(liked, F.explode(words).alias("word"))
+        .groupBy("word")
+        .agg(
+            F.count_if(liked == 1).alias("liked_reviews"),
+            F.count_if(liked == 0).alias("disliked_reviews"),
+            F.count_if(liked.isNull()).alias("unlabelled_reviews"),
+            pct_liked(),
+        )
+    )

@@ -1,13 +1,18 @@
 """Proof that tables grown by increments are what a full load of the same rows would give."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.execution import concurrently, literal_rows
 from tiffin.operators.outliers import flag_outliers
 from tiffin.plans import bronze, gold, silver
-from tiffin.schemas import ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS
+from tiffin.schemas import FEEDS, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS
 from tiffin.sources.warehouse import Release
 
+_COUNT_FIELDS = {"table_name": "string", "layer": "string", "row_count": "bigint"}
+
 
 def fact_against_bronze(release: Release) -> DataFrame:
     """Per day, the stored fact compared order by order with one worked out from all of bronze.
@@ -21,9 +26,8 @@ def fact_against_bronze(release: Release) -> DataFrame:
         silver.current_reviews(bronze.stored_rows(release, REVIEWS)),
         silver.current_restaurants(bronze.stored_rows(release, RESTAURANTS)),
     )
-    pairs = _packed(rebuilt, "expected").join(
-        _packed(release.table(gold.FACT_ORDERS), "stored"), "order_id", "full"
-    )
+    fact = release.table(gold.FACT_ORDERS).select(rebuilt.columns)
+    pairs = _packed(rebuilt, "expected").join(_packed(fact, "stored"), "order_id", "full")
     expected, stored = F.col("expected"), F.col("stored")
     return pairs.groupBy(F.coalesce(expected, stored)["date_key"].alias("date_key")).agg(
         F.count(expected).alias("expected_orders"),
@@ -33,6 +37,18 @@ def fact_against_bronze(release: Release) -> DataFrame:
     )
 
 
+def layer_row_counts(release: Release) -> DataFrame:
+    """The rows that the files of each bronze, silver and gold table hold, to reconcile them."""
+    tables = [name for feed in FEEDS for name in (feed.bronze, feed.silver)]
+    tables += [gold.DIM_RESTAURANT, gold.DIM_DATE, gold.FACT_ORDERS, gold.DAILY_SUMMARY]
+    counts = concurrently(release.spark, *(partial(release.count_stored, name) for name in tables))
+    rows = (
+        dict(zip(_COUNT_FIELDS, (name, name.partition("_")[0], count)))
+        for name, count in zip(tables, counts)
+    )
+    return literal_rows(release.spark, rows, _COUNT_FIELDS)
+
+
 def _packed(fact: DataFrame, name: str) -> DataFrame:
     flags = list(OUTLIER_FLAGS.values())
     values = F.struct(*fact.drop("order_id", *flags).columns)

@@ -11,19 +11,9 @@ from tiffin.functions.text import clean_text, verdict
 from tiffin.functions.times import parse_day, parse_time
 from tiffin.operators.outliers import is_flagged
 from tiffin.operators.versions import earliest, latest, repeated_keys
-from tiffin.schemas import (
-    CATEGORIES,
-    MEASURES,
-    ORDER_FIELDS,
-    ORDERS,
-    ORIGIN,
-    RESTAURANTS,
-    REVIEWS,
-    Feed,
-)
+from tiffin.schemas import CATEGORIES, MEASURES, ORDER_FIELDS, ORDERS, ORIGIN, REVIEWS, Feed
 
-# In a shorter file, a column may well be empty or constant by chance.
-TELLING_FILE_ROWS = 10
+_OUTLIER_COUNTS = ("distance_outliers", "delivery_time_outliers", "outlier_orders")
 
 
 def null_rates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -41,12 +31,19 @@ def null_rates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def outlier_rate_daily(flagged: DataFrame) -> DataFrame:
     """The share of flagged orders per day, which tells how far to trust that day's means."""
-    daily = flagged.groupBy("date_key").agg(
-        total_orders(),
-        F.count_if("is_distance_outlier").alias("distance_outliers"),
-        F.count_if("is_delivery_time_outlier").alias("delivery_time_outliers"),
-        F.count_if(is_flagged()).alias("outlier_orders"),
-    )
+    return merged_outlier_rate(flagged.groupBy("date_key").agg(total_orders(), *outlier_counts()))
+
+
+def outlier_counts() -> list[Column]:
+    """The numbers of orders with each flag, and with either."""
+    flags = "is_distance_outlier", "is_delivery_time_outlier", is_flagged()
+    return [F.count_if(flag).alias(name) for flag, name in zip(flags, _OUTLIER_COUNTS)]
+
+
+def merged_outlier_rate(groups: DataFrame) -> DataFrame:
+    """:func:`outlier_rate_daily` from groups with their orders and :func:`outlier_counts`."""
+    sums = (F.sum(name).alias(name) for name in ("total_orders", *_OUTLIER_COUNTS))
+    daily = groups.groupBy("date_key").agg(*sums)
     return daily.withColumn("outlier_rate", F.col("outlier_orders") / F.col("total_orders"))
 
 
@@ -170,24 +167,24 @@ def category_variants(orders: DataFrame) -> DataFrame:
     )
 
 
-def stuck_columns(rows: DataFrame, fewest_rows: int = TELLING_FILE_ROWS) -> DataFrame:
+def stuck_columns(rows: DataFrame) -> DataFrame:
     """Order files in which a field is 'all_null' or a measure 'constant': a broken export.
 
-    Such a file hardly moves the overall null rate, and its values need not be outliers.
+    Such a file hardly moves the overall null rate, and its values need not be outliers. In a short
+    file either may be chance, so judge by ``row_count`` and the column's ``value_count``.
     """
 
-    def fault(name: str) -> Column:
-        found = F.when(F.count(name) == 0, "all_null")
+    def finding(name: str) -> Column:
+        fault = F.when(F.count(name) == 0, "all_null")
         if name in MEASURES:
-            is_constant = (F.min(name) == F.max(name)) & (F.count(name) >= fewest_rows)
-            found = found.when(is_constant, "constant")
-        return found.alias(name)
+            fault = fault.when(F.min(name) == F.max(name), "constant")
+        return F.struct(fault.alias("fault"), F.count(name).alias("value_count")).alias(name)
 
     return (
         rows.groupBy("source_file")
-        .agg(F.count("*").alias("row_count"), *map(fault, ORDER_FIELDS))
-        .where(F.col("row_count") >= fewest_rows)
-        .unpivot(["source_file", "row_count"], None, "column_name", "fault")
+        .agg(F.count("*").alias("row_count"), *map(finding, ORDER_FIELDS))
+        .unpivot(["source_file", "row_count"], None, "column_name", "finding")
+        .select("source_file", "row_count", "column_name", "finding.*")
         .where(F.col("fault").isNotNull())
     )
 
@@ -231,34 +228,6 @@ def file_lineage(rows: DataFrame) -> DataFrame:
     )
 
 
-def expected_row_counts(landed: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The rows that each bronze, silver and gold table must hold, given what has landed."""
-    orders, reviews, restaurants = (
-        latest(landed[feed], feed.key) for feed in (ORDERS, REVIEWS, RESTAURANTS)
-    )
-    daily = orders.groupBy(parse_day(F.col("order_ts")).alias("day")).agg(total_orders())
-    order_count, rows = F.coalesce(F.sum("total_orders"), F.lit(0)), F.count("*")
-    counts = [
-        *(_counted(landed[feed], **{feed.bronze: rows}) for feed in landed),
-        _counted(reviews, silver_reviews=rows),
-        _counted(restaurants, silver_restaurants=rows, gold_dim_restaurant=rows),
-        _counted(
-            daily,
-            silver_orders=order_count,
-            gold_fact_orders=order_count,
-            gold_dim_date=F.count("day"),
-            gold_daily_summary=rows,
-        ),
-    ]
-    layer = F.substring_index("table_name", "_", 1).alias("layer")
-    return reduce(DataFrame.unionByName, counts).select("table_name", layer, "row_count")
-
-
-def _counted(rows: DataFrame, **counts: Column) -> DataFrame:
-    wide = rows.agg(*(count.alias(table) for table, count in counts.items()))
-    return wide.unpivot([], list(counts), "table_name", "row_count")
-
-
 def first_entries(ledger: DataFrame) -> DataFrame:
     """A ledger with each path once, at the time when it was first recorded."""
     return ledger.groupBy("file_path").agg(F.min("processed_at").alias("processed_at"))

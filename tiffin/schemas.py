@@ -38,9 +38,14 @@ RESTAURANT_FIELDS: Fields = {
 ORIGIN: Fields = {"source_file": "string", "line_no": "bigint"}
 LINEAGE: Fields = ORIGIN | {"landed_at": "timestamp_ntz"}
 
-# Bronze also keeps the full path of the file read, and the text of a record that did not parse.
+# The non-empty values of a record's other columns, by name. They are kept up to silver.
+EXTRA_COLUMNS = "extra_columns"
+EXTRAS: Fields = {EXTRA_COLUMNS: "map<string,string>"}
+
+# A read also gives the full path of the file, and for a broken record its text and the reason.
 SOURCE_FILE = "_source_file"
 CORRUPT_RECORD = "_corrupt_record"
+FAULT = "_fault"
 
 # Of two rows with one key, the later in this order is current. It belongs to the files and not
 # to the run that read them, so every way of batching the files picks the same row.
@@ -80,9 +85,14 @@ class Feed:
 
     @property
     def bronze(self) -> str:
-        """Every record as it landed."""
+        """Every readable record as it landed."""
         return f"bronze_{self.name}"
 
+    @property
+    def quarantine(self) -> str:
+        """The landed records and files that could not be read."""
+        return f"quarantine_{self.name}"
+
     @property
     def silver(self) -> str:
         """The clean, current row of each key."""

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import typed_value
-from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
-from tiffin.sources.uploads import named_field, records_by_name, with_header
+from tiffin.schemas import EXTRA_COLUMNS, ORDERS, RESTAURANTS, REVIEWS
+from tiffin.sources.uploads import extra_fields, named_field, records_by_name, with_header
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,13 +97,13 @@ def source_records(downloads: DataFrame, source: Source) -> DataFrame:
         typed_value(named_field(name), data_type).alias(field)
         for name, (field, data_type) in source.columns.items()
     )
-    is_whole = F.size("fields") == F.col("width")
+    is_whole = (F.size("fields") == F.col("width")).alias("is_whole")
     records = records_by_name(source_files(downloads, source), ["file_path"], source.columns)
-    return records.select("file_path", "record_no", *values, is_whole.alias("is_whole"))
+    return records.select("file_path", "record_no", *values, extra_fields(), is_whole)
 
 
 def read_source(downloads: DataFrame, source: Source) -> DataFrame:
     """The whole records of a source. Raises :class:`MissingSourceError` if no file holds it."""
     if source_files(downloads, source).isEmpty():
         raise MissingSourceError(source)
-    return source_records(downloads, source).where("is_whole").drop("is_whole")
+    return source_records(downloads, source).where("is_whole").drop("is_whole", EXTRA_COLUMNS)

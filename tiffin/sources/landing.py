@@ -2,7 +2,7 @@
 
 ::
 
-    <root>/orders/**/*.csv          dropped by other systems, with the feed's fields in order
+    <root>/orders/**/*.csv          dropped by other systems or by hand, read by column name
     <root>/reviews/**/*.csv
     <root>/restaurants/**/*.json    one JSON array per file
     <root>/bundles/<feed>/<name>/   written by this library
@@ -11,9 +11,8 @@ The records of a bundle come from many files, so they carry their lineage as thr
 For dropped files it is taken from the file itself.
 """
 
-from collections.abc import Callable
-from datetime import timedelta
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -21,19 +20,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tiffin import folders
-from tiffin.execution import no_rows
+from tiffin.execution import input_paths, no_rows, session_setting, smallest_split_bytes
+from tiffin.functions import csv_text
 from tiffin.functions.times import utc_time
-from tiffin.operators.joins import Lookup
-from tiffin.schemas import CORRUPT_RECORD, LINEAGE, ORDERS, ORIGIN, SOURCE_FILE, Feed, Fields, ddl
-from tiffin.sources import exports, lineage
+from tiffin.schemas import (
+    CORRUPT_RECORD,
+    EXTRA_COLUMNS,
+    EXTRAS,
+    FAULT,
+    LINEAGE,
+    SOURCE_FILE,
+    Feed,
+    ddl,
+)
+from tiffin.sources import csv_files, exports, lineage, uploads
 from tiffin.sources.catalogue import landed_records, parse_catalogues
 
-# Spark looks up each named file by itself, so beyond this many it is faster to list their folder.
-MOST_NAMED_FILES = 500
-
 # By default a stream skips a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
+# By default Spark starts a task for every single file that it is given by name.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_READ_WITH_FIELDS = LINEAGE | EXTRAS | dict.fromkeys((SOURCE_FILE, CORRUPT_RECORD, FAULT), "string")
+
 Reader = DataFrameReader | DataStreamReader
 Paths = str | list[str]
 
@@ -49,20 +59,17 @@ class Zone(Protocol):
 
 
 class LandingZone:
-    """A landing zone of real files.
+    """A landing zone of real files, none of which can stop the others from being read.
 
-    A record that does not fit the feed's types is kept with its text in ``_corrupt_record``. A
-    header that differs from the feed's fields stops the read and names the file, because reading
-    it by position would mix up columns; :mod:`tiffin.plans.uploads` loads such files by name.
-
-    Dropped order files of any size are split among tasks. Pass ``multiline_orders`` if their
-    fields may hold line breaks; each file is then read by one task.
+    A dropped CSV file may have any size, line ends and order of columns. Missing fields are null,
+    and unknown ones go to ``extra_columns``. A record that does not fit its header or the feed's
+    types has the reason in ``_fault`` and its text in ``_corrupt_record``. A file that cannot be
+    used at all gives a single such row.
     """
 
-    def __init__(self, spark: SparkSession, root: str, multiline_orders: bool = False):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = folders.qualified(spark, root)
-        self.multiline_orders = multiline_orders
 
     def drop_folder(self, feed: Feed) -> str:
         """Where other systems put the feed's files."""
@@ -73,10 +80,15 @@ class LandingZone:
         return f"{self.root}/bundles/{feed.name}/{name}"
 
     def deliver(self, feed: Feed, rows: DataFrame, name: str, by_day: bool = False) -> None:
-        """Land rows with their lineage as a bundle, replacing an earlier one of that name."""
+        """Land rows with their lineage as a bundle, replacing an earlier one of that name.
+
+        Their ``extra_columns`` stand beside the fields as one JSON object, so no name can clash.
+        """
         write_csv = exports.write_daily_csv if by_day else exports.write_csv
         write = exports.write_json if feed.file_format == "json" else write_csv
-        write(rows.select(*feed.fields, *LINEAGE), self.bundle_folder(feed, name))
+        extras = F.to_json(EXTRA_COLUMNS) if EXTRA_COLUMNS in rows.columns else F.lit(None)
+        columns = [*feed.fields, *LINEAGE, extras.cast("string").alias(EXTRA_COLUMNS)]
+        write(rows.select(columns), self.bundle_folder(feed, name))
 
     def read_bundle(self, feed: Feed, name: str) -> DataFrame:
         """What :meth:`deliver` wrote under that name, with the columns of :meth:`read`."""
@@ -84,88 +96,145 @@ class LandingZone:
         return self._bundled(self.spark.read, feed, folder)
 
     def listing(self, feed: Feed) -> DataFrame:
-        """Path, time and size of the feed's files. No file is opened."""
-        places = [self._watched(self.drop_folder(feed)), self._watched(self.bundle_folder(feed))]
-        files = _files_of(self.spark.read, feed).format("binaryFile").load(places)
-        return files.select(
-            lineage.scanned_file().alias("file_path"),
-            utc_time(F.col("modificationTime")).alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-        )
-
-    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """Read some of the files of :meth:`listing`."""
-        first = files.select("file_path").orderBy("file_path").take(MOST_NAMED_FILES + 1)
-        if len(first) > MOST_NAMED_FILES:
-            return self._read_many(feed, files)
-        return self._read_named(feed, [path for (path,) in first])
-
-    def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The feed's files as they arrive, with the columns of :meth:`read`."""
-        options = {"maxFileAge": _ANY_FILE_AGE}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
-        return self._read_folders(feed, lambda: self.spark.readStream.options(**options))
-
-    def _read_folders(self, feed: Feed, new_reader: Callable[[], Reader]) -> DataFrame:
+        """Path, time and size of the feed's files. No file is opened; an empty one has no time."""
+        exports.finish_swaps(self.spark, self.bundle_folder(feed))
+        dropped, bundled = (_files(self.spark.read, feed, place) for place in self._watched(feed))
+        # A scan skips empty files, but they are to be recorded and quarantined too.
+        all_dropped = input_paths(dropped).select(lineage.plain_path("path").alias("file_path"))
+        return all_dropped.join(dropped, "file_path", "left").fillna(0).unionByName(bundled)
+
+    def arriving(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the rows of :meth:`listing`. An empty file starts a batch but has no row."""
         dropped, bundled = (
-            load(new_reader(), feed, self._watched(folder))
-            for folder, load in self._loaders(feed).items()
+            _files(self._stream_reader(files_per_batch), feed, place)
+            for place in self._watched(feed)
         )
         return dropped.unionByName(bundled)
 
-    def _read_named(self, feed: Feed, paths: list[str]) -> DataFrame:
-        parts = []
-        for folder, load in self._loaders(feed).items():
-            inside = [folders.unglobbed(path) for path in paths if path.startswith(folder)]
-            if inside:
-                parts.append(load(self.spark.read, feed, inside))
-        extras = {CORRUPT_RECORD: "string", SOURCE_FILE: "string"}
-        nothing = no_rows(self.spark, feed.fields | LINEAGE | extras)
-        return reduce(DataFrame.unionByName, parts, nothing)
-
-    def _read_many(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """Scan all files from the time of the oldest wanted one, and drop the rows of the others.
-
-        The others are listed after the scan has listed its own, so they include any file that
-        has landed in between.
+    def read(self, feed: Feed, files: DataFrame) -> DataFrame:
+        """Read some of the files of :meth:`listing`, however many. No other file is opened.
+
+        Their paths pass through the driver, as they do for every scan that Spark plans.
         """
-        since = files.agg(F.min("modified_at")).first()[0] - timedelta(seconds=1)
-        recent = {"modifiedAfter": since.isoformat(), "timeZone": "UTC"}
-        rows = self._read_folders(feed, lambda: self.spark.read.options(**recent))
-        scanned = F.col("modified_at") > F.lit(since.isoformat()).cast("timestamp_ntz")
-        others = self.listing(feed).where(scanned).join(files, "file_path", "left_anti")
-        unwanted = Lookup.measured(others.select("file_path").toDF(SOURCE_FILE), SOURCE_FILE)
-        return unwanted.join(rows, "left_anti", spread_by=ORIGIN)
+        unsplit_bytes = smallest_split_bytes(self.spark)
+        small, large = (partial(self._dropped_csv, may_be_split=flag) for flag in (False, True))
+        paths_by_loader = {}
+        for path, size in files.select("file_path", "size_bytes").collect():
+            if not path.startswith(self.drop_folder(feed)):
+                load = self._bundled
+            elif size == 0:
+                load = self._empty
+            elif feed.file_format == "json":
+                load = self._dropped_whole
+            else:
+                load = small if size <= unsplit_bytes else large
+            paths_by_loader.setdefault(load, []).append(folders.unglobbed(path))
+
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with session_setting(self.spark, _LISTING_TASKS, cores):
+            parts = [load(self.spark.read, feed, paths) for load, paths in paths_by_loader.items()]
+        return _united([no_rows(self.spark, feed.fields | _READ_WITH_FIELDS), *parts])
 
-    def _watched(self, folder: str) -> str:
-        folders.make_folder(self.spark, folder)
-        return folders.unglobbed(folder)
+    def read_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+        """The records of :meth:`read` as a stream, in which one task reads a whole dropped file."""
+        loaders = zip((self._dropped_whole, self._bundled), self._watched(feed))
+        parts = [load(self._stream_reader(files_per_batch), feed, at) for load, at in loaders]
+        return _united(parts)
 
-    def _loaders(self, feed: Feed) -> dict[str, Callable[[Reader, Feed, Paths], DataFrame]]:
-        return {self.drop_folder(feed): self._dropped, self.bundle_folder(feed): self._bundled}
+    def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+    def _watched(self, feed: Feed) -> list[str]:
+        places = self.drop_folder(feed), self.bundle_folder(feed)
+        for place in places:
+            folders.make_folder(self.spark, place)
+        return list(map(folders.unglobbed, places))
 
     def _bundled(self, reader: Reader, feed: Feed, paths: Paths) -> DataFrame:
-        rows = _records(reader, feed, LINEAGE, multiline=feed.file_format == "csv").load(paths)
-        return rows.withColumn(SOURCE_FILE, lineage.scanned_file())
+        schema = ddl(feed.fields | LINEAGE | {EXTRA_COLUMNS: "string", CORRUPT_RECORD: "string"})
+        options = {"multiLine": feed.file_format == "csv", "enforceSchema": False}
+        reader = _of_feed(reader, feed).options(**exports.TEXT_OPTIONS, **options)
+        rows = reader.format(feed.file_format).schema(schema).load(paths)
+        return rows.withColumns(
+            {
+                EXTRA_COLUMNS: F.from_json(EXTRA_COLUMNS, EXTRAS[EXTRA_COLUMNS]),
+                SOURCE_FILE: lineage.plain_path(),
+                FAULT: F.when(F.isnotnull(CORRUPT_RECORD), "malformed_record"),
+            }
+        )
 
-    def _dropped(self, reader: Reader, feed: Feed, paths: Paths) -> DataFrame:
+    def _dropped_csv(
+        self, reader: Reader, feed: Feed, paths: Paths, may_be_split: bool
+    ) -> DataFrame:
+        scan = _of_feed(reader, feed).text(paths, lineSep="\n")
+        modified = F.timestamp_micros("modified")
+        file = lineage.of_file(self.root, lineage.plain_path("path"), modified)
+        return _by_name(csv_files.record_chunks(scan, may_be_split).withColumns(file), feed)
+
+    def _dropped_whole(self, reader: Reader, feed: Feed, paths: Paths) -> DataFrame:
+        file = lineage.of_file(self.root, lineage.plain_path(), F.col("modificationTime"))
+        files = _binary(reader, feed, paths).withColumns(file).select(*file, "content")
         if feed.file_format == "json":
             # For one mistyped value, Spark's reader would mark every entry of an array as
             # corrupt and give each a copy of the whole file.
-            files = _files_of(reader, feed).text(paths, wholetext=True)
-            files = lineage.with_file(files, self.root).withColumnRenamed("value", "content")
-            return landed_records(parse_catalogues(files))
-        multiline = feed != ORDERS or self.multiline_orders
-        rows = _records(reader, feed, {}, multiline).load(paths)
-        return lineage.with_line_no(lineage.with_file(rows, self.root))
+            fault = F.when(F.isnotnull(CORRUPT_RECORD), "not_an_array_of_objects")
+            return landed_records(parse_catalogues(files)).withColumn(FAULT, fault)
+        split = files.select(*file, csv_text.records(uploads.content_text()).alias("all"))
+        chunk = {
+            "first_record": F.get("all", 0),
+            "records_before": F.lit(0).cast("bigint"),
+            "records": F.slice("all", 2, F.size("all")),
+        }
+        return _by_name(split.withColumns(chunk), feed)
+
+    def _empty(self, reader: Reader, feed: Feed, paths: Paths) -> DataFrame:
+        file = lineage.of_file(self.root, lineage.plain_path("path"), F.now())
+        found = {"line_no": F.lit(0).cast("bigint"), FAULT: F.lit("empty_file")}
+        return input_paths(_binary(reader, feed, paths)).withColumns(file | found).drop("path")
+
+
+def _by_name(chunks: DataFrame, feed: Feed) -> DataFrame:
+    """Type chunks of CSV records. A file whose header lacks the key gives only that, as line 0."""
+    usable, before = F.array_contains("header", feed.key), F.col("records_before")
+    header_alone = F.when(before == 0, F.array("first_record"))
+    file_fault = F.when(F.isnull("first_record"), "empty_file").when(~usable, "no_key_column")
+    checked = uploads.with_names(chunks, F.col("first_record")).withColumns(
+        {
+            "records": F.when(usable, F.col("records")).otherwise(header_alone),
+            "records_before": F.when(usable, before).otherwise(-1),
+            "file_fault": file_fault,
+        }
+    )
+    keep = [*lineage.FILE_COLUMNS, "file_fault", *uploads.LAYOUT]
+    records = uploads.unpack_chunks(uploads.with_layout(checked, feed.fields), keep)
+    fault = F.coalesce("file_fault", "reason")
+    return uploads.typed_records(records, feed.fields).select(
+        *feed.fields,
+        *lineage.FILE_COLUMNS,
+        F.col("record_no").alias("line_no"),
+        EXTRA_COLUMNS,
+        F.when(fault.isNotNull(), F.col("raw_record")).alias(CORRUPT_RECORD),
+        fault.alias(FAULT),
+    )
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _of_feed(reader: Reader, feed: Feed) -> Reader:
+    return reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{feed.file_format}")
 
 
-def _files_of(reader: Reader, feed: Feed) -> Reader:
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{feed.file_format}")
+def _binary(reader: Reader, feed: Feed, paths: Paths) -> DataFrame:
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _of_feed(reader, feed).format("binaryFile").schema(schema).load(paths)
 
 
-def _records(reader: Reader, feed: Feed, more_fields: Fields, multiline: bool) -> Reader:
-    schema = ddl(feed.fields | more_fields | {CORRUPT_RECORD: "string"})
-    options = exports.TEXT_OPTIONS | {"multiLine": multiline, "enforceSchema": False}
-    return _files_of(reader, feed).format(feed.file_format).schema(schema).options(**options)
+def _files(reader: Reader, feed: Feed, folder: str) -> DataFrame:
+    return _binary(reader, feed, folder).select(
+        lineage.plain_path().alias("file_path"),
+        utc_time(F.col("modificationTime")).alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )

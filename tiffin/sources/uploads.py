@@ -1,6 +1,6 @@
 """CSV files with headers and encodings of their own, held one per row and read by column name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,15 @@ from tiffin.functions import csv_text
 from tiffin.functions.planning import computed_once
 from tiffin.functions.text import strip, typed_value
 from tiffin.functions.times import utc_time
-from tiffin.schemas import ORDER_FIELDS
+from tiffin.schemas import EXTRA_COLUMNS, ORDER_FIELDS, Fields
 
 UPLOAD_KEY = ("file_path", "landed_at")
 
 # The names under which the layers know an uploaded record's file and place.
 AS_ORIGIN = {"file_path": "source_file", "record_no": "line_no"}
 
+LAYOUT = ("width", "places", "extra_places")
+
 _RECORDS_PER_CHUNK = 2_000
 
 
@@ -36,49 +38,76 @@ def content_text() -> Column:
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add the decoded ``text``, the header's ``raw_names`` and their stripped form, ``header``.
+    """Add the decoded ``text``, and :func:`with_names` of its first record."""
+    decoded = files.withColumn("text", content_text())
+    return with_names(decoded, csv_text.first_record(F.col("text")))
+
+
+def with_names(rows: DataFrame, first_record: Column) -> DataFrame:
+    """Add the header's ``raw_names`` and their stripped form, ``header``.
 
     Both lists are empty for a file that cannot be read or holds no record.
     """
     return (
-        files.withColumn("text", content_text())
-        .withColumn("_first", computed_once(csv_text.first_record(F.col("text"))))
+        rows.withColumn("_first", computed_once(first_record))
         .withColumn("raw_names", F.coalesce(csv_text.fields(F.col("_first")), F.array()))
         .withColumn("header", F.transform("raw_names", strip))
         .drop("_first")
     )
 
 
+def with_layout(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add ``LAYOUT``: the header's width, the places of the names, and those of its other names."""
+
+    def is_extra(name: Column) -> Column:
+        return (name != "") & ~name.isin(*names)
+
+    def place_of(name: Column) -> Column:
+        return F.array_position("header", name).cast("int")
+
+    extra_names = F.filter(F.array_distinct("header"), is_extra)
+    layout = (
+        F.size("header"),
+        F.struct(*(place_of(F.lit(name)).alias(name) for name in names)),
+        F.map_from_arrays(extra_names, F.transform(extra_names, place_of)),
+    )
+    return rows.withColumns(dict(zip(LAYOUT, layout)))
+
+
 def split_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record after the header: ``record_no``, ``raw_record`` and ``fields``.
+    """:func:`unpack_chunks` for all records after the header.
 
     ``files`` comes from :func:`with_header`. Its task only finds the record ends; the records go
     on in chunks, so that the rest of the work on a long file is shared by many tasks.
     """
     after_header, last = F.lit(2), F.size("_records")
     starts = F.when(last >= after_header, F.sequence(after_header, last, F.lit(_RECORDS_PER_CHUNK)))
-    chunks = F.transform(starts, lambda start: F.slice("_records", start, _RECORDS_PER_CHUNK))
+    slices = F.transform(starts, lambda start: F.slice("_records", start, _RECORDS_PER_CHUNK))
+    chunks = (
+        files.select(*keep, csv_text.records(F.col("text")).alias("_records"))
+        .select(*keep, F.posexplode(slices).alias("_chunk_no", "records"))
+        .repartition("file_path", "_chunk_no", F.get("records", 0))
+        .withColumn("records_before", F.col("_chunk_no").cast("bigint") * _RECORDS_PER_CHUNK)
+    )
+    return unpack_chunks(chunks, keep)
+
+
+def unpack_chunks(chunks: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row for each of a chunk's ``records``: ``record_no``, ``raw_record`` and ``fields``."""
     parsed = F.transform(
-        "_chunk",
+        "records",
         lambda record, index: F.struct(
-            (F.col("_chunk_no").cast("bigint") * _RECORDS_PER_CHUNK + index + 1).alias("record_no"),
+            (F.col("records_before") + index + 1).alias("record_no"),
             record.alias("raw_record"),
             csv_text.fields(record).alias("fields"),
         ),
     )
-    return (
-        files.select(*keep, csv_text.records(F.col("text")).alias("_records"))
-        .select(*keep, F.posexplode(chunks).alias("_chunk_no", "_chunk"))
-        .repartition("file_path", "_chunk_no", F.xxhash64(*keep))
-        .select(*keep, F.inline(parsed))
-    )
+    return chunks.select(*keep, F.inline(parsed))
 
 
-def records_by_name(files: DataFrame, keep: Sequence[str], names: Iterable[str]) -> DataFrame:
-    """:func:`split_records` for use with :func:`named_field`; adds the header's ``width``."""
-    places = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in names))
-    located = files.withColumns({"width": F.size("header"), "places": places})
-    return split_records(located, [*keep, "width", "places"])
+def records_by_name(files: DataFrame, keep: Sequence[str], names: Collection[str]) -> DataFrame:
+    """:func:`split_records` with the ``LAYOUT`` of each record's file."""
+    return split_records(with_layout(files, names), [*keep, *LAYOUT])
 
 
 def named_field(name: str) -> Column:
@@ -86,21 +115,34 @@ def named_field(name: str) -> Column:
     return F.get("fields", F.col("places")[name] - 1)
 
 
+def extra_fields() -> Column:
+    """The non-empty texts under the header's other names, null if there are none."""
+    texts = F.transform_values("extra_places", lambda _, place: F.get("fields", place - 1))
+    filled = F.map_filter(texts, lambda _, text: text != "")
+    return F.when(F.size(filled) > 0, filled).alias(EXTRA_COLUMNS)
+
+
 def read_order_uploads(uploads: DataFrame) -> DataFrame:
-    """Every record of hand-made order files, with the order fields typed and found by name.
+    """Every record of hand-made order files, as :func:`typed_records`."""
+    records = records_by_name(with_header(uploads), UPLOAD_KEY, ORDER_FIELDS)
+    return typed_records(records, ORDER_FIELDS)
+
+
+def typed_records(records: DataFrame, fields: Fields) -> DataFrame:
+    """Add the fields, typed and found by name, and ``extra_columns`` to records with a layout.
 
     ``reason`` is null for a good record. Otherwise it is 'too_few_fields', 'too_many_fields' or
     'bad_number', and for the last ``bad_column`` names the leftmost offender.
     """
-    records = records_by_name(with_header(uploads), UPLOAD_KEY, ORDER_FIELDS).withColumns(
-        {name: typed_value(named_field(name), kind) for name, kind in ORDER_FIELDS.items()}
+    records = records.select("*", extra_fields()).withColumns(
+        {name: typed_value(named_field(name), kind) for name, kind in fields.items()}
     )
     offenders = [
         F.when(
             F.col(name).isNull() & (named_field(name) != ""),
             F.struct(F.col("places")[name].alias("place"), F.lit(name).alias("name")),
         )
-        for name, kind in ORDER_FIELDS.items()
+        for name, kind in fields.items()
         if kind != "string"
     ]
     count, width = F.col("field_count"), F.col("width")
@@ -113,5 +155,5 @@ def read_order_uploads(uploads: DataFrame) -> DataFrame:
         records.withColumn("field_count", F.size("fields"))
         .withColumn("bad_column", F.when(count == width, F.least(*offenders)["name"]))
         .withColumn("reason", computed_once(reason))
-        .drop("width", "places", "fields")
+        .drop(*LAYOUT, "fields")
     )

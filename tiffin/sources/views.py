@@ -1,6 +1,7 @@
 """Views in Spark's catalog, through which SQL users and dashboards read the published tables."""
 
 from collections.abc import Sequence
+from typing import TypedDict
 
 from pyspark.sql import SparkSession
 
@@ -8,15 +9,33 @@ from tiffin import folders
 from tiffin.schemas import Fields
 
 
+class Shown(TypedDict):
+    """The ``columns`` that readers get from another ``table``, which has one row per ``key``."""
+
+    table: str
+    key: str
+    columns: list[str]
+
+
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create the namespace unless it exists. It holds only views, so the folder stays empty."""
     spark.sql(f'CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION r"{folder}"')
 
 
-def point_view(
-    spark: SparkSession, view: str, fields: Fields, base: str, parts: Sequence[str]
-) -> None:
-    """Make the view show the Parquet folders ``parts`` under ``base``, in one step."""
+def point_view(spark: SparkSession, view: str, query: str) -> None:
+    """Make the view show the query's rows, in one step."""
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
+def showing_sql(own: str, other: str, shown: Shown) -> str:
+    """A query that adds the shown columns of another query to its own."""
+    added, key = ", ".join(f"other.{column}" for column in shown["columns"]), shown["key"]
+    joined = f"({own}) own LEFT JOIN ({other}) other ON own.{key} = other.{key}"
+    return f"SELECT own.*, {added} FROM {joined}"
+
+
+def stored_sql(fields: Fields, base: str, parts: Sequence[str]) -> str:
+    """A query for the Parquet folders ``parts`` under ``base``."""
     if parts:
         values = fields
         files = f"{folders.unglobbed(base)}/{{{','.join(parts)}}}"
@@ -27,4 +46,4 @@ def point_view(
         f"CAST({value} AS {data_type}) AS {name}"
         for value, (name, data_type) in zip(values, fields.items())
     )
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} {source}")
+    return f"SELECT {', '.join(columns)} {source}"

@@ -16,10 +16,10 @@ import copy
 import json
 import logging
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from typing import TypedDict
+from typing import NotRequired, TypedDict
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +31,15 @@ from tiffin.sources import views
 
 log = logging.getLogger(__name__)
 
-# Partition values: days as the number yyyyMMdd, and None for rows without a date.
+# Partition values: days as the number yyyyMMdd, and None for rows without a date. A table with the
+# column UNDATED_WEEK keeps those rows apart by it, under the negative of that number.
 Days = set[int | None]
+UNDATED_WEEK = "undated_week"
 
 # Per table, the number of ``rows`` written and any other counts taken during the write.
 Written = dict[str, dict[str, int]]
 
-# How many additions a partition or a small table takes before its files are gathered.
+# How many additions a partition or a table takes before its files are gathered.
 MOST_SMALL_WRITES = 16
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,10 +49,15 @@ _SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Table(TypedDict):
-    """A table's columns, and the folders below ``<root>/<table>`` that hold its rows."""
+    """A table's columns, and the folders below ``<root>/<table>`` that hold its rows.
+
+    ``most_rows`` bounds their number by the counts taken during writes.
+    """
 
     fields: Fields
     folders: list[str]
+    most_rows: int
+    shows: NotRequired[views.Shown]
 
 
 class Release:
@@ -79,15 +86,33 @@ class Release:
 
     def table(self, name: str, partitions: Iterable[int | None] | None = None) -> DataFrame:
         """Read a table, or only some of its partitions without listing the others."""
+        rows = self.own_columns(name, partitions)
+        if shown := self.tables[name].get("shows"):
+            attributes = self.table(shown["table"]).select(shown["key"], *shown["columns"])
+            joined = rows.join(attributes, shown["key"], "left")
+            return joined.selectExpr(*rows.columns, *shown["columns"])
+        return rows
+
+    def own_columns(self, name: str, partitions: Iterable[int | None] | None = None) -> DataFrame:
+        """:meth:`table` without the columns that it shows from another one."""
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name}")
-        fields, parts = self.tables[name]["fields"], self._folders(name, partitions)
-        if not parts:
-            return no_rows(self.spark, fields)
+        return self._read(name, self._folders(name, partitions))
+
+    def appended_since(self, name: str, run_no: int) -> DataFrame:
+        """The rows that this run and later ones have appended."""
+        recent = (last_run for last_run in self.partitions(name) if last_run >= run_no)
+        return self.table(name, recent).where(F.col("run_no") >= run_no)
+
+    def most_rows(self, name: str) -> int:
+        """No fewer than the rows of a table, known without reading it."""
+        return self.tables[name]["most_rows"] if self.has(name) else 0
+
+    def count_stored(self, name: str) -> int:
+        """The rows that a table's files hold now. A folder that has been lost holds none."""
         base = f"{self.root}/{name}"
-        paths = [folders.unglobbed(f"{base}/{part}") for part in sorted(parts)]
-        reader = self.spark.read.schema(ddl(fields | {"write_id": "string"}))
-        return reader.option("basePath", base).parquet(*paths).selectExpr(*fields)
+        found = {at for at in self._folders(name) if folders.exists(self.spark, f"{base}/{at}")}
+        return self._read(name, found).count() if found else 0
 
     def partitions(self, name: str) -> Days:
         """The values under which a partitioned table has rows."""
@@ -102,6 +127,16 @@ class Release:
         """The partitions of a table that were added, changed or emptied after another release."""
         return set(map(_partition_of, self._folders(name) ^ earlier._folders(name)))
 
+    def _read(self, name: str, parts: set[str], *more_columns: str) -> DataFrame:
+        fields, base = self.tables[name]["fields"], f"{self.root}/{name}"
+        stored = fields | {"write_id": "string"}
+        paths = [folders.unglobbed(f"{base}/{part}") for part in sorted(parts)]
+        if paths:
+            rows = self.spark.read.schema(ddl(stored)).option("basePath", base).parquet(*paths)
+        else:
+            rows = no_rows(self.spark, stored)
+        return rows.selectExpr(*fields, *more_columns)
+
     def _folders(self, name: str, partitions: Iterable[int | None] | None = None) -> set[str]:
         parts = set(self.tables[name]["folders"]) if self.has(name) else set()
         if partitions is None:
@@ -142,28 +177,47 @@ class Draft(Release):
         measure during the write. Returns the days that changed.
         """
         folder = _new_write()
-        self._write(name, rows, folder, [day_column], metrics)
-        found = folders.names(self.spark, f"{self.root}/{name}/{folder}", f"{day_column}=*")
-        added, replaced = {f"{folder}/{day}" for day in found}, self._folders(name, days)
+        self._write(name, rows, folder, _partition_columns(rows, day_column), metrics)
+        added = set(_partition_folders(self.spark, f"{self.root}/{name}", folder))
+        replaced = self._folders(name, days)
         self._define(name, rows, (self._folders(name) - replaced) | added)
         return set(map(_partition_of, added | replaced))
 
+    def show_from(self, name: str, shown: views.Shown) -> None:
+        """Let a table show columns of another, so that a change there rewrites none of it."""
+        self.tables[name]["shows"] = shown
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be. They form the partition of this run."""
-        folder, stamped = self._new_run_folder(), rows.withColumn("run_no", F.lit(self.run_no))
-        self._write(name, stamped, folder)
-        added = {folder} if self.written[name]["rows"] else set()
-        self._define(name, stamped, self._folders(name) | added)
+        self.gather(name)
+        self._rewrite(name, set(), rows.withColumn("run_no", F.lit(self.run_no)))
 
-    def gather(self, name: str) -> None:
-        """Move a small table that many runs have appended to into this run's partition.
+    def gather(self, name: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the smaller half of a table's folders once many runs have appended to it.
 
-        Otherwise a table that every run reads whole would cost a folder listing per earlier run.
+        This bounds what releases list and reads open, and leaves large folders where they are.
+        With ``fold``, all rows are replaced by what it makes of them.
         """
-        if len(self._folders(name)) >= MOST_SMALL_WRITES:
-            folder, rows = self._new_run_folder(), self.table(name)
-            self._write(name, rows.hint("rebalance"), folder)
-            self._define(name, rows, {folder})
+        base, parts = f"{self.root}/{name}", self._folders(name)
+        if len(parts) < MOST_SMALL_WRITES:
+            return
+        if fold:
+            return self._rewrite(name, parts, fold(self.table(name)))
+        by_size = sorted(parts, key=lambda part: folders.size_bytes(self.spark, f"{base}/{part}"))
+        smaller = set(by_size[: len(parts) // 2 + 1])
+        self._rewrite(name, smaller, self._read(name, smaller).hint("rebalance"))
+
+    def take_out(self, name: str, match: Callable[[DataFrame, str], DataFrame]) -> None:
+        """Rewrite the appended folders that hold unwanted rows, without those.
+
+        ``match`` joins rows to what marks them as unwanted, by the given kind of join.
+        """
+        unwanted = match(self._read(name, self._folders(name), "write_id"), "left_semi")
+        holding = unwanted.select("write_id").distinct().collect()
+        writes = {f"write_id={write}" for (write,) in holding}
+        if parts := {part for part in self._folders(name) if part.partition("/")[0] in writes}:
+            rows = self._read(name, parts)
+            self._rewrite(name, parts, match(rows, "left_anti").select(rows.columns))
 
     def forget(self, *names: str) -> None:
         """Go on as if these tables had never existed. Earlier releases are not affected."""
@@ -171,11 +225,20 @@ class Draft(Release):
             self.tables.pop(name, None)
             self.previous.tables.pop(name, None)
 
-    def _new_run_folder(self) -> str:
-        return f"{_new_write()}/run={self.run_no}"
+    def _rewrite(self, name: str, parts: set[str], rows: DataFrame) -> None:
+        """Put rows in place of some appended folders. A folder is named by its last run."""
+        folder = f"{_new_write()}/run={max(map(_partition_of, parts), default=self.run_no)}"
+        self._write(name, rows, folder)
+        added = {folder} if self.written[name]["rows"] else set()
+        self._define(name, rows, (self._folders(name) - parts) | added)
 
     def _define(self, name: str, rows: DataFrame, parts: set[str]) -> None:
-        self.tables[name] = Table(fields=dict(rows.dtypes), folders=sorted(parts))
+        kept_rows = self.most_rows(name) if parts & self._folders(name) else 0
+        self.tables[name] = Table(
+            fields=dict(rows.dtypes),
+            folders=sorted(parts),
+            most_rows=kept_rows + self.written[name]["rows"],
+        )
 
     def _write(
         self,
@@ -204,6 +267,7 @@ class Warehouse:
         self.root = folders.qualified(spark, root)
         self.namespace = namespace
         self._releases = f"{self.root}/_releases"
+        self._seen = 0
 
     def release(self, number: int) -> Release:
         """A release by its number. Number 0 is the empty warehouse."""
@@ -211,9 +275,15 @@ class Warehouse:
         return Release(self, number, state)
 
     def current(self) -> Release:
-        """The last published release."""
-        name = folders.last_name(self.spark, self._releases, "*.json")
-        return self.release(int(name.removesuffix(".json")) if name else 0)
+        """The last published release. Numbers have no gaps, so it is found without a listing."""
+        newest, step = self._seen, 1
+        while step:
+            if folders.exists(self.spark, self._path(newest + step)):
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        self._seen = newest
+        return self.release(newest)
 
     def table(self, name: str) -> DataFrame:
         """A table as last published. Read several from one :meth:`current` to have them agree."""
@@ -259,26 +329,51 @@ class Warehouse:
         stored = []
         for name in folders.names(self.spark, self.root, "[!_]*"):
             for write in folders.names(self.spark, f"{self.root}/{name}", "write_id=*"):
-                partitions = folders.names(self.spark, f"{self.root}/{name}/{write}", "*=*")
-                stored += [f"{name}/{write}/{p}" for p in partitions] or [f"{name}/{write}"]
+                parts = _partition_folders(self.spark, f"{self.root}/{name}", write) or [write]
+                stored += [f"{name}/{part}" for part in parts]
         return [f"{self.root}/{folder}" for folder in stored if folder not in used]
 
     def _path(self, number: int) -> str:
         return f"{self._releases}/{number:010}.json"
 
-    def _point_views(self, release: Release, names: Iterable[str]) -> None:
+    def _point_views(self, release: Release, names: Collection[str]) -> None:
+        def query(name: str) -> str:
+            table = release.tables[name]
+            own = views.stored_sql(table["fields"], f"{self.root}/{name}", table["folders"])
+            shown = table.get("shows")
+            return views.showing_sql(own, query(shown["table"]), shown) if shown else own
+
         def point(name: str) -> None:
-            view, table = f"{self.namespace}.{name}", release.tables[name]
-            base = f"{self.root}/{name}"
-            views.point_view(self.spark, view, table["fields"], base, table["folders"])
+            views.point_view(self.spark, f"{self.namespace}.{name}", query(name))
 
+        changed = (
+            name
+            for name, table in release.tables.items()
+            if name in names or table.get("shows", {}).get("table") in names
+        )
         views.create_namespace(self.spark, self.namespace, f"{self.root}/_namespace")
-        concurrently(self.spark, *(partial(point, name) for name in names))
+        concurrently(self.spark, *(partial(point, name) for name in changed))
 
 
 def clustered(rows: DataFrame, day_column: str) -> DataFrame:
     """Shuffle rows so that a small day makes one file and a large one is split among tasks."""
-    return rows.hint("rebalance", day_column)
+    return rows.hint("rebalance", *_partition_columns(rows, day_column))
+
+
+def partition_value(rows: DataFrame, day_column: str = "date_key") -> Column:
+    """The one of the ``Days`` under which each of the rows is stored."""
+    day = F.col(day_column)
+    return F.coalesce(day, -F.col(UNDATED_WEEK)) if UNDATED_WEEK in rows.columns else day
+
+
+def _partition_columns(rows: DataFrame, day_column: str) -> list[str]:
+    return [UNDATED_WEEK, day_column] if UNDATED_WEEK in rows.columns else [day_column]
+
+
+def _partition_folders(spark: SparkSession, base: str, write: str) -> list[str]:
+    weeks = folders.names(spark, f"{base}/{write}", f"{UNDATED_WEEK}=*")
+    parents = [f"{write}/{week}" for week in weeks] or [write]
+    return [f"{at}/{day}" for at in parents for day in folders.names(spark, f"{base}/{at}", "*=*")]
 
 
 def _new_write() -> str:
@@ -287,5 +382,9 @@ def _new_write() -> str:
 
 
 def _partition_of(part: str) -> int | None:
-    label = part.rpartition("=")[2]
-    return None if label == _NULL_PARTITION else int(label)
+    labels = dict(level.split("=") for level in part.split("/"))
+    *_, day = labels.values()
+    if day != _NULL_PARTITION:
+        return int(day)
+    week = labels.get(UNDATED_WEEK, _NULL_PARTITION)
+    return None if week == _NULL_PARTITION else -int(week)
