@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, starmap
 from pathlib import Path
 
 import ahocorasick
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from tiffin.llm.documents import whole_text
 from tiffin.shipping import ship_library
@@ -159,10 +159,11 @@ def encode_documents(
     added = {"token_ids": ArrayType(IntegerType())}
     if also_decode:
         added["decoded"] = BinaryType()
-    rows = documents.drop(*added).withColumn("text", whole_text().cast("binary"))
-    schema = StructType(list(rows.drop("text").schema))
-    for name, data_type in added.items():
-        schema.add(name, data_type)
+    # The other columns travel under numbers, as not every name can be passed to Python.
+    others = documents.drop("text", *added).columns
+    rows = documents.select("*", whole_text().cast("binary")).drop("text", *added)
+    rows = rows.toDF(*(f"other_{number}" for number in range(len(others))), "text")
+    schema = StructType([*rows.schema[:-1], *starmap(StructField, added.items())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
@@ -174,7 +175,7 @@ def encode_documents(
                 encoded = encoded.append_column("decoded", codec.decode(id_lists))
             yield encoded
 
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, schema).toDF(*others, *added)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

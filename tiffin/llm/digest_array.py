@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin import folders
+from tiffin.functions.planning import computed_once
 from tiffin.shipping import ship_library
 
 STRINGS_PER_FILE = 1_000_000
@@ -80,8 +81,8 @@ class DigestArray:
         def hashed(key: Column) -> Column:
             return F.struct(key.alias("key"), self.digest(key).alias("digest"))
 
-        # Spark cannot plan a UDF whose argument holds lambdas. The generator keeps the two apart.
-        wanted = rows.withColumn(name, F.explode(F.array(F.transform(keys, hashed))))
+        # Spark cannot plan a UDF whose argument holds lambdas, so it gets a column.
+        wanted = rows.withColumn(name, computed_once(F.transform(keys, hashed)))
         return wanted.withColumn(name, F.arrow_udf(probe, _FOUND)(name))
 
 
