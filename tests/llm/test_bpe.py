@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import product
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -44,15 +43,16 @@ def expected(vocabulary):
 @settings(max_examples=400, deadline=None, database=None)
 @given(text=st.text() | st.text("ab' \n\t\x1c\x85 sé1٣\0🍜"))
 def test_any_text_is_encoded_as_by_merging_and_comes_back(codec, expected, text):
-    ids = codec.encode(text.encode())
-    assert ids.tolist() == expected(text)
-    assert codec.decode(pa.array([ids])).to_pylist() == [text.encode()]
+    texts = [text.encode(), b"", text[::-1].encode()]
+    id_lists = codec.encode(texts)
+    assert id_lists.to_pylist() == [expected(text), [], expected(text[::-1])]
+    assert codec.decode(id_lists).to_pylist() == texts
 
 
 def test_letters_of_every_script_are_split_alike(codec, expected):
     codes = [*range(0xD800), *range(0xE000, 0x40000, 7)]
     text = "".join(f"{chr(code)}'s " for code in codes)
-    assert codec.encode(text.encode()).tolist() == expected(text)
+    assert codec.encode([text.encode()]).to_pylist() == [expected(text)]
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -65,14 +65,14 @@ def test_vocabularies_with_unreachable_tokens_and_shuffled_ranks(seed):
     codec, expected = Codec(vocabulary), merging(vocabulary)
     for _ in range(200):
         text = "".join(draw.choices("ab", k=draw.randrange(30)))
-        assert codec.encode(text.encode()).tolist() == expected(text)
+        assert codec.encode([text.encode()]).to_pylist() == [expected(text)]
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "-=", "1", "thethereth"])
 def test_work_on_one_endless_piece_grows_with_its_length(codec, expected, unit):
     def checks(repeats: int) -> int:
         before = sum(codec._compatible.cache_info()[:2])
-        assert codec.encode(unit.encode() * repeats).tolist() == expected(unit * repeats)
+        assert codec.encode([unit.encode() * repeats]).to_pylist() == [expected(unit * repeats)]
         return sum(codec._compatible.cache_info()[:2]) - before
 
     assert checks(8000) < 9 * checks(1000)
@@ -81,7 +81,7 @@ def test_work_on_one_endless_piece_grows_with_its_length(codec, expected, unit):
 def test_bytes_that_are_not_utf8_come_back(codec):
     # Deliberately corrupted text.
     text = b"caf\xe9 \xff\xfe\xed\xa0\x80 end\xc3"
-    assert codec.decode(pa.array([codec.encode(text)])).to_pylist() == [text]
+    assert codec.decode(codec.encode([text])).to_pylist() == [text]
 
 
 def test_the_corpus(spark, corpus, expected):

@@ -7,13 +7,11 @@ entered twice, which bounds the work per byte by the length of the longest token
 """
 
 import base64
-import io
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise, starmap
+from itertools import accumulate, batched, chain, pairwise, starmap
 from pathlib import Path
 
 import ahocorasick
@@ -41,9 +39,13 @@ _NEWER_CODE_POINTS = """
     1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 _NEWER = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _NEWER_CODE_POINTS).split())
-_HOLDS_NEWER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
 
-_REMEMBERED_PIECES = 1 << 17
+# Finds one of those, or the stand-in for a byte that is not UTF-8.
+_IS_UNUSUAL = re.compile(rf"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}\udc80-\udcff])")
+
+_PIECES = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.int32())})
+_PIECES_PER_ARRAY = 1 << 16
+_REMEMBERED_PIECE_BYTES = 48 << 20
 _REMEMBERED_PAIRS = 1 << 18
 _TEXT_BYTES_PER_BATCH = 2 << 20
 _NO_RANK = 1 << 31
@@ -51,7 +53,7 @@ _NO_RANK = 1 << 31
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a rank file, with one base64 token and its id per line, and its pattern."""
+    """A rank file's lines of a base64 token and its id, and a split pattern without groups."""
 
     rank_file: bytes
     pattern: str = SPLIT_PATTERN
@@ -77,25 +79,29 @@ class Codec:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self._ids = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._shorter = {token: self._longest_prefix(token[:-1]) for token in self._ids}
-        self._automaton = ahocorasick.Automaton()
+        self._longest_token = max(map(len, self._ids))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        # For every beginning of a token, the longest token that it starts with.
+        self._token_within = {"": ""}
         for token in self._ids:
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
+            self._automaton.add_word(token)
+            for prefix in accumulate(token):
+                is_token = prefix in self._ids
+                self._token_within[prefix] = prefix if is_token else self._token_within[prefix[:-1]]
 
         self._pattern = regex.compile(vocabulary.pattern)
         narrowed = re.sub(r"\\p\{[LN]\w?\}", rf"[\g<0>--[{_NEWER}]]", vocabulary.pattern)
         self._narrowed_pattern = regex.compile(narrowed, regex.V1)
-        self._piece_ids = lru_cache(_REMEMBERED_PIECES)(self._encode_piece)
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
+        self._known = _PIECES.empty_table()
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The token ids of a text. Bytes that are not UTF-8 are encoded as they are."""
-        decoded = text.decode(errors="surrogateescape")
-        pattern = self._narrowed_pattern if _HOLDS_NEWER.search(decoded) else self._pattern
-        ids = io.BytesIO()
-        ids.writelines(map(self._piece_ids, map(regex.Match.group, pattern.finditer(decoded))))
-        return np.frombuffer(ids.getvalue(), np.int32)
+    def encode(self, texts: Iterable[bytes]) -> pa.ListArray:
+        """The token ids of each text. Bytes that are not UTF-8 are encoded as they are."""
+        by_text = [self._split(text) for text in texts]
+        pieces = pa.chunked_array(chain(*by_text), pa.binary()).combine_chunks().dictionary_encode()
+        by_piece = self._ids_of(pieces.dictionary).take(pieces.indices)
+        firsts = np.cumsum([0, *(sum(map(len, parts)) for parts in by_text)])
+        return pa.ListArray.from_arrays(by_piece.offsets.take(firsts), by_piece.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The bytes of each list. A null list, or one with a null or unknown id, gives null."""
@@ -106,30 +112,44 @@ class Codec:
         token_lists = pa.ListArray.from_arrays(offsets, tokens, mask=id_lists.is_null())
         return pc.binary_join(token_lists, b"")
 
-    def _encode_piece(self, piece: str) -> bytes:
-        piece = piece.encode(errors="surrogateescape").decode("latin-1")
-        tokens = [piece] if piece in self._ids else self._backtrack(piece)
-        return array("i", map(self._ids.get, tokens)).tobytes()
-
-    def _backtrack(self, piece: str) -> list[str]:
-        longest = [""] * (len(piece) + 1)
-        # Matches come in order of their ends, so the last one from each start is the longest.
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-
-        chosen, dead_ends, start, token = [""], set(), 0, longest[0]
-        while start < len(piece):
+    def _split(self, text: bytes) -> list[pa.Array]:
+        """The pieces of a text. Those of a long one are never all Python strings at once."""
+        decoded = text.decode(errors="surrogateescape")
+        if len(text) <= _TEXT_BYTES_PER_BATCH and not _IS_UNUSUAL.search(decoded):
+            return [pa.array(self._pattern.findall(decoded, concurrent=False), pa.binary())]
+        matches = self._narrowed_pattern.finditer(decoded, concurrent=False)
+        pieces = (match[0].encode(errors="surrogateescape") for match in matches)
+        return [pa.array(some, pa.binary()) for some in batched(pieces, _PIECES_PER_ARRAY)]
+
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. Only those that no recent text held are encoded."""
+        recalled = self._known.filter(pc.is_in(self._known["piece"], pieces))
+        new = pieces.filter(pc.invert(pc.is_in(pieces, recalled["piece"])))
+        encoded = [self._backtrack(piece.decode("latin-1")) for piece in new.to_pylist()]
+        learnt = pa.table([new, encoded], schema=_PIECES)
+        both = pa.concat_tables([recalled, learnt])
+        is_full = self._known.nbytes > _REMEMBERED_PIECE_BYTES
+        self._known = both if is_full else pa.concat_tables([self._known, learnt])
+        return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
+
+    def _backtrack(self, piece: str) -> list[int]:
+        if piece in self._ids:
+            return [self._ids[piece]]
+        matched, within = self._automaton.longest_prefix, self._token_within
+        chosen, dead_ends, start, token = [""], set(), 0, within[piece[: matched(piece)]]
+        while True:
             end = start + len(token)
             if not token:
                 dead_ends.add(start)
                 start -= len(chosen[-1])
-                token = self._shorter[chosen.pop()]
-            elif end not in dead_ends and self._compatible(chosen[-1], token):
+                token = within[chosen.pop()[:-1]]
+            elif end in dead_ends or not self._compatible(chosen[-1], token):
+                token = within[token[:-1]]
+            elif ahead := piece[end : end + self._longest_token]:
                 chosen.append(token)
-                start, token = end, longest[end]
+                start, token = end, within[ahead[: matched(ahead)]]
             else:
-                token = self._shorter[token]
-        return chosen[1:]
+                return [*map(self._ids.get, chosen[1:]), self._ids[token]]
 
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens gives them back. ``left`` may be empty."""
@@ -141,11 +161,6 @@ class Codec:
             parts[place] += parts.pop(place + 1)
         return parts == ([left, right] if left else [right])
 
-    def _longest_prefix(self, text: str) -> str:
-        while text and text not in self._ids:
-            text = text[:-1]
-        return text
-
 
 def encode_documents(
     documents: DataFrame, vocabulary: Vocabulary, also_decode: bool = False
@@ -168,8 +183,7 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small_batches(batches):
             codec = _codec(vocabulary)
-            ids = [codec.encode(text.as_py()) for text in batch["text"]]
-            id_lists = pa.array(ids, pa.list_(pa.int32()))
+            id_lists = codec.encode(batch["text"].to_pylist())
             encoded = batch.append_column("token_ids", id_lists).drop_columns("text")
             if also_decode:
                 encoded = encoded.append_column("decoded", codec.decode(id_lists))
