@@ -55,8 +55,8 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     tasks = links.count() // links_per_task + 1
 
     def contracted(rows: DataFrame) -> DataFrame:
-        spread = rows.repartition(tasks, "node", "parent")
-        return pinned(spread.mapInArrow(partial(_contract, most=links_per_task), LINKS).distinct())
+        contract = partial(_contract, most=links_per_task)
+        return pinned(rows.repartition(tasks).mapInArrow(contract, LINKS))
 
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
     small_star = F.when(parent == lowest, node).otherwise(parent), lowest
@@ -64,7 +64,8 @@ def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
     links = contracted(links)
     while not _are_stars(links):
         for end, step in (("node", small_star), ("parent", large_star)):
-            links = contracted(_with_lowest_parent(links, end).select(*step).toDF("node", "parent"))
+            moved = _with_lowest_parent(links, end).select(*step).toDF("node", "parent")
+            links = contracted(moved.distinct())
     return links
 
 
