@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from tiffin.llm.documents import whole_text
-from tiffin.shipping import ship_library
+from tiffin.llm.documents import prepare_workers, whole_text
 
 # Cuts a text into the pieces that are encoded separately, for the public 50k vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -170,7 +169,7 @@ def encode_documents(
     Null and empty texts have no tokens, and the names of special tokens are ordinary text. With
     ``also_decode`` the same pass adds the ``decoded`` column of :func:`decode_documents`.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     added = {"token_ids": ArrayType(IntegerType())}
     if also_decode:
         added["decoded"] = BinaryType()
@@ -194,7 +193,7 @@ def encode_documents(
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; null if those are null or not all known."""
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     def decode(id_lists: pa.Array) -> pa.Array:
         return _codec(vocabulary).decode(id_lists)
@@ -210,6 +209,7 @@ def _codec(vocabulary: Vocabulary) -> Codec:
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        portions = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_PER_BATCH
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        portions = (np.cumsum(sizes) - sizes) // _TEXT_BYTES_PER_BATCH
         starts = np.unique(portions, return_index=True)[1]
         yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))

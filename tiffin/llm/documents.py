@@ -16,6 +16,8 @@ from tiffin.shipping import ship_library
 # Tells rows apart even where an id is null or was given to several texts.
 ROW_KEY = ("doc_id", "text_hash")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _CHUNK_BYTES = 1 << 20
 _WHITE_SPACE = re.compile(rb"\s")
 
@@ -30,9 +32,19 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and let texts reach Python in small batches unless the session says how.
+
+    With Spark's default of 64 MB, every task holds several such buffers outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def of_text(spark: SparkSession, function: Callable[[bytes], Any], result: pa.DataType) -> Column:
     """Apply a function to the UTF-8 bytes of each text. Texts travel in Arrow batches."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.array([function(text.as_py()) for text in texts], result)
