@@ -56,13 +56,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def pinned(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch storage and read them back.
+def pinned(rows: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Write rows to a shared scratch folder, by default a new one, and read them back.
 
     This cuts the lineage, fixes values that a recomputation could change, and outlives executors.
     """
     spark = rows.sparkSession
-    folder = f"{folders.scratch_folder(spark, 'pinned')}/rows"
+    folder = f"{scratch or folders.scratch_folder(spark, 'pinned')}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folders.unglobbed(folder))
 
