@@ -16,7 +16,7 @@ from tests.llm.support import (
 )
 from tests.support import rows_of, table_rows
 from tiffin.llm import queries
-from tiffin.llm.decontamination import drop_leaks, flag_leaks
+from tiffin.llm.decontamination import drop_leaks, find_leaks, flag_leaks
 
 BENCHMARK = "item_id bigint, text string"
 RACE = (
@@ -95,6 +95,15 @@ def test_odd_rows_and_items(spark):
     assert {(row["item_id"], row["leaked_items"]) for row in found} == {(3, 1)}
 
 
+def test_every_place_is_listed_for_every_copy(spark):
+    text = f"{prose(1, 3)} {ITEMS[1][1]} {prose(2, 4)} {ITEMS[1][1]}"
+    documents = spark.createDataFrame([(1, text), (2, text)], DOCUMENTS)
+    leaks = find_leaks(documents, spark.createDataFrame(ITEMS, BENCHMARK))
+    assert sorted(leaks.select("doc_id", "item_id", "first_token", "matched_tokens").collect()) == [
+        (doc_id, 2, first_token, 6) for doc_id in (1, 2) for first_token in (3, 13)
+    ]
+
+
 def test_no_items_or_no_documents(spark, no_documents):
     documents, benchmark = (spark.createDataFrame(ITEMS, names) for names in (DOCUMENTS, BENCHMARK))
     assert drop_leaks(documents, benchmark.limit(0)).count() == len(ITEMS)

@@ -50,11 +50,11 @@ def flag_leaks(
     """
     longest = F.struct(-F.col("matched_tokens"), "item_id", "changed_slots", "matched_tokens")
     evidence = ("item_id", "matched_tokens", "changed_slots")
+    suspects, matches = _search(documents, benchmark, overlap)
     findings = (
-        find_leaks(documents, benchmark, overlap)
-        .groupBy(*ROW_KEY)
+        matches.groupBy("text_hash")
         .agg(F.count_distinct("item_hash").alias("leaked_items"), F.min(longest).alias("longest"))
-        .select(*ROW_KEY, "leaked_items", *(f"longest.{name}" for name in evidence))
+        .select("text_hash", "leaked_items", *(f"longest.{name}" for name in evidence))
     )
 
     def columns(finding: Column) -> dict[str, Column]:
@@ -64,15 +64,15 @@ def flag_leaks(
             **{name: finding[name] for name in evidence},
         }
 
-    return with_findings(documents, pinned(findings), columns)
+    return with_findings(documents, _for_each_copy(suspects, findings), columns)
 
 
 def drop_leaks(
     documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, unchanged."""
-    leaking = find_leaks(documents, benchmark, overlap).select(*ROW_KEY).distinct()
-    return without_rows(documents, pinned(leaking))
+    suspects, matches = _search(documents, benchmark, overlap)
+    return without_rows(documents, _for_each_copy(suspects, matches.select("text_hash").distinct()))
 
 
 def find_leaks(
@@ -90,6 +90,13 @@ def find_leaks(
     Null and empty texts hold and match nothing. Repeated rows give their matches once, and items
     with equal texts go by their smallest id. Null ids are ids like any other.
     """
+    return _for_each_copy(*_search(documents, benchmark, overlap))
+
+
+def _search(
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap
+) -> tuple[DataFrame, DataFrame]:
+    """The windows that may be an item's, and the matches. Copies of a text are matched once."""
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     items = _tokenised(items, "item_id", text_hash().alias("item_hash"))
     items = pinned(items.where(F.size("words") >= overlap.min_item_tokens))
@@ -99,11 +106,19 @@ def find_leaks(
     windows = _windows(_tokenised(documents, "doc_id", text_hash()), width)
     suspects = _passing_filter(windows, index)
     suspects = pinned(suspects.select(*ROW_KEY, "start", "key", _window("words", width)))
-    if fits_broadcast(index):
-        hits = suspects.join(F.broadcast(index), "key")
-    else:
-        hits = salted_join(suspects, index, "key", [*ROW_KEY, "start"], "inner")
-    return _verified_matches(hits, width, overlap.min_tokens)
+    hits = _join(suspects.drop("doc_id").distinct(), index, "key", ["text_hash", "start"])
+    return suspects, _verified_matches(hits, width, overlap.min_tokens)
+
+
+def _for_each_copy(suspects: DataFrame, of_texts: DataFrame) -> DataFrame:
+    copies = suspects.select(*ROW_KEY).distinct()
+    return pinned(_join(copies, pinned(of_texts), "text_hash", ["doc_id"]))
+
+
+def _join(many: DataFrame, stored: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    if fits_broadcast(stored):
+        return many.join(F.broadcast(stored), key)
+    return salted_join(many, stored, key, spread_by, "inner")
 
 
 def _tokenised(rows: DataFrame, *kept: str | Column) -> DataFrame:
@@ -175,7 +190,7 @@ def _verified_matches(hits: DataFrame, width: int, min_tokens: int) -> DataFrame
     )
     unchanged_start = F.when(F.col("words") == F.col("item_words"), F.col("start"))
     matches = hits.groupBy(
-        *ROW_KEY, "item_id", "item_hash", "item_tokens", F.col("start") - F.col("item_start")
+        "text_hash", "item_id", "item_hash", "item_tokens", F.col("start") - F.col("item_start")
     ).agg(
         F.min("start").alias("first_token"),
         F.array_distinct(F.flatten(F.collect_set(aligned))).alias("tokens"),
@@ -199,7 +214,7 @@ def _verified_matches(hits: DataFrame, width: int, min_tokens: int) -> DataFrame
         ),
     )
     return matches.where((F.col("unchanged_windows") + width > needed) | rewritten).select(
-        *ROW_KEY,
+        "text_hash",
         "item_id",
         "item_hash",
         "first_token",
