@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin import folders
 from tiffin.execution import literal_rows
 from tiffin.llm.bpe import Vocabulary, encode_documents
 from tiffin.llm.decontamination import flag_leaks
@@ -35,15 +36,26 @@ QUERY_EVERY = 20
 QUANTISATION_STEPS = 64
 SHARDS = 16
 
+_SMALL_BYTES = 64 << 20
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One whole table of the corpus."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents. A few small files are dealt over the cores, which would otherwise idle."""
+    documents, cores = read_table(spark, sf_dir, "documents"), spark.sparkContext.defaultParallelism
+    has_few_files = len(documents.inputFiles()) < cores
+    if has_few_files and folders.size_bytes(spark, f"{sf_dir}/documents.parquet") < _SMALL_BYTES:
+        return documents.repartition(cores)
+    return documents
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among its near copies."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -55,14 +67,14 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
-    scored = toxicity_model(spark, sf_dir).score(read_table(spark, sf_dir, "documents"))
+    scored = toxicity_model(spark, sf_dir).score(read_documents(spark, sf_dir))
     return scored.select(*_prediction(F.col("toxicity")))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, in all and by each view."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
-    scored = score_quality(read_table(spark, sf_dir, "documents"), labels)
+    scored = score_quality(read_documents(spark, sf_dir), labels)
     return scored.select(*_prediction(F.col("score")), "content_score", "metadata_score")
 
 
@@ -86,13 +98,13 @@ def with_token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document encoded as tokens and decoded again."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     return with_token_digests(documents).drop("token_ids")
 
 
 def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five or more documents share."""
-    cleaned = drop_shared_lines(read_table(spark, sf_dir, "documents"))
+    cleaned = drop_shared_lines(read_documents(spark, sf_dir))
     kept = F.sha2(whole_text(), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
 
@@ -196,5 +208,5 @@ def shard_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the longest such match."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     return flag_leaks(documents, read_table(spark, sf_dir, "benchmark")).drop("text")
