@@ -4,13 +4,18 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 result is written to shared storage and read back, so a lost executor costs only its own tasks.
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.execution import pinned
+from tiffin.folders import temporary_folder
 from tiffin.llm.decontamination import drop_leaks
 from tiffin.llm.line_dedup import drop_shared_lines
-from tiffin.llm.queries import read_table, toxicity_model, with_token_digests
+from tiffin.llm.queries import read_documents, read_table, toxicity_model, with_token_digests
 from tiffin.llm.simhash import drop_near_duplicates
+from tiffin.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +53,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, with its ``labels`` and ``benchmark``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = pinned(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``, with its ``labels`` and ``benchmark``.
+
+    A stage's result is removed once the next one is written, so at most two are stored at a time.
+    """
+    *cleaning, (_, last) = STAGES
+    docs = read_documents(spark, sf_dir)
+    with ExitStack() as earlier:
+        for name, stage in cleaning:
+            with ExitStack() as current:
+                folder = current.enter_context(temporary_folder(spark, name))
+                docs = pinned(stage(spark, docs, sf_dir), folder)
+                earlier.close()
+                earlier.push(current.pop_all())
+        return pinned(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline and write its result as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the tokenised documents")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
