@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from tests.support import order
-from tiffin.schemas import DELIVERY_FIELDS, ORDER_FIELDS
+from tiffin.schemas import DELIVERY_FIELDS, FEEDS, ORDER_FIELDS
 
 EARLY = datetime(2024, 2, 26, 23, 59, 59, 999_999)
 MIDDLE = datetime(2024, 2, 27)
@@ -228,3 +228,4 @@ TABLES = {
     "order_uploads": [dict(zip(("file_path", "landed_at", "content"), u)) for u in _ORDER_UPLOADS],
     "restaurant_uploads": [{"file_path": p, "content": text} for p, text in _CATALOGUES.items()],
 }
+TABLES |= {f"history_{feed.name}": TABLES[f"landing_{feed.name}"] for feed in FEEDS}

@@ -8,6 +8,7 @@ import pytest
 from tests import awkward
 from tests.support import rows_of, write_tables
 from tiffin import queries
+from tiffin.schemas import ddl
 from tiffin.session import build_session
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.warehouse import Warehouse
@@ -77,23 +78,30 @@ def filled_tables(request, data_sets) -> str:
 
 
 @pytest.fixture(scope="session")
-def run(spark, data_sets):
-    """The rows of a query as dictionaries.
+def outcome(spark, data_sets):
+    """The columns of a query with their types, and its rows as dictionaries.
 
     A query runs once, on all the data sets side by side, for all the tests that look at it.
     """
 
     @cache
     def outcomes(name: str) -> dict[str, Future]:
-        def rows_from(folder: str) -> list[dict]:
-            return rows_of(queries.available()[name](spark, folder))
+        def result_from(folder: str) -> tuple[str, list[dict]]:
+            result = queries.available()[name](spark, folder)
+            return ddl(dict(result.dtypes)), rows_of(result)
 
         with ThreadPoolExecutor() as pool:
-            return {folder: pool.submit(rows_from, folder) for folder in data_sets.values()}
+            return {folder: pool.submit(result_from, folder) for folder in data_sets.values()}
 
     return lambda name, folder: outcomes(name)[folder].result()
 
 
+@pytest.fixture(scope="session")
+def run(outcome):
+    """The rows of an outcome."""
+    return lambda name, folder: outcome(name, folder)[1]
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house [1]"))

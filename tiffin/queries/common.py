@@ -22,7 +22,8 @@ SECOND_RUN = date(2024, 3, 5)
 RUN_CUTOFFS = (FIRST_RUN, SECOND_RUN)
 RUN_COUNT = len(RUN_CUTOFFS) + 1
 
-# The day on which the sources are prepared.
+# The last day with orders, and the one on which the sources are prepared.
+LAST_ORDER_DAY = date(2024, 3, 10)
 AS_OF = date(2024, 3, 11)
 
 

@@ -10,6 +10,7 @@ from tiffin.plans import bronze, gold, loads, silver, withdrawal
 from tiffin.plans.upserts import offering, upsert
 from tiffin.queries.common import (
     FIRST_RUN,
+    LAST_ORDER_DAY,
     RUN_COUNT,
     RUN_CUTOFFS,
     SECOND_RUN,
@@ -29,6 +30,7 @@ from tiffin.queries.layers_sql import (
 )
 from tiffin.reports import audit, history, quality, releases
 from tiffin.schemas import (
+    FEEDS,
     ORDER_FIELDS,
     ORDERS,
     ORIGIN,
@@ -208,6 +210,22 @@ SELECT date_key, count(*) AS expected_orders, count(*) AS stored_orders,
 FROM fact GROUP BY date_key"""
 
 
+def history_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load half a year, then only its last days' files, and return the daily summary.
+
+    The second run reads stored rows only around the offered keys and rewrites only the days it
+    changes, so its cost follows the batch and not the history.
+    """
+    recorded = {feed: read_table(spark, sf_dir, f"history_{feed.name}") for feed in FEEDS}
+    warehouse = new_warehouse(spark)
+    for batches in zip(*(arrivals(rows, [LAST_ORDER_DAY]) for rows in recorded.values())):
+        load_to_gold(warehouse, dict(zip(recorded, batches)))
+    return warehouse.table(gold.DAILY_SUMMARY)
+
+
+HISTORY_INCREMENT_SQL = WITH_LAYERS.replace("landing_", "history_") + DAILY_SUMMARY_SELECT
+
+
 def outlier_flag_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load orders in two runs, repair the flags that the first one set, and return the fact's."""
     warehouse = new_warehouse(spark)

@@ -18,6 +18,7 @@ from tiffin.schemas import (
 
 TABLES: dict[str, Fields] = {
     **{f"landing_{feed.name}": feed.fields | LINEAGE for feed in FEEDS},
+    **{f"history_{feed.name}": feed.fields | LINEAGE for feed in FEEDS},
     "landing_files": {
         "file_path": "string",
         "modified_at": "timestamp_ntz",
