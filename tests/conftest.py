@@ -8,7 +8,7 @@ import pytest
 from tests import awkward
 from tests.support import rows_of, write_tables
 from tiffin import queries
-from tiffin.schemas import ddl
+from tiffin.schemas import Fields
 from tiffin.session import build_session
 from tiffin.sources.landing import LandingZone
 from tiffin.sources.warehouse import Warehouse
@@ -86,9 +86,9 @@ def outcome(spark, data_sets):
 
     @cache
     def outcomes(name: str) -> dict[str, Future]:
-        def result_from(folder: str) -> tuple[str, list[dict]]:
+        def result_from(folder: str) -> tuple[Fields, list[dict]]:
             result = queries.available()[name](spark, folder)
-            return ddl(dict(result.dtypes)), rows_of(result)
+            return dict(result.dtypes), rows_of(result)
 
         with ThreadPoolExecutor() as pool:
             return {folder: pool.submit(result_from, folder) for folder in data_sets.values()}

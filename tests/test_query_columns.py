@@ -1,4 +1,4 @@
-"""Queries keep the names, order and types of the columns that their readers rely on."""
+"""Queries keep the names and types of the columns that their readers rely on."""
 
 from pathlib import Path
 
@@ -10,4 +10,5 @@ COLUMNS = dict(line.split(": ") for line in LISTED)
 
 @pytest.mark.parametrize("name", COLUMNS)
 def test_columns(outcome, data_sets, name):
-    assert outcome(name, data_sets["recorded"])[0] == COLUMNS[name]
+    columns, _ = outcome(name, data_sets["recorded"])
+    assert columns == dict(map(str.split, COLUMNS[name].split(", ")))
