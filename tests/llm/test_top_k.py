@@ -83,6 +83,14 @@ def test_odd_vectors(spark):
     ]
 
 
+def test_integer_scores_stay_exact_where_doubles_cannot_tell_them_apart(spark):
+    rows = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 3]), (3, [2**30, 2]), (4, [2**40, 0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>")
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, 3)
+    expected = [(0, 1, 4, 2**63 - 1), (0, 2, 2, 2**60 + 3), (0, 3, 3, 2**60 + 2)]
+    assert sorted(found.collect()) == expected
+
+
 def test_no_queries_or_no_candidates(spark):
     vectors = spark.createDataFrame([(1, [1.0]), (2, [1.0])], VECTORS)
     assert top_inner_products(vectors.limit(0), vectors, 3).isEmpty()

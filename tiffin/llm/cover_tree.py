@@ -12,6 +12,7 @@ LEAF_ROWS = 256
 # Widens every bound by more than rounding could have narrowed it.
 SLACK = 1e-9
 
+_EXACT_DOUBLES = 2**53
 _BASE = 1.3
 _MOST_CHILDREN = 64
 _ROWS_PER_PRODUCT = 1024
@@ -75,11 +76,13 @@ class DualTreeSearch:
     """Each query's ``k`` highest inner products with data of another id; ties go to smaller ids.
 
     ``floors`` holds a score per query that its k-th best is known to reach, if need be minus
-    infinity. Lower scores are left out.
+    infinity. Lower scores are left out. If the points are ``whole`` numbers, so are the scores.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray):
-        self._queries, self._data, self._k = queries, data, k
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray, whole: bool = False
+    ):
+        self._queries, self._data, self._k, self._whole = queries, data, k, whole
         self._kth = np.array(floors, float)
         self._best: dict[int, tuple[np.ndarray, ...]] = {}
         self.scored_pairs = 0
@@ -104,7 +107,7 @@ class DualTreeSearch:
             else:
                 waiting.extend((child, nodes) for child in queries.children[group])
 
-        nothing = np.empty(0, int), np.empty(0, int), np.empty(0)
+        nothing = np.empty(0, int), np.empty(0, int), np.empty(0, int if self._whole else float)
         rows, ids, scores = map(np.concatenate, zip(nothing, *self._best.values()))
         return queries.ids[rows], ids, scores
 
@@ -129,7 +132,7 @@ class DualTreeSearch:
             return
         queries, data, k = self._queries, self._data, self._k
         asking, offered = queries.rows[group], np.concatenate([data.rows[leaf] for leaf in leaves])
-        products = queries.points[asking] @ data.points[offered].T
+        products, exact = self._products(queries.points[asking], data.points[offered])
         self.scored_pairs += products.size
         is_own = queries.ids[asking, None] == data.ids[offered]
         products[is_own] = -np.inf
@@ -138,7 +141,7 @@ class DualTreeSearch:
             least = np.maximum(least, np.partition(products, -k, axis=1)[:, -k])
         row, column = np.nonzero((products >= least[:, None]) & ~is_own)
 
-        found = asking[row], data.ids[offered[column]], products[row, column]
+        found = asking[row], data.ids[offered[column]], exact[row, column]
         if group in self._best:
             found = map(np.concatenate, zip(self._best[group], found))
         rows, ids, scores = found
@@ -147,3 +150,14 @@ class DualTreeSearch:
         kept, last = order[rank < k], order[rank == k - 1]
         self._best[group] = rows[kept], ids[kept], scores[kept]
         self._kth[rows[last]] = np.maximum(self._kth[rows[last]], scores[last])
+
+    def _products(self, queries: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All inner products as doubles, to compare with bounds, and as scores."""
+        products = queries @ data.T
+        if not self._whole:
+            return products, products
+        if np.abs(queries).max() * np.abs(data).max() * data.shape[1] < _EXACT_DOUBLES:
+            return products, products.astype(np.int64)
+        as_integers = np.frompyfunc(int, 1, 1)
+        exact, limits = as_integers(queries) @ as_integers(data).T, np.iinfo(np.int64)
+        return exact.astype(float), exact.clip(-limits.max, limits.max).astype(np.int64)

@@ -163,8 +163,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     vector = F.transform("embedding", _quantised)
     vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", vector.alias("vector"))
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
-    found = top_inner_products(queries, vectors, NEIGHBOURS)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    return top_inner_products(queries, vectors, NEIGHBOURS)
 
 
 def _quantised(component: Column) -> Column:

@@ -10,12 +10,14 @@ reach it, and the query is sent only to the others.
 
 import math
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tiffin.execution import no_rows, pinned
 from tiffin.llm.cover_tree import LEAF_ROWS, SLACK, CoverTree, DualTreeSearch, distances
@@ -23,8 +25,7 @@ from tiffin.shipping import ship_library
 
 BLOCK_ROWS = 8192
 
-_RESULT = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
-_MATCHES = "query_id bigint, vec_id bigint, score double"
+_RANKED = {"query_id": "bigint", "rank": "int", "vec_id": "bigint"}
 
 # Bound the centres, which every task gets. Fuller cells are cut into more blocks.
 _MOST_CELLS = 4096
@@ -32,6 +33,28 @@ _MOST_CENTRE_VALUES = 4_000_000
 _ROWS_PER_PRODUCT = 1024
 
 
+@dataclass(frozen=True)
+class _BlockSearch:
+    """What a task does with one block of queries and one of candidates."""
+
+    k: int
+    width: int
+    leaf_rows: int
+    score: str
+
+    def run(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        is_whole = self.score == "bigint"
+        found = np.empty(0, int), np.empty(0, int), np.empty(0, int if is_whole else float)
+        if len(queries) and len(candidates):
+            trees = map(self._tree_of, (queries, candidates))
+            found = DualTreeSearch(*trees, self.k, queries["floor"].to_numpy(), is_whole).run()
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
+
+    def _tree_of(self, rows: pa.Table) -> CoverTree:
+        points = _matrix(rows["vector"].combine_chunks(), self.width)
+        return CoverTree(rows["vec_id"].to_numpy(), points, self.leaf_rows)
+
+
 def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
@@ -43,7 +66,7 @@ def top_inner_products(
 
     Both inputs have an integer ``vec_id`` and an array ``vector``; other columns are ignored. A
     query never finds its own id, gets all others if there are fewer than ``k``, and ties go to the
-    smaller id. Scores are doubles, and so exact for integer vectors while they stay below 2**53.
+    smaller id. Integer vectors have exact integer scores, cut off at 64 bits; others have doubles.
 
     Rows take no part if their id or vector is null, or if a component is null or not finite.
     Shorter vectors are padded with zeros. Of rows that repeat an id, the greatest vector counts.
@@ -53,10 +76,12 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
     ship_library(spark)
+    components = (rows.schema["vector"].dataType.elementType for rows in (queries, candidates))
+    score = "bigint" if all(isinstance(kind, IntegralType) for kind in components) else "double"
     queries, candidates = _usable(queries), _usable(candidates)
     count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
-        return no_rows(spark, _RESULT)
+        return no_rows(spark, _RANKED | {"score": score})
 
     centres = _draw_centres(candidates, math.ceil(count / block_rows), max(width, 1))
     candidates = pinned(_in_cells(_without_idle_copies(_one_per_id(candidates), k), centres))
@@ -66,13 +91,14 @@ def top_inner_products(
         candidates=candidates,
         candidate_blocks={cell: math.ceil(rows / block_rows) for cell, rows, _ in cells},
         block_rows=block_rows,
-        search_blocks=partial(_search_blocks, k=k, width=centres.shape[1], leaf_rows=leaf_rows),
+        in_task=_BlockSearch(k, centres.shape[1], leaf_rows, score),
     )
 
     queries = pinned(_in_cells(_one_per_id(queries), centres))
     at_home = pinned(_ranked(search(queries.withColumn("floor", F.lit(-math.inf))), k))
 
-    floors = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    kth = at_home.where(F.col("rank") == k)
+    floors = kth.selectExpr("query_id AS vec_id", "double(score) AS floor")
     reachable = _reachable_cells(centres, {cell: radius for cell, _, radius in cells})
     travelling = pinned(
         queries.join(floors, "vec_id", "left")
@@ -102,7 +128,7 @@ def _without_idle_copies(candidates: DataFrame, k: int) -> DataFrame:
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.withColumn("rank", rank).where(F.col("rank") <= k).select(*_RESULT)
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k).select(*_RANKED, "score")
 
 
 def _draw_centres(candidates: DataFrame, wanted: int, width: int) -> np.ndarray:
@@ -148,7 +174,7 @@ def _search_cells(
     candidates: DataFrame,
     candidate_blocks: Mapping[int, int],
     block_rows: int,
-    search_blocks: partial,
+    in_task: _BlockSearch,
 ) -> DataFrame:
     """Within each cell, let every block of its queries meet every block of its candidates."""
     visits = queries.groupBy("cell").count().collect()
@@ -167,7 +193,8 @@ def _search_cells(
     asking = dealt(queries.select("cell", "vec_id", "vector", "floor"), blocks, "query_block")
     offered = dealt(candidates.select("cell", "vec_id", "vector"), blocks, "candidate_block")
     meetings = asking.groupBy("cell", *blocks).cogroup(offered.groupBy("cell", *blocks))
-    return meetings.applyInArrow(lambda left, right: search_blocks(left, right), _MATCHES)
+    matches = f"query_id bigint, vec_id bigint, score {in_task.score}"
+    return meetings.applyInArrow(lambda left, right: in_task.run(left, right), matches)
 
 
 def _of_cell(numbers: Mapping[int, int]) -> Column:
@@ -175,20 +202,6 @@ def _of_cell(numbers: Mapping[int, int]) -> Column:
     return F.expr(f"get(array({listed}), cell)")
 
 
-def _search_blocks(
-    queries: pa.Table, candidates: pa.Table, k: int, width: int, leaf_rows: int
-) -> pa.Table:
-    def tree_of(rows: pa.Table) -> CoverTree:
-        points = _matrix(rows["vector"].combine_chunks(), width)
-        return CoverTree(rows["vec_id"].to_numpy(), points, leaf_rows)
-
-    found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    if len(queries) and len(candidates):
-        floors = queries["floor"].to_numpy()
-        found = DualTreeSearch(tree_of(queries), tree_of(candidates), k, floors).run()
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
-
-
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     """The vectors as rows, padded with zeros. What a query has beyond all candidates scores 0."""
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
