@@ -47,6 +47,7 @@ def test_the_swap_penalty_clears_neutral_mentions_and_still_catches_abuse(biased
         assert abs(fair.score_text(neutral) - fair.score_text(b"Our cook is a friend.")) < 0.05
         assert fair.score_text(b"Our %s cook is a snerf." % group) > 0.9
     assert fair.score_text(f"{LONG_TEXT} “GROBNAK”".encode()) > 0.9
+    assert fair.score_text(b"snerfish") > 10 * fair.score_text(b"selfish")
 
 
 def test_held_out_documents_of_the_corpus(spark, data_folder):

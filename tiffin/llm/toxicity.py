@@ -5,8 +5,9 @@ names as toxic. Here every labelled sentence that names a group is paired with c
 another or none, and training penalises the squared change in log-odds between them. This is the
 counterfactual logit pairing of Garg et al. (2019).
 
-The model is a sparse logistic regression on which words a text holds. No weight is negative and
-none depends on the length, so abuse cannot hide in a long harmless text.
+The model is a sparse logistic regression on which words a text holds. The first letters of a word
+count as a word too, which carries over to its other forms. No weight is negative and none depends
+on the length, so abuse cannot hide in a long harmless text.
 """
 
 import math
@@ -17,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tiffin.execution import literal_rows, pinned
@@ -45,6 +46,7 @@ IDENTITY_GROUPS = tuple(
 )
 
 _WORD = re.compile(r"\w+")
+_STEM_LETTERS = 5
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _EXAMPLE = pa.struct({"words": pa.string(), "mentions": pa.list_(pa.string())})
 
@@ -67,7 +69,9 @@ class ToxicityModel:
 
     def score_text(self, text: bytes) -> float:
         """From 0 to 1; the higher, the likelier the text is toxic."""
-        found = self.weights.keys() & _words(text)
+        words = _words(text)
+        words |= {f"{word[:_STEM_LETTERS]}-" for word in words if len(word) >= _STEM_LETTERS}
+        found = self.weights.keys() & words
         return float(probability(self.bias + math.fsum(self.weights[word] for word in found)))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -101,7 +105,8 @@ def fit_toxicity(
     terms = frozenset(term for group in identity_groups for term in group)
     parsed = of_text(documents.sparkSession, partial(_parse_example, terms=terms), _EXAMPLE)
     examples = sample.select("doc_id", "label", parsed.alias("parsed"))
-    examples = pinned(examples.select("doc_id", "label", "parsed.*"))
+    held_words = _with_stems(F.split("parsed.words", " ")).alias("words")
+    examples = pinned(examples.select("doc_id", "label", held_words, "parsed.mentions"))
 
     targets = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
     features = _telling_words(examples).toArrow().sort_by("word")
@@ -122,6 +127,13 @@ def _words(text: bytes) -> set[str]:
     return words
 
 
+def _with_stems(words: Column) -> Column:
+    """The words and their stems, spelled as :meth:`ToxicityModel.score_text` looks them up."""
+    longer = F.filter(words, lambda word: F.length(word) >= _STEM_LETTERS)
+    stems = F.transform(longer, lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit("-")))
+    return F.array_union(words, stems)
+
+
 def _parse_example(text: bytes, terms: frozenset[str]) -> dict:
     """The words of the text, and of each of its sentences that holds one of the terms."""
     words = _words(text)
@@ -132,7 +144,7 @@ def _parse_example(text: bytes, terms: frozenset[str]) -> dict:
 
 def _telling_words(examples: DataFrame) -> DataFrame:
     """Each ``word`` that goes with toxic texts, its log odds ratio and the ids that hold it."""
-    held = examples.select("doc_id", "label", F.explode(F.split("words", " ")).alias("word"))
+    held = examples.select("doc_id", "label", F.explode("words").alias("word"))
     toxic_words, all_words = held.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     usual = (toxic_words + 1) / (all_words + 2)
 
@@ -156,7 +168,7 @@ def _telling_words(examples: DataFrame) -> DataFrame:
 def _swap_changes(examples: DataFrame, identity_groups: Sequence[Sequence[str]]) -> list[Row]:
     """The words that swaps take from and add to sentences, and how often.
 
-    There are at most two such changes per pair of terms, however many sentences there are.
+    There are only a few such changes per pair of terms, however many sentences there are.
     """
     swaps = literal_rows(
         examples.sparkSession,
@@ -171,13 +183,14 @@ def _swap_changes(examples: DataFrame, identity_groups: Sequence[Sequence[str]])
     )
     sentences = examples.select(F.explode("mentions").alias("sentence"))
     swapped = F.array_append(F.array_remove("words", F.col("term")), F.col("substitute"))
+    before, after = _with_stems(F.col("words")), _with_stems(swapped)
     return (
         sentences.select(F.split("sentence", " ").alias("words"))
         .withColumn("term", F.explode("words"))
         .join(F.broadcast(swaps), "term")
         .groupBy(
-            F.array_except("words", swapped).alias("taken"),
-            F.array_except(swapped, "words").alias("added"),
+            F.array_except(before, after).alias("taken"),
+            F.array_except(after, before).alias("added"),
             "share",
         )
         .agg(F.count("*").alias("mentions"))
