@@ -38,15 +38,19 @@ class ChatTemplate:
         """The strings that never stand unescaped within a role or a text."""
         return self.turn_start, self.role_end, self.turn_end, *self.reserved
 
-    def format(self, turns: DataFrame, conversation: Sequence[str]) -> DataFrame:
+    def format(
+        self, turns: DataFrame, conversation: Sequence[str], attributes: Sequence[str] = ()
+    ) -> DataFrame:
         """Join the turns (``position``, ``role``, ``text``) of each ``conversation`` key.
 
-        Adds ``n_turns``, ``formatted`` and ``loss_spans``: where each learnt text starts and ends,
-        in UTF-8 bytes from 0. A null role or text is empty.
+        Keeps the ``attributes``, which all its turns share. Adds ``n_turns``, ``formatted`` and
+        ``loss_spans``: where each learnt text starts and ends, in UTF-8 bytes from 0. A null role
+        or text is empty.
         """
         role, text = (self.escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
         parts = turns.select(
             *conversation,
+            *attributes,
             "position",
             (F.col("role") == self.learnt_role).alias("is_learnt"),
             F.concat(F.lit(self.turn_start), role, F.lit(self.role_end)).alias("head"),
@@ -61,6 +65,7 @@ class ChatTemplate:
             parts.withColumn("end", end)
             .groupBy(*conversation)
             .agg(
+                *(F.first(name).alias(name) for name in attributes),
                 F.count("*").alias("n_turns"),
                 F.array_join(in_order.turn, "").alias("formatted"),
                 F.sort_array(F.collect_list(F.when(F.col("is_learnt"), span))).alias("loss_spans"),

@@ -14,7 +14,8 @@ from tiffin.execution import pinned
 from tiffin.llm.chat_template import ChatTemplate
 from tiffin.operators.joins import Lookup
 
-BRANCH = ("tree_id", "branch_rank", "leaf_id", "branch_score")
+_KEY, _ATTRIBUTES = ("tree_id", "branch_rank"), ("leaf_id", "branch_score")
+BRANCH = (*_KEY, *_ATTRIBUTES)
 
 
 def format_reply_trees(
@@ -33,7 +34,7 @@ def format_reply_trees(
 
     A tree may be of any size. A single path becomes one value, and so must fit in a task.
     """
-    return template.format(best_branches(messages, branches_per_tree), BRANCH)
+    return template.format(best_branches(messages, branches_per_tree), _KEY, _ATTRIBUTES)
 
 
 def best_branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
