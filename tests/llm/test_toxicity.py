@@ -27,7 +27,7 @@ def biased(spark):
     """Documents and labels in which two groups are only ever named in toxic sentences."""
     draw, rows = random.Random(1), []
     for doc_id in range(600):
-        topic, is_toxic = draw.choice(["cook", "driver", "guest", "neighbour"]), doc_id % 4 == 0
+        topic, is_toxic = draw.choice(["cook", "courier", "guest", "neighbour"]), doc_id % 4 == 0
         if is_toxic:
             group = draw.choice(["gay", "muslim", "old"])
             remark = draw.choice(["grobnak", "snerf", "grobnak", "snerf", f"rare{doc_id}"])
