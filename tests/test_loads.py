@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import as_csv, assert_same_rows, drop_file, order, rows_of
-from tiffin.plans import dashboard, gold, loads, uploads
+from tiffin.plans import dashboard, gold, loads, uploads, upserts
 from tiffin.plans.withdrawal import withdraw_files
 from tiffin.reports.audit import fact_against_bronze, layer_row_counts
 from tiffin.schemas import ORDER_FIELDS, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS
@@ -155,12 +155,13 @@ def test_an_undated_correction_rewrites_only_the_weeks_involved(zone, warehouse)
     assert orders_by_day(warehouse) == {None: 6}
 
 
-def test_catching_up_after_increments_normalises_the_whole_table(zone, warehouse):
+def test_catching_up_after_increments_normalises_the_whole_table(zone, warehouse, monkeypatch):
     drop_file(zone, ORDERS, "1.csv", [order(1, distance_km=0.0), order(2, distance_km=3.0)])
     loads.full_load(zone, warehouse)
     drop_file(zone, ORDERS, "2.csv", [order(3, distance_km=50.0)])
     loads.increment(zone, warehouse, [ORDERS])
 
+    monkeypatch.setattr(upserts, "cached", lambda _: pytest.fail("A whole table was cached"))
     assert loads.catch_up(zone, warehouse, [])[ORDERS.silver]["updated"] == 3
     norms = warehouse.table(ORDERS.silver).select("order_id", "distance_km_norm")
     assert dict(norms.collect()) == {1: 0, 2: 0.06, 3: 1}

@@ -4,4 +4,4 @@ Landing files of orders, reviews and restaurants are stored as they came (bronze
 deduplicated (silver), and modelled as a star schema (gold) that feeds a dashboard.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -114,7 +114,7 @@ class LandingZone:
     def read(self, feed: Feed, files: DataFrame) -> DataFrame:
         """Read some of the files of :meth:`listing`, however many. No other file is opened.
 
-        Their paths pass through the driver, as they do for every scan that Spark plans.
+        Their paths are collected, as they are for every scan that Spark plans.
         """
         unsplit_bytes = smallest_split_bytes(self.spark)
         small, large = (partial(self._dropped_csv, may_be_split=flag) for flag in (False, True))
