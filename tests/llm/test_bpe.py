@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, assert_clashing_columns_intact, plan_of, sha256
+from tests.llm.support import ODD_ROWS, assert_clashing_columns_intact, plan_of, prose, sha256
 from tests.support import rows_of, table_rows
 from tiffin.llm import queries
 from tiffin.llm.bpe import Codec, Vocabulary, decode_documents, encode_documents
@@ -78,6 +78,13 @@ def test_work_on_one_endless_piece_grows_with_its_length(codec, expected, unit):
     assert checks(8000) < 9 * checks(1000)
 
 
+def test_forgetting_pieces_and_splitting_in_parts_change_nothing(codec, expected, monkeypatch):
+    for limit in "_REMEMBERED_PIECE_BYTES", "_TEXT_BYTES_PER_BATCH", "_PIECES_PER_ARRAY":
+        monkeypatch.setattr(f"tiffin.llm.bpe.{limit}", 7)
+    for text in prose(1, 40), prose(2, 40), "", prose(1, 60):
+        assert codec.encode([text.encode()]).to_pylist() == [expected(text)]
+
+
 def test_bytes_that_are_not_utf8_come_back(codec):
     # Deliberately corrupted text.
     text = b"caf\xe9 \xff\xfe\xed\xa0\x80 end\xc3"

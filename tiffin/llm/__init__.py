@@ -2,7 +2,8 @@
 
 Unless an operator says otherwise, ``documents`` is a DataFrame with an integer ``doc_id``, a string
 ``text`` and any other columns. A null text counts as empty, and every text is read whole. A column
-that an operator adds replaces one of the same name; all others pass through untouched.
+that an operator adds replaces one of the same name; no other name can clash. An empty table gives
+an empty result with the usual columns.
 
 Nothing else in the library depends on this package.
 """

@@ -45,6 +45,7 @@ _IS_UNUSUAL = re.compile(rf"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}\udc80-\udcff
 _PIECES = pa.schema({"piece": pa.binary(), "ids": pa.list_(pa.int32())})
 _PIECES_PER_ARRAY = 1 << 16
 _REMEMBERED_PIECE_BYTES = 48 << 20
+_REMEMBERED_BATCHES = 1000
 _REMEMBERED_PAIRS = 1 << 18
 _TEXT_BYTES_PER_BATCH = 2 << 20
 _NO_RANK = 1 << 31
@@ -127,7 +128,8 @@ class Codec:
         encoded = [self._backtrack(piece.decode("latin-1")) for piece in new.to_pylist()]
         learnt = pa.table([new, encoded], schema=_PIECES)
         both = pa.concat_tables([recalled, learnt])
-        is_full = self._known.nbytes > _REMEMBERED_PIECE_BYTES
+        batches = self._known["piece"].num_chunks
+        is_full = self._known.nbytes > _REMEMBERED_PIECE_BYTES or batches > _REMEMBERED_BATCHES
         self._known = both if is_full else pa.concat_tables([self._known, learnt])
         return both["ids"].combine_chunks().take(pc.index_in(pieces, both["piece"]))
 
