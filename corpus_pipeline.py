@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is written to shared storage and read back, so a lost executor costs only its own tasks.
+
+Texts are read whole, and a null one counts as empty. Rows without an id are treated like others.
+Repeated rows share their fate until the third stage keeps one of them. Further columns pass through
+under any name, nulls included, unless the last stage adds one of that name. An empty table stays
+empty, and without labels or benchmark items their stages drop nothing.
 """
 
 import argparse
