@@ -10,13 +10,11 @@ Texts are read once. The rounds and the final scores are Spark expressions over
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.execution import pinned
@@ -45,7 +43,8 @@ class CoTraining:
 
     A verdict is passed on if its calibrated probability reaches ``confidence``. In round n a view
     passes on its n * ``growth`` surest, split between the classes as the labels are. They are
-    chosen afresh each round, so an early mistake can be taken back.
+    chosen afresh each round, so an early mistake can be taken back. Keep ``rounds`` * ``growth``
+    within ``spark.sql.optimizer.windowGroupLimitThreshold``, or all confident rows are shuffled.
     """
 
     rounds: int = 3
@@ -138,19 +137,24 @@ def _surest_verdicts(
     good_share: float,
 ) -> pa.Table:
     """About ``quota`` rows per ``teacher``, found among all rows. Each task sends only its best."""
-    least = math.log(confidence / (1 - confidence))
-
-    def surest(view: str, label: int) -> DataFrame:
-        sign, share = (1, good_share) if label else (-1, 1 - good_share)
-        return (
-            unlabelled.withColumn("certainty", sign * _log_odds(view, classifiers[view]))
-            .orderBy(F.desc("certainty"), F.xxhash64(*VIEWS))
-            .limit(math.ceil(quota * share))
-            .where(F.col("certainty") >= least)
-            .withColumns({"teacher": F.lit(view), "label": F.lit(label)})
-        )
-
-    return reduce(DataFrame.union, starmap(surest, product(VIEWS, (0, 1)))).toArrow()
+    votes = (
+        F.struct(F.lit(view).alias("teacher"), _log_odds(view, classifier).alias("log_odds"))
+        for view, classifier in classifiers.items()
+    )
+    surest_first = Window.partitionBy("teacher", "label").orderBy(
+        F.abs("log_odds").desc(), F.xxhash64(*VIEWS)
+    )
+    poor, good = (math.ceil(quota * share) for share in (1 - good_share, good_share))
+    return (
+        unlabelled.select(*VIEWS, F.inline(F.array(*votes)))
+        .where(F.abs("log_odds") >= math.log(confidence / (1 - confidence)))
+        .withColumn("label", (F.col("log_odds") > 0).cast("int"))
+        .withColumn("place", F.row_number().over(surest_first))
+        .where(F.col("place") <= max(poor, good))
+        .where(F.col("place") <= F.when(F.col("label") == 1, good).otherwise(poor))
+        .toArrow()
+        .sort_by([("label", "ascending"), ("place", "ascending")])
+    )
 
 
 def _log_odds(view: str, classifier: Linear) -> Column:
