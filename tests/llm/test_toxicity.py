@@ -50,6 +50,23 @@ def test_the_swap_penalty_clears_neutral_mentions_and_still_catches_abuse(biased
     assert fair.score_text(b"snerfish") > 10 * fair.score_text(b"selfish")
 
 
+def test_several_forms_of_a_stem_tell_more_than_one_unless_they_name_a_group(spark):
+    rows = []
+    for number in range(60):
+        rows += [
+            (f"A grobnak{number}a. A grobnak{number}b.", 1),
+            (f"The Muslim cook. Muslims are x{number}.", 1),
+            *((f"The grobnak{number}{form} cook. They are a help.", 0) for form in "cdefgh"),
+        ]
+    numbered = [(doc_id, *row) for doc_id, row in enumerate(rows)]
+    table = spark.createDataFrame(numbered, f"{DOCUMENTS}, toxic int")
+    model = fit_toxicity(table.drop("toxic"), table.drop("text"))
+    assert model.score_text(b"grobnaks, grobnaking") > 0.9
+    assert model.score_text(b"grobnaks, grobnaks") < 0.5
+    assert {word for word in model.weights if word.endswith("+")} == {"grobn+", "grobnak+"}
+    assert model.score_text(b"A Muslim cook. Muslims eat here.") < 0.5
+
+
 def test_held_out_documents_of_the_corpus(spark, data_folder):
     folder = str(data_folder / "sf0.1")
     scored = {row["doc_id"]: row for row in rows_of(queries.toxicity_scores(spark, folder))}
@@ -63,7 +80,7 @@ def test_held_out_documents_of_the_corpus(spark, data_folder):
         [scored[row["doc_id"]]["predicted"] for row in tested if row["toxic"] == label]
         for label in (0, 1)
     )
-    assert sum(toxic) / len(toxic) > 0.8 and sum(clean) / len(clean) < 0.02
+    assert sum(toxic) / len(toxic) > 0.85 and sum(clean) / len(clean) < 0.01
 
 
 def test_held_out_labels_and_partitioning_do_not_reach_the_model(spark, corpus, tmp_path):

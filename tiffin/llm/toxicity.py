@@ -6,15 +6,17 @@ another or none, and training penalises the squared change in log-odds between t
 counterfactual logit pairing of Garg et al. (2019).
 
 The model is a sparse logistic regression on which words a text holds. The first letters of a word
-count as a word too, which carries over to its other forms. No weight is negative and none depends
-on the length, so abuse cannot hide in a long harmless text.
+count as a word too, which carries over to its other forms. A stem that a text holds in several
+forms counts once more, as that is seldom chance. No weight is negative and none depends on the
+length, so abuse cannot hide in a long harmless text.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,8 @@ IDENTITY_GROUPS = tuple(
 )
 
 _WORD = re.compile(r"\w+")
-_STEM_LETTERS = 5
+_STEM_LENGTHS = (5, 7)
+_ANY_FORM, _SEVERAL_FORMS = "-", "+"
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _EXAMPLE = pa.struct({"words": pa.string(), "mentions": pa.list_(pa.string())})
 
@@ -70,7 +73,10 @@ class ToxicityModel:
     def score_text(self, text: bytes) -> float:
         """From 0 to 1; the higher, the likelier the text is toxic."""
         words = _words(text)
-        words |= {f"{word[:_STEM_LETTERS]}-" for word in words if len(word) >= _STEM_LETTERS}
+        stems = (word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length)
+        forms = Counter(filter(self._weighed_stems.__contains__, stems))
+        words |= {stem + _ANY_FORM for stem in forms}
+        words |= {stem + _SEVERAL_FORMS for stem, count in forms.items() if count > 1}
         found = self.weights.keys() & words
         return float(probability(self.bias + math.fsum(self.weights[word] for word in found)))
 
@@ -84,6 +90,10 @@ class ToxicityModel:
         score = of_text(documents.sparkSession, self.score_text, pa.float64())
         return documents.where(score < threshold)
 
+    @cached_property
+    def _weighed_stems(self) -> set[str]:
+        return {word[:-1] for word in self.weights if word.endswith((_ANY_FORM, _SEVERAL_FORMS))}
+
 
 def fit_toxicity(
     documents: DataFrame,
@@ -105,7 +115,8 @@ def fit_toxicity(
     terms = frozenset(term for group in identity_groups for term in group)
     parsed = of_text(documents.sparkSession, partial(_parse_example, terms=terms), _EXAMPLE)
     examples = sample.select("doc_id", "label", parsed.alias("parsed"))
-    held_words = _with_stems(F.split("parsed.words", " ")).alias("words")
+    spelled = F.split("parsed.words", " ")
+    held_words = F.concat(_with_stems(spelled), _varied_stems(spelled, terms)).alias("words")
     examples = pinned(examples.select("doc_id", "label", held_words, "parsed.mentions"))
 
     targets = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
@@ -129,9 +140,27 @@ def _words(text: bytes) -> set[str]:
 
 def _with_stems(words: Column) -> Column:
     """The words and their stems, spelled as :meth:`ToxicityModel.score_text` looks them up."""
-    longer = F.filter(words, lambda word: F.length(word) >= _STEM_LETTERS)
-    stems = F.transform(longer, lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit("-")))
-    return F.array_union(words, stems)
+    return F.array_union(words, _stems(words, _ANY_FORM))
+
+
+def _varied_stems(words: Column, terms: frozenset[str]) -> Column:
+    """The stems that several of the distinct words share, except those of identity terms.
+
+    The forms of such a term may stand in different sentences, where no swap would see them both.
+    """
+    stems = F.sort_array(_stems(words, _SEVERAL_FORMS))
+    shifted = F.array_prepend(stems, "")
+    again = F.zip_with(stems, shifted, lambda stem, before: F.when(stem == before, stem))
+    of_terms = _stems(F.split(F.lit(" ".join(sorted(terms))), " "), _SEVERAL_FORMS)
+    return F.array_except(F.array_compact(again), of_terms)
+
+
+def _stems(words: Column, mark: str) -> Column:
+    def of_length(length: int) -> Column:
+        longer = F.filter(words, lambda word: F.length(word) >= length)
+        return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit(mark)))
+
+    return F.concat(*map(of_length, _STEM_LENGTHS))
 
 
 def _parse_example(text: bytes, terms: frozenset[str]) -> dict:
