@@ -6,13 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tiffin.execution import cached, concurrently, no_rows
+from tiffin.execution import cached, concurrently, literal_rows, no_rows
 from tiffin.functions.times import utc_time
+from tiffin.reports.quality import counted_null_rates, null_counts
 from tiffin.schemas import CORRUPT_RECORD, EXTRAS, FAULT, FEEDS, LINEAGE, SOURCE_FILE, Feed
 from tiffin.sources.landing import Zone
 from tiffin.sources.warehouse import Draft, Release
 
 _FIRST_PENDING_RUNS = "first_run_missing_from_silver"
+_NULL_COUNTS = "nulls_in_last_batch"
 
 
 def rebuild(draft: Draft, zone: Zone, feeds: Collection[Feed] = FEEDS) -> None:
@@ -64,11 +66,20 @@ def append(draft: Draft, feed: Feed, rows: DataFrame) -> None:
     defaults[SOURCE_FILE] = F.col("source_file")
     optional = (name if name in rows.columns else defaults[name].alias(name) for name in defaults)
     ingested_at = utc_time(F.now()).alias("_ingested_at")
-    draft.append(feed.bronze, rows.select(*feed.fields, *LINEAGE, *optional, ingested_at))
+    stored, counts = rows.select(*feed.fields, *LINEAGE, *optional, ingested_at), Observation()
+    draft.append(feed.bronze, stored.observe(counts, *null_counts(feed.fields)))
+    draft.notes.setdefault(_NULL_COUNTS, {})[feed.name] = counts.get
     if draft.written[feed.bronze]["rows"] or not draft.has(feed.silver):
         draft.notes.setdefault(_FIRST_PENDING_RUNS, {}).setdefault(feed.name, draft.run_no)
 
 
+def last_null_rates(release: Release, feed: Feed) -> DataFrame:
+    """The share of nulls in each field of the latest batch, as counted while it was written."""
+    counts = release.notes[_NULL_COUNTS][feed.name]
+    fields = dict.fromkeys(counts, "bigint")
+    return counted_null_rates(literal_rows(release.spark, [counts], fields))
+
+
 def forget(draft: Draft, feed: Feed) -> None:
     """Start the feed's bronze tables anew, so that the next append replaces them."""
     draft.forget(feed.bronze, feed.ledger, feed.quarantine)

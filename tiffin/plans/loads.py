@@ -15,8 +15,7 @@ from tiffin.execution import concurrently
 from tiffin.operators.outliers import Fences
 from tiffin.plans import bronze, gold, preparation, silver
 from tiffin.plans.linking import DEFAULT_SEED
-from tiffin.reports.quality import null_rates
-from tiffin.schemas import FEEDS, ORDER_FIELDS, ORDERS, Feed
+from tiffin.schemas import FEEDS, ORDERS, Feed
 from tiffin.sources.landing import LandingZone, Zone
 from tiffin.sources.warehouse import Warehouse, Written
 
@@ -39,7 +38,7 @@ def full_load(zone: Zone, warehouse: Warehouse) -> Written:
         concurrently(
             draft.spark,
             lambda: silver.rebuild(draft, rows),
-            lambda: draft.overwrite(NULL_RATES, null_rates(rows[ORDERS], ORDER_FIELDS)),
+            lambda: draft.overwrite(NULL_RATES, bronze.last_null_rates(draft, ORDERS)),
         )
         draft.notes[_FULL_LOAD_FENCES] = silver.current_fences(draft)
         gold.rebuild(draft)

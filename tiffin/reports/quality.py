@@ -18,9 +18,16 @@ _OUTLIER_COUNTS = ("distance_outliers", "delivery_time_outliers", "outlier_order
 
 def null_rates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The share of nulls in each of the columns, from one pass."""
-    counts = rows.agg(
-        F.count("*").alias("total_rows"), *(F.count_if(F.isnull(c)).alias(c) for c in columns)
-    )
+    return counted_null_rates(rows.agg(*null_counts(columns)))
+
+
+def null_counts(columns: Iterable[str]) -> list[Column]:
+    """The number of rows as ``total_rows``, and under each column's name that of its nulls."""
+    return [F.count("*").alias("total_rows"), *(F.count_if(F.isnull(c)).alias(c) for c in columns)]
+
+
+def counted_null_rates(counts: DataFrame) -> DataFrame:
+    """:func:`null_rates` from one row of :func:`null_counts`."""
     return counts.unpivot("total_rows", None, "column_name", "null_rows").select(
         "column_name",
         "total_rows",
