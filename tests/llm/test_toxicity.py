@@ -1,6 +1,8 @@
 """The abuse in these sentences is made up, and 'grobnak' and 'snerf' stand for insults."""
 
+import math
 import random
+import re
 import zlib
 
 import pytest
@@ -67,6 +69,20 @@ def test_several_forms_of_a_stem_tell_more_than_one_unless_they_name_a_group(spa
     assert model.score_text(b"A Muslim cook. Muslims eat here.") < 0.5
 
 
+def test_scores_equal_those_from_every_word_of_the_text():
+    weights = {"snerf": 0.1, "erf": 0.2, "grobn-": 0.4, "grobn+": 0.8, "grobnak-": 1.6, "ss": 0.05}
+    model, draw = ToxicityModel(-2.0, weights), random.Random(3)
+    pieces = ["snerf", "GROBN", "grobnak", "ak", "ß", "é", "_", "7", " ", " ", "-", "+", "🍜", "\0"]
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=draw.randrange(12)))
+        words = set(re.findall(r"\w+", text.casefold()))
+        stems = [word[:length] for word in words for length in (5, 7) if len(word) >= length]
+        held = words | {f"{stem}-" for stem in stems}
+        held |= {f"{stem}+" for stem in stems if stems.count(stem) > 1}
+        log_odds = sum(weights.get(feature, 0) for feature in held) - 2
+        assert model.score_text(text.encode()) == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_held_out_documents_of_the_corpus(spark, data_folder):
     folder = str(data_folder / "sf0.1")
     scored = {row["doc_id"]: row for row in rows_of(queries.toxicity_scores(spark, folder))}

@@ -14,10 +14,11 @@ length, so abuse cannot hide in a long harmless text.
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from dataclasses import dataclass
 from functools import cached_property, partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
@@ -48,6 +49,7 @@ IDENTITY_GROUPS = tuple(
 )
 
 _WORD = re.compile(r"\w+")
+_WORD_AT_START = re.compile(r"\b\w+")
 _STEM_LENGTHS = (5, 7)
 _ANY_FORM, _SEVERAL_FORMS = "-", "+"
 _SENTENCE = re.compile(rb"[^.!?\n]+")
@@ -72,12 +74,7 @@ class ToxicityModel:
 
     def score_text(self, text: bytes) -> float:
         """From 0 to 1; the higher, the likelier the text is toxic."""
-        words = _words(text)
-        stems = (word[:length] for length in _STEM_LENGTHS for word in words if len(word) >= length)
-        forms = Counter(filter(self._weighed_stems.__contains__, stems))
-        words |= {stem + _ANY_FORM for stem in forms}
-        words |= {stem + _SEVERAL_FORMS for stem, count in forms.items() if count > 1}
-        found = self.weights.keys() & words
+        found = self.weights.keys() & _features(self._suspect_words(text))
         return float(probability(self.bias + math.fsum(self.weights[word] for word in found)))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -90,9 +87,22 @@ class ToxicityModel:
         score = of_text(documents.sparkSession, self.score_text, pa.float64())
         return documents.where(score < threshold)
 
+    def _suspect_words(self, text: bytes) -> set[str]:
+        """The words that begin like a weighed one. No other word of the text is even cut out."""
+        words = set()
+        for chunk in map(_folded, chunks_of(text) if self.weights else ()):
+            for last, length in self._beginnings.iter(chunk):
+                if word := _WORD_AT_START.match(chunk, last + 1 - length):
+                    words.add(word[0])
+        return words
+
     @cached_property
-    def _weighed_stems(self) -> set[str]:
-        return {word[:-1] for word in self.weights if word.endswith((_ANY_FORM, _SEVERAL_FORMS))}
+    def _beginnings(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for word in self.weights:
+            automaton.add_word(word.rstrip(_ANY_FORM + _SEVERAL_FORMS))
+        automaton.make_automaton()
+        return automaton
 
 
 def fit_toxicity(
@@ -113,10 +123,12 @@ def fit_toxicity(
     known = known_labels(labels, "toxic")
     sample = labelled_sample(documents.select("doc_id", "text"), known, max_labelled_rows)
     terms = frozenset(term for group in identity_groups for term in group)
-    parsed = of_text(documents.sparkSession, partial(_parse_example, terms=terms), _EXAMPLE)
+    # The forms of a term may stand in different sentences, where no swap would see them both.
+    barred = frozenset(stem + _SEVERAL_FORMS for stem in _forms_per_stem(terms))
+    parse = partial(_parse_example, terms=terms, barred=barred)
+    parsed = of_text(documents.sparkSession, parse, _EXAMPLE)
     examples = sample.select("doc_id", "label", parsed.alias("parsed"))
-    spelled = F.split("parsed.words", " ")
-    held_words = F.concat(_with_stems(spelled), _varied_stems(spelled, terms)).alias("words")
+    held_words = F.split("parsed.words", " ").alias("words")
     examples = pinned(examples.select("doc_id", "label", held_words, "parsed.mentions"))
 
     targets = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
@@ -131,44 +143,44 @@ def fit_toxicity(
     return ToxicityModel(bias, {word: float(w) for word, w in zip(words, weights) if w})
 
 
+def _folded(text: bytes) -> str:
+    return text.decode(errors="replace").casefold()
+
+
 def _words(text: bytes) -> set[str]:
     words = set()
     for chunk in chunks_of(text):
-        words.update(_WORD.findall(chunk.decode(errors="replace").casefold()))
+        words.update(_WORD.findall(_folded(chunk)))
     return words
 
 
-def _with_stems(words: Column) -> Column:
-    """The words and their stems, spelled as :meth:`ToxicityModel.score_text` looks them up."""
-    return F.array_union(words, _stems(words, _ANY_FORM))
+def _forms_per_stem(words: Set[str]) -> Counter[str]:
+    return Counter([word[:n] for n in _STEM_LENGTHS for word in words if len(word) >= n])
 
 
-def _varied_stems(words: Column, terms: frozenset[str]) -> Column:
-    """The stems that several of the distinct words share, except those of identity terms.
+def _features(words: set[str]) -> set[str]:
+    """The words, their stems, and once more the stems that several of them share."""
+    forms = _forms_per_stem(words)
+    varied = [stem + _SEVERAL_FORMS for stem, count in forms.items() if count > 1]
+    return words.union([stem + _ANY_FORM for stem in forms], varied)
 
-    The forms of such a term may stand in different sentences, where no swap would see them both.
-    """
-    stems = F.sort_array(_stems(words, _SEVERAL_FORMS))
-    shifted = F.array_prepend(stems, "")
-    again = F.zip_with(stems, shifted, lambda stem, before: F.when(stem == before, stem))
-    of_terms = _stems(F.split(F.lit(" ".join(sorted(terms))), " "), _SEVERAL_FORMS)
-    return F.array_except(F.array_compact(again), of_terms)
 
+def _with_stems(words: Column) -> Column:
+    """Those :func:`_features` that a swap of identity terms can change."""
 
-def _stems(words: Column, mark: str) -> Column:
-    def of_length(length: int) -> Column:
+    def stems(length: int) -> Column:
         longer = F.filter(words, lambda word: F.length(word) >= length)
-        return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit(mark)))
+        return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit(_ANY_FORM)))
 
-    return F.concat(*map(of_length, _STEM_LENGTHS))
+    return F.array_union(words, F.concat(*map(stems, _STEM_LENGTHS)))
 
 
-def _parse_example(text: bytes, terms: frozenset[str]) -> dict:
-    """The words of the text, and of each of its sentences that holds one of the terms."""
+def _parse_example(text: bytes, terms: frozenset[str], barred: frozenset[str]) -> dict:
+    """The text's features unless barred, and the words of each sentence that holds a term."""
     words = _words(text)
     sentences = (_words(match[0]) for match in _SENTENCE.finditer(text)) if words & terms else ()
     mentions = [" ".join(sentence) for sentence in sentences if sentence & terms]
-    return {"words": " ".join(words) or None, "mentions": mentions}
+    return {"words": " ".join(_features(words) - barred) or None, "mentions": mentions}
 
 
 def _telling_words(examples: DataFrame) -> DataFrame:
