@@ -87,3 +87,11 @@ def test_a_long_list_of_paths_is_complete(spark, tmp_path):
         (tmp_path / f"a, {number}.csv").touch()
     paths = input_paths(spark.read.format("binaryFile").load(str(tmp_path))).collect()
     assert {path.rpartition("/")[2] for (path,) in paths} == {f"a,%20{n}.csv" for n in range(1100)}
+
+
+def test_faulty_files_are_joined_instead_of_named_one_by_one(zone, warehouse, jvm_calls):
+    for number in range(5):
+        drop_file(zone, ORDERS, f"{number}.csv", f"order_id\n{number}\nno number\n")
+    loads.update_bronze(zone, warehouse, [ORDERS])
+    assert warehouse.table(ORDERS.bronze).count() == warehouse.table(ORDERS.quarantine).count() == 5
+    assert not any("\nlit\n" in call and "/3.csv\n" in call for call in jvm_calls)
