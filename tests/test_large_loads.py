@@ -23,6 +23,7 @@ TEXT_BYTES = ORDER_COUNT * 1024
 
 LOADS = [
     "incremental_load",
+    "incremental_restart",
 ]
 
 
