@@ -14,7 +14,8 @@ from tiffin.execution import pinned
 from tiffin.folders import unique_name
 from tiffin.operators.joins import Lookup
 from tiffin.plans import loads
-from tiffin.schemas import ORDERS, REVIEWS
+from tiffin.reports.audit import fact_against_bronze
+from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
 from tiffin.sources import replay
 from tiffin.sources.recorded import RecordedZone
 
@@ -25,6 +26,7 @@ LOADS = [
     "incremental_load",
     "incremental_restart",
     "file_arrival_stream",
+    "incremental_equals_full",
 ]
 
 
@@ -115,3 +117,19 @@ def test_replayed_rows_land_compressed_and_read_back_whole(spark, zone):
     assert files and all(gzip.decompress(file.read_bytes()) for file in files)
     read = zone.read(ORDERS, zone.listing(ORDERS))
     assert_same_rows(rows_of(read.select(rows.columns)), rows_of(rows))
+
+
+def test_the_audit_finds_a_stale_cuisine_without_shuffling_orders_by_restaurant(
+    spark, warehouse, monkeypatch, settings
+):
+    listed = spark.range(500).selectExpr("id AS restaurant_id", "'Soup' AS cuisine")
+    rows = {ORDERS: wide_orders(spark), RESTAURANTS: as_landed(listed, RESTAURANTS)}
+    loads.increment(RecordedZone(rows), warehouse, list(rows))
+    changed = as_landed(listed.where("restaurant_id = 3").drop("cuisine"), RESTAURANTS, "2.csv")
+    loads.update_bronze(RecordedZone({RESTAURANTS: changed}), warehouse, [RESTAURANTS])
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr("tiffin.operators.joins.fits_broadcast", lambda rows, _: rows.count() < 99)
+    with shuffling_less_than(spark, 3 * TEXT_BYTES):
+        days = fact_against_bronze(warehouse.current()).collect()
+    assert sum(day.differing_orders for day in days) == len(range(3, ORDER_COUNT, 7))

@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.execution import concurrently, literal_rows
+from tiffin.execution import concurrently, literal_rows, pinned
+from tiffin.operators.joins import Lookup
 from tiffin.operators.outliers import flag_outliers
 from tiffin.plans import bronze, gold, silver
 from tiffin.schemas import FEEDS, ORDERS, OUTLIER_FLAGS, RESTAURANTS, REVIEWS
+from tiffin.sources.views import Shown
 from tiffin.sources.warehouse import Release
 
 _COUNT_FIELDS = {"table_name": "string", "layer": "string", "row_count": "bigint"}
@@ -21,12 +23,17 @@ def fact_against_bronze(release: Release) -> DataFrame:
     Outlier flags do drift between runs, so they are counted apart as ``stale_flag_orders``.
     """
     orders = silver.current_orders(bronze.stored_rows(release, ORDERS))
-    rebuilt = gold.fact_orders(
-        flag_outliers(orders, silver.current_fences(release)),
-        silver.current_reviews(bronze.stored_rows(release, REVIEWS)),
-        silver.current_restaurants(bronze.stored_rows(release, RESTAURANTS)),
-    )
-    fact = release.table(gold.FACT_ORDERS).select(rebuilt.columns)
+    flagged = flag_outliers(orders, silver.current_fences(release)).select(*silver.SHOWN_IN_GOLD)
+    reviews = silver.current_reviews(bronze.stored_rows(release, REVIEWS))
+    restaurants = silver.current_restaurants(bronze.stored_rows(release, RESTAURANTS))
+    fact = release.own_columns(gold.FACT_ORDERS)
+    if shown := release.tables[gold.FACT_ORDERS].get("shows"):
+        due, listed = _disputed(restaurants, release.table(shown["table"]), shown)
+        rebuilt = gold.with_restaurant(gold.with_verdicts(flagged, reviews), due)
+        fact = gold.with_restaurant(fact, listed)
+    else:
+        rebuilt = gold.fact_orders(flagged, reviews, restaurants)
+    fact = fact.select(rebuilt.columns)
     pairs = _packed(rebuilt, "expected").join(_packed(fact, "stored"), "order_id", "full")
     expected, stored = F.col("expected"), F.col("stored")
     return pairs.groupBy(F.coalesce(expected, stored)["date_key"].alias("date_key")).agg(
@@ -49,6 +56,19 @@ def layer_row_counts(release: Release) -> DataFrame:
     return literal_rows(release.spark, rows, _COUNT_FIELDS)
 
 
+def _disputed(expected: DataFrame, stored: DataFrame, shown: Shown) -> list[Lookup]:
+    """Both versions of a dimension, for the keys on which they disagree.
+
+    No other key can make two rows of the fact unequal, so the fact is not shuffled to look it up.
+    """
+    key = shown["key"]
+    first, second = sides = [side.select(key, *shown["columns"]) for side in (expected, stored)]
+    signed = first.withColumn("_side", F.lit(1)).union(second.withColumn("_side", F.lit(-1)))
+    surplus = signed.groupBy(first.columns).agg(F.sum("_side").alias("_surplus"))
+    keys = pinned(surplus.where("_surplus != 0").select(key))
+    return [Lookup.measured(side.join(keys, key, "left_semi"), key) for side in sides]
+
+
 def _packed(fact: DataFrame, name: str) -> DataFrame:
     flags = list(OUTLIER_FLAGS.values())
     values = F.struct(*fact.drop("order_id", *flags).columns)
