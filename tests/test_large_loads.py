@@ -13,7 +13,7 @@ from tiffin import queries
 from tiffin.execution import pinned
 from tiffin.folders import unique_name
 from tiffin.operators.joins import Lookup
-from tiffin.plans import loads
+from tiffin.plans import loads, silver
 from tiffin.reports.audit import fact_against_bronze
 from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
 from tiffin.sources import replay
@@ -27,6 +27,7 @@ LOADS = [
     "incremental_restart",
     "file_arrival_stream",
     "incremental_equals_full",
+    "full_load_then_increment",
 ]
 
 
@@ -133,3 +134,14 @@ def test_the_audit_finds_a_stale_cuisine_without_shuffling_orders_by_restaurant(
     with shuffling_less_than(spark, 3 * TEXT_BYTES):
         days = fact_against_bronze(warehouse.current()).collect()
     assert sum(day.differing_orders for day in days) == len(range(3, ORDER_COUNT, 7))
+
+
+def test_cleaning_all_orders_again_leaves_the_stored_ones_in_place(spark, warehouse, as_if_large):
+    as_if_large()
+    loads.increment(RecordedZone({ORDERS: wide_orders(spark)}), warehouse, [ORDERS])
+    late = wide_orders(spark, ORDER_COUNT - 10, "2.csv", count=50)
+    loads.update_bronze(RecordedZone({ORDERS: late}), warehouse, [ORDERS])
+    with shuffling_less_than(spark, TEXT_BYTES / 2), warehouse.next_release() as draft:
+        silver.load(draft, {ORDERS: late}, reclean_under=silver.current_fences(draft))
+    counts = draft.written[ORDERS.silver]
+    assert (counts["inserted"], counts["updated"]) == (40, ORDER_COUNT)

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.execution import cached
+from tiffin.execution import cached, pinned
 from tiffin.operators import merging
 from tiffin.operators.joins import Lookup
 from tiffin.operators.key_ranges import in_ranges_of
@@ -83,16 +83,17 @@ def upsert(
 
 
 def replace_all(draft: Draft, feed: Feed, offers: DataFrame, metrics: Iterable[Column]) -> Days:
-    """:func:`upsert` for offers that cover every stored key and all win. Only keys are joined."""
-    table, day = feed.silver, feed.partition_by
-    stored = draft.table(table).select(feed.key, F.lit("updated").alias("_action"))
-    merged = (
-        _as_inserts(draft, offers)
-        .join(stored, feed.key, "left")
-        .withColumn("upsert_action", F.coalesce("_action", "upsert_action"))
-        .drop("_action")
-    )
-    return draft.overwrite_days(table, clustered(merged, day), day, metrics=metrics)
+    """:func:`upsert` for offers that cover every stored key and all win.
+
+    Keys are joined to find the new ones. An offer is shuffled only if it may have one of those.
+    """
+    stored = draft.table(feed.silver).select(feed.key)
+    new_keys = pinned(offers.select(feed.key).join(stored, feed.key, "left_anti"))
+    new = Lookup.measured(new_keys.withColumn("_is_new", F.lit(True)), feed.key, new_keys.count())
+    action = F.when(F.col("_is_new"), "inserted").otherwise("updated")
+    merged = new.attach(_as_inserts(draft, offers)).withColumn("upsert_action", action)
+    row_count = stored.count() + new.most_rows
+    return _store(draft, feed, merged.drop("_is_new"), row_count, metrics=metrics)
 
 
 def revert(draft: Draft, feed: Feed, lost: DataFrame, successors: DataFrame) -> Days:

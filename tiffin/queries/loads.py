@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.execution import concurrently
+from tiffin.execution import concurrently, pinned
 from tiffin.folders import unique_name
+from tiffin.operators.joins import Lookup
 from tiffin.plans import gold, loads, preparation, silver
 from tiffin.queries.common import (
     AS_OF,
@@ -89,7 +90,10 @@ def full_load_then_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     release = warehouse.current()
     counts = release.table(ORDERS.bronze).groupBy("order_id").agg(F.count("*").alias("bronze_rows"))
-    cleaned = release.table(ORDERS.silver).join(counts, "order_id")
+    # Silver is made of bronze, so an order that is not among the repeated ones has one row there.
+    repeated = pinned(counts.where("bronze_rows > 1"))
+    repeats = Lookup.measured(repeated, "order_id", repeated.count())
+    cleaned = repeats.attach(release.table(ORDERS.silver)).fillna({"bronze_rows": 1})
     return cleaned.select(*counts.columns, *_SCORED_MEASURES)
 
 
