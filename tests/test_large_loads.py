@@ -28,6 +28,7 @@ LOADS = [
     "file_arrival_stream",
     "incremental_equals_full",
     "full_load_then_increment",
+    "late_review_refresh",
 ]
 
 
