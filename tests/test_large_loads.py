@@ -29,6 +29,7 @@ LOADS = [
     "incremental_equals_full",
     "full_load_then_increment",
     "late_review_refresh",
+    "full_load",
 ]
 
 
