@@ -30,6 +30,7 @@ LOADS = [
     "full_load_then_increment",
     "late_review_refresh",
     "full_load",
+    "gold_partial_refresh",
 ]
 
 
