@@ -31,6 +31,7 @@ LOADS = [
     "late_review_refresh",
     "full_load",
     "gold_partial_refresh",
+    "rerun_without_new_files",
 ]
 
 
@@ -114,6 +115,16 @@ def test_increments_shuffle_only_contested_and_reviewed_orders(spark, warehouse,
     assert (counts["rows"], counts["updated"]) == (2 * ORDER_COUNT - 40, 40)
 
 
+def test_a_long_list_of_files_is_matched_by_the_few_it_lacks(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    monkeypatch.setattr("tiffin.operators.joins.fits_broadcast", lambda rows, _: rows.count() < 9)
+    rows = wide_orders(spark).union(wide_orders(spark, file="unlisted.csv", count=5))
+    files = spark.range(20).selectExpr("concat(id, '.csv') AS file_path")
+    with shuffling_less_than(spark, TEXT_BYTES / 10):
+        read = RecordedZone({ORDERS: rows}).read(ORDERS, files).collect()
+    assert [row.source_file for row in read] == ["1.csv"] * ORDER_COUNT
+
+
 def test_replayed_rows_land_compressed_and_read_back_whole(spark, zone):
     rows = wide_orders(spark, count=10)
     replay.land(zone, ORDERS, rows)

@@ -48,10 +48,17 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def split_by_files(rows: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``source_file`` is a ``file_path`` of ``files``, and all the others."""
+    """The rows whose ``source_file`` is a ``file_path`` of ``files``, and all the others.
+
+    If those paths are too many to broadcast, the other paths of the rows may be few enough.
+    """
     paths = files.select(F.col("file_path").alias("source_file")).distinct()
-    listed = Lookup.measured(paths, "source_file")
-    inside, outside = (listed.join(rows, how, ORIGIN) for how in ("left_semi", "left_anti"))
+    lookup, joins = Lookup.measured(paths, "source_file"), ("left_semi", "left_anti")
+    if not lookup.is_small:
+        others = rows.select("source_file").distinct().join(paths, "source_file", "left_anti")
+        if (unlisted := Lookup.measured(others, "source_file")).is_small:
+            lookup, joins = unlisted, reversed(joins)
+    inside, outside = (lookup.join(rows, how, ORIGIN) for how in joins)
     return inside.select(rows.columns), outside.select(rows.columns)
 
 
