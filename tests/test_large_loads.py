@@ -32,6 +32,7 @@ LOADS = [
     "full_load",
     "gold_partial_refresh",
     "rerun_without_new_files",
+    "layer_audit",
 ]
 
 
