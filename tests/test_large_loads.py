@@ -34,6 +34,7 @@ LOADS = [
     "rerun_without_new_files",
     "layer_audit",
     "dashboard_refresh",
+    "order_version_history",
 ]
 
 

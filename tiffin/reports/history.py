@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tiffin.execution import literal_rows
 from tiffin.operators.outliers import Fences, flag_outliers, is_flagged
 from tiffin.operators.quantiles import RankedValues, histogram
+from tiffin.operators.sieves import is_many, repeats_sieve
 from tiffin.operators.versions import latest
 from tiffin.schemas import ORDER_FIELDS, OUTLIER_FLAGS
 
@@ -81,8 +82,18 @@ def run_history(rows: DataFrame, last_run: int) -> DataFrame:
 def order_versions(rows: DataFrame) -> DataFrame:
     """Every distinct state of each order's fields, valid ``from_run`` and up to ``until_run``.
 
-    Re-sends without a change, and changes undone within a run, make no version.
+    Re-sends without a change, and changes undone within a run, make no version. Of many rows, those
+    that are their order's only one are its only version, and are neither sorted nor shuffled.
     """
+    if not is_many(row_count := rows.count()):
+        return _compared_versions(rows)
+    keyed = rows.where(F.isnotnull("order_id"))
+    resent, single = repeats_sieve(keyed.select("order_id"), row_count // 2).split(keyed)
+    only_versions = single.select(*ORDER_FIELDS, F.lit(1), "run_no", F.lit(None))
+    return _compared_versions(resent).union(only_versions)
+
+
+def _compared_versions(rows: DataFrame) -> DataFrame:
     state, runs = F.struct(*ORDER_FIELDS), _runs_of_order()
     return (
         latest(rows, "order_id", "run_no")
