@@ -13,6 +13,7 @@ from tiffin import queries
 from tiffin.execution import pinned
 from tiffin.folders import unique_name
 from tiffin.operators.joins import Lookup
+from tiffin.operators.versions import earliest, latest
 from tiffin.plans import loads, silver
 from tiffin.reports.audit import fact_against_bronze
 from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
@@ -35,6 +36,7 @@ LOADS = [
     "layer_audit",
     "dashboard_refresh",
     "order_version_history",
+    "dedup_orders",
 ]
 
 
@@ -162,3 +164,13 @@ def test_cleaning_all_orders_again_leaves_the_stored_ones_in_place(spark, wareho
         silver.load(draft, {ORDERS: late}, reclean_under=silver.current_fences(draft))
     counts = draft.written[ORDERS.silver]
     assert (counts["inserted"], counts["updated"]) == (40, ORDER_COUNT)
+
+
+@pytest.mark.parametrize("choose, from_resent", [(latest, 40), (earliest, 0)])
+def test_only_rows_with_a_repeated_key_are_ranked(spark, as_if_large, choose, from_resent):
+    as_if_large()
+    rows = wide_orders(spark).union(wide_orders(spark, file="2.csv", count=40))
+    with shuffling_less_than(spark, TEXT_BYTES / 10):
+        chosen = choose(rows, "order_id").collect()
+    assert sorted(row.order_id for row in chosen) == list(range(ORDER_COUNT))
+    assert sum(row.source_file == "2.csv" for row in chosen) == from_resent
