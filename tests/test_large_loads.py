@@ -15,6 +15,7 @@ from tiffin.folders import unique_name
 from tiffin.operators.joins import Lookup
 from tiffin.operators.versions import earliest, latest
 from tiffin.plans import loads, silver
+from tiffin.plans.withdrawal import withdraw_files
 from tiffin.reports.audit import fact_against_bronze
 from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
 from tiffin.sources import replay
@@ -37,6 +38,7 @@ LOADS = [
     "dashboard_refresh",
     "order_version_history",
     "dedup_orders",
+    "withdraw_order_files",
 ]
 
 
@@ -174,3 +176,14 @@ def test_only_rows_with_a_repeated_key_are_ranked(spark, as_if_large, choose, fr
         chosen = choose(rows, "order_id").collect()
     assert sorted(row.order_id for row in chosen) == list(range(ORDER_COUNT))
     assert sum(row.source_file == "2.csv" for row in chosen) == from_resent
+
+
+def test_a_withdrawal_leaves_the_other_orders_in_place(spark, warehouse, monkeypatch, settings):
+    monkeypatch.setattr("tiffin.operators.sieves.MANY_ROWS", 1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    rows = wide_orders(spark).union(wide_orders(spark, ORDER_COUNT - 10, "2.csv", count=50))
+    loads.increment(RecordedZone({ORDERS: rows}), warehouse, [ORDERS])
+    with shuffling_less_than(spark, TEXT_BYTES / 2):
+        withdraw_files(warehouse, spark.sql("SELECT '2.csv' AS file_path"))
+    files = warehouse.table(ORDERS.silver).groupBy("source_file").count()
+    assert files.collect() == [("1.csv", ORDER_COUNT)]

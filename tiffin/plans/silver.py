@@ -12,6 +12,7 @@ from tiffin.functions.times import date_key, parse_time, week_key
 from tiffin.operators.outliers import Fences, flag_outliers, is_flagged, summarised_fences
 from tiffin.operators.quantiles import fold_summaries, summarise
 from tiffin.operators.scaling import normalise
+from tiffin.operators.sieves import Sieve, is_many
 from tiffin.operators.versions import latest
 from tiffin.plans.upserts import distinct_days, offering, replace_all, revert, rows_near, upsert
 from tiffin.schemas import (
@@ -134,7 +135,10 @@ def revert_orders(draft: Draft, lost: DataFrame) -> None:
     """
     lost = pinned(lost.select("order_id", "date_key", UNDATED_WEEK))
     if not lost.isEmpty():
-        rows = draft.table(ORDERS.bronze).join(lost, "order_id", "left_semi")
+        rows = draft.table(ORDERS.bronze)
+        if is_many(draft.most_rows(ORDERS.bronze)):
+            rows, _ = Sieve.of(lost.select("order_id"), lost.count()).split(rows)
+        rows = pinned(rows.join(lost, "order_id", "left_semi"))
         with offering(draft, ORDERS, _storable_orders(rows)) as orders:
             successors = flag_outliers(normalise(orders), current_fences(draft))
             _queue_for_gold(draft, ORDERS, revert(draft, ORDERS, lost, successors))

@@ -98,12 +98,13 @@ def replace_all(draft: Draft, feed: Feed, offers: DataFrame, metrics: Iterable[C
 
 def revert(draft: Draft, feed: Feed, lost: DataFrame, successors: DataFrame) -> Days:
     """Take some stored rows out of silver, and put in the successors that their keys have."""
-    table, day = feed.silver, feed.partition_by
     days = distinct_days(lost)
-    kept = draft.table(table, days).join(lost, feed.key, "left_anti")
+    stored, marks = draft.table(feed.silver, days), lost.select(feed.key, F.lit(1).alias("_lost"))
+    marked = Lookup.measured(marks, feed.key, lost.count()).attach(stored)
+    kept = marked.where(F.isnull("_lost")).drop("_lost")
     restored = _as_inserts(draft, successors).withColumn("upsert_action", F.lit("reverted"))
     merged = kept.unionByName(restored, allowMissingColumns=True)
-    return draft.overwrite_days(table, clustered(merged, day), day, days)
+    return _store(draft, feed, merged, stored.count(), days)
 
 
 def offering(draft: Draft, feed: Feed, offers: DataFrame) -> AbstractContextManager[DataFrame]:
