@@ -39,6 +39,7 @@ LOADS = [
     "order_version_history",
     "dedup_orders",
     "withdraw_order_files",
+    "delivery_time_effects",
 ]
 
 
