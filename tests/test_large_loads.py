@@ -55,18 +55,26 @@ def as_if_large(monkeypatch, settings):
 
 
 @contextmanager
-def shuffling_less_than(spark, most_bytes: float) -> Iterator[None]:
-    context, group = spark.sparkContext, unique_name()
+def recording_stages(spark) -> Iterator[list]:
+    """After the block, the list holds the metrics of its stages."""
+    context, group, recorded = spark.sparkContext, unique_name(), []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield
+        yield recorded
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    assert 0 < sum(store.lastStageAttempt(at).shuffleWriteBytes() for at in stages) < most_bytes
+    recorded.extend(map(store.lastStageAttempt, stages))
+
+
+@contextmanager
+def shuffling_less_than(spark, most_bytes: float) -> Iterator[None]:
+    with recording_stages(spark) as stages:
+        yield
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < most_bytes
 
 
 def wide_orders(spark, first_id: int = 0, file: str = "1.csv", count: int = ORDER_COUNT):
@@ -188,3 +196,12 @@ def test_a_withdrawal_leaves_the_other_orders_in_place(spark, warehouse, monkeyp
         withdraw_files(warehouse, spark.sql("SELECT '2.csv' AS file_path"))
     files = warehouse.table(ORDERS.silver).groupBy("source_file").count()
     assert files.collect() == [("1.csv", ORDER_COUNT)]
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, as_if_large, monkeypatch):
+    as_if_large()
+    monkeypatch.setattr("tiffin.operators.sieves._KEYS_PER_TASK", 200, raising=False)
+    rows = wide_orders(spark).union(wide_orders(spark, file="2.csv", count=40))
+    with recording_stages(spark) as stages:
+        assert latest(rows, "order_id").count() == ORDER_COUNT
+    assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 200

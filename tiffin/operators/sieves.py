@@ -18,6 +18,9 @@ _KEYS_PER_BLOCK = 40
 # Keeps what is broadcast below 64 MB. With more keys, more rows pass in vain.
 _MOST_BLOCKS = 600_000
 
+# The counts of this many keys take about 200 MB of a task's memory.
+_KEYS_PER_TASK = 1_000_000
+
 
 def is_many(row_count: int) -> bool:
     """Whether so many rows are worth keeping out of a shuffle."""
@@ -50,10 +53,16 @@ class Sieve:
         return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 
-def repeats_sieve(keys: DataFrame, most_repeated: int) -> Sieve:
-    """A sieve for the keys that occur more than once."""
-    counts = keys.groupBy(keys.columns).agg(F.count("*").alias("_rows"))
-    return Sieve.of(counts.where("_rows > 1").drop("_rows"), most_repeated)
+def repeats_sieve(keys: DataFrame, row_count: int, most_repeated: int | None = None) -> Sieve:
+    """A sieve for the keys that occur more than once. The two numbers only decide sizes.
+
+    Most keys occur once, so counting before the shuffle would save little and spill. More keys
+    make more tasks instead, and a busy key streams through its task into a single counter.
+    """
+    tasks = max(row_count // _KEYS_PER_TASK + 1, keys.sparkSession.sparkContext.defaultParallelism)
+    spread = keys.repartition(tasks, *keys.columns)
+    counts = spread.groupBy(keys.columns).agg(F.count("*").alias("_rows"))
+    return Sieve.of(counts.where("_rows > 1").drop("_rows"), most_repeated or row_count // 2)
 
 
 def _placed(rows: DataFrame, key_types: Mapping[str, str], block_count: int) -> DataFrame:

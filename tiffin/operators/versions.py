@@ -28,7 +28,7 @@ def _first_per_key(rows: DataFrame, key: Sequence[str], direction: str) -> DataF
     keyed = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
     if not is_many(row_count := rows.count()):
         return _ranked_first(keyed, key, direction)
-    contested, single = repeats_sieve(keyed.select(*key), row_count // 2).split(keyed)
+    contested, single = repeats_sieve(keyed.select(*key), row_count).split(keyed)
     return single.unionByName(_ranked_first(contested, key, direction))
 
 

@@ -50,10 +50,12 @@ def upsert(
         return _store(draft, feed, inserts, offered, metrics=metrics)
 
     stored = rows_near(draft, table, offers, feed.key)
-    is_large = is_many(offered + draft.most_rows(table)) and is_many(offered + stored.count())
+    if is_many(most_keys := offered + draft.most_rows(table)):
+        most_keys = offered + stored.count()
     rivals, sifting = [stored, offers], nullcontext()
-    if is_large:
-        shared = repeats_sieve(stored.select(feed.key).union(offers.select(feed.key)), offered)
+    if is_large := is_many(most_keys):
+        keys = stored.select(feed.key).union(offers.select(feed.key))
+        shared = repeats_sieve(keys, most_keys, offered)
         rivals, sifting = [shared.split(rows)[0] for rows in rivals], cached(shared.blocks)
     sides = (rows.withColumn(_PARTITION, partition_value(rows, day)) for rows in rivals)
     contested = merging.decide(

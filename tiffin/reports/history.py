@@ -88,7 +88,7 @@ def order_versions(rows: DataFrame) -> DataFrame:
     if not is_many(row_count := rows.count()):
         return _compared_versions(rows)
     keyed = rows.where(F.isnotnull("order_id"))
-    resent, single = repeats_sieve(keyed.select("order_id"), row_count // 2).split(keyed)
+    resent, single = repeats_sieve(keyed.select("order_id"), row_count).split(keyed)
     only_versions = single.select(*ORDER_FIELDS, F.lit(1), "run_no", F.lit(None))
     return _compared_versions(resent).union(only_versions)
 
