@@ -14,7 +14,7 @@ from tiffin.execution import pinned
 from tiffin.folders import unique_name
 from tiffin.operators.joins import Lookup
 from tiffin.operators.versions import earliest, latest
-from tiffin.plans import loads, silver
+from tiffin.plans import gold, loads, silver
 from tiffin.plans.withdrawal import withdraw_files
 from tiffin.reports.audit import fact_against_bronze
 from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
@@ -77,6 +77,20 @@ def shuffling_less_than(spark, most_bytes: float) -> Iterator[None]:
     assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < most_bytes
 
 
+@contextmanager
+def shuffling_fewer_rows_than(spark, most_rows: float) -> Iterator[None]:
+    with recording_stages(spark) as stages:
+        yield
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < most_rows
+
+
+def reviews_of(spark, ids: range, liked: str, file: str = "1.csv"):
+    """Made-up reviews, each with the id of its order."""
+    rows = spark.range(ids.start, ids.stop, ids.step)
+    reviews = rows.selectExpr("id AS review_id", "id AS order_id", f"'{liked}' AS liked")
+    return as_landed(reviews, REVIEWS, file)
+
+
 def wide_orders(spark, first_id: int = 0, file: str = "1.csv", count: int = ORDER_COUNT):
     """Made-up orders, each with 1,024 characters of text that does not compress."""
     text = ", ".join(f"sha2(concat(id, '-{part}'), 512)" for part in range(8))
@@ -205,3 +219,17 @@ def test_more_keys_are_counted_by_more_tasks(spark, as_if_large, monkeypatch):
     with recording_stages(spark) as stages:
         assert latest(rows, "order_id").count() == ORDER_COUNT
     assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 200
+
+
+def test_a_refresh_groups_reviews_once_and_moves_only_orders_with_a_verdict(
+    spark, warehouse, as_if_large
+):
+    as_if_large()
+    unclear = reviews_of(spark, range(40, ORDER_COUNT), "maybe")
+    rows = {ORDERS: wide_orders(spark), REVIEWS: reviews_of(spark, range(40), "yes").union(unclear)}
+    with warehouse.next_release(new_run=True) as draft:
+        silver.load(draft, rows)
+    with shuffling_fewer_rows_than(spark, 1.5 * ORDER_COUNT):
+        loads.update_gold(warehouse)
+    liked = warehouse.table(gold.FACT_ORDERS).groupBy("liked").count()
+    assert dict(liked.collect()) == {1: 40, None: ORDER_COUNT - 40}

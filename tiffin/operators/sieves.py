@@ -68,7 +68,12 @@ def repeats_sieve(keys: DataFrame, row_count: int, most_repeated: int | None = N
 def _placed(rows: DataFrame, key_types: Mapping[str, str], block_count: int) -> DataFrame:
     """Equal numbers of different types have different hashes, hence the cast."""
     key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in key_types.items()))
-    return rows.withColumn(_HASH, key_hash).withColumn(_BLOCK, F.pmod(_HASH, F.lit(block_count)))
+    return rows.withColumn(_HASH, key_hash).withColumn(_BLOCK, _block(F.col(_HASH), block_count))
+
+
+def _block(key_hash: Column, block_count: int) -> Column:
+    """Never null. If it seemed so, Spark would filter the keys' scan and not share its shuffle."""
+    return F.coalesce(F.pmod(key_hash, F.lit(block_count)), F.lit(0))
 
 
 def _bit(place: int) -> Column:
