@@ -17,6 +17,7 @@ from tiffin.operators.versions import earliest, latest
 from tiffin.plans import gold, loads, silver
 from tiffin.plans.withdrawal import withdraw_files
 from tiffin.reports.audit import fact_against_bronze
+from tiffin.reports.releases import verdict_changes
 from tiffin.schemas import ORDERS, RESTAURANTS, REVIEWS
 from tiffin.sources import replay
 from tiffin.sources.recorded import RecordedZone
@@ -233,3 +234,19 @@ def test_a_refresh_groups_reviews_once_and_moves_only_orders_with_a_verdict(
         loads.update_gold(warehouse)
     liked = warehouse.table(gold.FACT_ORDERS).groupBy("liked").count()
     assert dict(liked.collect()) == {1: 40, None: ORDER_COUNT - 40}
+
+
+def test_only_orders_with_a_verdict_are_compared_between_releases(spark, warehouse, as_if_large):
+    as_if_large()
+    states = {
+        ORDER_COUNT: "CASE WHEN id IN (1, 2, 3) THEN 1 END",
+        ORDER_COUNT + 1: f"CASE WHEN id = 1 THEN 1 WHEN id IN (2, 4, {ORDER_COUNT}) THEN 0 END",
+    }
+    for count, liked in states.items():
+        columns = "id AS order_id", "20240301 AS date_key", f"{liked} AS liked"
+        with warehouse.next_release() as draft:
+            fact = spark.range(count).selectExpr(*columns)
+            draft.overwrite_days(gold.FACT_ORDERS, fact, "date_key")
+    with shuffling_fewer_rows_than(spark, ORDER_COUNT / 10):
+        changes = verdict_changes(draft.previous, draft).drop("date_key").collect()
+    assert sorted(changes) == [(2, 1, 0), (3, 1, None), (4, None, 0)]
