@@ -250,3 +250,12 @@ def test_only_orders_with_a_verdict_are_compared_between_releases(spark, warehou
     with shuffling_fewer_rows_than(spark, ORDER_COUNT / 10):
         changes = verdict_changes(draft.previous, draft).drop("date_key").collect()
     assert sorted(changes) == [(2, 1, 0), (3, 1, None), (4, None, 0)]
+
+
+def test_a_first_load_searches_for_repeated_orders_once(spark, warehouse, as_if_large):
+    as_if_large()
+    rows = wide_orders(spark).union(wide_orders(spark, file="2.csv", count=40))
+    with shuffling_fewer_rows_than(spark, 1.5 * ORDER_COUNT), warehouse.next_release() as draft:
+        silver.rebuild(draft, {ORDERS: rows})
+    files = warehouse.table(ORDERS.silver).groupBy("source_file").count()
+    assert dict(files.collect()) == {"1.csv": ORDER_COUNT - 40, "2.csv": 40}

@@ -1,11 +1,12 @@
 """Choosing among the rows that share a key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.execution import pinned
+from tiffin.execution import cached, pinned
 from tiffin.operators.joins import Lookup
 from tiffin.operators.sieves import is_many, repeats_sieve
 from tiffin.schemas import ARRIVAL_ORDER
@@ -16,19 +17,31 @@ def latest(rows: DataFrame, *key: str) -> DataFrame:
     return _first_per_key(rows, key, "DESC")
 
 
+@contextmanager
+def reusing_latest(rows: DataFrame, *key: str) -> Iterator[DataFrame]:
+    """:func:`latest` for several actions inside the block, which share one search for repeats."""
+    with ExitStack() as caches:
+        yield _first_per_key(rows, key, "DESC", caches)
+
+
 def earliest(rows: DataFrame, *key: str) -> DataFrame:
     """The first row to arrive for each non-null key, whole and unchanged."""
     return _first_per_key(rows, key, "ASC")
 
 
-def _first_per_key(rows: DataFrame, key: Sequence[str], direction: str) -> DataFrame:
+def _first_per_key(
+    rows: DataFrame, key: Sequence[str], direction: str, caches: ExitStack | None = None
+) -> DataFrame:
     """Of many rows, only the keys are shuffled at first. A row whose key turns out to occur once
     needs no comparing, so it is neither sorted nor moved.
     """
     keyed = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
     if not is_many(row_count := rows.count()):
         return _ranked_first(keyed, key, direction)
-    contested, single = repeats_sieve(keyed.select(*key), row_count).split(keyed)
+    repeats = repeats_sieve(keyed.select(*key), row_count)
+    if caches:
+        caches.enter_context(cached(repeats.blocks))
+    contested, single = repeats.split(keyed)
     return single.unionByName(_ranked_first(contested, key, direction))
 
 

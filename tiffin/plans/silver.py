@@ -1,6 +1,7 @@
 """Silver: one clean, current row per order, review and restaurant."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from tiffin.operators.outliers import Fences, flag_outliers, is_flagged, summari
 from tiffin.operators.quantiles import fold_summaries, summarise
 from tiffin.operators.scaling import normalise
 from tiffin.operators.sieves import Sieve, is_many
-from tiffin.operators.versions import latest
+from tiffin.operators.versions import latest, reusing_latest
 from tiffin.plans.upserts import distinct_days, offering, replace_all, revert, rows_near, upsert
 from tiffin.schemas import (
     ARRIVAL_ORDER,
@@ -139,7 +140,7 @@ def revert_orders(draft: Draft, lost: DataFrame) -> None:
         if is_many(draft.most_rows(ORDERS.bronze)):
             rows, _ = Sieve.of(lost.select("order_id"), lost.count()).split(rows)
         rows = pinned(rows.join(lost, "order_id", "left_semi"))
-        with offering(draft, ORDERS, _storable_orders(rows)) as orders:
+        with _storable_orders(rows) as current, offering(draft, ORDERS, current) as orders:
             successors = flag_outliers(normalise(orders), current_fences(draft))
             _queue_for_gold(draft, ORDERS, revert(draft, ORDERS, lost, successors))
         draft.notes[_CLEANED_BY_BATCH] = True
@@ -204,10 +205,12 @@ def _with_landed_week(offers: DataFrame) -> DataFrame:
     return offers.withColumn("landed_week", week_key(F.col("landed_at")))
 
 
-def _storable_orders(rows: DataFrame) -> DataFrame:
+@contextmanager
+def _storable_orders(rows: DataFrame) -> Iterator[DataFrame]:
     """Undated orders are partitioned by landing week, or one correction would rewrite them all."""
     week = F.when(F.isnull("date_key"), week_key(F.col("landed_at")))
-    return current_orders(rows).withColumn(UNDATED_WEEK, week)
+    with reusing_latest(_kept_columns(rows, ORDERS), ORDERS.key) as current:
+        yield standardize_orders(current).withColumn(UNDATED_WEEK, week)
 
 
 def _reviewed_days(before: Release, offers: DataFrame) -> Days:
@@ -230,7 +233,7 @@ def _reviewed_days(before: Release, offers: DataFrame) -> Days:
 
 def _load_orders(draft: Draft, rows: DataFrame) -> Days:
     draft.notes[_CLEANED_BY_BATCH] = draft.has(ORDERS.silver)
-    with offering(draft, ORDERS, _storable_orders(rows)) as orders:
+    with _storable_orders(rows) as current, offering(draft, ORDERS, current) as orders:
         steps = partial(normalise, orders), partial(_extend_fences, draft, rows), rows.count
         scaled, fences, row_count = concurrently(draft.spark, *steps)
         flagged, metrics = flag_outliers(scaled, fences), _order_metrics(draft)
@@ -243,8 +246,9 @@ def _reclean_orders(draft: Draft, new: DataFrame | None, fences: Mapping[str, Fe
     draft.notes[_CLEANED_BY_BATCH] = False
     if new is not None:
         _extend_fences(draft, new)
-    scaled = normalise(_storable_orders(draft.table(ORDERS.bronze)))
-    return replace_all(draft, ORDERS, flag_outliers(scaled, fences), _order_metrics(draft))
+    with _storable_orders(draft.table(ORDERS.bronze)) as orders:
+        flagged = flag_outliers(normalise(orders), fences)
+        return replace_all(draft, ORDERS, flagged, _order_metrics(draft))
 
 
 def _extend_fences(draft: Draft, rows: DataFrame) -> dict[str, Fences]:
@@ -273,4 +277,8 @@ def _order_metrics(draft: Draft) -> Iterable[Column]:
 
 
 def _current(rows: DataFrame, feed: Feed) -> DataFrame:
-    return latest(rows.select(*feed.fields, *LINEAGE, *EXTRAS.keys() & rows.columns), feed.key)
+    return latest(_kept_columns(rows, feed), feed.key)
+
+
+def _kept_columns(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.select(*feed.fields, *LINEAGE, *EXTRAS.keys() & rows.columns)
