@@ -259,3 +259,13 @@ def test_a_first_load_searches_for_repeated_orders_once(spark, warehouse, as_if_
         silver.rebuild(draft, {ORDERS: rows})
     files = warehouse.table(ORDERS.silver).groupBy("source_file").count()
     assert dict(files.collect()) == {"1.csv": ORDER_COUNT - 40, "2.csv": 40}
+
+
+def test_late_reviews_find_their_days_without_shuffling_other_orders(spark, warehouse, as_if_large):
+    rows = {ORDERS: wide_orders(spark), REVIEWS: reviews_of(spark, range(30), "yes")}
+    with warehouse.next_release(new_run=True) as draft:
+        silver.load(draft, rows)
+    as_if_large()
+    edited = reviews_of(spark, range(1, 60, 3), "no", "2.csv")
+    with shuffling_fewer_rows_than(spark, ORDER_COUNT / 2), warehouse.next_release() as draft:
+        assert silver.load_reviews(draft, edited) == {20240302}
