@@ -13,6 +13,7 @@ from tiffin import queries
 from tiffin.execution import pinned
 from tiffin.folders import unique_name
 from tiffin.operators.joins import Lookup
+from tiffin.operators.sieves import Sieve
 from tiffin.operators.versions import earliest, latest
 from tiffin.plans import gold, loads, silver
 from tiffin.plans.withdrawal import withdraw_files
@@ -269,3 +270,11 @@ def test_late_reviews_find_their_days_without_shuffling_other_orders(spark, ware
     edited = reviews_of(spark, range(1, 60, 3), "no", "2.csv")
     with shuffling_fewer_rows_than(spark, ORDER_COUNT / 2), warehouse.next_release() as draft:
         assert silver.load_reviews(draft, edited) == {20240302}
+
+
+def test_a_sieve_is_built_by_one_shuffle_of_its_bare_keys(spark):
+    key_count = 100_000
+    with recording_stages(spark) as stages:
+        Sieve.of(spark.range(key_count), key_count).blocks.collect()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == key_count
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 8 * key_count

@@ -41,8 +41,9 @@ class Sieve:
         # An odd count makes the block depend on all of the hash, not on the bits of one word.
         count, types = min(most_keys // _KEYS_PER_BLOCK, _MOST_BLOCKS) | 1, dict(keys.dtypes)
         words = (F.bit_or(_bit(place)).alias(word) for place, word in enumerate(_WORDS))
-        blocks = _placed(keys, types, count).repartition(_BLOCK).groupBy(_BLOCK).agg(*words)
-        return cls(blocks, count, types)
+        # Keys compress and their hashes do not, so they are hashed again after the shuffle.
+        by_block = keys.repartition(_block(_key_hash(types), count))
+        return cls(_placed(by_block, types, count).groupBy(_BLOCK).agg(*words), count, types)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that certainly have none."""
@@ -66,9 +67,13 @@ def repeats_sieve(keys: DataFrame, row_count: int, most_repeated: int | None = N
 
 
 def _placed(rows: DataFrame, key_types: Mapping[str, str], block_count: int) -> DataFrame:
+    hashed = rows.withColumn(_HASH, _key_hash(key_types))
+    return hashed.withColumn(_BLOCK, _block(F.col(_HASH), block_count))
+
+
+def _key_hash(key_types: Mapping[str, str]) -> Column:
     """Equal numbers of different types have different hashes, hence the cast."""
-    key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in key_types.items()))
-    return rows.withColumn(_HASH, key_hash).withColumn(_BLOCK, _block(F.col(_HASH), block_count))
+    return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in key_types.items()))
 
 
 def _block(key_hash: Column, block_count: int) -> Column:
