@@ -15,7 +15,7 @@ from tiffin.folders import unique_name
 from tiffin.operators.joins import Lookup
 from tiffin.operators.sieves import Sieve
 from tiffin.operators.versions import earliest, latest
-from tiffin.plans import gold, loads, silver
+from tiffin.plans import dashboard, gold, loads, silver
 from tiffin.plans.withdrawal import withdraw_files
 from tiffin.reports.audit import fact_against_bronze
 from tiffin.reports.releases import verdict_changes
@@ -278,3 +278,15 @@ def test_a_sieve_is_built_by_one_shuffle_of_its_bare_keys(spark):
         Sieve.of(spark.range(key_count), key_count).blocks.collect()
     assert sum(stage.shuffleWriteRecords() for stage in stages) == key_count
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 8 * key_count
+
+
+def test_restaurant_counts_of_busy_days_are_not_shuffled_again_by_day(
+    spark, warehouse, monkeypatch
+):
+    orders = wide_orders(spark).withColumn("restaurant_id", F.col("order_id"))
+    queries.common.load_to_gold(warehouse, {ORDERS: orders.withColumn("weather", F.lit("Clear"))})
+    monkeypatch.setattr("tiffin.operators.sieves.MANY_ROWS", 1)
+    with shuffling_fewer_rows_than(spark, 2.5 * ORDER_COUNT):
+        dashboard.refresh(warehouse)
+    counts = warehouse.table(dashboard.RESTAURANT_ORDERS).collect()
+    assert sorted(counts) == [(restaurant, 1) for restaurant in range(ORDER_COUNT)]
